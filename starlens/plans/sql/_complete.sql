@@ -1,0 +1 @@
+SELECT * FROM student_staging WHERE COLUMNS(* EXCLUDE (student_id, school)) IS NOT NULL

@@ -20,8 +20,9 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 def split_fields(line: str, separator: str) -> Column:
     """A line's fields without their enclosing quotes; null if the line misuses quotes.
 
-    A field is either free of double quotes, or stands in them and doubles those inside. Spark's
-    CSV parser guesses at anything else, so it cannot tell which lines to set aside.
+    A field is either free of double quotes, or stands in them and doubles those inside, which
+    ``field_text`` undoes. Spark's CSV parser guesses at anything else, so it cannot tell which
+    lines to set aside.
     """
     if len(separator) != 1 or separator == '"':
         raise ValueError("the separator must be one character, and not a double quote")

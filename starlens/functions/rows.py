@@ -26,10 +26,10 @@ def count_true(conditions: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions))
 
 
-def tuple_hash(columns: Iterable[str], seed: int = 0) -> Column:
+def tuple_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash of a tuple of columns, in which it matters which of them are null.
 
     Spark's hash functions skip nulls, so on their own they confuse (a, null) with (null, a).
     """
-    parts = (f"{quoted(name)}, {position}" for position, name in enumerate(columns))
-    return F.expr(f"xxhash64({seed}, {', '.join(parts)})")
+    parts = (f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({', '.join(parts)})")

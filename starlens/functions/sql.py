@@ -57,3 +57,13 @@ def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
         for row in rows
     )
     return F.expr(f"inline(array({', '.join(structs)}))")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value, as a generator of exactly one row.
+
+    The optimizer copies an ordinary column's expression into every later filter on it, but cannot
+    look through a generator. A generator also starts a new method in the generated code, which
+    keeps a wide projection under the size beyond which the JVM only interprets it.
+    """
+    return F.explode(F.array(value))

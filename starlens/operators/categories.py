@@ -97,7 +97,7 @@ def effect_sizes(df: DataFrame, factors: Sequence[str], measure: str) -> DataFra
         F.expr(f"try_divide(double({between}), double({overall})) AS explained_share"),
     )
     order = f"round(explained_share, {TIE_DIGITS}) DESC NULLS LAST, factor"
-    ranked = for_every_column(figures, factors, "factor").fillna(0, ["n", "levels"]).coalesce(1)
+    ranked = for_every_column(figures, factors, "factor").fillna(0, ["n", "levels"])
     return ranked.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS position")
 
 

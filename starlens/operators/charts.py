@@ -14,7 +14,7 @@ from starlens.functions.numbers import rounded_percent
 from starlens.functions.sql import as_rows, exprs, literal, quoted
 from starlens.functions.statistics import mean
 from starlens.operators.categories import value_shares
-from starlens.operators.correlation import TIE_DIGITS, correlation_matrix
+from starlens.operators.correlation import TIE_DIGITS, correlations
 from starlens.operators.distributions import (
     QUARTILES,
     column_frequencies,
@@ -165,7 +165,7 @@ def pie_slices(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 def heatmap_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation matrix, with ``r_rounded`` to two decimals for annotating the cells."""
     rounded = f"CAST(round(r, {TIE_DIGITS}) AS DECIMAL(3, 2)) AS r_rounded"
-    return correlation_matrix(df, columns).selectExpr("*", rounded)
+    return correlations(df, columns).selectExpr("*", rounded)
 
 
 def bar_series(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -29,6 +29,13 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~F.coalesce(condition, F.lit(False)))
 
 
+def insert_select(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """SQL's INSERT: add rows by column name, in the table's types; columns left out are null."""
+    types = dict(table.dtypes)
+    cast = (f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in rows.columns)
+    return table.unionByName(rows.selectExpr(*cast), allowMissingColumns=True)
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark counts NaN as a value, and one NaN spoils a mean or a maximum."""
     floating = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]

@@ -50,7 +50,7 @@ def comoments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], pairwise: bool = False) -> DataFrame:
+def correlations(df: DataFrame, columns: Sequence[str], pairwise: bool = False) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of column names ``x`` and ``y``.
 
     It is null where a column is constant. Rows that lack any of the columns are left out, or with
@@ -72,7 +72,7 @@ def rank_by_correlation(
     df: DataFrame, columns: Sequence[str], target: str, pairwise: bool = False
 ) -> DataFrame:
     """Each ``factor`` of ``columns`` with its ``r`` and ``position``, highest signed r first."""
-    matrix = correlation_matrix(df, list(dict.fromkeys([*columns, target])), pairwise)
+    matrix = correlations(df, list(dict.fromkeys([*columns, target])), pairwise)
     factors = matrix.where(f"y = {literal(target)} AND x IN ({literal_list(columns)})")
     order = f"round(r, {TIE_DIGITS}) DESC NULLS LAST, x"
     return factors.selectExpr(

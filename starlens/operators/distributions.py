@@ -16,11 +16,10 @@ from pyspark.sql.types import ByteType, DataType, DecimalType, ShortType
 
 from starlens.functions.sql import exprs, literal, quoted
 from starlens.functions.statistics import weighted_mean
-from starlens.operators.frames import is_small
+from starlens.operators.frames import is_small, measured
 from starlens.operators.joins import attach
 from starlens.operators.melting import melt, slot_name
 from starlens.operators.numbering import running_total
-from starlens.sources.folders import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Values within about a tenth of a percent of each other share a block; null comes first.
@@ -50,14 +49,15 @@ def cumulate(frequencies: DataFrame, by: Sequence[str] = (), weight: str = "coun
     One window per group will do if the value's type, or the measured size of the table, bounds
     it. Otherwise the groups are cut into blocks of similar values.
     """
-    if not has_few_values(frequencies.schema["value"].dataType) and not is_small(frequencies):
-        frequencies = materialize(frequencies)
-        if not is_small(frequencies):
-            group = F.struct(F.lit(0), *by)
-            blocked = frequencies.withColumns({"_group": group, "_block": F.expr(MAGNITUDE)})
-            totals = running_total(blocked, weight, "value", ["_group"], ["_block"])
-            return totals.drop("_group", "_block")
-    return running_total(frequencies, weight, "value", by)
+    if has_few_values(frequencies.schema["value"].dataType):
+        return running_total(frequencies, weight, "value", by)
+    frequencies = measured(frequencies)
+    if is_small(frequencies):
+        return running_total(frequencies, weight, "value", by)
+    # Unlike the columns in it, a struct is never null, so every block finds its offset.
+    blocks = {"_group": F.struct(F.lit(0), *by), "_block": F.expr(MAGNITUDE)}
+    blocked = frequencies.withColumns(blocks)
+    return running_total(blocked, weight, "value", ["_group"], ["_block"]).drop(*blocks)
 
 
 def quantile(p: float) -> Column:
@@ -72,10 +72,10 @@ def lower_median() -> Column:
     return F.expr(_value_at("(total - 1) DIV 2"))
 
 
-def group_median(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """The lower median of a column, for each group that has a value."""
-    frequencies = value_frequencies(df.where(F.isnotnull(column)), column, by)
-    return cumulate(frequencies, by).groupBy(*by).agg(lower_median().alias(name))
+def group_median(frequencies: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's lower median, from counts of non-null values in that or any finer grouping."""
+    counts = frequencies.groupBy(*by, "value").agg(F.expr("sum(count) AS count"))
+    return cumulate(counts, by).groupBy(*by).agg(lower_median().alias(name))
 
 
 def with_ranks(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

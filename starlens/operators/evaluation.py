@@ -1,15 +1,9 @@
-"""Fitting MLlib models to encoded rows, and judging them on held-out ones.
-
-The linear fits return their prediction as a column expression on the encoded columns, so scoring
-a table is an ordinary projection. Training rows have their target in a double column ``label``.
-"""
+"""Judging models on held-out rows."""
 
 from __future__ import annotations
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.sql import exprs, quoted
@@ -18,38 +12,6 @@ from starlens.operators.features import FeatureEncoder
 from starlens.operators.melting import for_every_column
 from starlens.session import shuffle_partitions
 
-# Just enough to make the solution unique when columns are redundant or separate the classes.
-RIDGE = 1e-5
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-5
-
-
-def fit_regression(train: DataFrame, encoder: FeatureEncoder) -> Column:
-    """The prediction of a linear model, fitted by its normal equations in one pass."""
-    if train.isEmpty():
-        return F.lit(None).cast("double")
-    examples = train.select("label", encoder.one_hot_vector().alias("features"))
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-    return encoder.linear_score(model.coefficients.toArray(), model.intercept)
-
-
-def fit_classifier(train: DataFrame, encoder: FeatureEncoder, classes: int) -> list[Column]:
-    """Per class, from 0, the log-odds of a logistic model up to a shared constant.
-
-    A class that does not occur in training gets minus infinity, unless none does.
-    """
-    seen = sorted(int(label) for (label,) in train.select("label").distinct().collect())
-    scores = dict.fromkeys(seen or range(classes), F.lit(0.0))
-    if len(seen) > 1:
-        label = F.expr(f"double(array_position(array{tuple(seen)}, int(label)) - 1) AS label")
-        examples = train.select(label, encoder.one_hot_vector().alias("features"))
-        learner = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        model = learner.fit(examples)
-        # With two classes there is one row of coefficients, that of the second against the first.
-        rows = list(zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray()))
-        scores.update(zip(seen[-len(rows) :], (encoder.linear_score(*row) for row in rows)))
-    return [scores.get(label, F.lit(float("-inf"))) for label in range(classes)]
-
 
 def area_under_curve(df: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row with ``auc``, the chance that a true row has a higher probability than a false one.

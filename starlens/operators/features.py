@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,30 +61,9 @@ class FeatureEncoder:
             )
             for name, span in self.ranges.items()
         }
-        codes = {
-            name: F.coalesce(F.array_position(_texts(levels), normalized(name)), F.lit(0))
-            for name, levels in self.levels.items()
-        }
+        codes = {name: _level_number(name, levels) for name, levels in self.levels.items()}
         return df.withColumns(numbers | codes)
 
-    def one_hot_vector(self) -> Column:
-        """Encoded columns as a vector for linear models: the numbers, then a flag per level."""
-        flags = (
-            f"double({quoted(name)} = {code})"
-            for name, levels in self.levels.items()
-            for code in range(1, len(levels) + 1)
-        )
-        return array_to_vector(F.expr(f"array({', '.join([*map(quoted, self.ranges), *flags])})"))
-
-    def linear_score(self, coefficients: np.ndarray, intercept: float) -> Column:
-        """A linear function of ``one_hot_vector``, as a plain expression that builds no vector."""
-        weights, terms = iter(coefficients), [literal(float(intercept))]
-        terms += [f"{quoted(name)} * {literal(next(weights))}" for name in self.ranges]
-        for name, levels in self.levels.items():
-            effects = literal_list([0.0, *(next(weights) for _ in levels)])
-            terms.append(f"array({effects})[int({quoted(name)})]")
-        return F.expr(" + ".join(terms))
-
     def values(self) -> Column:
         """Encoded columns as an array with one element per column."""
         return F.expr(f"CAST(array({name_list(self.columns)}) AS ARRAY<DOUBLE>)")
@@ -101,8 +79,11 @@ class FeatureEncoder:
         return array_to_vector(values).alias(name, metadata={"ml_attr": layout})
 
 
-def _texts(values: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<string>")
+def _level_number(label: str, levels: Sequence[str]) -> Column:
+    if not levels:
+        return F.lit(0)
+    position = F.array_position(F.array(*map(F.lit, levels)), normalized(label))
+    return F.coalesce(position, F.lit(0)).cast("int")
 
 
 def _fit_ranges(train: DataFrame, numbers: Sequence[str]) -> dict[str, NumericRange]:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StringType, StructType
 
+from starlens.sources.folders import materialize
+
 # Parquet expands many times over in memory, so this is well below Spark's own broadcast limit.
 SMALL_TABLE_BYTES = 4 * 2**20
 # Spark gives a scan task at least this much, however costly the work on each row is.
@@ -19,10 +21,11 @@ SPREAD_TASK_BYTES = 256 * 2**10
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as a DataFrame that lives in the plan, and so needs no Python worker."""
+    """A few rows as a one-task DataFrame that lives in the plan, and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,6 +74,11 @@ def is_small(df: DataFrame) -> bool:
     return stored_bytes(df) <= SMALL_TABLE_BYTES
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Store a reduction of large tables, so that ``is_small`` judges its size and not theirs."""
+    return df if is_small(df) else materialize(df)
+
+
 def gather_if_small(df: DataFrame) -> DataFrame:
     """Read a small table in one task, after which grouping and sorting it need no shuffle."""
     return df.coalesce(1) if is_small(df) else df

@@ -14,10 +14,11 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlens.functions.rows import tuple_hash
 from starlens.functions.sql import literal_list, name_list, quoted
-from starlens.operators.frames import is_small
+from starlens.operators.frames import is_small, measured
 from starlens.session import in_parallel, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -58,14 +59,7 @@ def anti_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
     """The rows of ``left`` whose key is not in ``right``."""
-    return attach(left, right.select(*on).distinct(), on, "left_anti", nulls_match)
-
-
-def semi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """The rows of ``left`` whose key is in ``right``."""
-    return attach(left, right.select(*on).distinct(), on, "left_semi", nulls_match)
+    return attach(left, measured(right.select(*on).distinct()), on, "left_anti", nulls_match)
 
 
 def merge_on_keys(
@@ -158,8 +152,12 @@ def _merge_join(
     all comparisons of the keys themselves.
     """
     if nulls_match and any(left.schema[key].nullable for key in keys):
-        names = name_list(keys)
-        packed = {"_hash": F.expr(f"xxhash64({names})"), "_key": F.expr(f"struct({names})")}
+        # Structs that differ even in nullability would be cast, and so shuffled a second time.
+        names, layout = name_list(keys), StructType([left.schema[key] for key in keys]).toNullable()
+        packed = {
+            "_hash": F.expr(f"xxhash64({names})"),
+            "_key": F.expr(f"struct({names})").cast(layout),
+        }
         left, right = (df.withColumns(packed).drop(*keys) for df in (left, right))
         joined = _merge_join(left, right, list(packed), how, False, partitions)
         return joined.select("_key.*", "*").drop(*packed)

@@ -2,29 +2,34 @@
 
 For each compared column the model has two rates: how often it agrees between two records of one
 person, and how often by chance between strangers of the same group. Their ratio is the evidence
-that agreement gives. Both are learned from counts per block, so pairs are never listed for it.
+that agreement gives. Both are learned from counts per block, without listing any pairs, and equal
+records count once, so that a heap of blank forms does not distort them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import exprs, literal, literal_list, quoted
-from starlens.operators.frames import gather_if_small, local_rows, spread, union_all
+from starlens.functions.sql import as_rows, exprs, literal, literal_list, quoted
+from starlens.operators.frames import local_rows, measured, union_all
 from starlens.operators.joins import attach
-from starlens.operators.matching import BLOCK, both_sides, exact_blocks, near_blocks, side_counts
+from starlens.operators.matching import BLOCK, both_sides, near_blocks, side_counts
 from starlens.operators.melting import melt
-from starlens.sources.folders import materialize, materialize_all
+from starlens.session import in_parallel
+from starlens.sources.folders import materialize
 
 EM_STEPS = 200
 # Half an observation on each side keeps every rate strictly between 0 and 1.
 SMOOTHING = 0.5
-PAIRS = "sum(double(left_rows) * right_rows)"
+ON_BOTH_SIDES = "left_rows > 0 AND right_rows > 0"
+# The pairs of different value sets, one from each side, within a group of such sets.
+SET_PAIRS = "double(count_if(left_rows > 0)) * count_if(right_rows > 0) AS pairs"
 WEIGHTS = """attribute string, match_agreement double, chance_agreement double,
     agreement_weight double, disagreement_weight double"""
 
@@ -43,50 +48,45 @@ def link_records(
     group: str,
     compared: Sequence[str],
     id_column: str,
-    min_probability: float = 0.2,
+    min_probability: float = 0.4,
 ) -> Linkage:
     """Link records of the same ``group`` that differ in at most one of the ``compared`` columns.
 
-    Equal records are paired first, and the rest by their best near match. A link has both ids,
-    the group, the ``differing`` column or null, the pair's ``match_weight`` in bits, and the
-    ``probability`` that it is right, which allows for the size of the group and for equally good
-    rivals. Less probable links than ``min_probability`` are not made.
+    Equal records are paired first, and those without an equal by their best near match. A link
+    has both ids, the group, the ``differing`` column or null, the pair's ``match_weight`` in bits,
+    and the ``probability`` that it is right, which allows for the size of the group and for
+    equally good rivals. No link below ``min_probability`` is made. That must be at least 1/3, the
+    most that any of three or more rivals can reach, so such rivals never need pairing.
     """
-    exact_slot = len(compared)
-    records = both_sides(left, right).select(group, *compared, "is_left", id_column)
-    records = records.withColumnRenamed(id_column, "id")
-    equal = exact_blocks(records, [group, *compared]).withColumn("slot", F.lit(exact_slot))
-    equal_pairs, observed = _pair_within_blocks(equal, group, min_probability)
-    paired = equal_pairs.selectExpr("stack(2, true, id_x, false, id_y) AS (is_left, id)")
-    rest, sizes = materialize_all(
-        attach(records, paired, ["is_left", "id"], "left_anti"), side_counts(records, [group])
+    if min_probability < 1 / 3:
+        raise ValueError("min_probability must be at least 1/3")
+    sets = materialize(_value_sets(both_sides(left, right), [group, *compared], id_column))
+    blocks, sizes, agreeing = in_parallel(
+        left.sparkSession,
+        {
+            "blocks": partial(materialize, _shared_blocks(sets, group, compared)),
+            "sizes": partial(measured, _group_sizes(sets, group)),
+            "agreeing": partial(_agreeing_pairs, sets, group, compared),
+        },
+    ).values()
+
+    totals = (f"coalesce(sum({name}), 0)" for name in ("pairs", "unequal_pairs", "smaller"))
+    all_pairs, unequal_pairs, capacity = sizes.selectExpr(*totals).first()
+    chance = (agreeing + SMOOTHING) / (all_pairs + 2 * SMOOTHING)
+    by_chance = np.append([unequal_pairs] * len(compared), all_pairs) * _pattern_shares(chance)
+    agreement, matches = _learn_agreement(_pairs_per_slot(blocks, len(compared) + 1), by_chance)
+
+    ratio = f"array({literal_list(_pattern_shares(agreement) / _pattern_shares(chance))})[slot]"
+    odds = f"{ratio} * {literal(min(matches / (capacity or 1), 1.0))} / larger"
+    candidates = attach(_pair_off(blocks, group), sizes, [group], nulls_match=True).selectExpr(
+        *("id_x", "id_y", quoted(group)),
+        f"get(array({literal_list(compared)}), slot) AS differing",
+        f"log2({ratio}) AS match_weight",
+        f"{odds} / (1 + rivals * {odds}) AS probability",
     )
-    near = near_blocks(spread(rest, "id"), [group], compared)
-    near_pairs, near_observed = _pair_within_blocks(near, group, min_probability)
-
-    all_pairs, capacity = sizes.selectExpr(PAIRS, "sum(least(left_rows, right_rows))").first()
-    (rest_pairs,) = side_counts(rest, [group]).selectExpr(PAIRS).first()
-    chance = _chance_agreement(records, group, compared, all_pairs or 0)
-    counts = np.array([(observed | near_observed).get(slot, 0) for slot in range(exact_slot + 1)])
-    exposed = np.append(np.full(exact_slot, rest_pairs or 0), all_pairs or 0)
-    agreement, matches = _learn_agreement(counts, exposed * _pattern_shares(chance))
-
-    ratios = _pattern_shares(agreement) / _pattern_shares(chance)
-    overlap = min(matches / (capacity or 1), 1.0)
-    ratio = f"array({literal_list(ratios)})[slot]"
-    odds = f"{ratio} * {literal(overlap)} / greatest(left_rows, right_rows)"
-    equal_links, near_links = (
-        attach(pairs, sizes, [group], nulls_match=True)
-        .selectExpr(
-            *("id_x", "id_y", quoted(group)),
-            f"get(array({literal_list(compared)}), slot) AS differing",
-            f"log2({ratio}) AS match_weight",
-            f"{odds} / (1 + rivals * {odds}) AS probability",
-        )
-        .where(f"probability >= {literal(min_probability)}")
-        for pairs in (equal_pairs, near_pairs)
-    )
-    links = union_all([equal_links, *_best_partners(near_links)])
+    likely = candidates.where(f"probability >= {literal(min_probability)}")
+    near_links = _best_partners(likely.where("differing IS NOT NULL"))
+    links = union_all([likely.where("differing IS NULL"), *near_links])
     evidence = np.log2(agreement / chance), np.log2((1 - agreement) / (1 - chance))
     return Linkage(
         links.withColumnsRenamed({"id_x": f"{id_column}_x", "id_y": f"{id_column}_y"}),
@@ -94,42 +94,55 @@ def link_records(
     )
 
 
-def _pair_within_blocks(
-    blocked: DataFrame, group: str, min_probability: float
-) -> tuple[DataFrame, dict[int, float]]:
-    """Pair off the two sides of each block in order of id, and count all its pairs per slot.
+def _value_sets(records: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    """The different sets of values, each with its number and its extreme ids on both sides."""
+    ids = {"x": f"if(is_left, {quoted(id_column)}, NULL)", "y": f"if(is_left, NULL, {quoted(id_column)})"}
+    extremes = (f"{end}({ids[side]}) AS {end}_{side}" for end in ("min", "max") for side in "xy")
+    return side_counts(records, columns, *exprs(*extremes))
 
-    The model cannot tell a block's records apart. With r ``rivals`` on one side no pair is more
-    probable than 1/r, so a block with too many for ``min_probability`` needs no pairing.
-    """
-    shared = side_counts(blocked, [*BLOCK, "slot"]).where("left_rows > 0 AND right_rows > 0")
-    shared = materialize(shared)
-    observed = dict(gather_if_small(shared).groupBy("slot").agg(F.expr(PAIRS)).collect())
-    decidable = shared.selectExpr(*BLOCK, "greatest(left_rows, right_rows) AS rivals")
-    decidable = decidable.where(f"rivals * {literal(min_probability)} < 1")
-    pairs = (
-        attach(blocked.select(*BLOCK, group, "slot", "is_left", "id"), decidable, BLOCK, "inner")
-        .groupBy(*BLOCK, group, "slot", "rivals")
-        .agg(
-            *exprs(
-                "sort_array(collect_list(if(is_left, id, NULL))) AS id_x",
-                "sort_array(collect_list(if(is_left, NULL, id))) AS id_y",
-            )
-        )
-        .select(group, "slot", "rivals", F.expr("inline(arrays_zip(id_x, id_y))"))
+
+def _shared_blocks(sets: DataFrame, group: str, compared: Sequence[str]) -> DataFrame:
+    """The blocks with records of both sides. Equal records have the slot after the last column."""
+    extremes = (f"{end}({end}_{side}) AS {end}_{side}" for end in ("min", "max") for side in "xy")
+    counts = ("sum(left_rows) AS left_rows", "sum(right_rows) AS right_rows", SET_PAIRS)
+    near = (
+        near_blocks(sets.where(f"NOT ({ON_BOTH_SIDES})"), [group], compared)
+        .groupBy(*BLOCK, group, "slot")
+        .agg(*exprs(*counts, *extremes))
+    )
+    equal = sets.drop(*compared).selectExpr("*", f"{len(compared)} AS slot", "1D AS pairs")
+    return near.drop(*BLOCK).unionByName(equal).where(ON_BOTH_SIDES)
+
+
+def _group_sizes(sets: DataFrame, group: str) -> DataFrame:
+    sides = "count_if(left_rows > 0), count_if(right_rows > 0)"
+    unequal_pairs = "double(count_if(right_rows = 0)) * count_if(left_rows = 0) AS unequal_pairs"
+    return sets.groupBy(group).agg(
+        *exprs(SET_PAIRS, unequal_pairs, f"least({sides}) AS smaller", f"greatest({sides}) AS larger")
     )
-    return materialize(pairs.where("id_x IS NOT NULL AND id_y IS NOT NULL")), observed
-
-
-def _chance_agreement(
-    records: DataFrame, group: str, compared: Sequence[str], all_pairs: float
-) -> np.ndarray:
-    """For each column, the share of all pairs within a group that agree on it."""
-    hashed = records.withColumns({name: F.xxhash64(name) for name in compared})
-    values = side_counts(melt(hashed, compared, [group, "is_left"]), [group, "slot", "value"])
-    agreeing = dict(values.groupBy("slot").agg(F.expr(PAIRS)).collect())
-    counts = np.array([agreeing.get(slot, 0) for slot in range(len(compared))])
-    return (counts + SMOOTHING) / (all_pairs + 2 * SMOOTHING)
+
+
+def _agreeing_pairs(sets: DataFrame, group: str, compared: Sequence[str]) -> np.ndarray:
+    """For each column, how many of all the pairs within a group agree on it."""
+    hashed = sets.withColumns({name: F.xxhash64(name) for name in [group, *compared]})
+    cells = melt(hashed, compared, [group, "left_rows", "right_rows"])
+    values = cells.groupBy(group, "slot", "value").agg(F.expr(SET_PAIRS))
+    return _pairs_per_slot(values, len(compared))
+
+
+def _pairs_per_slot(counted: DataFrame, slots: int) -> np.ndarray:
+    totals = dict(counted.groupBy("slot").sum("pairs").collect())
+    return np.array([totals.get(slot, 0) for slot in range(slots)])
+
+
+def _pair_off(blocks: DataFrame, group: str) -> DataFrame:
+    """Pair first with first, and second with second, in the blocks with at most two a side."""
+    pairs = [
+        {"id_x": "min_x", "id_y": "min_y", "is_new": "true"},
+        {"id_x": "max_x", "id_y": "max_y", "is_new": "least(left_rows, right_rows) = 2"},
+    ]
+    rivals = F.expr("greatest(left_rows, right_rows) AS rivals")
+    return blocks.select(group, "slot", rivals, as_rows(pairs)).where("rivals <= 2 AND is_new")
 
 
 def _pattern_shares(agreement: np.ndarray) -> np.ndarray:

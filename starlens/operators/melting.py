@@ -25,14 +25,22 @@ def slot_name(columns: Sequence[str]) -> Column:
     return F.expr(f"array({literal_list(columns)})[slot]")
 
 
-def join_per_column(df: DataFrame, figures: DataFrame, on: str = "slot") -> DataFrame:
-    """Left-join ``figures`` that have one row per column, and so are always fit to broadcast."""
-    return df.join(F.broadcast(figures), on, "left")
+def join_per_column(df: DataFrame, figures: DataFrame) -> DataFrame:
+    """Left-join ``figures`` that have one row per ``slot``, and so are always fit to broadcast."""
+    return df.join(F.broadcast(figures), "slot", "left")
 
 
 def for_every_column(
-    figures: DataFrame, columns: Sequence[str], name: str = "column_name"
+    figures: DataFrame,
+    columns: Sequence[str],
+    name: str = "column_name",
+    position: str | None = None,
 ) -> DataFrame:
-    """Replace ``slot`` with the column's name, and add a row of nulls for a column without one."""
+    """Replace ``slot`` with the column's name, and add a row of nulls for a column without one.
+
+    ``position`` names a further, leading column that counts the columns from 1.
+    """
     names = local_rows(figures.sparkSession, enumerate(columns), f"slot int, {name} string")
+    if position:
+        names = names.selectExpr(f"slot + 1 AS {position}", "*")
     return join_per_column(names, figures).drop("slot")

@@ -11,7 +11,7 @@ from starlens.functions.rows import is_complete
 from starlens.functions.sql import as_rows, exprs, literal, quoted
 from starlens.functions.statistics import weighted_mean
 from starlens.operators.distributions import QUARTILES, column_frequencies, cumulate, quantile
-from starlens.operators.frames import local_rows, numeric_columns
+from starlens.operators.frames import numeric_columns
 from starlens.operators.melting import for_every_column, join_per_column
 
 
@@ -47,18 +47,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     # Each cell becomes a row that has one value column per type, so nothing is cast to text.
     values = {kind: f"value_{n}" for n, kind in enumerate(sorted({kind for _, kind in df.dtypes}))}
     cells = (
-        {"position": literal(position)}
+        {"slot": literal(slot)}
         | {value: f"CAST(NULL AS {other})" for other, value in values.items()}
         | {values[kind]: quoted(name)}
-        for position, (name, kind) in enumerate(df.dtypes, 1)
+        for slot, (name, kind) in enumerate(df.dtypes)
     )
     present = " OR ".join(f"{value} IS NOT NULL" for value in values.values())
     counts = (
         df.withColumn("_complete", is_complete(df.columns))
         .select("_complete", as_rows(cells))
-        .groupBy("position", *values.values())
+        .groupBy("slot", *values.values())
         .agg(*exprs("count(*) AS n", "count_if(_complete) AS complete"))
-        .groupBy("position")
+        .groupBy("slot")
         .agg(
             *exprs(
                 f"sum(if({present}, n, 0)) AS non_nulls",
@@ -69,16 +69,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
             )
         )
     )
-    numeric = numeric_columns(df)
-    columns = local_rows(
-        df.sparkSession,
-        [
-            (position, name, "numeric" if name in numeric else "categorical")
-            for position, name in enumerate(df.columns, 1)
-        ],
-        "position int, column_name string, kind string",
-    )
-    return join_per_column(columns, counts, "position").fillna(0)
+    kind = F.when(F.col("column_name").isin(numeric_columns(df)), "numeric").otherwise("categorical")
+    columns = for_every_column(counts, df.columns, position="position").fillna(0)
+    return columns.select("position", "column_name", kind.alias("kind"), *counts.columns[1:])
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

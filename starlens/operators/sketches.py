@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.rows import tuple_hash
 from starlens.functions.sql import as_rows, exprs, literal, literal_list, quoted
+from starlens.operators.matching import both_sides
 
 # The sketches of all scan tasks are merged by this many tasks first, and only then by one.
 MERGE_TASKS = 256
@@ -34,11 +35,10 @@ def sketch_quantiles(
     """
     size = min(65535, max(8, math.ceil(8 / rank_error)))
     slots = range(len(columns))
-    sketches = df.groupBy(*by or [_merge_task()]).agg(
-        *exprs(*(f"count({quoted(columns[i])}) AS n_{i}" for i in slots)),
-        *exprs(
-            *(f"kll_sketch_agg_double(double({quoted(columns[i])}), {size}) AS s_{i}" for i in slots)
-        ),
+    values = df.selectExpr(*map(quoted, by), *(f"double({quoted(columns[i])}) AS x_{i}" for i in slots))
+    sketches = values.groupBy(*by or [_merge_task()]).agg(
+        *exprs(*(f"count(x_{i}) AS n_{i}" for i in slots)),
+        *exprs(*(f"kll_sketch_agg_double(x_{i}, {size}) AS s_{i}" for i in slots)),
     )
     if not by:
         sketches = sketches.selectExpr(
@@ -53,13 +53,10 @@ def sketch_quantiles(
 
 def sketch_distinct(df: DataFrame, tuples: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each named ``item``, an ``estimate`` of its distinct tuples; null counts as a value."""
-    sketches = df.groupBy(_merge_task()).agg(
-        F.expr("count(*) AS n"),
-        *(
-            F.hll_sketch_agg(tuple_hash(columns), HLL_BITS).alias(f"s_{slot}")
-            for slot, columns in enumerate(tuples.values())
-        ),
-    )
+    # Hashing in a projection of its own gets generated code; a sketch's argument is interpreted.
+    hashes = {f"s_{slot}": tuple_hash(columns) for slot, columns in enumerate(tuples.values())}
+    figures = exprs("count(*) AS n", *(f"hll_sketch_agg({s}, {HLL_BITS}) AS {s}" for s in hashes))
+    sketches = df.withColumns(hashes).groupBy(_merge_task()).agg(*figures)
     items = (
         {
             "item": literal(item),
@@ -102,8 +99,12 @@ def _merge_task() -> Column:
 def _inner_products(
     left: DataFrame, right: DataFrame, key_sets: Sequence[Sequence[str]], buckets: int | None
 ) -> dict[int, Row]:
-    hashes = F.posexplode(F.array(*map(tuple_hash, key_sets))).alias("slot", "key")
-    keys = left.select(hashes, F.lit(True).alias("is_left")).union(right.select(hashes, F.lit(False)))
+    # Each column is hashed once, however many of the key sets it is in.
+    columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
+    cells = [f"xxhash64({n}, {quoted(name)}) AS {quoted(name)}" for n, name in enumerate(columns)]
+    sides = both_sides(left.select(*columns), right.select(*columns)).selectExpr("is_left", *cells)
+    hashes = ", ".join(f"xxhash64({' ^ '.join(map(quoted, keys))})" for keys in key_sets)
+    keys = sides.selectExpr("is_left", f"posexplode(array({hashes})) AS (slot, key)")
     counters = keys.groupBy("slot", F.expr(f"pmod(key, {buckets})" if buckets else "key")).agg(
         *exprs(
             "sum(if(is_left, if(key < 0, -1D, 1D), 0)) AS a",

@@ -18,6 +18,7 @@ from starlens.operators.matching import both_sides, near_groups, near_pairs, sid
 from starlens.operators.quality import table_row_counts
 from starlens.plans.imports import load_course_forms
 from starlens.schema import COURSES, FORM_TYPES, MATCH_ATTRIBUTES
+from starlens.sources.delimited import read_delimited
 from starlens.sources.folders import materialize
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_table
@@ -30,6 +31,13 @@ RESULTS = tuple(name for name in FORM_TYPES if name not in MATCH_ATTRIBUTES)
 LANGUAGE_OFFSET = 2**64
 
 
+def merge_course_files(spark: SparkSession, math_path: str, language_path: str) -> DataFrame:
+    """Merge two courses' semicolon-separated files, whatever other columns their headers name."""
+    courses = (read_delimited(spark, path, ";") for path in (math_path, language_path))
+    math, language = (df.toDF(*(name.lower() for name in df.columns)) for df in courses)
+    return merge_on_keys(math, language, MATCH_ATTRIBUTES)
+
+
 def course_files_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -124,7 +132,7 @@ def course_match_model(
     tells how much agreement on each answer was learned to say.
     """
     linkage = link_records(*_courses(spark, data_dir), "school", ANSWERS, "row_id")
-    TableStore(spark, output_dir).write("match_weights", linkage.weights.coalesce(1))
+    TableStore(spark, output_dir).write("match_weights", linkage.weights)
     return linkage.links
 
 

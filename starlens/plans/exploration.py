@@ -19,6 +19,7 @@ from starlens.operators.charts import (
     kernel_density,
     scatter_points,
 )
+from starlens.operators.cleaning import nan_as_null
 from starlens.operators.frames import union_labelled
 from starlens.operators.profiling import describe_numeric, null_counts, schema_info
 from starlens.plans.charts import SCATTER_FACTORS, overall_pies, scores_in_order
@@ -46,7 +47,7 @@ def explore(students: DataFrame, id_column: str, store: TableStore) -> DataFrame
     ``incomplete_students``; each table after that reads only the columns that it needs.
     """
     analysed, incomplete = store.write_split(
-        with_score_features(students),
+        with_score_features(nan_as_null(students)),
         is_complete(ATTRIBUTES),
         if_true="analysed_students",
         otherwise="incomplete_students",

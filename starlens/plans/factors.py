@@ -10,9 +10,9 @@ from starlens.functions.rows import is_complete
 from starlens.operators.categories import associations, effect_sizes, group_means, value_shares
 from starlens.operators.charts import heatmap_cells
 from starlens.operators.cleaning import normalize_text
-from starlens.operators.correlation import rank_by_correlation
+from starlens.operators.correlation import correlations, rank_by_correlation
 from starlens.operators.sampling import rake
-from starlens.plans.profile import VARIABLES, complete_students, with_score_features
+from starlens.plans.profile import SCORES, VARIABLES, complete_students, with_score_features
 from starlens.rules import EXAM_BANDS, PREVIOUS_BANDS
 from starlens.schema import ATTRIBUTES, LABELS
 from starlens.sources.tables import scan_staging
@@ -26,6 +26,14 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap_cells(with_score_features(complete_students(spark, data_dir)), VARIABLES)
 
 
+def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate both scores and study hours, each pair over all students who have both values.
+
+    Set beside ``correlation_matrix``, this shows whether dropping incomplete rows moves them.
+    """
+    return correlations(scan_staging(spark, data_dir), [*SCORES, "hours_studied"], pairwise=True)
+
+
 def score_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric columns by their signed correlation with the exam score.
 

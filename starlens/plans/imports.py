@@ -21,6 +21,7 @@ from starlens.sources.delimited import (
     apply_kinds,
     infer_kinds,
     parse_lines,
+    read_lines,
     split_lines,
 )
 from starlens.sources.folders import materialize, write_routed
@@ -80,6 +81,21 @@ def load_course_forms(
     return {name: df.select("line_id", "feed", *FORM_TYPES) for name, df in forms.items()}, rejected
 
 
+def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the text files ``<data_dir>/<feed>/<school>/<file>`` as the table ``import_lines``.
+
+    The feeds are students, course_math and course_language. This is the first step for files on
+    disk; the jobs that load files take its output folder as their input.
+    """
+    path = "split(url_decode(replace(file, '+', '%2B')), '/')"
+    lines = read_lines(spark, f"{data_dir}/*/*/*").selectExpr("*", f"slice({path}, -3, 3) AS place")
+    received = lines.selectExpr(
+        *("line_id", "place[0] AS feed", "place[1] AS school", "array_join(place, '/') AS file_name"),
+        *("line_no", "CAST(modified AS TIMESTAMP_NTZ) AS sent_at", "line_text"),
+    )
+    return TableStore(spark, output_dir).write("import_lines", received)
+
+
 def staging_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered student files into a typed staging table, and set bad lines aside.
 
@@ -90,6 +106,13 @@ def staging_import(spark: SparkSession, data_dir: str, output_dir: str | None =
     return TableStore(spark, output_dir).write_all(tables)["student_staging"]
 
 
+def import_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the student lines that an import would set aside, for their schools to correct."""
+    lines = spread(data_lines(scan_table(spark, data_dir, "import_lines"), STUDENT_FEED), "line_id")
+    parsed = parse_lines(lines, STUDENT_LINE)
+    return parsed.where("rejection IS NOT NULL").select("school", *QUARANTINE_COLUMNS).drop("feed")
+
+
 def course_files_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +134,7 @@ def csv_schema_inference(
     fields = student_fields(scan_table(spark, data_dir, "import_lines"))
     kinds = store.write("inferred_kinds", infer_kinds(fields.drop("line_id")))
     store.write("inferred_students", apply_kinds(fields, kinds))
-    return kinds.drop("fits_bigint")
+    return kinds.drop("data_type")
 
 
 def import_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.rows import count_true, is_complete
-from starlens.operators.cleaning import dedupe_keep_first, drop_incomplete
+from starlens.operators.cleaning import dedupe_keep_first, drop_incomplete, insert_select
 from starlens.operators.dimensions import lookup_key, new_members, surviving_keys
-from starlens.operators.frames import gather_if_small, local_rows, union_all
+from starlens.operators.frames import gather_if_small, local_rows, measured
 from starlens.operators.joins import attach
 from starlens.operators.quality import table_row_counts
 from starlens.plans.staging import clean_staging
@@ -46,6 +46,15 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("student_id", *DIMENSION_KEYS)
 
 
+def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the facts that cleaned staging gives against the five required stored dimensions.
+
+    Nothing is purged, so a null key shows a member that ``dimensions_extend`` has yet to add.
+    """
+    cleaned = clean_staging(scan_staging(spark, data_dir))
+    return build_facts(cleaned, scan_dimensions(spark, data_dir, REQUIRED_DIMENSIONS))
+
+
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge this term's students into ``fact_exam``, marking rows inserted, updated or kept.
 
@@ -58,10 +67,10 @@ def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     complete = is_complete(REQUIRED_FACT_COLUMNS)
     new, _ = store.write_split(candidates, complete, "new_facts", "held_back_facts")
 
-    known = stored.select("student_id").distinct().withColumn("origin", F.lit("updated"))
+    known = measured(stored.select("student_id").distinct()).withColumn("origin", F.lit("updated"))
     added = attach(new, known, ["student_id"]).fillna({"origin": "inserted"})
     kept = attach(stored, new.select("student_id"), ["student_id"], "left_anti")
-    return store.write("fact_exam", union_all([added, kept.withColumn("origin", F.lit("kept"))]))
+    return store.write("fact_exam", insert_select(kept.withColumn("origin", F.lit("kept")), added))
 
 
 def dimensions_extend(
@@ -75,7 +84,7 @@ def dimensions_extend(
     stored = scan_dimensions(spark, data_dir)
     written = TableStore(spark, output_dir).write_all(
         {
-            dim.name: members.unionByName(new_members(members, values, dim.attributes, dim.key))
+            dim.name: insert_select(members, new_members(members, values, dim.attributes, dim.key))
             for dim, members in stored.items()
         }
     )

@@ -13,16 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import normalized, translated
-from starlens.functions.sql import literal, literal_list
+from starlens.functions.sql import computed_once, literal, literal_list
 from starlens.operators.correlation import least_squares
+from starlens.operators.evaluation import area_under_curve, permutation_importance
 from starlens.operators.features import FeatureEncoder
 from starlens.operators.frames import local_rows, spread
-from starlens.operators.learning import (
-    area_under_curve,
-    fit_classifier,
-    fit_regression,
-    permutation_importance,
-)
+from starlens.operators.linear import fit_classifier, fit_regression
 from starlens.operators.segments import k_means
 from starlens.plans.profile import complete_students
 from starlens.rules import INCOME_CODES, SCORE_EDGES
@@ -97,7 +93,7 @@ def learned_income_fill(
     students, train, encoder = _examples(scan_staging(spark, data_dir), label, factors, "unknown")
     incomes = f"array({literal_list(INCOMES)})"
     scores = F.array(*fit_classifier(train, encoder, len(INCOMES)))
-    answers = students.withColumn("scores", scores).selectExpr(
+    answers = students.withColumn("scores", computed_once(scores)).selectExpr(
         "student_id",
         "role",
         f"get({incomes}, int(label)) AS known_income",
@@ -120,7 +116,7 @@ def student_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     ``segment_centres`` has each segment's size, and its centre in the original units.
     """
     segmentation = k_means(scan_staging(spark, data_dir), HABITS, SEGMENTS)
-    TableStore(spark, output_dir).write("segment_centres", segmentation.centres.coalesce(1))
+    TableStore(spark, output_dir).write("segment_centres", segmentation.centres)
     return segmentation.members.select("student_id", "segment", "distance")
 
 
@@ -141,7 +137,7 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         forest = RandomForestRegressor(featureSubsetStrategy="0.7", **FOREST).fit(examples)
         errors = permutation_importance(students.where("role = 'test'"), encoder, forest, "student_id")
     gain = "greatest(error_increase, 0)"
-    return errors.coalesce(1).selectExpr(
+    return errors.selectExpr(
         "factor",
         f"try_divide({gain}, sum({gain}) OVER ()) AS importance",
         "error_increase",

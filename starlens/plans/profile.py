@@ -14,7 +14,7 @@ from starlens.functions.rows import names_where
 from starlens.functions.sql import as_rows, literal
 from starlens.functions.statistics import mean
 from starlens.operators.cleaning import drop_incomplete
-from starlens.operators.profiling import describe_numeric, null_counts, profile_columns
+from starlens.operators.profiling import describe_numeric, null_counts, profile_columns, schema_info
 from starlens.rules import EXAM_BANDS, PREVIOUS_BANDS
 from starlens.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES
 from starlens.sources.store import TableStore
@@ -34,7 +34,7 @@ SUMMARY = {
 
 
 def complete_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged students who have all 20 attributes. Empty text is a value."""
+    """Keep the staged students who have all 20 attributes. Empty text is a value."""
     return drop_incomplete(scan_staging(spark, data_dir), ATTRIBUTES)
 
 
@@ -85,6 +85,21 @@ def exploration_dataset(
     return analysed
 
 
+def exploration_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the average score and both bands of the first five complete students."""
+    return preview_features(with_score_features(complete_students(spark, data_dir)))
+
+
+def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the complete students' number, mean scores, and highest and lowest exam score."""
+    return summary_metrics(complete_students(spark, data_dir))
+
+
+def staging_schema_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give staging's shape and each column's type and nulls: a first look that needs no shuffle."""
+    return schema_info(scan_staging(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the raw table's shape, and each attribute's kind, missing and distinct values."""
     return profile_columns(scan_staging(spark, data_dir).select(*ATTRIBUTES))

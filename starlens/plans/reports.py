@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlens.functions.sql import exprs, literal, quoted
 from starlens.functions.statistics import weighted_variance
 from starlens.operators.categories import measure_cube
-from starlens.operators.distributions import cumulate, lower_median, value_frequencies
+from starlens.operators.distributions import cumulate, group_median, value_frequencies
 from starlens.operators.frames import fold_case, gather_if_small, union_all
 from starlens.operators.joins import attach
 from starlens.operators.melting import melt, slot_name
@@ -106,10 +106,8 @@ def score_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def _median_by_school_type(scores: DataFrame, schools: DataFrame) -> DataFrame:
     """Every type has a row, whether or not it has students; the null type has no median."""
     typed = attach(scores, schools, ["school_id"], "inner")
-    frequencies = typed.groupBy("school_type", "value").agg(F.expr("sum(count) AS count"))
-    medians = cumulate(frequencies, ["school_type"]).groupBy("school_type")
     types = gather_if_small(schools).select("school_type").distinct()
-    return attach(types, medians.agg(lower_median().alias("median_score")), ["school_type"])
+    return attach(types, group_median(typed, ["school_type"], "median_score"), ["school_type"])
 
 
 def _distribution(facts: DataFrame, measure: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT 'exploration' AS path, gender, count(*) AS students, avg(exam_score) AS mean_score
-FROM ${_complete}
+FROM ${complete_students}
 GROUP BY ALL
 UNION ALL
 SELECT 'warehouse', gender, count(*), avg(exam_score)

@@ -1 +1 @@
-SELECT * FROM ${_complete} WHERE gender IN ('Male', 'Female')
+SELECT * FROM ${complete_students} WHERE gender IN ('Male', 'Female')

@@ -1,3 +1,3 @@
 SELECT column_name AS factor, label, count(*) AS students, avg(exam_score) AS mean_score
-FROM ${_labels} SEMI JOIN ${_complete} USING (student_id)
+FROM ${_labels} SEMI JOIN ${complete_students} USING (student_id)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH scores AS (SELECT exam_score::DOUBLE AS score FROM ${_complete}),
+WITH scores AS (SELECT exam_score::DOUBLE AS score FROM ${complete_students}),
 shape AS (
     SELECT count(*) AS n, stddev_samp(score) * n ^ (-0.2) AS h,
         min(score) - 3 * h AS lo, max(score) + 3 * h AS hi

@@ -1,4 +1,4 @@
-WITH scores AS (SELECT exam_score FROM ${_complete}),
+WITH scores AS (SELECT exam_score FROM ${complete_students}),
 extent AS (
     SELECT if(min(exam_score) = max(exam_score), 0.5, 0) AS padding, min(exam_score) - padding AS lo,
         (max(exam_score) + padding - lo) * 0.01 AS width, count(*) AS n

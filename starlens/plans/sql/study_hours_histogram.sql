@@ -3,6 +3,6 @@ FROM (
     SELECT i::INTEGER AS bin, if(bin = 1, 0, 5 * bin - 4) AS lower_edge, 5 * bin + 1 AS upper_edge
     FROM range(1, 10) bins(i)
 )
-LEFT JOIN ${_complete}
+LEFT JOIN ${complete_students}
     ON hours_studied >= lower_edge AND (hours_studied < upper_edge OR bin = 9 AND hours_studied = 46)
 GROUP BY ALL

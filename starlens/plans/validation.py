@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from starlens.functions.rows import names_where
 from starlens.functions.sql import exprs
+from starlens.operators.dimensions import surviving_keys
 from starlens.operators.distributions import distribution_drift
-from starlens.operators.frames import local_rows, union_all, union_labelled
+from starlens.operators.frames import local_rows, measured, union_all, union_labelled
+from starlens.operators.joins import attach
+from starlens.operators.melting import melt, slot_name
 from starlens.operators.quality import (
     domain_violations,
     duplicate_keys,
@@ -17,7 +20,7 @@ from starlens.operators.quality import (
     table_row_counts,
     unlisted_rules,
 )
-from starlens.plans.star import Members
+from starlens.plans.star import Members, stack_members
 from starlens.rules import ALLOWED_VALUES, NON_NEGATIVE
 from starlens.schema import MEASURES, MEMBER_TYPES, REQUIRED_FACT_COLUMNS
 from starlens.sources.store import TableStore
@@ -92,6 +95,25 @@ def dimension_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_members(scan_dimensions(spark, data_dir))
 
 
+def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each stored member's facts, and name the member that it repeats, if any.
+
+    This is the dry run for ``dimensions_dedupe``: a repeat that still has facts must be re-keyed
+    before it is removed.
+    """
+    dimensions = scan_dimensions(spark, data_dir)
+    members = {
+        dim: attach(df, surviving_keys(df, dim.attributes, dim.key, "repeats"), [dim.key])
+        for dim, df in dimensions.items()
+    }
+    members = stack_members(members, "member_id", "repeats").drop(*MEMBER_TYPES)
+    keys = melt(scan_table(spark, data_dir, "fact_exam"), [dim.key for dim in dimensions])
+    usage = keys.groupBy("slot", "value").count()
+    usage = usage.withColumn("slot", slot_name([dim.name for dim in dimensions]))
+    usage = measured(usage.toDF("dimension", "member_id", "facts"))
+    return attach(members, usage, ["dimension", "member_id"]).fillna({"facts": 0})
+
+
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per dimension, the stored facts whose key is null or points to no member."""
     return orphaned_facts(scan_table(spark, data_dir, "fact_exam"), scan_dimensions(spark, data_dir))

@@ -7,11 +7,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from starlens.functions.fields import NUMBER, field_text, parse_number, split_fields
-from starlens.functions.sql import as_rows, literal, literal_list, quoted
+from starlens.functions.sql import computed_once, exprs, literal, literal_list, quoted
+from starlens.operators.frames import measured
 from starlens.operators.joins import attach
+from starlens.operators.melting import for_every_column, melt
 from starlens.operators.numbering import running_total
 from starlens.sources.folders import materialize
 
@@ -23,6 +25,8 @@ MISSING_TOKENS = (
 
 # Why a line is rejected, in the order in which the tests are made.
 REJECTIONS = ("bad_shape", "bad_number", "too_long")
+# What an untyped value can look like. A huge one is a whole number beyond 64 bits.
+VALUE_FORMS = ("missing", "whole", "huge", "fraction", "text")
 
 
 @dataclass(frozen=True)
@@ -48,11 +52,10 @@ def split_lines(
     A further column ``well_shaped`` tells whether the line is properly quoted and has exactly
     these fields.
     """
-    # A generator keeps the optimizer from copying the split into every filter that follows.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(text, separator))))
+    split = lines.withColumn("_fields", computed_once(split_fields(text, separator)))
     columns = {name: field_text("_fields", i, missing[name]) for i, name in enumerate(missing)}
-    well_shaped = F.expr(f"array_size(_fields) <=> {len(missing)}")
-    return split.withColumns({**columns, "well_shaped": well_shaped}).drop("_fields")
+    well_shaped = computed_once(F.expr(f"array_size(_fields) <=> {len(missing)}"))
+    return split.withColumns(columns).withColumn("well_shaped", well_shaped).drop("_fields")
 
 
 def parse_lines(lines: DataFrame, layout: LineFormat, text: str = "line_text") -> DataFrame:
@@ -79,7 +82,7 @@ def parse_lines(lines: DataFrame, layout: LineFormat, text: str = "line_text") -
         for rejection, faults in zip(REJECTIONS, tests)
         if faults
     )
-    judged = typed.withColumn("rejection", F.expr(f"CASE {verdicts} END"))
+    judged = typed.withColumn("rejection", computed_once(F.expr(f"CASE {verdicts} END")))
     judged = judged.withColumn(text, F.expr(f"if(rejection IS NULL, NULL, {quoted(text)})"))
     return judged.select(*lines.columns, *layout.columns, "rejection")
 
@@ -88,43 +91,40 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     """One row per text column: its ``kind`` and its counts of values, from all rows.
 
     The kind is integer if every value is a number without a fraction, decimal if all are numbers
-    or there are none, and otherwise text. ``fits_bigint`` is false if a whole number does not.
+    or there are none, and otherwise text. ``data_type`` is a Spark type that holds the values.
     """
-    forms = texts.selectExpr(
-        *(
-            f"""CASE WHEN {name} IS NULL THEN 0 WHEN {name} NOT RLIKE {literal(NUMBER)} THEN 4
-                WHEN contains({name}, '.') THEN 3 WHEN try_cast({name} AS BIGINT) IS NULL THEN 2
-                ELSE 1 END AS form_{index}"""
-            for index, name in enumerate(map(quoted, texts.columns))
-        )
+    forms = melt(texts, texts.columns).selectExpr(
+        "slot",
+        f"""CASE WHEN value IS NULL OR value = '' THEN 'missing'
+            WHEN value NOT RLIKE {literal(NUMBER)} THEN 'text'
+            WHEN contains(value, '.') THEN 'fraction'
+            WHEN try_cast(value AS BIGINT) IS NULL THEN 'huge'
+            ELSE 'whole' END AS form""",
     )
-    columns = (
-        {
-            "position": literal(index + 1),
-            "column_name": literal(name),
-            "widest": f"coalesce(max(form_{index}), 0)",
-            "present": f"count(*) - count_if(form_{index} = 0)",
-            "missing": f"count_if(form_{index} = 0)",
-            "non_numbers": f"count_if(form_{index} = 4)",
-        }
-        for index, name in enumerate(texts.columns)
+    counts = forms.groupBy("slot").agg(
+        *exprs(*(f"count_if(form = '{form}') AS {form}" for form in VALUE_FORMS))
     )
-    return forms.select(as_rows(columns)).selectExpr(
+    columns = for_every_column(counts, texts.columns, position="position").fillna(0)
+    return columns.selectExpr(
         "position",
         "column_name",
-        "array('decimal', 'integer', 'integer', 'decimal', 'text')[widest] AS kind",
-        *("present", "missing", "non_numbers", "widest <> 2 AS fits_bigint"),
+        "if(text > 0, 'text', if(fraction = 0 AND whole + huge > 0, 'integer', 'decimal')) AS kind",
+        "whole + huge + fraction + text AS present",
+        "missing",
+        "text AS non_numbers",
+        "if(text > 0, 'string', if(fraction + huge = 0 AND whole > 0, 'bigint', 'double')) AS data_type",
     )
 
 
 def apply_kinds(texts: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Give text columns the types that ``infer_kinds`` found: bigint, double or string."""
-    types = {
-        row.column_name: LongType() if row.kind == "integer" and row.fits_bigint else DoubleType()
-        for row in kinds.collect()
-        if row.kind != "text"
-    }
-    return texts.withColumns({name: F.col(quoted(name)).cast(t) for name, t in types.items()})
+    """Give text columns the types that ``infer_kinds`` found."""
+    return texts.withColumns(
+        {
+            row.column_name: F.expr(f"{row.data_type}(nullif({quoted(row.column_name)}, ''))")
+            for row in kinds.collect()
+            if row.kind != "text"
+        }
+    )
 
 
 def read_delimited(
@@ -133,11 +133,14 @@ def read_delimited(
     """Read delimited files that have a header, inferring each column's type from all its values.
 
     Spark's own inference knows only one missing-value token, and takes a numeric column with any
-    other for text. An empty cell is always missing.
+    other for text. An empty cell of a numeric column is always missing. A row with too few or too
+    many fields is an error; use ``parse_lines`` to set such rows aside instead.
     """
-    cells = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
-    tokens = literal_list(["", *missing])
-    texts = cells.selectExpr(
+    cells = spark.read.csv(
+        path, sep=separator, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+    )
+    tokens = literal_list(missing) or "NULL"
+    texts = cells.fillna("").selectExpr(
         *(f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in map(quoted, cells.columns))
     )
     return apply_kinds(texts, infer_kinds(texts))
@@ -149,28 +152,28 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files: ``line_id``, ``file_name``, ``line_no`` (from 1) and ``line_text``.
+    """The ``line_text`` of text files, with ``file``, its time ``modified``, and two line numbers.
 
-    ``line_id`` counts through all the files in order of their names. A large file is still read
-    in many splits: lines are numbered within their split, and only the splits' sizes are summed.
+    ``line_no`` counts from 1 within a file, and ``line_id`` through all files, oldest first. A
+    large file is still read in many splits. Lines are numbered within their split, and only the
+    splits' sizes, which are as many as the scan's tasks and files, are summed in order.
     """
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
-    lines = materialize(lines)
-    splits = lines.groupBy("file_name", "split").agg(
-        F.expr("min(serial) AS first"), F.expr("count(*) AS size")
-    )
-    in_file = running_total(splits, "size", "split", ["file_name"]).selectExpr(
-        "* EXCEPT (running, total)", "running - size AS before", "(file_name, split) AS place"
+    lines, split = materialize(lines), ["modified", "file", "split"]
+    splits = lines.groupBy(*split).agg(*exprs("min(serial) AS first", "count(*) AS size"))
+    in_file = running_total(splits, "size", "split", ["file"]).select(
+        *split, "first", "size", F.expr("running - size AS before"), F.struct(*split).alias("place")
     )
-    offsets = running_total(in_file, "size", "place").drop("place")
-    return attach(lines, materialize(offsets), ["file_name", "split"]).selectExpr(
+    return attach(lines, measured(running_total(in_file, "size", "place")), split).selectExpr(
         "running - size + serial - first + 1 AS line_id",
-        "file_name",
+        "file",
+        "modified",
         "int(before + serial - first + 1) AS line_no",
         "line_text",
     )

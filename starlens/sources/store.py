@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -21,6 +22,8 @@ from starlens.sources.folders import (
     write_routed,
 )
 
+log = logging.getLogger(__name__)
+
 VERSION = "version"
 
 
@@ -93,6 +96,7 @@ class TableStore:
 
     def _published(self, name: str, location: str, schema: StructType) -> None:
         """Called once ``location`` has become the current version of a table."""
+        log.info("wrote table %s to %s", name, location)
 
 
 class Database(TableStore):
@@ -108,6 +112,7 @@ class Database(TableStore):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(self.path)}")
 
     def _published(self, name: str, location: str, schema: StructType) -> None:
+        super()._published(name, location, schema)
         table = f"{quoted(self.name)}.{quoted(name)}"
         catalog = self.spark.catalog
         if catalog.tableExists(table):

@@ -39,7 +39,7 @@ class RunningProfile(Stream):
             commit_state(batch)
         else:
             figures = for_every_column(batch, NUMERIC_ATTRIBUTES).fillna(0, ["n", "nulls"])
-            self.profile.replace(batch_id, figures.coalesce(1))
+            self.profile.replace(batch_id, figures)
 
     def result(self) -> DataFrame:
         return self.profile.read()

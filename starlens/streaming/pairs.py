@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
 from starlens.operators.frames import union_all
-from starlens.operators.joins import merge_on_keys, semi_join
+from starlens.operators.joins import attach, merge_on_keys
 from starlens.operators.matching import both_sides
 from starlens.schema import COURSES, ID, INT, MATCH_ATTRIBUTES, MATCH_TYPES, TEXT, struct_of
 from starlens.sources.tables import stream_table
@@ -40,9 +40,9 @@ class CoursePairs(Stream):
         new = self.forms.rows_of([latest])
         sides = [(new, new)]
         if earlier:
-            old = semi_join(self.forms.rows_of(earlier), new, MATCH_ATTRIBUTES, nulls_match=True)
-            old = old.select(*FORM.names)
-            sides = [(new, new.union(old)), (old, new)]
+            old, answers = self.forms.rows_of(earlier), new.select(*MATCH_ATTRIBUTES).distinct()
+            old = attach(old, answers, MATCH_ATTRIBUTES, "left_semi", nulls_match=True)
+            sides = [(new, new.unionByName(old)), (old, new)]
         pairs = union_all(
             merge_on_keys(math.where("is_left"), language.where("NOT is_left"), MATCH_ATTRIBUTES)
             for math, language in sides

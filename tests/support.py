@@ -30,6 +30,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_records(data_dir: str, name: str) -> list[dict]:
+    """A table of a data folder as Python dictionaries."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -12,8 +12,8 @@ from starlens.functions.labels import normalized
 from starlens.functions.rows import names_where
 from starlens.functions.sql import as_rows, exprs, literal, name_list, quoted
 from starlens.functions.statistics import mean
+from starlens.functions.types import exact_scale, require_few_values
 from starlens.operators.correlation import TIE_DIGITS
-from starlens.operators.distributions import has_few_values
 from starlens.operators.frames import gather_if_small, local_rows
 from starlens.operators.joins import attach
 from starlens.operators.melting import for_every_column, join_per_column, melt, slot_name
@@ -36,7 +36,7 @@ def group_means(df: DataFrame, factors: Sequence[str], measure: str) -> DataFram
     means = cells.groupBy("slot", "value").agg(
         F.expr("count(*) AS count"), mean(measure).alias("mean")
     )
-    return means.select(slot_name(factors).alias("factor"), F.expr("value AS label"), "count", "mean")
+    return means.withColumn("slot", slot_name(factors)).toDF("factor", "label", "count", "mean")
 
 
 def crosstabs(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
@@ -75,17 +75,16 @@ def effect_sizes(df: DataFrame, factors: Sequence[str], measure: str) -> DataFra
     which must be a decimal of at most five digits so that its sums are exact.
     """
     kind = df.schema[measure].dataType
-    if not has_few_values(kind):
-        raise ValueError(f"cast {measure} to a decimal of at most five digits first")
-    whole = F.expr(f"bigint({quoted(measure)} * {10 ** getattr(kind, 'scale', 0)})")
-    # The squares are summed in two halves, as one bigint would overflow in a huge level.
+    require_few_values(kind, measure)
+    whole = F.expr(f"bigint({quoted(measure)} * {10 ** exact_scale(kind)})")
+    # A square has up to 34 bits. Its halves are summed apart, so that no level can overflow.
     spellings = (
         melt(df.where(F.isnotnull(measure)).withColumn("_x", whole), factors, ["_x"])
         .where("value IS NOT NULL")
         .groupBy("slot", "value")
         .agg(
             *exprs("count(*) AS n", "CAST(sum(_x) AS DECIMAL(19)) AS total"),
-            F.expr("sum(_x * _x >> 17) * 131072BD + sum(_x * _x & 131071) AS squares"),
+            F.expr(f"sum(_x * _x >> 17) * {2**17}BD + sum(_x * _x % {2**17}) AS squares"),
         )
     )
     sums = exprs("sum(n) AS n", "sum(total) AS total", "sum(squares) AS squares")

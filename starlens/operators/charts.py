@@ -8,11 +8,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from starlens.functions.numbers import rounded_percent
 from starlens.functions.sql import as_rows, exprs, literal, quoted
 from starlens.functions.statistics import mean
+from starlens.functions.types import is_floating
 from starlens.operators.categories import value_shares
 from starlens.operators.correlation import TIE_DIGITS, correlations
 from starlens.operators.distributions import (
@@ -56,7 +56,7 @@ def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
         _stored_frequencies(df, column),
         {"lo": F.expr(f"min(value) - {padding}"), "hi": F.expr(f"max(value) + {padding}")},
     )
-    divide = "/" if isinstance(df.schema[column].dataType, (DoubleType, FloatType)) else "DIV"
+    divide = "/" if is_floating(df.schema[column].dataType) else "DIV"
     number = f"int(least(floor((value - lo) * {bins} {divide} (hi - lo)) + 1, {bins})) AS bin"
     filled = (
         frequencies.groupBy("lo", "hi", F.expr(number))

@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DataType, IntegralType
 
 from starlens.functions.labels import encode_ordinal, normalized, repaired
 from starlens.functions.rows import is_complete
 from starlens.functions.sql import Scalar, quoted
+from starlens.functions.types import exact_scale, is_floating
 from starlens.operators.frames import attach_scalars, fold_case
 
 
@@ -38,8 +39,9 @@ def insert_select(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark counts NaN as a value, and one NaN spoils a mean or a maximum."""
-    floating = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return df.withColumns({name: F.when(~F.isnan(df[name]), df[name]) for name in floating})
+    floating = [field.name for field in df.schema if is_floating(field.dataType)]
+    numbers = (F.expr(f"if(isnan({name}), NULL, {name})") for name in map(quoted, floating))
+    return df.withColumns(dict(zip(floating, numbers)))
 
 
 def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -112,10 +114,10 @@ def _rounded_mean(column: str, kind: DataType) -> Column:
     ``avg`` would round the quotient to a few places first, and rounding twice can end on the
     wrong side of a half. Cutting it off one place further cannot.
     """
-    value, target = quoted(column), kind.simpleString()
-    if isinstance(kind, (DoubleType, FloatType)):
-        return F.expr(f"CAST(avg({value}) AS {target})")
-    scale = kind.scale if isinstance(kind, DecimalType) else 0
+    value, target, scale = quoted(column), kind.simpleString(), exact_scale(kind)
+    if scale is None:
+        mean = f"round(avg({value}))" if isinstance(kind, IntegralType) else f"avg({value})"
+        return F.expr(f"CAST({mean} AS {target})")
     total = f"sum(CAST({value} AS DECIMAL(38, {scale}))) * {10 ** (scale + 1)}"
     cut_off = f"({total} DIV nullif(count({value}), 0)) * 1E-{scale + 1}BD"
     return F.expr(f"CAST(round({cut_off}, {scale}) AS {target})")

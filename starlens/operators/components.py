@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.frames import gather_if_small
 from starlens.operators.joins import attach
+from starlens.session import shuffle_partitions
 from starlens.sources.folders import materialize
 
 # Lets executors run the labelling helper without having this package installed.
@@ -33,7 +34,7 @@ def connected_components(
     edges = materialize(edges)
     sizes = gather_if_small(edges).groupBy("region").count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    bundles = 4 * total // max_task_edges + 1
+    bundles = max(4 * total // max_task_edges, shuffle_partitions(edges.sparkSession))
     if largest <= max_task_edges:
         return _label_in_tasks(edges, bundles)
 

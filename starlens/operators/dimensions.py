@@ -31,7 +31,7 @@ def build_dimension(df: DataFrame, attributes: Sequence[str], key: str) -> DataF
 
 
 def new_members(stored: DataFrame, df: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
-    """The lower-cased tuples in ``df`` that a stored dimension lacks, with keys above all its own."""
+    """The lower-cased tuples in ``df`` that a dimension lacks, with keys above all its own."""
     observed = fold_case(df.select(*attributes), attributes).distinct()
     known = fold_case(gather_if_small(stored), attributes)
     unknown = anti_join(observed, known, attributes, nulls_match=True)

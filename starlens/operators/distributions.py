@@ -12,10 +12,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, DataType, DecimalType, ShortType
 
 from starlens.functions.sql import exprs, literal, quoted
 from starlens.functions.statistics import weighted_mean
+from starlens.functions.types import has_few_values, require_few_values
 from starlens.operators.frames import is_small, measured
 from starlens.operators.joins import attach
 from starlens.operators.melting import melt, slot_name
@@ -26,13 +26,6 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MAGNITUDE = "coalesce(signum(value) * floor(1024 * log1p(abs(double(value)))), double('-inf'))"
 
 
-def has_few_values(kind: DataType) -> bool:
-    """Whether a type has at most 200,000 values, so that all of them fit in one task."""
-    if isinstance(kind, DecimalType):
-        return kind.precision <= 5
-    return isinstance(kind, (ByteType, ShortType))
-
-
 def value_frequencies(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each ``value`` of a column, null included, per group."""
     return df.groupBy(*by, F.expr(f"{quoted(column)} AS value")).count()
@@ -106,8 +99,7 @@ def distribution_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -
     """
     sides = melt(old, columns).selectExpr("*", "1L AS old", "0L AS new")
     sides = sides.union(melt(new, columns).selectExpr("*", "0L", "1L")).where("value IS NOT NULL")
-    if not has_few_values(sides.schema["value"].dataType):
-        raise ValueError("cast the columns to decimals of at most five digits first")
+    require_few_values(sides.schema["value"].dataType, "each column")
     every_column = old.sparkSession.range(0, len(columns), 1, 1).selectExpr(
         "int(id)", "NULL", "0L", "0L"
     )

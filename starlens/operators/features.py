@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import normalized
-from starlens.functions.sql import exprs, literal, literal_list, name_list, quoted
+from starlens.functions.sql import exprs, literal, name_list, quoted
 from starlens.operators.distributions import column_frequencies, cumulate, quantile
 from starlens.operators.melting import melt
 from starlens.operators.numbering import first_per_group
@@ -30,6 +30,11 @@ class NumericRange:
     median: float = 0.0
     highest: float = 0.0
 
+    @property
+    def spread(self) -> float:
+        """Roughly one standard deviation, for a bell-shaped column."""
+        return (self.highest - self.lowest) / 8
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:

@@ -20,7 +20,9 @@ SCAN_TASK_BYTES = 4 * 2**20
 SPREAD_TASK_BYTES = 256 * 2**10
 
 
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a one-task DataFrame that lives in the plan, and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
@@ -87,7 +89,7 @@ def gather_if_small(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share an input among the idle cores if its files are too small to be split for them.
 
-    This is for costly work per row, such as parsing. A large input is left as it is.
+    This is for costly work per row, such as parsing or writing. A large input is left as it is.
     """
     size = stored_bytes(df)
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starlens.functions.rows import tuple_hash
 from starlens.functions.sql import literal_list, name_list, quoted
-from starlens.operators.frames import is_small, measured
+from starlens.operators.frames import is_small, measured, text_columns
 from starlens.session import in_parallel, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -111,8 +111,9 @@ def _with_common_key_types(
     differing = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
     if not differing:
         return left, right
-    common = left.select(*differing).union(right.select(*differing)).schema
-    casts = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in common}
+    text = {*text_columns(left), *text_columns(right)}
+    wider = dict(left.select(*differing).union(right.select(*differing)).dtypes)
+    casts = {key: F.col(key).cast("string" if key in text else wider[key]) for key in differing}
     return left.withColumns(casts), right.withColumns(casts)
 
 

@@ -1,13 +1,14 @@
 """Linear and logistic models on encoded rows, fitted by Newton's method.
 
 Each task adds up the gradient and Hessian of its own rows, and Spark sums those. Regression takes
-one pass and classification three or four, where a quasi-Newton solver such as MLlib's takes fifty
-or more. A fit returns its prediction as a column expression, so scoring is a plain projection.
+one pass and classification about four, where a quasi-Newton solver such as MLlib's takes fifty or
+more. A fit returns its prediction as a column expression, so scoring is a plain projection.
 The training rows have their target in a numeric column ``label``.
 """
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,25 +22,28 @@ from pyspark.sql import functions as F
 
 from starlens.functions.sql import literal, literal_list, quoted
 from starlens.operators.features import FeatureEncoder
-from starlens.sources.folders import materialize
+from starlens.sources.folders import checkpoint
 
 # Lets executors run the helpers below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Penalties on the summed loss. They vanish against many rows, but keep the solution unique and
 # finite when columns are redundant, separate the classes, or a class does not occur.
-RIDGE = 0.1
+RIDGE = 1.0
 INTERCEPT_RIDGE = 1e-4
 MAX_PASSES = 60
 # No coefficient of a logistic model moves further than this at once.
 MAX_STEP = 4.0
-# The fit ends with the first step that promises less than this per row.
+# The fit ends with the first step that promises to lower the loss by less than this per row.
 TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The columns of the design matrix: an intercept, the scaled numbers, then a flag per code."""
+    """The columns of the design matrix: an intercept, the scaled numbers, then a flag per code.
+
+    ``offsets`` tells where each label's flags begin, and where the last one's end.
+    """
 
     centres: np.ndarray
     scales: np.ndarray
@@ -50,8 +54,8 @@ class _Layout:
         return int(self.offsets[-1])
 
     def design(self, block: np.ndarray) -> np.ndarray:
-        """The design matrix of rows that hold the label, the numbers and the codes."""
-        first_code = 1 + len(self.centres)
+        """The design matrix of rows that hold the target, the numbers and the labels' codes."""
+        first_code = self.offsets[0]
         matrix = np.zeros((len(block), self.width))
         matrix[:, 0] = 1
         matrix[:, 1:first_code] = (block[:, 1:first_code] - self.centres) / self.scales
@@ -59,32 +63,56 @@ class _Layout:
         return matrix
 
 
+@dataclass(frozen=True)
+class _Point:
+    """The penalised loss of ``rows`` rows at some weights, and Newton's step from there."""
+
+    rows: float
+    loss: float
+    step: np.ndarray
+    promised_gain: float
+
+    @classmethod
+    def at(cls, weights: np.ndarray, sums: np.ndarray) -> _Point:
+        """Unpack sums made by ``_pack_sums``; none at all stand for no rows."""
+        flat, size = weights.ravel(), weights.size
+        sums = sums if sums.size else np.zeros(2 + size + size**2)
+        (rows, loss), gradient, hessian = np.split(sums, [2, 2 + size])
+        ridge = np.where(np.arange(size) % weights.shape[1], RIDGE, INTERCEPT_RIDGE)
+        gradient = gradient + ridge * flat
+        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(ridge), -gradient)
+        return cls(rows, loss + ridge @ flat**2 / 2, step.reshape(weights.shape), -gradient @ step)
+
+
 def fit_regression(train: DataFrame, encoder: FeatureEncoder) -> Column:
     """The prediction of a least-squares model."""
     layout = _layout(encoder)
-    sums = _sum_over_blocks(_blocks(train, encoder), partial(_squares_sums, layout))
-    _, gradient, hessian = _penalised(sums, np.zeros((1, layout.width)))
-    return _score(encoder, layout, np.linalg.solve(hessian, -gradient))
+    sums = _sum_over_blocks(_blocks(train, encoder), partial(_squared_error_sums, layout))
+    (weights,) = _Point.at(np.zeros((1, layout.width)), sums).step
+    return _score(encoder, layout, weights)
 
 
 def fit_classifier(train: DataFrame, encoder: FeatureEncoder, classes: int) -> list[Column]:
     """For each class, counted from 0, its log-odds against class 0 under a logistic model."""
-    layout, blocks = _layout(encoder), materialize(_blocks(train, encoder))
+    layout, blocks = _layout(encoder), checkpoint(_blocks(train, encoder))
+
+    def over_all_rows(weights: np.ndarray) -> np.ndarray:
+        return _sum_over_blocks(blocks, partial(_logistic_sums, layout, weights))
+
     weights = np.zeros((classes - 1, layout.width))
-    # The fit to one block costs no pass, and is a good place to start the fit to all.
-    for row in blocks.take(1):
-        first = _unpack(row.block, row.size)
-        weights = _newton(lambda at: _logistic_sums(layout, at, first), weights)
-    weights = _newton(lambda at: _sum_over_blocks(blocks, partial(_logistic_sums, layout, at)), weights)
+    if first := blocks.first():
+        # The fit to one block costs no pass, and is a good place to start the fit to all.
+        start = _minimise(partial(_logistic_sums, layout, block=_unpack(first.block)), weights)
+        weights = _minimise(over_all_rows, start)
     return [F.lit(0.0), *(_score(encoder, layout, row) for row in weights)]
 
 
 def _layout(encoder: FeatureEncoder) -> _Layout:
     spans = encoder.ranges.values()
     return _Layout(
-        np.array([span.median for span in spans]),
-        np.array([(span.highest - span.lowest) / 8 or 1 for span in spans]),
-        np.cumsum([1 + len(spans), *(len(levels) + 1 for levels in encoder.levels.values())]),
+        centres=np.array([span.median for span in spans]),
+        scales=np.array([span.spread or 1 for span in spans]),
+        offsets=np.cumsum([1 + len(spans), *(len(each) + 1 for each in encoder.levels.values())]),
     )
 
 
@@ -97,38 +125,25 @@ def _score(encoder: FeatureEncoder, layout: _Layout, weights: np.ndarray) -> Col
     return F.expr(" + ".join(terms))
 
 
-def _newton(sums_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Minimise the logistic loss. A point worse than the best so far is pulled back towards it."""
-    best, lowest = np.zeros_like(weights), None
+    # With all weights zero every class is equally likely, so that loss is known without a pass.
+    best, lowest_per_row = np.zeros_like(weights), np.log(len(weights) + 1) + TOLERANCE
     for _ in range(MAX_PASSES):
-        sums = sums_at(weights)
-        if not sums.size:
-            break
-        loss, gradient, hessian = _penalised(sums, weights)
-        if lowest is None:
-            lowest = sums[0] * np.log(len(weights) + 1) * (1 + TOLERANCE)
-        if loss > lowest:
+        point = _Point.at(weights, sums_at(weights))
+        if point.loss > lowest_per_row * point.rows:
             weights = best + (weights - best) / 4
             continue
-        best, lowest, step = weights, loss, np.linalg.solve(hessian, -gradient)
-        weights = best + step.reshape(best.shape) * MAX_STEP / max(MAX_STEP, np.abs(step).max())
-        if -gradient @ step < TOLERANCE * sums[0]:
+        best, lowest_per_row = weights, point.loss / point.rows
+        weights = best + point.step * MAX_STEP / max(MAX_STEP, np.abs(point.step).max())
+        if point.promised_gain < TOLERANCE * point.rows:
             return weights
-    return best
-
-
-def _penalised(sums: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Loss, gradient and Hessian from sums laid out as [rows, loss, gradient..., Hessian...]."""
-    flat, size = weights.ravel(), weights.size
-    sums = sums if sums.size else np.zeros(2 + size + size**2)
-    ridge = np.where(np.arange(size) % weights.shape[1], RIDGE, INTERCEPT_RIDGE)
-    hessian = sums[2 + size :].reshape(size, size) + np.diag(ridge)
-    return sums[1] + ridge @ flat**2 / 2, sums[2 : 2 + size] + ridge * flat, hessian
+    raise RuntimeError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 
 
-def _squares_sums(layout: _Layout, block: np.ndarray) -> np.ndarray:
+def _squared_error_sums(layout: _Layout, block: np.ndarray) -> np.ndarray:
     x, y = layout.design(block), block[:, 0].astype(float)
-    return np.concatenate([[len(y), y @ y / 2], -y @ x, (x.T @ x).ravel()])
+    return _pack_sums(len(y), y @ y / 2, -y @ x, x.T @ x)
 
 
 def _logistic_sums(layout: _Layout, weights: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -139,8 +154,12 @@ def _logistic_sums(layout: _Layout, weights: np.ndarray, block: np.ndarray) -> n
     hessian = np.block(
         [[(x.T * (chances[i] * ((i == j) - chances[j]))) @ x for j in others] for i in others]
     )
-    gradient = (chances - truth)[1:] @ x
-    return np.concatenate([[len(x), -log_chances[truth].sum()], gradient.ravel(), hessian.ravel()])
+    return _pack_sums(len(x), -log_chances[truth].sum(), (chances - truth)[1:] @ x, hessian)
+
+
+def _pack_sums(rows: int, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """One flat vector, which can be added up across blocks and tasks."""
+    return np.concatenate([[rows, loss], gradient.ravel(), hessian.ravel()])
 
 
 def _blocks(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
@@ -148,21 +167,22 @@ def _blocks(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = np.array(batch.columns, dtype=np.float32).tobytes()
-            yield pa.record_batch({"block": [block], "size": [batch.num_rows]})
+            block = io.BytesIO()
+            np.save(block, np.array(batch.columns, dtype=np.float32).T)
+            yield pa.record_batch({"block": [block.getvalue()]})
 
-    return train.select("label", *encoder.columns).mapInArrow(pack, "block binary, size bigint")
+    return train.select("label", *encoder.columns).mapInArrow(pack, "block binary")
 
 
-def _unpack(block: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(block, dtype=np.float32).reshape(-1, size).T
+def _unpack(block: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(block))
 
 
 def _sum_over_blocks(blocks: DataFrame, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The element-wise total of a function of each block; empty if there is no block."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(sums_of(_unpack(**row)) for batch in batches for row in batch.to_pylist())
+        total = sum(sums_of(_unpack(block.as_py())) for batch in batches for block in batch[0])
         if np.ndim(total):
             yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
 

@@ -79,7 +79,9 @@ def link_records(
     ratio = f"array({literal_list(_pattern_shares(agreement) / _pattern_shares(chance))})[slot]"
     odds = f"{ratio} * {literal(min(matches / (capacity or 1), 1.0))} / larger"
     candidates = attach(_pair_off(blocks, group), sizes, [group], nulls_match=True).selectExpr(
-        *("id_x", "id_y", quoted(group)),
+        "id_x",
+        "id_y",
+        quoted(group),
         f"get(array({literal_list(compared)}), slot) AS differing",
         f"log2({ratio}) AS match_weight",
         f"{odds} / (1 + rivals * {odds}) AS probability",
@@ -96,7 +98,8 @@ def link_records(
 
 def _value_sets(records: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
     """The different sets of values, each with its number and its extreme ids on both sides."""
-    ids = {"x": f"if(is_left, {quoted(id_column)}, NULL)", "y": f"if(is_left, NULL, {quoted(id_column)})"}
+    key = quoted(id_column)
+    ids = {"x": f"if(is_left, {key}, NULL)", "y": f"if(is_left, NULL, {key})"}
     extremes = (f"{end}({ids[side]}) AS {end}_{side}" for end in ("min", "max") for side in "xy")
     return side_counts(records, columns, *exprs(*extremes))
 
@@ -117,9 +120,8 @@ def _shared_blocks(sets: DataFrame, group: str, compared: Sequence[str]) -> Data
 def _group_sizes(sets: DataFrame, group: str) -> DataFrame:
     sides = "count_if(left_rows > 0), count_if(right_rows > 0)"
     unequal_pairs = "double(count_if(right_rows = 0)) * count_if(left_rows = 0) AS unequal_pairs"
-    return sets.groupBy(group).agg(
-        *exprs(SET_PAIRS, unequal_pairs, f"least({sides}) AS smaller", f"greatest({sides}) AS larger")
-    )
+    extremes = (f"least({sides}) AS smaller", f"greatest({sides}) AS larger")
+    return sets.groupBy(group).agg(*exprs(SET_PAIRS, unequal_pairs, *extremes))
 
 
 def _agreeing_pairs(sets: DataFrame, group: str, compared: Sequence[str]) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.sql import exprs, quoted
 from starlens.operators.components import MAX_TASK_EDGES, connected_components
-from starlens.operators.frames import spread
+from starlens.operators.frames import measured, spread
 from starlens.operators.joins import attach, merge_on_keys
 from starlens.operators.melting import slot_name
 from starlens.sources.folders import materialize
@@ -68,8 +68,12 @@ def near_pairs(
         BLOCK,
     )
     return pairs.where("NOT value_x <=> value_y").select(
-        *(f"{id_column}_x", f"{id_column}_y", *fixed),
-        *(slot_name(free).alias("attribute"), "value_x", "value_y"),
+        f"{id_column}_x",
+        f"{id_column}_y",
+        *fixed,
+        slot_name(free).alias("attribute"),
+        "value_x",
+        "value_y",
     )
 
 
@@ -101,17 +105,21 @@ def near_groups(
     )
 
     nodes = exact_blocks(nodes, columns).select("node", *BLOCK, "group_id", "group_size")
-    labels = materialize(labels)
+    shared = measured(_merge_nodes(nodes, materialize(labels)).where("group_size > 1"))
+    alone = {"group_id": F.nvl("group_id", id_column), "group_size": F.expr("nvl(group_size, 1)")}
+    return attach(exact_blocks(df, columns), shared, BLOCK).withColumns(alone).drop(*BLOCK)
+
+
+def _merge_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each node that is in a component that component's lowest id and total size."""
     components = (
         attach(nodes, labels, ["node"], "inner")
         .groupBy("component")
         .agg(*exprs("min(group_id) AS first_id", "sum(group_size) AS size"))
     )
-    groups = attach(attach(nodes, labels, ["node"]), materialize(components), ["component"])
-    groups = groups.selectExpr(
-        *BLOCK, "coalesce(first_id, group_id) AS group_id", "coalesce(size, group_size) AS group_size"
+    return attach(attach(nodes, labels, ["node"]), measured(components), ["component"]).selectExpr(
+        *BLOCK, "nvl(first_id, group_id) AS group_id", "nvl(size, group_size) AS group_size"
     )
-    return attach(exact_blocks(df, columns), groups, BLOCK).drop(*BLOCK)
 
 
 def _cell_hashes(columns: Sequence[str], half: int) -> list[str]:

@@ -69,7 +69,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
             )
         )
     )
-    kind = F.when(F.col("column_name").isin(numeric_columns(df)), "numeric").otherwise("categorical")
+    is_numeric = F.col("column_name").isin(numeric_columns(df))
+    kind = F.when(is_numeric, "numeric").otherwise("categorical")
     columns = for_every_column(counts, df.columns, position="position").fillna(0)
     return columns.select("position", "column_name", kind.alias("kind"), *counts.columns[1:])
 

@@ -53,7 +53,8 @@ def rake(
     """
     counts = F.expr("count(*) AS _rows"), F.count_if(chosen).alias("_chosen")
     cells = gather_if_small(materialize(df.groupBy(*margins).agg(*counts)))
-    later = cells.groupBy(*margins[1:]).agg(*exprs("sum(_rows) AS _rows", "sum(_chosen) AS _chosen"))
+    sums = exprs("sum(_rows) AS _rows", "sum(_chosen) AS _chosen")
+    later = cells.groupBy(*margins[1:]).agg(*sums)
     combinations = later.take(max_inline + 1) if len(margins) > 1 else []
     rows = df.where(chosen)
     if not 0 < len(combinations) <= max_inline:
@@ -93,8 +94,11 @@ def _rake_inline(
         by_slot = fitted.selectExpr("_factor", "inline(cells)").groupBy("_slot")
         for slot, total in by_slot.agg(F.expr("sum(_factor * _chosen)")).collect():
             mass[slot] = total
+        before = factors
         for code in codes:
             factors = factors * _adjustments(code, mass * factors, sizes)
+        if _only_rescaled(before, factors):
+            break
 
     rows = attach(rows, fitted.select(first, "_factor"), [first], nulls_match=True)
     weight = F.expr(f"_factor * array({literal_list(factors)})[_slot]")
@@ -102,6 +106,11 @@ def _rake_inline(
     return weighted.drop("_factor", "_slot")
 
 
+def _only_rescaled(before: np.ndarray, after: np.ndarray) -> bool:
+    """Whether a sweep kept the factors' proportions, in which case every later one does too."""
+    return np.allclose(before * after.sum(), after * before.sum(), rtol=1e-13, atol=0)
+
+
 def _level_codes(values: list) -> np.ndarray:
     codes = {value: code for code, value in enumerate(dict.fromkeys(values))}
     return np.array([codes[value] for value in values])

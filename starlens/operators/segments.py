@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import exprs, literal, quoted
+from starlens.functions.sql import exprs, literal, name_list, quoted
 from starlens.operators.cleaning import drop_incomplete
 from starlens.operators.frames import local_rows
 
 # In standard deviations, by importance. The edges at 6 give extreme values cells of their own.
-GRID_EDGES = (0, -0.75, 0.75, 6, -6, -1.5, 1.5)
+GRID_EDGES = (0.0, -0.75, 0.75, 6.0, -6.0, -1.5, 1.5)
 MAX_GRID_CELLS = 2**15
 GRID_STARTS = 16
 GRID_STEPS = 60
@@ -46,14 +46,15 @@ def k_means(
     if rows.isEmpty():
         members = rows.selectExpr("*", "1 AS segment", "0D AS distance")
         return Segmentation(members, local_rows(df.sparkSession, [], centre_schema))
-    means, scales = _standardisation(rows, columns)
-    axes = {
-        f"_z{i}": F.expr(f"({quoted(name)} - {literal(means[i])}) / {literal(scales[i])}")
-        for i, name in enumerate(columns)
-    }
-    points = rows.withColumns(axes)
-    start = _grid_centres(points, list(axes), k, np.random.default_rng(seed))
-    assigners, segments = _lloyd(points, list(axes), start, k, max_misplaced)
+
+    axes, (means, scales) = _axes(len(columns)), _standardisation(rows, columns)
+    standardised = (
+        f"({quoted(name)} - {literal(mean)}) / {literal(scale)} AS {axis}"
+        for name, mean, scale, axis in zip(columns, means, scales, axes)
+    )
+    points = rows.selectExpr("*", *standardised)
+    start = _grid_centres(points.select(*axes), k, np.random.default_rng(seed))
+    assigners, segments = _lloyd(points.select(*axes), start, k, max_misplaced)
 
     centres = np.array([segment.centre for segment in segments])
     members = points.selectExpr("*", f"{_nearest(assigners)} AS segment").selectExpr(
@@ -76,76 +77,90 @@ def _standardisation(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return np.array(rows.selectExpr(*figures).first()).T
 
 
-def _grid_centres(points: DataFrame, axes: list[str], k: int, rng: np.random.Generator) -> np.ndarray:
-    edges = GRID_EDGES[: int(MAX_GRID_CELLS ** (1 / len(axes)) + 1e-9) - 1]
-    cell = (" + ".join(["0 * 0", *(f"int({z} > {edge}D)" for edge in edges)]) for z in axes)
-    cells = points.groupBy(*exprs(*cell)).agg(F.count("*"), *map(F.avg, axes)).toArrow()
-    table = np.array(sorted(zip(*(column.to_pylist() for column in cells.columns))))
-    sizes, middles = table[:, len(axes)], table[:, len(axes) + 1 :]
-    fits = (_fit_cells(middles, sizes, k, rng) for _ in range(GRID_STARTS))
-    return min(fits, key=lambda fit: fit[0])[1]
+def _grid_centres(points: DataFrame, k: int, rng: np.random.Generator) -> np.ndarray:
+    """The best centres of several runs on the grid. With many axes, each gets fewer edges."""
+    axes = points.columns
+    edges = [edge for n, edge in enumerate(GRID_EDGES, 2) if n ** len(axes) <= MAX_GRID_CELLS]
+    steps = (
+        f"if({axis} > {literal(edge)}, {(len(edges) + 1) ** position}, 0)"
+        for position, axis in enumerate(axes)
+        for edge in edges
+    )
+    cells = points.withColumn("cell", F.expr(" + ".join(["0", *steps]))).groupBy("cell")
+    summary = np.array(sorted(cells.agg(F.count("*"), *map(F.avg, axes)).collect()))
+    runs = (_cluster_cells(summary[:, 2:], summary[:, 1], k, rng) for _ in range(GRID_STARTS))
+    _, centres = max(runs, key=lambda run: run[0])
+    return centres
 
 
-def _fit_cells(
+def _cluster_cells(
     middles: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means run with k-means++ seeding."""
-    centres, pull, gaps = [], sizes, np.inf
-    while len(centres) < k and pull.sum() > 0:
-        centres.append(middles[rng.choice(len(middles), p=pull / pull.sum())])
-        gaps = np.minimum(gaps, ((middles - centres[-1]) ** 2).sum(axis=1))
+    """One weighted k-means run from k-means++ seeds: the explained sum of squares, and centres."""
+    seeds, pull, gaps = [], sizes, np.inf
+    while len(seeds) < k and pull.sum() > 0:
+        seeds.append(middles[rng.choice(len(middles), p=pull / pull.sum())])
+        gaps = np.minimum(gaps, ((middles - seeds[-1]) ** 2).sum(axis=1))
         pull = sizes * gaps
-    centres = np.array(centres)
+    centres = np.array(seeds)
     for _ in range(GRID_STEPS):
         nearest = ((centres**2).sum(axis=1) - 2 * middles @ centres.T).argmin(axis=1)
         weights = sizes * (nearest == np.unique(nearest)[:, None])
         previous, centres = centres, weights @ middles / weights.sum(axis=1, keepdims=True)
         if np.array_equal(previous, centres):
             break
-    return -weights.sum(axis=1) @ (centres**2).sum(axis=1), centres
+    return weights.sum(axis=1) @ (centres**2).sum(axis=1), centres
 
 
 def _lloyd(
-    points: DataFrame, axes: list[str], centres: np.ndarray, k: int, max_misplaced: float
+    points: DataFrame, centres: np.ndarray, k: int, max_misplaced: float
 ) -> tuple[np.ndarray, list[Row]]:
     """Centres to assign the rows by, and the segments they give, once few rows would move."""
-    segments = _assign(points, axes, centres, centres)
+    segments = _assign(points, centres, centres)
     while True:
         centres = centres[[segment.number - 1 for segment in segments]]
         means = np.array([segment.centre for segment in segments])
-        mixed = [segment for segment in segments if segment.is_mixed]
-        if len(segments) < k and mixed:
-            centres = np.vstack([means, _furthest_point(points, axes, means)])
-            segments = _assign(points, axes, centres, centres)
+        if len(segments) < k and any(segment.is_mixed for segment in segments):
+            centres = np.vstack([means, _furthest_point(points, means)])
+            segments = _assign(points, centres, centres)
             continue
-        following = _assign(points, axes, means, centres)
+        following = _assign(points, means, centres)
         if sum(s.moved for s in following) <= max_misplaced * sum(s.size for s in segments):
             return centres, segments
         centres, segments = means, following
 
 
-def _assign(points: DataFrame, axes: list[str], centres: np.ndarray, before: np.ndarray) -> list[Row]:
-    """One pass: the segments that ``centres`` give, and how many rows each gains over ``before``."""
-    point = f"xxhash64({', '.join(axes)})"
-    assigned = points.selectExpr(*axes, f"{_nearest(centres)} AS number", f"{_nearest(before)} AS was")
+def _assign(points: DataFrame, centres: np.ndarray, before: np.ndarray) -> list[Row]:
+    """One pass: the segments that ``centres`` give, and how many rows moved in since ``before``."""
+    point = f"xxhash64({name_list(points.columns)})"
+    assigned = points.selectExpr("*", f"{_nearest(centres)} AS number")
     segments = assigned.groupBy("number").agg(
-        *exprs("count(*) AS size", "count_if(number <> was) AS moved"),
-        F.array(*map(F.avg, axes)).alias("centre"),
+        *exprs("count(*) AS size", f"count_if(number <> {_nearest(before)}) AS moved"),
+        F.array(*map(F.avg, points.columns)).alias("centre"),
         F.expr(f"min({point}) < max({point}) AS is_mixed"),
     )
     return sorted(segments.collect())
 
 
-def _furthest_point(points: DataFrame, axes: list[str], centres: np.ndarray) -> list[float]:
-    furthest = F.max_by(F.array(*axes), F.expr(f"array_min({_squared_distances(centres)})"))
-    return points.agg(furthest).first()[0]
+def _furthest_point(points: DataFrame, centres: np.ndarray) -> list[float]:
+    gap = F.expr(f"array_min({_squared_distances(centres)})")
+    return points.agg(F.max_by(F.array("*"), gap)).first()[0]
+
+
+def _axes(count: int) -> list[str]:
+    return [f"_z{position}" for position in range(count)]
 
 
 def _squared_distances(centres: np.ndarray) -> str:
-    gaps = ([f"(_z{i} - {literal(x)})" for i, x in enumerate(centre)] for centre in centres)
-    return f"array({', '.join(' + '.join(f'{gap} * {gap}' for gap in each) for each in gaps)})"
+    """SQL for the array of a point's squared distances to the centres."""
+    distances = []
+    for centre in centres:
+        gaps = (f"({axis} - {literal(x)})" for axis, x in zip(_axes(len(centre)), centre))
+        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    return f"array({', '.join(distances)})"
 
 
 def _nearest(centres: np.ndarray) -> str:
+    """SQL for the number, from 1, of a point's nearest centre."""
     distances = _squared_distances(centres)
     return f"int(array_position({distances}, array_min({distances})))"

@@ -19,17 +19,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, ShortType
 
 from starlens.functions.sql import exprs, literal, quoted
+from starlens.functions.types import exact_scale, require_few_values
 from starlens.operators.cleaning import delete_where
-from starlens.operators.distributions import has_few_values
 
 # Lets executors run the clipping helper without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The sum of squares of a wider decimal could overflow Spark's 38 digits.
-MAX_EXACT_PRECISION = 10
 CLIPPED = "rounds int, kept bigint, removed bigint, mean double, lowest bigint, highest bigint"
 
 
@@ -51,7 +48,7 @@ class SigmaBounds:
 
 def sigma_bounds(df: DataFrame, column: str, k: float = 3) -> SigmaBounds:
     """Measure a column in one pass. The bounds are constants, so filters on them push down."""
-    scale = _exact_scale(df.schema[column].dataType)
+    scale = exact_scale(df.schema[column].dataType)
     if scale is None:
         mean, deviation, least, most = df.agg(
             *(statistic(column) for statistic in (F.avg, F.stddev_pop, F.min, F.max))
@@ -89,9 +86,10 @@ def clip_until_stable(df: DataFrame, by: Sequence[str], column: str, k: float =
     many repetitions a group needs.
     """
     kind = df.schema[column].dataType
-    if not has_few_values(kind):
-        raise ValueError(f"cast {column} to a decimal of at most five digits first")
-    unit = 10 ** _exact_scale(kind)
+    require_few_values(kind, column)
+    if k < 1:
+        raise ValueError("k must be at least 1, or the rule could remove every value")
+    unit = 10 ** exact_scale(kind)
 
     @F.pandas_udf(CLIPPED)
     def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
@@ -109,13 +107,6 @@ def clip_until_stable(df: DataFrame, by: Sequence[str], column: str, k: float =
     )
 
 
-def _exact_scale(kind: DataType) -> int | None:
-    """The number of decimal places of a type that can be summed exactly, else None."""
-    if isinstance(kind, DecimalType) and kind.precision <= MAX_EXACT_PRECISION:
-        return kind.scale
-    return 0 if isinstance(kind, (ByteType, ShortType, IntegerType)) else None
-
-
 def _kept_range(count: int, total: int, squares: int, k: float) -> tuple[int, int]:
     """The lowest and highest whole number within k deviations of the mean of some whole numbers."""
     reach = math.isqrt(int(Fraction(k) ** 2 * (count * squares - total**2)))

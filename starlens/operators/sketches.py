@@ -1,4 +1,4 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small mergeable summaries, where the exact answer would need a big shuffle."""
 
 from __future__ import annotations
 
@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from starlens.functions.rows import tuple_hash
 from starlens.functions.sql import as_rows, exprs, literal, literal_list, quoted
+from starlens.operators.joins import hot_keys
 from starlens.operators.matching import both_sides
 
 # The sketches of all scan tasks are merged by this many tasks first, and only then by one.
 MERGE_TASKS = 256
+# A KLL sketch of size k has a standard rank error of about 1/k.
+KLL_STANDARD_ERRORS = 8
+MAX_KLL_SIZE = 65535
 # 2**16 HyperLogLog registers give a standard error of 0.4%.
 HLL_BITS = 16
-JOIN_SKETCH_BUCKETS = 2**14
+JOIN_COUNTERS = 2**15
 # A join size is accepted if this many of its standard errors stay within the tolerance.
-JOIN_SKETCH_ERRORS = 4.5
+JOIN_STANDARD_ERRORS = 5.5
+# A key with more rows than this gets a counter of its own, where it adds no noise.
+HEAVY_KEY_ROWS = 2000
 
 
 def sketch_quantiles(
@@ -30,40 +36,48 @@ def sketch_quantiles(
 ) -> DataFrame:
     """Per group and ``column_name``: the exact count ``n``, and an array of ``quantiles``.
 
-    Each quantile is one of the column's values, found with a KLL sketch that is sized so that
-    ``rank_error`` is about eight standard errors. The array is null without values.
+    Each quantile is one of the column's values, found with a KLL sketch, and is off by at most
+    the share ``rank_error`` of them. The array is null without values.
     """
-    size = min(65535, max(8, math.ceil(8 / rank_error)))
-    slots = range(len(columns))
-    values = df.selectExpr(*map(quoted, by), *(f"double({quoted(columns[i])}) AS x_{i}" for i in slots))
-    sketches = values.groupBy(*by or [_merge_task()]).agg(
-        *exprs(*(f"count(x_{i}) AS n_{i}" for i in slots)),
-        *exprs(*(f"kll_sketch_agg_double(x_{i}, {size}) AS s_{i}" for i in slots)),
+    size = math.ceil(KLL_STANDARD_ERRORS / rank_error)
+    if size > MAX_KLL_SIZE:
+        raise ValueError(f"no sketch can keep a rank error of {rank_error}; use exact quantiles")
+    values = {f"x_{slot}": F.expr(f"double({quoted(name)})") for slot, name in enumerate(columns)}
+    groups = df.withColumns(values).groupBy(*by or [_merge_task()])
+    sketches = groups.agg(
+        *(F.expr(f"count({x}) AS n_{x}") for x in values),
+        *(F.expr(f"kll_sketch_agg_double({x}, {size}) AS {x}") for x in values),
     )
     if not by:
         sketches = sketches.selectExpr(
-            *(f"coalesce(sum(n_{i}), 0) AS n_{i}" for i in slots),
-            *(f"kll_merge_agg_double(s_{i}, {size}) AS s_{i}" for i in slots),
+            *(f"coalesce(sum(n_{x}), 0) AS n_{x}" for x in values),
+            *(f"kll_merge_agg_double({x}, {size}) AS {x}" for x in values),
         )
-    cells = ({"column_name": literal(columns[i]), "n": f"n_{i}", "sketch": f"s_{i}"} for i in slots)
-    ranks = literal_list(map(float, probabilities))
-    quantiles = F.expr(f"if(n > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), NULL)")
-    return sketches.select(*by, as_rows(cells)).withColumn("quantiles", quantiles).drop("sketch")
+    ranks = f"array({literal_list(map(float, probabilities))})"
+    per_column = (
+        {
+            "column_name": literal(name),
+            "n": f"n_{x}",
+            "quantiles": f"if(n_{x} > 0, kll_sketch_get_quantile_double({x}, {ranks}), NULL)",
+        }
+        for name, x in zip(columns, values)
+    )
+    return sketches.select(*by, as_rows(per_column))
 
 
 def sketch_distinct(df: DataFrame, tuples: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each named ``item``, an ``estimate`` of its distinct tuples; null counts as a value."""
     # Hashing in a projection of its own gets generated code; a sketch's argument is interpreted.
-    hashes = {f"s_{slot}": tuple_hash(columns) for slot, columns in enumerate(tuples.values())}
-    figures = exprs("count(*) AS n", *(f"hll_sketch_agg({s}, {HLL_BITS}) AS {s}" for s in hashes))
+    hashes = {f"x_{slot}": tuple_hash(columns) for slot, columns in enumerate(tuples.values())}
+    figures = exprs("count(*) AS n", *(f"hll_sketch_agg({x}, {HLL_BITS}) AS {x}" for x in hashes))
     sketches = df.withColumns(hashes).groupBy(_merge_task()).agg(*figures)
     items = (
         {
             "item": literal(item),
-            "estimate": f"hll_sketch_estimate(hll_union_agg(s_{slot}))",
+            "estimate": f"hll_sketch_estimate(hll_union_agg({x}))",
             "total_rows": "coalesce(sum(n), 0)",
         }
-        for slot, item in enumerate(tuples)
+        for item, x in zip(tuples, hashes)
     )
     return sketches.select(as_rows(items))
 
@@ -73,43 +87,48 @@ def estimate_join_sizes(
 ) -> list[int]:
     """How many pairs a null-safe join would give for each set of keys, without making them.
 
-    Each side adds +1 or -1, chosen by its key, to a counter chosen by its key. The inner product
+    Each row adds +1 or -1, chosen by its key, to a counter chosen by its key. The inner product
     of the two sides' counters is an unbiased estimate (Cormode and Garofalakis, 2005), and the
     counters also tell its standard error. A join too small for that to meet the relative
     ``tolerance`` is counted again with one counter per key.
     """
-    sketched = _inner_products(left, right, key_sets, JOIN_SKETCH_BUCKETS)
-    sizes = {slot: row.pairs for slot, row in sketched.items()}
+    keys = _key_hashes(left, right, key_sets)
+    is_heavy = tuple_hash(["key"]).isin(list(hot_keys(keys, ["key"], HEAVY_KEY_ROWS)))
+    sizes = _inner_products(keys, is_heavy)
     unsure = [
         slot
-        for slot, row in sketched.items()
-        if JOIN_SKETCH_ERRORS * math.sqrt((row.norms + row.pairs**2) / JOIN_SKETCH_BUCKETS)
-        > tolerance * row.pairs
+        for slot, size in sizes.items()
+        if JOIN_STANDARD_ERRORS * size.standard_error > tolerance * size.pairs
     ]
     if unsure:
-        counted = _inner_products(left, right, [key_sets[slot] for slot in unsure], None)
-        sizes.update({slot: counted[index].pairs for index, slot in enumerate(unsure)})
-    return [round(sizes.get(slot, 0)) for slot in range(len(key_sets))]
+        sizes |= _inner_products(keys.where(F.col("slot").isin(unsure)), F.lit(True))
+    return [round(sizes[slot].pairs) if slot in sizes else 0 for slot in range(len(key_sets))]
 
 
 def _merge_task() -> Column:
     return F.expr(f"spark_partition_id() % {MERGE_TASKS} AS _task")
 
 
-def _inner_products(
-    left: DataFrame, right: DataFrame, key_sets: Sequence[Sequence[str]], buckets: int | None
-) -> dict[int, Row]:
-    # Each column is hashed once, however many of the key sets it is in.
+def _key_hashes(left: DataFrame, right: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """One ``key`` per row and key set. A column is hashed once, however many sets it is in."""
     columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
     cells = [f"xxhash64({n}, {quoted(name)}) AS {quoted(name)}" for n, name in enumerate(columns)]
     sides = both_sides(left.select(*columns), right.select(*columns)).selectExpr("is_left", *cells)
     hashes = ", ".join(f"xxhash64({' ^ '.join(map(quoted, keys))})" for keys in key_sets)
-    keys = sides.selectExpr("is_left", f"posexplode(array({hashes})) AS (slot, key)")
-    counters = keys.groupBy("slot", F.expr(f"pmod(key, {buckets})" if buckets else "key")).agg(
-        *exprs(
-            "sum(if(is_left, if(key < 0, -1D, 1D), 0)) AS a",
-            "sum(if(is_left, 0, if(key < 0, -1D, 1D))) AS b",
-        )
+    return sides.selectExpr("is_left", f"posexplode(array({hashes})) AS (slot, key)")
+
+
+def _inner_products(keys: DataFrame, has_own_counter: Column) -> dict[int, Row]:
+    """The estimated ``pairs`` and their ``standard_error``, for each slot that has rows."""
+    sign = "if(key < 0, -1D, 1D)"
+    counters = (
+        keys.withColumn("shared", ~has_own_counter)
+        .groupBy("slot", "shared", F.expr(f"if(shared, pmod(key, {JOIN_COUNTERS}), key)"))
+        .agg(*exprs(f"sum(if(is_left, {sign}, 0)) AS a", f"sum(if(is_left, 0, {sign})) AS b"))
+    )
+    aa, bb, ab = (f"sum(if(shared, {product}, 0))" for product in ("a * a", "b * b", "a * b"))
+    sizes = counters.groupBy("slot").agg(
+        F.expr("sum(a * b) AS pairs"),
+        F.expr(f"sqrt(({aa} * {bb} + {ab} * {ab}) / {JOIN_COUNTERS}) AS standard_error"),
     )
-    products = exprs("sum(a * b) AS pairs", "sum(a * a) * sum(b * b) AS norms")
-    return {row.slot: row for row in counters.groupBy("slot").agg(*products).collect()}
+    return {size.slot: size for size in sizes.collect()}

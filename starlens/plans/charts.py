@@ -34,7 +34,11 @@ def overall_pies(complete: DataFrame) -> DataFrame:
         "exam_score": band("exam_score", EXAM_BANDS),
     }
     return pie_slices(complete.withColumns(bands), [*bands, "school_type"]).selectExpr(
-        "column_name AS chart", "label", "count AS students", "percent_rounded AS percent", "position"
+        "column_name AS chart",
+        "label",
+        "count AS students",
+        "percent_rounded AS percent",
+        "position",
     )
 
 

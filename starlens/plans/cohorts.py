@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlens.functions.sql import exprs, literal, literal_list
 from starlens.operators.categories import crosstabs
 from starlens.operators.charts import pie_slices
-from starlens.operators.frames import union_all
+from starlens.operators.frames import spread, union_all
 from starlens.operators.melting import slot_name
 from starlens.plans.profile import complete_students
 from starlens.rules import COHORT_CROSSTABS, COHORT_SHARES, COHORTS
@@ -30,8 +30,12 @@ def shares_by_cohort(complete: DataFrame) -> DataFrame:
     )
     slices = pie_slices(in_cohorts(complete), attributes, ["gender"]).where(reported)
     return slices.selectExpr(
-        *("gender AS cohort", "column_name AS attribute", "label"),
-        *("count AS students", "percent", "percent_rounded"),
+        "gender AS cohort",
+        "column_name AS attribute",
+        "label",
+        "count AS students",
+        "percent",
+        "percent_rounded",
     )
 
 
@@ -49,7 +53,7 @@ def crosstabs_by_cohort(complete: DataFrame) -> DataFrame:
 def cohort_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the complete students into ``cohort_male`` and ``cohort_female``, and return both."""
     store = TableStore(spark, output_dir)
-    students = in_cohorts(complete_students(spark, data_dir))
+    students = spread(in_cohorts(complete_students(spark, data_dir)), "student_id")
     with write_routed(students, F.expr("'cohort_' || lower(gender)"), store.path) as routed:
         return union_all(store.publish(f"cohort_{cohort.lower()}", routed) for cohort in COHORTS)
 

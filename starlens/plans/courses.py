@@ -7,7 +7,6 @@ makes those unique, so a count of matching pairs is not a count of pupils.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlens.functions.numbers import zero_if_tiny
 from starlens.functions.sql import exprs
@@ -46,7 +45,12 @@ def course_files_merge(
     forms, rejected = load_course_forms(scan_table(spark, data_dir, "import_lines"), store)
     math, language = (forms[course].drop("feed") for course in COURSES)
     merged = store.write("merged_courses", merge_on_keys(math, language, MATCH_ATTRIBUTES))
-    tables = {"math_rows": math, "language_rows": language, "rejected_lines": rejected, "pairs": merged}
+    tables = {
+        "math_rows": math,
+        "language_rows": language,
+        "rejected_lines": rejected,
+        "pairs": merged,
+    }
     return table_row_counts(tables).selectExpr(
         *(f"sum(if(table_name = '{name}', row_count, 0)) AS {name}" for name in tables)
     )
@@ -86,7 +90,9 @@ def course_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_grade_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare per school the two grades of the pupils whose forms match unambiguously."""
-    grades = exprs("max(if(is_left, grade, NULL)) AS math", "max(if(is_left, NULL, grade)) AS language")
+    grades = exprs(
+        "max(if(is_left, grade, NULL)) AS math", "max(if(is_left, NULL, grade)) AS language"
+    )
     pupils = side_counts(both_sides(*_courses(spark, data_dir)), MATCH_ATTRIBUTES, *grades).where(
         "left_rows = 1 AND right_rows = 1 AND math IS NOT NULL AND language IS NOT NULL"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.functions.sql import literal_list
+from starlens.functions.sql import as_rows
 from starlens.operators.frames import local_rows
 from starlens.operators.sketches import estimate_join_sizes, sketch_distinct, sketch_quantiles
 from starlens.schema import (
@@ -31,8 +31,8 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give seven percentiles of each numeric attribute, to within 0.1% of the rows."""
     shares = [percent / 100 for percent in PERCENTS]
     columns = sketch_quantiles(scan_staging(spark, data_dir), NUMERIC_ATTRIBUTES, shares, 0.001)
-    percents = columns.selectExpr("*", f"posexplode(array({literal_list(PERCENTS)})) AS (i, percent)")
-    return percents.selectExpr("column_name", "percent", "n", "quantiles[i] AS value")
+    percents = ({"percent": str(p), "value": f"quantiles[{i}]"} for i, p in enumerate(PERCENTS))
+    return columns.select("*", as_rows(percents)).select("column_name", "percent", "n", "value")
 
 
 def approx_school_medians(spark: SparkSession, data_dir: str) -> DataFrame:

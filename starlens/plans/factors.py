@@ -22,7 +22,7 @@ WEIGHTING_SWEEPS = 20
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate all numeric columns of the complete students, with rounded values for a heat map."""
+    """Correlate the complete students' numeric columns, with rounded values for a heat map."""
     return heatmap_cells(with_score_features(complete_students(spark, data_dir)), VARIABLES)
 
 

@@ -25,12 +25,14 @@ from starlens.sources.delimited import (
     split_lines,
 )
 from starlens.sources.folders import materialize, write_routed
-from starlens.sources.store import TableStore
+from starlens.sources.store import Database, TableStore
 from starlens.sources.tables import scan_table
 
 STUDENT_FEED = "students"
-STUDENT_LINE = LineFormat(",", ATTRIBUTE_TYPES, ("", "NA", "N/A", "NULL"), max_lengths=LABEL_LENGTHS)
-COURSE_LINE = LineFormat(";", FORM_TYPES, ("NA",), WHOLE_NUMBER)
+STUDENT_LINE = LineFormat(
+    ",", ATTRIBUTE_TYPES, missing=("", "NA", "N/A", "NULL"), max_lengths=LABEL_LENGTHS
+)
+COURSE_LINE = LineFormat(";", FORM_TYPES, missing=("NA",), number=WHOLE_NUMBER)
 # How the header of a student file begins.
 STUDENT_HEADER = "Hours_Studied"
 QUARANTINE_COLUMNS = ("line_id", "feed", "file_name", "line_no", "rejection", "line_text")
@@ -61,7 +63,8 @@ def student_fields(lines: DataFrame) -> DataFrame:
     """
     delivered = data_lines(lines, STUDENT_FEED).select("line_id", "line_text")
     delivered = delivered.where(f"NOT startswith(line_text, {literal(STUDENT_HEADER)})")
-    split = split_lines(spread(delivered, "line_id"), ",", dict.fromkeys(ATTRIBUTES, MISSING_TOKENS))
+    missing = dict.fromkeys(ATTRIBUTES, MISSING_TOKENS)
+    split = split_lines(spread(delivered, "line_id"), ",", missing)
     return split.where("well_shaped").drop("line_text", "well_shaped")
 
 
@@ -90,20 +93,27 @@ def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
     path = "split(url_decode(replace(file, '+', '%2B')), '/')"
     lines = read_lines(spark, f"{data_dir}/*/*/*").selectExpr("*", f"slice({path}, -3, 3) AS place")
     received = lines.selectExpr(
-        *("line_id", "place[0] AS feed", "place[1] AS school", "array_join(place, '/') AS file_name"),
-        *("line_no", "CAST(modified AS TIMESTAMP_NTZ) AS sent_at", "line_text"),
+        "line_id",
+        "place[0] AS feed",
+        "place[1] AS school",
+        "array_join(place, '/') AS file_name",
+        "line_no",
+        "CAST(modified AS TIMESTAMP_NTZ) AS sent_at",
+        "line_text",
     )
     return TableStore(spark, output_dir).write("import_lines", received)
 
 
-def staging_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Load the delivered student files into a typed staging table, and set bad lines aside.
 
-    Replaces ``student_staging`` and ``rejected_student_lines``, and returns the former.
+    Drops and recreates ``student_staging`` and ``rejected_student_lines``, and returns the former.
     """
     students, rejected = parse_student_lines(scan_table(spark, data_dir, "import_lines"))
     tables = {"student_staging": students, "rejected_student_lines": rejected}
-    return TableStore(spark, output_dir).write_all(tables)["student_staging"]
+    return Database(spark, database, output_dir).write_all(tables)["student_staging"]
 
 
 def import_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

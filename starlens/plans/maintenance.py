@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starlens.functions.rows import count_true, is_complete
 from starlens.operators.cleaning import dedupe_keep_first, drop_incomplete, insert_select
 from starlens.operators.dimensions import lookup_key, new_members, surviving_keys
-from starlens.operators.frames import gather_if_small, local_rows, measured
+from starlens.operators.frames import gather_if_small, local_rows, measured, spread
 from starlens.operators.joins import attach
 from starlens.operators.quality import table_row_counts
 from starlens.plans.staging import clean_staging
@@ -63,7 +63,8 @@ def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     store = TableStore(spark, output_dir)
     stored = scan_table(spark, data_dir, "fact_exam")
-    candidates = build_facts(scan_staging(spark, data_dir), scan_dimensions(spark, data_dir))
+    staging = spread(scan_staging(spark, data_dir), "student_id")
+    candidates = build_facts(staging, scan_dimensions(spark, data_dir))
     complete = is_complete(REQUIRED_FACT_COLUMNS)
     new, _ = store.write_split(candidates, complete, "new_facts", "held_back_facts")
 
@@ -157,7 +158,9 @@ def fact_purge_incomplete(
     return kept
 
 
-def fact_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_wide_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the star schema as the one flat table ``exam_results``, for tools that cannot join."""
     dimensions = scan_dimensions(spark, data_dir, REQUIRED_DIMENSIONS)
     wide = with_member_attributes(scan_table(spark, data_dir, "fact_exam"), dimensions)

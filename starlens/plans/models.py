@@ -16,7 +16,7 @@ from starlens.functions.labels import normalized, translated
 from starlens.functions.sql import computed_once, literal, literal_list
 from starlens.operators.correlation import least_squares
 from starlens.operators.evaluation import area_under_curve, permutation_importance
-from starlens.operators.features import FeatureEncoder
+from starlens.operators.features import MAX_LEVELS, FeatureEncoder
 from starlens.operators.frames import local_rows, spread
 from starlens.operators.linear import fit_classifier, fit_regression
 from starlens.operators.segments import k_means
@@ -29,11 +29,19 @@ from starlens.sources.tables import scan_staging
 LOWEST_SCORE, LOW_BAND_TOP, _, HIGHEST_SCORE = SCORE_EDGES
 IS_SCORED = f"exam_score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}"
 IS_HELD_OUT = "student_id % 5 = 0"
+IS_TRAIN, IS_TEST = "role = 'train'", "role = 'test'"
 FACTORS = tuple(name for name in ATTRIBUTES if name != "exam_score")
 INCOMES = tuple(INCOME_CODES)
 HABITS = ("hours_studied", "attendance", "sleep_hours", "previous_scores", "tutoring_sessions")
 SEGMENTS = 4
-FOREST = {"numTrees": 10, "maxDepth": 9, "minInstancesPerNode": 10, "subsamplingRate": 0.3, "seed": 0}
+FOREST = {
+    "numTrees": 10,
+    "maxDepth": 9,
+    "minInstancesPerNode": 10,
+    "subsamplingRate": 0.3,
+    "featureSubsetStrategy": "0.7",
+    "seed": 0,
+}
 
 
 def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +50,9 @@ def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares(scored, "exam_score", [n for n in FACTORS if n in NUMERIC_ATTRIBUTES])
 
 
-def score_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict every student's exam score from the other attributes, also where it is missing.
 
     ``score_prediction_report`` has the mean absolute error on the held-out students, beside that
@@ -53,7 +63,7 @@ def score_prediction(spark: SparkSession, data_dir: str, output_dir: str | None
     predicted = F.greatest(fit_regression(train, encoder), F.lit(LOWEST_SCORE))
     students = students.withColumn("predicted_score", F.least(predicted, F.lit(HIGHEST_SCORE)))
 
-    baseline = students.where("role = 'train'").agg(F.avg("label")).scalar()
+    baseline = students.where(IS_TRAIN).agg(F.avg("label")).scalar()
     report = _held_out(students, baseline).selectExpr(
         "count(*) AS test_rows",
         "avg(abs(predicted_score - label)) AS mean_absolute_error",
@@ -74,7 +84,7 @@ def low_score_risk(spark: SparkSession, data_dir: str, output_dir: str | None =
     risk = (1 / (1 + F.exp(not_low - low))).alias("risk")
     risks = students.select("student_id", "role", F.expr("label = 1 AS is_low"), risk)
 
-    report = area_under_curve(risks.where("role = 'test'"), "risk", "is_low")
+    report = area_under_curve(risks.where(IS_TEST), "risk", "is_low")
     TableStore(spark, output_dir).write("low_score_risk_report", report)
     return risks
 
@@ -93,14 +103,15 @@ def learned_income_fill(
     students, train, encoder = _examples(scan_staging(spark, data_dir), label, factors, "unknown")
     incomes = f"array({literal_list(INCOMES)})"
     scores = F.array(*fit_classifier(train, encoder, len(INCOMES)))
+    likeliest = "array_position(scores, array_max(scores)) - 1"
     answers = students.withColumn("scores", computed_once(scores)).selectExpr(
         "student_id",
         "role",
         f"get({incomes}, int(label)) AS known_income",
-        f"element_at({incomes}, int(array_position(scores, array_max(scores)))) AS predicted_income",
+        f"get({incomes}, int({likeliest})) AS predicted_income",
     )
 
-    baseline = answers.where("role = 'train'").agg(F.mode("known_income", True)).scalar()
+    baseline = answers.where(IS_TRAIN).agg(F.mode("known_income", True)).scalar()
     report = _held_out(answers, baseline).selectExpr(
         "count(*) AS test_rows",
         "avg(int(predicted_income = known_income)) AS accuracy",
@@ -110,7 +121,9 @@ def learned_income_fill(
     return answers
 
 
-def student_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def student_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Divide the students into four segments with similar study habits and earlier results.
 
     ``segment_centres`` has each segment's size, and its centre in the original units.
@@ -129,13 +142,14 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     label = F.expr(f"if({IS_SCORED}, exam_score, NULL)")
     students, train, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
-    if train.isEmpty():
-        unknown = [(name, None, None) for name in FACTORS]
-        errors = local_rows(spark, unknown, "factor string, error_increase double, model_error double")
+    # A tree needs at least as many rows as a label can have codes.
+    if len(train.take(MAX_LEVELS + 1)) <= MAX_LEVELS:
+        schema = "factor string, error_increase double, model_error double"
+        errors = local_rows(spark, [(name, None, None) for name in FACTORS], schema)
     else:
         examples = train.select("label", encoder.indexed_vector(encoder.values()))
-        forest = RandomForestRegressor(featureSubsetStrategy="0.7", **FOREST).fit(examples)
-        errors = permutation_importance(students.where("role = 'test'"), encoder, forest, "student_id")
+        forest = RandomForestRegressor(**FOREST).fit(examples)
+        errors = permutation_importance(students.where(IS_TEST), encoder, forest, "student_id")
     gain = "greatest(error_increase, 0)"
     return errors.selectExpr(
         "factor",
@@ -154,7 +168,7 @@ def _examples(
         WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END AS role"""
     students = staging.select("student_id", *factors, label.cast("double").alias("label"))
     students = students.selectExpr("*", role)
-    train = students.where("role = 'train'")
+    train = students.where(IS_TRAIN)
     encoder = FeatureEncoder.fit(
         train,
         [name for name in factors if name not in LABELS],
@@ -164,4 +178,4 @@ def _examples(
 
 
 def _held_out(students: DataFrame, baseline: Column) -> DataFrame:
-    return students.where("role = 'test'").withColumn("baseline", baseline)
+    return students.where(IS_TEST).withColumn("baseline", baseline)

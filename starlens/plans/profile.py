@@ -54,10 +54,10 @@ def with_score_features(students: DataFrame) -> DataFrame:
     )
 
 
-def preview_features(analysed: DataFrame) -> DataFrame:
+def preview_features(students: DataFrame) -> DataFrame:
     """The derived columns of the first few students, to check them by eye."""
-    columns = ("student_id", *SCORES, "average_score", "score_category", "exam_score_category")
-    return analysed.select(*columns).orderBy("student_id").limit(PREVIEW_ROWS)
+    first = students.select("student_id", *SCORES).orderBy("student_id").limit(PREVIEW_ROWS)
+    return with_score_features(first)
 
 
 def summary_metrics(students: DataFrame) -> DataFrame:
@@ -74,20 +74,21 @@ def exploration_dataset(
     ``missing_before`` and ``missing_after`` report each attribute's nulls around the dropping of
     incomplete rows, and ``preview`` shows the new columns for the first five students.
     """
-    analysed = with_score_features(complete_students(spark, data_dir))
+    staging = scan_staging(spark, data_dir)
+    complete = drop_incomplete(staging, ATTRIBUTES)
     TableStore(spark, output_dir).write_all(
         {
-            "missing_before": null_counts(scan_staging(spark, data_dir).select(*ATTRIBUTES)),
-            "missing_after": null_counts(analysed.select(*ATTRIBUTES)),
-            "preview": preview_features(analysed),
+            "missing_before": null_counts(staging.select(*ATTRIBUTES)),
+            "missing_after": null_counts(complete.select(*ATTRIBUTES)),
+            "preview": preview_features(complete),
         }
     )
-    return analysed
+    return with_score_features(complete)
 
 
 def exploration_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the average score and both bands of the first five complete students."""
-    return preview_features(with_score_features(complete_students(spark, data_dir)))
+    return preview_features(complete_students(spark, data_dir))
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ TREND_FACTORS = ("hours_studied", "sleep_hours", "previous_scores")
 
 
 def school_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each school's size, score statistics and shares of low and high scores, less outliers."""
+    """Give each school's size, score statistics and low and high shares, without the outliers."""
     students = remove_sigma_outliers(scan_staging(spark, data_dir), "exam_score", OUTLIER_SIGMAS)
     scores = value_frequencies(students, "exam_score", ["school"]).withColumns(
         {"scored": F.expr("if(value IS NULL, 0, count)"), "band": band("value", EXAM_BANDS)}
@@ -57,8 +57,11 @@ def student_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_students_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each school's five best students by the average of previous and exam score."""
-    students = scan_staging(spark, data_dir).withColumn("average_score", row_mean(SCORES))
-    rated = students.where("school IS NOT NULL AND coalesce(previous_scores, exam_score) IS NOT NULL")
+    rated = (
+        scan_staging(spark, data_dir)
+        .where("school IS NOT NULL AND (previous_scores IS NOT NULL OR exam_score IS NOT NULL)")
+        .withColumn("average_score", row_mean(SCORES))
+    )
     best = first_per_group(rated, ["school"], "average_score DESC, student_id", TOP_STUDENTS)
     return best.select("school", "position", "student_id", "average_score")
 

@@ -18,7 +18,7 @@ from starlens.operators.cleaning import (
     normalize_text,
     replace_values,
 )
-from starlens.operators.frames import union_all
+from starlens.operators.frames import spread, union_all
 from starlens.operators.joins import anti_join
 from starlens.operators.melting import melt, slot_name
 from starlens.operators.numbering import first_per_group
@@ -75,7 +75,7 @@ def changed_students(latest: DataFrame) -> DataFrame:
 def staging_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill gaps, remove score outliers and standardise labels, into ``clean_staging``."""
     cleaned = clean_staging(scan_staging(spark, data_dir))
-    return TableStore(spark, output_dir).write("clean_staging", cleaned)
+    return TableStore(spark, output_dir).write("clean_staging", spread(cleaned, "student_id"))
 
 
 def staging_apply_changes(
@@ -120,7 +120,7 @@ def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode income and distance as the facts do, strictly, and as the profiles do, with the mean."""
+    """Encode income and distance strictly, as for facts, and with the mean, as for profiles."""
     strict = {
         "income_code": encode_ordinal("family_income", INCOME_CODES),
         "distance_code": encode_ordinal("distance_from_home", DISTANCE_CODES),
@@ -144,18 +144,18 @@ def label_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*exprs("count(*) AS students", "count(DISTINCT school) AS schools"))
     )
     name = slot_name(STANDARDISED_LABELS)
-    clean = normalized(F.coalesce(F.when(name == "gender", repaired("value", GENDER_TYPOS)), "value"))
+    repaired_gender = F.when(name == "gender", repaired("value", GENDER_TYPOS))
     return spellings.select(
         name.alias("column_name"),
         F.expr("value AS raw_value"),
-        clean.alias("clean_value"),
+        normalized(F.coalesce(repaired_gender, "value")).alias("clean_value"),
         "students",
         "schools",
     ).selectExpr("*", "clean_value <> raw_value AS changed")
 
 
 def load_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per school how many students would not reach the fact table, and the first reason why."""
+    """Show per school how many students would not reach the fact table, and why not."""
     staging = scan_staging(spark, data_dir)
     outcome = (
         F.when(score_bounds(staging).is_outlier(), "outlier")

@@ -85,7 +85,7 @@ def stack_members(dimensions: Members, *leading: str) -> DataFrame:
 
 
 def _probe(attribute: str) -> Column:
-    """A student's value for a dimension attribute. Only the labels that cleaning trims are trimmed."""
+    """A student's value for a dimension attribute, trimmed only if cleaning trims it."""
     if attribute in ORDINAL_CODES:
         return translated(F.lower(attribute), ORDINAL_CODES[attribute])
     return F.trim(attribute) if attribute in STANDARDISED_LABELS else F.col(attribute)

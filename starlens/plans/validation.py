@@ -116,7 +116,8 @@ def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per dimension, the stored facts whose key is null or points to no member."""
-    return orphaned_facts(scan_table(spark, data_dir, "fact_exam"), scan_dimensions(spark, data_dir))
+    facts = scan_table(spark, data_dir, "fact_exam")
+    return orphaned_facts(facts, scan_dimensions(spark, data_dir))
 
 
 def fact_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ that was stopped is therefore simply run again.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.rows import is_complete
-from starlens.operators.frames import union_labelled
+from starlens.operators.frames import spread, union_labelled
 from starlens.plans.imports import parse_student_lines
 from starlens.plans.reports import publish_reports
 from starlens.plans.staging import clean_staging
@@ -52,7 +51,7 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
     together. The purge then only has to make the former ``fact_exam`` and the latter
     ``purged_facts``. ``load_summary`` tells how many students went at each step.
     """
-    cleaned = store.write("clean_staging", clean_staging(staging))
+    cleaned = store.write("clean_staging", spread(clean_staging(staging), "student_id"))
     dimensions = _write_dimensions(cleaned, store)
     route = F.when(is_complete(REQUIRED_FACT_COLUMNS), "fact_exam").otherwise("purged_facts")
     with write_routed(build_facts(cleaned, dimensions), route, store.path) as loaded:
@@ -86,7 +85,7 @@ def warehouse_from_files(
 ) -> DataFrame:
     """Run the whole warehouse job, from the delivered student files to the 13 reports."""
     lines = scan_table(spark, data_dir, "import_lines")
-    return load_and_report(lines, _open_database(spark, database, output_dir))
+    return load_and_report(lines, Database(spark, database, output_dir))
 
 
 def warehouse_rebuild(
@@ -96,16 +95,18 @@ def warehouse_rebuild(
 
     ``has_profile`` tells whether the fact has a member in the optional student dimension.
     """
-    store = _open_database(spark, database, output_dir)
+    store = Database(spark, database, output_dir)
     warehouse = build_warehouse(scan_staging(spark, data_dir), store)
     wide = with_member_attributes(warehouse.facts, warehouse.dimensions)
     return wide.selectExpr(*WIDE_COLUMNS, "student_dim_id IS NOT NULL AS has_profile")
 
 
-def dimensions_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dimensions_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Build the six dimension tables from cleaned staging, and return all their members."""
     cleaned = clean_staging(scan_staging(spark, data_dir))
-    dimensions = _write_dimensions(cleaned, TableStore(spark, output_dir))
+    dimensions = _write_dimensions(cleaned, Database(spark, database, output_dir))
     repeats = repeated_members(dimensions).count()
     if repeats:
         raise RuntimeError(f"{repeats} members of the new dimensions occur more than once")
@@ -115,8 +116,3 @@ def dimensions_build(spark: SparkSession, data_dir: str, output_dir: str | None
 def _write_dimensions(cleaned: DataFrame, store: TableStore) -> Members:
     written = store.write_all(build_dimensions(cleaned))
     return {dimension: written[dimension.name] for dimension in DIMENSIONS}
-
-
-def _open_database(spark: SparkSession, name: str | None, path: str | None) -> Database:
-    """Without a name the load gets a database of its own, and so replaces nobody's tables."""
-    return Database(spark, name or f"starlens_{uuid.uuid4().hex[:12]}", path)

@@ -139,7 +139,7 @@ TABLES = {
     ),
     **{course: struct_of(row_id=ID, **FORM_TYPES) for course in COURSES},
     **{
-        dim.name: struct_of(**{dim.key: ID, **{name: MEMBER_TYPES[name] for name in dim.attributes}})
+        dim.name: struct_of(**{dim.key: ID}, **{a: MEMBER_TYPES[a] for a in dim.attributes})
         for dim in DIMENSIONS
     },
 }

@@ -19,8 +19,8 @@ from starlens.sources.folders import materialize
 
 # The cells that spreadsheet and data-frame tools commonly write for a missing value.
 MISSING_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 # Why a line is rejected, in the order in which the tests are made.
@@ -64,11 +64,10 @@ def parse_lines(lines: DataFrame, layout: LineFormat, text: str = "line_text") -
     Only rejected lines keep their text.
     """
     numeric = {name: t for name, t in layout.columns.items() if isinstance(t, NumericType)}
-    missing = {
-        name: {*layout.missing, ""} if name in numeric else layout.missing for name in layout.columns
-    }
+    missing = dict.fromkeys(layout.columns, layout.missing)
+    missing |= dict.fromkeys(numeric, (*layout.missing, ""))
     raw = {name: f"_raw_{name}" for name in numeric}
-    split = split_lines(lines, layout.separator, {n: sorted(m) for n, m in missing.items()}, text)
+    split = split_lines(lines, layout.separator, missing, text)
     typed = split.withColumnsRenamed(raw).withColumns(
         {name: parse_number(raw[name], kind, layout.number) for name, kind in numeric.items()}
     )
@@ -112,7 +111,8 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
         "whole + huge + fraction + text AS present",
         "missing",
         "text AS non_numbers",
-        "if(text > 0, 'string', if(fraction + huge = 0 AND whole > 0, 'bigint', 'double')) AS data_type",
+        """if(text > 0, 'string', if(fraction + huge = 0 AND whole > 0, 'bigint', 'double'))
+            AS data_type""",
     )
 
 
@@ -139,10 +139,9 @@ def read_delimited(
     cells = spark.read.csv(
         path, sep=separator, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
     )
-    tokens = literal_list(missing) or "NULL"
-    texts = cells.fillna("").selectExpr(
-        *(f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in map(quoted, cells.columns))
-    )
+    tokens, names = literal_list(missing) or "NULL", map(quoted, cells.columns)
+    present = (f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in names)
+    texts = cells.fillna("").selectExpr(*present)
     return apply_kinds(texts, infer_kinds(texts))
 
 

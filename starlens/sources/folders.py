@@ -74,6 +74,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return list(in_parallel(frames[0].sparkSession, writes).values())
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Spark's reliable checkpoint under the shared root, for rows too large to read in batches."""
+    root, context = shared_root(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path as a full URI, which means the same to readers, writers and the catalog."""
     filesystem, location = _locate(spark, path)
@@ -83,8 +91,8 @@ def absolute(spark: SparkSession, path: str) -> str:
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The sorted names of the completely written folders in ``parent`` that match a glob."""
     filesystem, markers = _locate(spark, f"{parent}/{pattern}/{SUCCESS_MARKER}")
-    found = filesystem.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    found = filesystem.globStatus(markers) or ()
+    return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
 
 
 @dataclass(frozen=True)
@@ -151,7 +159,8 @@ def write_routed(df: DataFrame, route: Column, parent: str) -> Iterator[RoutedRo
     """
     folder = OwnFolder(df.sparkSession, parent, "routed")
     try:
-        yield RoutedRows(folder.path, write_folder(df.withColumn(ROUTE, route), folder.path, [ROUTE]))
+        written = write_folder(df.withColumn(ROUTE, route), folder.path, [ROUTE])
+        yield RoutedRows(folder.path, written)
     finally:
         folder.remove()
 

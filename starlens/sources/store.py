@@ -103,13 +103,17 @@ class Database(TableStore):
     """A table store whose tables can also be queried by name through Spark's catalog.
 
     The database is created if it is absent. Each write drops its table and recreates it on the
-    finished files. The tables are external, so dropping one deletes no data.
+    finished files. The tables are external, so dropping one deletes no data. Without a name the
+    database gets a new one, and so replaces nobody's tables.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str | None = None, path: str | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(self.path)}")
+        self.name = name or unique_name("starlens").replace("-", "_")
+        location = literal(self.path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
     def _published(self, name: str, location: str, schema: StructType) -> None:
         super()._published(name, location, schema)

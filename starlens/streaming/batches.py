@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,21 +26,22 @@ from starlens.sources.folders import (
 
 # The id under which a table's starting rows are stored; Spark counts batches from 0.
 START = -1
+# What a batch's folder holds.
+ADDED, WHOLE = "added", "whole"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Part:
-    """A finished folder: one batch's own rows, or if ``whole`` the table as that batch left it."""
+    """A finished folder: one batch's own rows, or the whole table as that batch left it."""
 
     batch_id: int
-    whole: bool
     path: str
 
 
 class BatchTable:
-    """A table that a stream adds to.
+    """A table that one stream adds to.
 
     Without ``combine`` the rows are appended. With it, the table is ``combine`` of all added rows,
     such as the latest row per key or sums per key, and the rows of one batch must be combined
@@ -59,17 +61,16 @@ class BatchTable:
         self.combine, self.fold_every = combine, fold_every
         self._written: dict[int, OwnFolder] = {}
 
-    def parts(self, before: int | None = None) -> list[Part]:
-        """The folders that make up the table, now or as it was before some batch, oldest first."""
-        parts: dict[int, Part] = {}
-        for name in finished_folders(self.spark, self.path, "batch-*"):
-            _, number, kind, _ = name.split("-")
-            part = Part(int(number) + START, kind == "whole", f"{self.path}/{name}")
-            if before is None or part.batch_id < before:
-                if part.whole:
-                    parts.clear()
-                parts.setdefault(part.batch_id, part)
-        return list(parts.values())
+    @cached_property
+    def parts(self) -> list[Part]:
+        """The table's folders, oldest first. The writer lists them once, and then keeps count."""
+        return self._stored_parts()
+
+    def read(self) -> DataFrame:
+        """The table's current rows, whichever application wrote them."""
+        parts = self._stored_parts()
+        rows = self.rows_of(parts)
+        return self.combine(rows) if self.combine and len(parts) > 1 else rows
 
     def rows_of(self, parts: list[Part]) -> DataFrame:
         """The rows of some parts, not combined."""
@@ -77,50 +78,54 @@ class BatchTable:
             return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        parts = self.parts()
-        rows = self.rows_of(parts)
-        return self.combine(rows) if self.combine and len(parts) > 1 else rows
-
     def has(self, batch_id: int) -> bool:
         """Whether the table already includes a batch."""
-        return any(part.batch_id >= batch_id for part in self.parts())
+        return bool(self.parts) and self.parts[-1].batch_id >= batch_id
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that was done before."""
-        parts = self.parts()
-        if self.combine and len(parts) >= self.fold_every:
-            self.replace(batch_id, self.combine(self.rows_of(parts).unionByName(rows)))
-        elif not self.has(batch_id):
-            write_folder(rows, self.new_part(batch_id))
+        if self.combine and len(self.parts) >= self.fold_every:
+            self.replace(batch_id, self.combine(self.rows_of(self.parts).unionByName(rows)))
+        else:
+            self.store(batch_id, partial(write_folder, rows))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make a batch's rows the whole table, unless that was done before."""
+        self.store(batch_id, partial(write_folder, rows), WHOLE)
+
+    def store(self, batch_id: int, write: Callable[[str], object], kind: str = ADDED) -> None:
+        """Have ``write`` fill a new folder for a batch, unless the batch has a finished one."""
         if self.has(batch_id):
             return
-        # The version being replaced may still be read. What this run wrote before that may not.
-        in_use = min((part.batch_id for part in self.parts()), default=START)
-        write_folder(rows, self.new_part(batch_id, "whole"))
-        for older in [older for older in self._written if older < in_use]:
-            self._written.pop(older).remove()
-
-    def new_part(self, batch_id: int, kind: str = "added") -> str:
-        """A path for a batch's folder that no earlier attempt has used."""
         folder = OwnFolder(self.spark, self.path, f"batch-{batch_id - START:012d}-{kind}")
+        write(folder.path)
         self._written[batch_id] = folder
-        return folder.path
+        if kind == WHOLE and self.parts:
+            # The version just replaced may still be being read; what this run wrote before it goes.
+            for older in [older for older in self._written if older < self.parts[0].batch_id]:
+                self._written.pop(older).remove()
+            self.parts.clear()
+        self.parts.append(Part(batch_id, folder.path))
+
+    def _stored_parts(self) -> list[Part]:
+        parts: dict[int, Part] = {}
+        for name in finished_folders(self.spark, self.path, "batch-*"):
+            _, number, kind, _ = name.split("-")
+            if kind == WHOLE:
+                parts.clear()
+            batch_id = int(number) + START
+            parts.setdefault(batch_id, Part(batch_id, f"{self.path}/{name}"))
+        return list(parts.values())
 
 
 def add_routed(
     tables: Mapping[str, BatchTable], batch_id: int, rows: DataFrame, route: Column, folder: str
 ) -> None:
     """Append each row of a batch to the table that ``route`` names, in one pass."""
-    pending = {name: table for name, table in tables.items() if not table.has(batch_id)}
-    if pending:
+    if not all(table.has(batch_id) for table in tables.values()):
         with write_routed(rows, route, folder) as routed:
-            for name, table in pending.items():
-                routed.move(name, table.new_part(batch_id))
+            for name, table in tables.items():
+                table.store(batch_id, partial(routed.move, name))
 
 
 def commit_state(batch: DataFrame) -> None:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.labels import normalized
 from starlens.functions.rows import is_complete
@@ -57,7 +58,10 @@ class SchoolScores(Stream):
         self.staged = staging.selectExpr("student_id", "school", "exam_score", "'' AS change_type")
         self.latest = BatchTable(spark, f"{self.folder}/students", SCORE_CHANGE, latest_changes)
         self.totals = BatchTable(spark, f"{self.folder}/schools", SCHOOL_TOTALS, _sum_by_key)
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         self.totals.replace(START, _school_totals(self.staged.selectExpr("*", "1 AS sign")))
+        return super().start(source, every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select(*SCORE_CHANGE.names)
@@ -76,7 +80,7 @@ class SchoolScores(Stream):
 
     def _adjustments(self, arrived: DataFrame) -> DataFrame:
         """A student has at most one version per stored part, so the windows are tiny."""
-        known = union_all([self.latest.rows_of(self.latest.parts()), self.staged])
+        known = union_all([self.latest.rows_of(self.latest.parts), self.staged])
         touched = attach(known, arrived.select("student_id"), ["student_id"], "left_semi")
         versions = union_all([touched.selectExpr("*", "true AS known"), arrived])
         so_far = f"(PARTITION BY student_id ORDER BY {NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"

@@ -57,7 +57,7 @@ class StagingImport(Stream):
 
     def _highest_id(self, before: int) -> int:
         """Ids only rise, so the highest is in the last batch that accepted any line."""
-        for part in reversed(self.staging.parts(before)):
+        for part in reversed([part for part in self.staging.parts if part.batch_id < before]):
             (highest,) = self.staging.rows_of([part]).agg(F.max("student_id")).first()
             if highest is not None:
                 return highest

@@ -36,7 +36,7 @@ class CoursePairs(Stream):
         self.forms.add(batch_id, batch)
         if self.pairs.has(batch_id):
             return
-        *earlier, latest = self.forms.parts()
+        *earlier, latest = self.forms.parts
         new = self.forms.rows_of([latest])
         sides = [(new, new)]
         if earlier:

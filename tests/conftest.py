@@ -31,7 +31,9 @@ def frame(spark):
     """Build a DataFrame from a DDL schema and rows; a bare value is a row of one column."""
 
     def build(schema, records):
-        return frames.local_rows(spark, [r if isinstance(r, tuple) else (r,) for r in records], schema)
+        return frames.local_rows(
+            spark, [r if isinstance(r, tuple) else (r,) for r in records], schema
+        )
 
     return build
 

@@ -29,7 +29,9 @@ LEVELS = {
     "peer_influence": ["Positive", "Some"],
     "learning_disabilities": ["No", "Yes"],
 }
-ODD_LABELS = ["", " ", "Mlae", "FEMLAE", " Mlae", "None", "NA", "ÉLEVÉ", "高", "🙂", "～", "a,b", 'x"y', "o'\\"]
+ODD_LABELS = [
+    "", " ", "Mlae", "FEMLAE", " Mlae", "None", "NA", "ÉLEVÉ", "高", "🙂", "～", "a,b", 'x"y', "o'\\"
+]
 ODD_NUMBERS = [
     *("NA", "N/A", "NULL", "NaN", "#N/A", " ", " 7 ", "+7", "-0", "007", "2.5", "-2.5", "1.005"),
     *("999.994", "999.995", "-999.995", "2147483647.4", "2147483648", "1e2", ".5", "5.", "1,5"),
@@ -80,7 +82,9 @@ def _student(rng: random.Random) -> dict:
     row = {name: _label(rng, name) if name in LABELS else _measure(rng) for name in ATTRIBUTES}
     row["tutoring_sessions"] = rng.choice([0, 1, 2] * 8 + [None, -1, 2**31 - 1, -(2**31)])
     row["gender"] = rng.choice([row["gender"]] * 9 + [rng.choice(ODD_LABELS)])
-    return row | {"school": rng.choice(["A", "A", "B", "b", " B", "", None, f"S{rng.randrange(12)}"])}
+    return row | {
+        "school": rng.choice(["A", "A", "B", "b", " B", "", None, f"S{rng.randrange(12)}"])
+    }
 
 
 def _change(rng: random.Random, change_id: int, students: list[int]) -> dict:
@@ -115,7 +119,9 @@ def _members(rng: random.Random, dimension) -> list[dict]:
 
 
 def _answer(rng: random.Random, name: str) -> str | int | None:
-    return rng.choice([None, 0, 1] if MATCH_TYPES[name] == INT else [None, "", "a", "A", "a ", "a;b"])
+    return rng.choice(
+        [None, 0, 1] if MATCH_TYPES[name] == INT else [None, "", "a", "A", "a ", "a;b"]
+    )
 
 
 def _form(rng: random.Random) -> dict:
@@ -136,10 +142,9 @@ def _line(rng: random.Random, values: list, separator: str) -> str:
         if rng.random() < 0.04:
             long_labels = ["é" * 10, "🙂" * 11, "x" * 50, "x" * 51, '"' * 50, "y" * 5000]
             fields[position] = rng.choice(long_labels if isinstance(value, str) else ODD_NUMBERS)
-    fields = [
-        '"' + text.replace('"', '""') + '"' if {'"', separator} & set(text) or rng.random() < 0.1 else text
-        for text in fields
-    ]
+    for position, text in enumerate(fields):
+        if {'"', separator} & set(text) or rng.random() < 0.1:
+            fields[position] = '"' + text.replace('"', '""') + '"'
     line = separator.join(fields)
     damaged = [line + separator, line + '"', '"' + line, ' "a"' + line, '"a"b' + line, line[:30]]
     return line if rng.random() < 0.85 else rng.choice(damaged + ODD_LINES)
@@ -158,7 +163,9 @@ def _lines(rng: random.Random, pupils: list[dict], size: int) -> list[dict]:
     contents = [students(size), [], [], [first, second], [first, second], [first, second]]
     contents += [[second, first], [first, first], [second, second], [first.upper(), second], [""]]
     files = {f"s{n}.csv": ("students", ["header", *texts]) for n, texts in enumerate(contents)}
-    files |= {f"{feed}.csv": (feed, forms(size // 2)) for feed in ("course_math", "course_language")}
+    files |= {
+        f"{feed}.csv": (feed, forms(size // 2)) for feed in ("course_math", "course_language")
+    }
     files["other.csv"] = ("teachers", students(3))
     # The files' lines arrive interleaved, and their ids lie far apart.
     arrivals = [name for name, (_, texts) in files.items() for _ in texts]
@@ -168,6 +175,8 @@ def _lines(rng: random.Random, pupils: list[dict], size: int) -> list[dict]:
     for line_id, name in zip(line_ids, arrivals):
         (feed, texts), numbers[name] = files[name], numbers[name] + 1
         place = {"line_id": line_id, "file_name": name, "line_no": numbers[name]}
-        lines.append(place | {"feed": feed, "school": name[:2], "line_text": texts[numbers[name] - 1]})
+        lines.append(
+            place | {"feed": feed, "school": name[:2], "line_text": texts[numbers[name] - 1]}
+        )
     rng.shuffle(lines)
     return lines

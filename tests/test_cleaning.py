@@ -12,7 +12,8 @@ from tests.support import plan_of, rows, write_tables
 
 
 def test_delete_keeps_rows_whose_condition_is_unknown(frame):
-    assert rows(cleaning.delete_where(frame("x int", [1, 2, None]), F.expr("x > 1"))) == [(None,), (1,)]
+    kept = cleaning.delete_where(frame("x int", [1, 2, None]), F.expr("x > 1"))
+    assert rows(kept) == [(None,), (1,)]
 
 
 def test_update_reads_the_old_row_and_keeps_the_types(frame):

@@ -5,14 +5,20 @@ import io
 import os
 from decimal import Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starlens.plans.courses import merge_course_files
 from starlens.plans.imports import csv_schema_inference, receive_files, staging_import
 from starlens.schema import INT, MATCH_ATTRIBUTES, MEASURE, TEXT
-from starlens.sources.delimited import LineFormat, parse_lines, read_csv, read_delimited, read_lines, split_lines
+from starlens.sources.delimited import (
+    LineFormat,
+    parse_lines,
+    read_csv,
+    read_delimited,
+    read_lines,
+    split_lines,
+)
 from starlens.sources.store import TableStore
 from tests.support import assert_same_rows, expected, rows
 
@@ -44,12 +50,16 @@ def test_accepted_lines_are_typed_and_rounded(frame):
         f"{'0' * 60}1.{'4' * 60},-0,🙂🙂🙂🙂": (Decimal("1.44"), 0, "🙂🙂🙂🙂"),
     }
     parsed = parse_lines(frame("line_text string", list(cases)), LAYOUT)
-    assert [tuple(row) for row in parsed.collect()] == [(None, *row, None) for row in cases.values()]
+    assert [tuple(row) for row in parsed.collect()] == [
+        (None, *row, None) for row in cases.values()
+    ]
 
 
 def test_rejected_lines_get_the_first_reason_and_keep_their_text(frame):
     cases = {
-        "bad_shape": ["", "1,1", "1,1,a,", '1,1,"a', '1,1,a"', '1,1,"a"b', '1,1, "a"', "x,1,long!,"],
+        "bad_shape": [
+            "", "1,1", "1,1,a,", '1,1,"a', '1,1,a"', '1,1,"a"b', '1,1, "a"', "x,1,long!,"
+        ],
         "bad_number": ["999.995,1,a", "1,2147483648,a", "1e1,1,a", ".5,1,a", " ,1,a", "x,1,long!"],
         "too_long": ["1,1,long!"],
     }
@@ -63,7 +73,9 @@ def test_csv_types_are_inferred_around_missing_tokens(spark, tmp_path):
     (tmp_path / "in.csv").write_text(text)
     table = read_csv(spark, str(tmp_path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "double", "double"]
-    assert rows(table) == [(None, 2, "none", None, 1), (1, 1.5, None, None, 2**70), (3, None, "7", None, None)]
+    assert rows(table) == [
+        (None, 2, "none", None, 1), (1, 1.5, None, None, 2**70), (3, None, "7", None, None)
+    ]
 
 
 def test_semicolon_files_keep_empty_text(spark, tmp_path):
@@ -75,7 +87,9 @@ def test_course_files_merge_by_their_headers(spark, tmp_path):
     header = ";".join(name.title() for name in MATCH_ATTRIBUTES)
     pupil, other = ";".join(["x"] * 12 + ["NA"]), ";".join(["y"] * 13)
     (tmp_path / "math.csv").write_text(f"{header};G1\n{pupil};11\n{other};12\n")
-    (tmp_path / "language.csv").write_text(f"G1;health;{header}\n5;3;{pupil}\n6;4;{pupil}\n7;1;z{other}\n")
+    (tmp_path / "language.csv").write_text(
+        f"G1;health;{header}\n5;3;{pupil}\n6;4;{pupil}\n7;1;z{other}\n"
+    )
     merged = merge_course_files(spark, str(tmp_path / "math.csv"), str(tmp_path / "language.csv"))
     assert rows(merged.select("g1_x", "g1_y", "health")) == [(11, 5, 3), (11, 6, 4)]
 
@@ -103,7 +117,9 @@ def test_delivered_files_reach_staging_or_the_quarantine(spark, tmp_path):
     staging = staging_import(spark, data_dir, data_dir).select("student_id", "school", "exam_score")
     rejected = TableStore(spark, data_dir).read("rejected_student_lines")
     assert rows(staging) == [(1, "North Hill+1", 70), (2, "North Hill+1", 80)]
-    assert rows(rejected) == [(3, "students", "students/North Hill+1/term 1.csv", 3, "bad_shape", "")]
+    assert rows(rejected) == [
+        (3, "students", "students/North Hill+1/term 1.csv", 3, "bad_shape", "")
+    ]
 
 
 def test_the_quarantine_holds_every_rejected_line(spark, odd_data, tmp_path):

@@ -24,9 +24,13 @@ def largest_task_share(df):
 def test_attach_gives_what_a_plain_join_gives(frame, either_size, how, nulls_match):
     keys = [(1, "a")] * 20 + [(None, "a")] * 9 + [(1, None), (2, "b"), (3, "c"), (None, None)]
     left = frame("n int, t string", keys)
-    side = frame("n bigint, t string, v int", [(1, "a", 1), (None, "a", 2), (2, "b", 3), (9, "z", 4)])
+    side = frame(
+        "n bigint, t string, v int", [(1, "a", 1), (None, "a", 2), (2, "b", 3), (9, "z", 4)]
+    )
     equals = "<=>" if nulls_match else "="
-    plain = left.alias("l").join(side.alias("s"), F.expr(f"l.n {equals} s.n AND l.t {equals} s.t"), how)
+    plain = left.alias("l").join(
+        side.alias("s"), F.expr(f"l.n {equals} s.n AND l.t {equals} s.t"), how
+    )
     added = ["v"] if "v" in plain.columns else []
     attached = attach(left, side, ["n", "t"], how, nulls_match)
     assert sorted(attached.columns) == ["n", "t", *added]
@@ -45,8 +49,12 @@ def test_anti_join_returns_null_keys_and_ignores_repeats(frame, either_size):
 
 
 def test_merge_multiplies_repeats_and_matches_nulls(frame, either_size):
-    left = frame("id int, k string, only int", [(n, k, 0) for n, k in enumerate(["a"] * 9 + [None, ""])])
-    right = frame("k string, id int", [(k, n) for n, k in enumerate(["a"] * 6 + [None] * 5 + ["A"])])
+    left = frame(
+        "id int, k string, only int", [(n, k, 0) for n, k in enumerate(["a"] * 9 + [None, ""])]
+    )
+    right = frame(
+        "k string, id int", [(k, n) for n, k in enumerate(["a"] * 6 + [None] * 5 + ["A"])]
+    )
     merged = merge_on_keys(left, right, ["k"])
     assert merged.columns == ["k", "id_x", "only", "id_y"]
     assert rows(merged) == [(None, 9, 0, y) for y in range(6, 11)] + [
@@ -54,12 +62,19 @@ def test_merge_multiplies_repeats_and_matches_nulls(frame, either_size):
     ]
 
 
+def test_a_key_that_is_text_on_one_side_is_compared_as_text(frame):
+    merged = merge_on_keys(frame("age int", [15, 16]), frame("age string", ["15", "?"]), ["age"])
+    assert rows(merged) == [("15",)]
+
+
 def test_a_sample_finds_just_the_hot_key(spark):
     keys = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS k")
     assert list(hot_keys(keys, ["k"], piece_rows=5000).values()) == [pytest.approx(6, abs=1)]
 
 
-def test_identical_rows_of_a_hot_key_are_shared_among_tasks(spark, monkeypatch, unmerged_partitions):
+def test_identical_rows_of_a_hot_key_are_shared_among_tasks(
+    spark, monkeypatch, unmerged_partitions
+):
     monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
     copies = spark.range(0, 200_000, 1, 40).selectExpr("if(id % 10 > 0, 7, id) AS id")
     assert largest_task_share(attach(copies, spark.range(100), ["id"], "left_semi")) < 0.35

@@ -26,7 +26,9 @@ def groups_of(nodes, edges):
 def test_components_of_chains_stars_and_cycles(frame, max_task_edges):
     chain = random.Random(0).sample(range(-(10**15), 10**15), 200)
     edges = [(0, a, b) for a, b in pairwise(chain)] + [(0, 1, leaf) for leaf in range(2, 90)]
-    edges += [(1, 100, 101), (1, 101, 102), (1, 102, 100), (1, 103, 104), (1, 104, 103), (2, 105, 105)]
+    edges += [
+        (1, 100, 101), (1, 101, 102), (1, 102, 100), (1, 103, 104), (1, 104, 103), (2, 105, 105)
+    ]
     labels = rows(connected_components(frame("region long, a long, b long", edges), max_task_edges))
     found = defaultdict(set)
     for node, component in labels:
@@ -87,18 +89,24 @@ def test_course_links_are_one_to_one_and_name_their_difference(spark, request, d
     math, language = ({f["row_id"]: f for f in read_records(data_dir, c)} for c in COURSES)
     links = courses.course_match_model(spark, data_dir).collect()
     assert bool(links) == bool(math)
-    assert len(links) == len({link.row_id_x for link in links}) == len({link.row_id_y for link in links})
+    assert len({link.row_id_x for link in links}) == len(links)
+    assert len({link.row_id_y for link in links}) == len(links)
     for link in links:
         x, y = math[link.row_id_x], language[link.row_id_y]
         assert x["school"] == y["school"] == link.school
-        assert ([name for name in courses.ANSWERS if x[name] != y[name]] or [None]) == [link.differing]
+        differing = [name for name in courses.ANSWERS if x[name] != y[name]]
+        assert (differing or [None]) == [link.differing]
         assert 0.2 <= link.probability <= 1
 
 
 def test_the_course_job_writes_the_pairs_that_it_counts(spark, odd_data, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    runs = Counter(courses.course_files_merge(spark, odd_data, store.path).first() for _ in range(2))
+    runs = Counter(
+        courses.course_files_merge(spark, odd_data, store.path).first() for _ in range(2)
+    )
     (counts,) = runs
-    tables = ["course_math_forms", "course_language_forms", "rejected_course_lines", "merged_courses"]
+    tables = [
+        "course_math_forms", "course_language_forms", "rejected_course_lines", "merged_courses"
+    ]
     assert [store.read(name).count() for name in tables] == list(counts)
     assert {"school", "grade_x", "grade_y"} <= set(store.read("merged_courses").columns)

@@ -67,12 +67,16 @@ def test_odd_students_get_answers_that_ignore_held_out_targets_and_spelling(
     spark, odd_data, tmp_path, job, secret
 ):
     def altered(student):
-        respelt = {name: f" {text.upper()}" for name, text in student.items() if isinstance(text, str)}
+        respelt = {
+            name: f" {text.upper()}" for name, text in student.items() if isinstance(text, str)
+        }
         return student | respelt | (secret if student["student_id"] % 5 == 0 else {})
 
     students = read_records(odd_data, "student_staging")
     other_dir = write_tables(tmp_path, student_staging=map(altered, students))
-    first, second = ([row[-1] for row in rows(job(spark, folder))] for folder in (odd_data, other_dir))
+    first, second = (
+        [row[-1] for row in rows(job(spark, folder))] for folder in (odd_data, other_dir)
+    )
     assert len(first) == len(students)
     assert all(answer in models.INCOMES or 0 <= answer <= 101 for answer in first)
     assert first == pytest.approx(second, abs=1e-9)
@@ -88,7 +92,9 @@ def test_students_get_a_prediction_even_without_training_rows(spark, tmp_path):
 def test_logistic_fit_finds_the_true_odds_even_from_a_misleading_first_block(spark):
     # The first partition holds only class 0. Overall the odds are 1:3 for 'a' and 1:1 for 'b'.
     table = spark.range(0, 40_000, 1, 4).selectExpr(
-        "if(id % 2 = 0, 'a', 'b') AS kind", "0 AS flat", "int(id >= if(id % 2 = 0, 30000, 20000)) AS label"
+        "if(id % 2 = 0, 'a', 'b') AS kind",
+        "0 AS flat",
+        "int(id >= if(id % 2 = 0, 30000, 20000)) AS label",
     )
     encoder = FeatureEncoder.fit(table, ["flat"], ["kind"])
     encoded = encoder.encode(table)
@@ -107,7 +113,8 @@ def test_ties_count_half_in_the_area_under_the_curve(frame):
 def test_segments_are_tight_and_stable(spark, request, tmp_path, data):
     data_dir, habits = request.getfixturevalue(data), list(models.HABITS)
     found = with_students(models.student_segments(spark, data_dir, str(tmp_path)), data_dir)
-    assert len(found) == len(pd.DataFrame(read_records(data_dir, "student_staging"))[habits].dropna())
+    students = pd.DataFrame(read_records(data_dir, "student_staging"))
+    assert len(found) == len(students.dropna(subset=habits))
     values = found[habits].astype(float)
     points = (values - values.mean()) / values.std(ddof=0)
     centres = points.groupby(found.segment).mean()

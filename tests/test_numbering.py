@@ -20,7 +20,9 @@ def test_groups_are_numbered_across_blocks(spark):
 
 
 def test_blocks_do_not_change_a_running_total(spark):
-    weights = spark.range(200).selectExpr("id", "id % 7 AS w", "id DIV 50 AS coarse", "id DIV 5 AS fine")
+    weights = spark.range(200).selectExpr(
+        "id", "id % 7 AS w", "id DIV 50 AS coarse", "id DIV 5 AS fine"
+    )
     plain, blocked = (
         rows(running_total(weights, "w", "id", blocks=blocks).select("id", "running", "total"))
         for blocks in ([], ["coarse", "fine"])

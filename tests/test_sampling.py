@@ -35,7 +35,10 @@ def test_weights_match_raking_row_by_row(spark, request, data):
 @pytest.mark.parametrize("max_inline", [0, 100])
 def test_levels_without_a_chosen_row_are_ignored_by_both_methods(spark, max_inline):
     table = spark.range(300).selectExpr(
-        "id", "id % 7 AS a", "nullif(id % 4, 0) AS b", "id % 7 > 0 AND id % 4 < 3 AND id % 11 > 2 AS c"
+        "id",
+        "id % 7 AS a",
+        "nullif(id % 4, 0) AS b",
+        "id % 7 > 0 AND id % 4 < 3 AND id % 11 > 2 AS c",
     )
     local = table.toPandas().fillna(-1)
     found = rake(table, F.col("c"), ["a", "b"], 2, max_inline).select("id", "weight")
@@ -51,7 +54,9 @@ def test_no_chosen_row_gives_no_weights(spark, size):
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_each_school_gives_up_to_twenty_students_who_stand_for_all(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    students = {row["student_id"]: row for row in expected("complete_students", data_dir).to_pylist()}
+    students = {
+        row["student_id"]: row for row in expected("complete_students", data_dir).to_pylist()
+    }
     sizes = Counter(student["school"] for student in students.values())
     sample = [row.asDict() for row in scatter_sample(spark, data_dir).collect()]
     assert Counter(row["school"] for row in sample) == {s: min(n, 20) for s, n in sizes.items()}

@@ -32,7 +32,9 @@ def test_a_value_exactly_on_the_bound_stays(frame):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.decimals("-999.99", "999.99", places=2), min_size=1, max_size=4), st.integers(0, 30))
+@given(
+    st.lists(st.decimals("-999.99", "999.99", places=2), min_size=1, max_size=4), st.integers(0, 30)
+)
 def test_the_rule_agrees_with_exact_arithmetic(frame, unusual, copies):
     scores = unusual + [Decimal("61.25")] * copies
     kept = remove_sigma_outliers(frame("x decimal(5,2)", scores), "x")
@@ -61,7 +63,9 @@ def test_schools_are_clipped_as_by_repeating_the_rule(spark, request, data):
         while (remaining := survivors(kept)) != kept:
             kept, repetitions = remaining, repetitions + 1
         mean = pytest.approx(float(statistics.mean(kept)))
-        wanted[school] = (repetitions, len(kept), len(scores) - len(kept), mean, min(kept), max(kept))
+        wanted[school] = (
+            repetitions, len(kept), len(scores) - len(kept), mean, min(kept), max(kept)
+        )
     assert {row[0]: row[1:] for row in sigma_clip_until_stable(spark, data_dir).collect()} == wanted
 
 

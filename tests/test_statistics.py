@@ -19,7 +19,9 @@ from tests.support import read_records, rows
 def local():
     rng = np.random.default_rng(1)
     x = rng.normal(size=400)
-    table = pd.DataFrame({"x": x, "far off": 1e7 + x + rng.normal(size=400), "a.b": rng.pareto(1, 400)})
+    table = pd.DataFrame(
+        {"x": x, "far off": 1e7 + x + rng.normal(size=400), "a.b": rng.pareto(1, 400)}
+    )
     return table.mask(rng.random(table.shape) < 0.1)
 
 
@@ -35,7 +37,8 @@ def test_describe_matches_pandas(table, local, either_size):
 
 def test_quartiles_interpolate_and_the_lower_median_does_not(frame):
     numbers = frame("g int, x int", [(0, x) for x in (1, 2, 3, 10)])
-    assert rows(describe_numeric(numbers, ["x"]).select("q1", "median", "q3")) == [(1.75, 2.5, 4.75)]
+    quartiles = describe_numeric(numbers, ["x"]).select("q1", "median", "q3")
+    assert rows(quartiles) == [(1.75, 2.5, 4.75)]
     assert rows(group_median(value_frequencies(numbers, "x", ["g"]), ["g"], "m")) == [(0, 2)]
 
 
@@ -48,7 +51,9 @@ def test_correlations_match_pandas(table, local, pairwise):
 
 
 def test_ranking_is_by_sign_then_name_with_constants_last(frame):
-    numbers = frame("y int, b double, a int, down int, flat int", [(n, n / 10, 3 * n, -n, 1) for n in range(7)])
+    numbers = frame(
+        "y int, b double, a int, down int, flat int", [(n, n / 10, 3 * n, -n, 1) for n in range(7)]
+    )
     ranked = rank_by_correlation(numbers, ["flat", "down", "b", "a"], "y").orderBy("position")
     assert [row.factor for row in ranked.collect()] == ["a", "b", "down", "flat"]
 
@@ -66,7 +71,9 @@ def test_regression_matches_numpy(spark, sample_data):
     assert list(found.n) == [len(y)] * 7
 
 
-@pytest.mark.parametrize(("second", "size"), [("0.3 * id + 1", 50), ("0.1", 50), ("id % 2", 3), ("id", 0)])
+@pytest.mark.parametrize(
+    ("second", "size"), [("0.3 * id + 1", 50), ("0.1", 50), ("id % 2", 3), ("id", 0)]
+)
 def test_regression_without_a_unique_solution_is_null(spark, second, size):
     points = spark.range(size).selectExpr("id AS a", f"{second} AS b", "id * id AS y")
     found = least_squares(points, "y", ["a", "b"])
@@ -87,7 +94,9 @@ def test_density_histogram_matches_numpy(table, local):
 
 def test_a_constant_gets_a_histogram_but_no_curve(frame):
     constant = frame("x int", [3, 3])
-    assert rows(charts.histogram_density(constant, "x", 2)) == [(1, 2.5, 3, 0, 0), (2, 3, 3.5, 2, 2)]
+    assert rows(charts.histogram_density(constant, "x", 2)) == [
+        (1, 2.5, 3, 0, 0), (2, 3, 3.5, 2, 2)
+    ]
     assert rows(charts.kernel_density(constant, "x")) == []
 
 
@@ -103,7 +112,9 @@ def test_density_curve_sums_every_kernel(table, local):
 
 def test_whiskers_stop_at_the_last_value_inside_the_fences(frame):
     numbers = frame("a int, b int", [(1, 1), (2, 2), (3, 3), (4, 4), (100, 7)])
-    assert rows(charts.box_stats(numbers, "ab")) == [("a", 1, 2, 3, 4, 4, 1), ("b", 1, 2, 3, 4, 7, 0)]
+    assert rows(charts.box_stats(numbers, "ab")) == [
+        ("a", 1, 2, 3, 4, 4, 1), ("b", 1, 2, 3, 4, 7, 0)
+    ]
     assert rows(charts.box_outliers(numbers, "ab")) == [("a", 100, "high")]
 
 

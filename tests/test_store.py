@@ -34,7 +34,9 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 def test_a_version_without_its_marker_does_not_count(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("t", spark.range(1))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = spark.range(5).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(str(tmp_path / "t" / "version-00000002-stopped"))
     assert store.read("t").count() == 1
 
@@ -55,7 +57,9 @@ def test_reading_an_unknown_table_is_an_error(spark, tmp_path):
 def test_a_database_table_is_recreated_with_its_new_schema(spark, tmp_path):
     Database(spark, "recreated", str(tmp_path)).write("t", spark.range(3))
     assert spark.table("recreated.t").count() == 3
-    Database(spark, "recreated", str(tmp_path)).write("t", spark.range(1).selectExpr("'a' AS label"))
+    Database(spark, "recreated", str(tmp_path)).write(
+        "t", spark.range(1).selectExpr("'a' AS label")
+    )
     assert rows(spark.sql("SELECT label FROM recreated.t")) == [("a",)]
 
 

@@ -35,16 +35,20 @@ def run_in_instalments(spark, odd_data, tmp_path, monkeypatch):
         patch.setattr(stream, "apply", apply)
 
     def stop_between_tables(patch, _):
-        def new_part(self, *arguments, original=BatchTable.new_part, budget=iter([True])):
-            if not next(budget, False):
+        allowed, original = [True], BatchTable.store
+
+        def store(self, batch_id, *arguments):
+            if not self.has(batch_id) and not (allowed and allowed.pop()):
                 raise InterruptedError
-            return original(self, *arguments)
+            original(self, batch_id, *arguments)
 
-        patch.setattr(BatchTable, "new_part", new_part)
+        patch.setattr(BatchTable, "store", store)
 
     def run(name, stream, *streamed):
         job, data_dir, output_dir = all_jobs()[name], tmp_path / "in", str(tmp_path / "out")
-        for table in {"student_staging", *(dimension.name for dimension in DIMENSIONS)} - {*streamed}:
+        for table in {
+            "student_staging", *(dimension.name for dimension in DIMENSIONS)
+        } - {*streamed}:
             write_table(data_dir / f"{table}.parquet", table, read_records(odd_data, table))
         results = []
         for number, stop in enumerate([None, stop_after_batch, stop_between_tables]):
@@ -103,7 +107,9 @@ def test_each_student_becomes_a_fact_or_is_held_back(spark, run_in_instalments,
 
 
 def test_a_running_stream_picks_up_new_files(spark, odd_data, tmp_path):
-    changes, folder = read_records(odd_data, "student_changes"), tmp_path / "student_changes.parquet"
+    changes, folder = read_records(
+        odd_data, "student_changes"
+    ), tmp_path / "student_changes.parquet"
     folder.mkdir()
     job = StudentUpsert(spark)
     query = job.start(stream_table(spark, str(tmp_path), "student_changes"), every="1 second")

@@ -60,7 +60,9 @@ def test_extending_adds_only_unknown_members_and_only_once(spark, request, tmp_p
     wanted = {folded(member) for member in expected("_members", data_dir).to_pylist()}
     assert {folded(member) for member in added} == wanted - set(map(folded, stored.to_pylist()))
     assert len(added) == len(set(map(folded, added))) == len({row[:2] for row in added})
-    highest = {row["dimension"]: row["member_id"] for row in stored.sort_by("member_id").to_pylist()}
+    highest = {
+        row["dimension"]: row["member_id"] for row in stored.sort_by("member_id").to_pylist()
+    }
     assert all(member.member_id > highest[member.dimension] for member in added)
 
     store.write("student_staging", spark.read.parquet(f"{data_dir}/student_staging.parquet"))
@@ -87,9 +89,13 @@ def test_a_rebuild_after_a_stop_leaves_the_same_tables(spark, sample_data, tmp_p
     assert tables() == before
 
     staged = len(read_records(sample_data, "student_staging"))
-    cleaned, loaded = (expected(job, sample_data).num_rows for job in ("staging_clean", "warehouse_rebuild"))
+    cleaned, loaded = (
+        expected(job, sample_data).num_rows for job in ("staging_clean", "warehouse_rebuild")
+    )
     assert tuple(spark.table("exams.fact_exam").columns) == FACT_COLUMNS
-    assert rows(spark.table("exams.load_summary")) == [(staged, staged - cleaned, cleaned - loaded, loaded)]
+    assert rows(spark.table("exams.load_summary")) == [
+        (staged, staged - cleaned, cleaned - loaded, loaded)
+    ]
     checks = {row[:2]: row.row_count for row in spark.table("exams.check_summary").collect()}
     assert checks["table_rows", "fact_exam"] == cleaned
     assert not any(checks["duplicate_members", dimension.name] for dimension in DIMENSIONS)
@@ -98,7 +104,9 @@ def test_a_rebuild_after_a_stop_leaves_the_same_tables(spark, sample_data, tmp_p
 def test_validation_stores_each_checks_offending_rows(spark, odd_data, tmp_path):
     store = TableStore(spark, str(tmp_path))
     warehouse_validate(spark, odd_data, store.path)
-    assert_same_rows(store.read("check_duplicate_members"), expected("dimension_duplicates", odd_data))
+    assert_same_rows(
+        store.read("check_duplicate_members"), expected("dimension_duplicates", odd_data)
+    )
     assert_same_rows(store.read("check_orphan_keys"), expected("fact_orphan_keys", odd_data))
     assert_same_rows(store.read("check_invalid_values"), expected("fact_rule_violations", odd_data))
 

@@ -77,8 +77,8 @@ def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """A Gaussian kernel estimate with Scott's bandwidth, as ``density`` at evenly spaced ``x``.
 
-    The curve runs three bandwidths past the extremes. It takes two different values to have one.
-    Each distinct value adds its kernel, times its count, to the points that it reaches.
+    The curve runs three bandwidths past the extremes. It takes a finite spread above zero to have
+    one. Each distinct value adds its kernel, times its count, to the points that it reaches.
     """
     frequencies = _stored_frequencies(df, column).selectExpr("double(value) AS value", "count")
     centred = attach_scalars(frequencies, {"mean": F.expr("sum(value * count) / sum(count)")})
@@ -86,7 +86,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         "sum(count)", "min(value)", "max(value)", "sum(count * pow(value - mean, 2))"
     ).first()
     curve = df.sparkSession.range(0, points, 1, 1).selectExpr("int(id) AS step")
-    if lowest == highest:
+    if lowest == highest or not math.isfinite(squares):
         return curve.selectExpr("step AS point", "0D AS x", "0D AS density").where("false")
     bandwidth = math.sqrt(squares / (n - 1)) * n**-0.2
     spacing = (highest - lowest + 6 * bandwidth) / (points - 1)

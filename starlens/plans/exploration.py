@@ -12,6 +12,7 @@ from starlens.functions.rows import is_complete
 from starlens.operators.categories import group_means
 from starlens.operators.charts import (
     bar_series,
+    box_outliers,
     box_stats,
     heatmap_cells,
     histogram_density,
@@ -57,6 +58,7 @@ def explore(students: DataFrame, id_column: str, store: TableStore) -> DataFrame
     tables = store.write_all(
         {
             "box_plots": lambda: box_stats(analysed, VARIABLES),
+            "box_plot_outliers": lambda: box_outliers(analysed, VARIABLES, [id_column]),
             "score_density_curve": lambda: kernel_density(analysed, "exam_score"),
             "score_density_histogram": lambda: histogram_density(analysed, "exam_score"),
             "score_by_position": lambda: scores_in_order(raw, id_column),

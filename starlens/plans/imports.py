@@ -91,7 +91,7 @@ def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
     disk; the jobs that load files take its output folder as their input.
     """
     path = "split(url_decode(replace(file, '+', '%2B')), '/')"
-    lines = read_lines(spark, f"{data_dir}/*/*/*").selectExpr("*", f"slice({path}, -3, 3) AS place")
+    lines = read_lines(spark, data_dir).selectExpr("*", f"slice({path}, -3, 3) AS place")
     received = lines.selectExpr(
         "line_id",
         "place[0] AS feed",

@@ -151,13 +151,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of text files, with ``file``, its time ``modified``, and two line numbers.
+    """Each ``line_text`` under a path, with its ``file``, its time ``modified``, and two numbers.
 
     ``line_no`` counts from 1 within a file, and ``line_id`` through all files, oldest first. A
     large file is still read in many splits. Lines are numbered within their split, and only the
     splits' sizes, which are as many as the scan's tasks and files, are summed in order.
     """
-    lines = spark.read.text(path).selectExpr(
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_modification_time AS modified",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",

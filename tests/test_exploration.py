@@ -1,15 +1,16 @@
 """What the exploratory jobs write besides the result that they return."""
 
 from starlens.plans.cohorts import cohort_extract
-from starlens.plans.exploration import explore
+from starlens.plans.exploration import exploration_from_files, explore
 from starlens.plans.profile import exploration_dataset
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_staging
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, write_tables
 
 # The report's tables, and the stand-alone jobs that give the same rows.
 REPORT_TABLES = {
     "analysed_students": "exploration_dataset",
+    "box_plot_outliers": "box_plot_outliers",
     "box_plots": "box_plot_stats",
     "cohort_crosstabs": "cohort_crosstabs",
     "cohort_shares": "cohort_shares",
@@ -34,6 +35,17 @@ def test_the_report_writes_every_charts_data(spark, odd_data):
         assert_same_rows(store.read(table).toDF(*wanted.column_names), wanted)
 
 
+def test_a_number_beyond_any_double_does_not_stop_the_report(spark, tmp_path):
+    scores = ["header", "60", "70", "9" * 200, "9" * 400]
+    lines = [
+        {"line_id": n, "feed": "students", "line_no": n, "line_text": "1," * 19 + score}
+        for n, score in enumerate(scores, 1)
+    ]
+    findings = exploration_from_files(spark, write_tables(tmp_path, import_lines=lines))
+    bands = findings.where("section = 'exam_band'").select("item", "value")
+    assert dict(bands.collect()) == {"Medium": 2, "Out of Range": 2}
+
+
 def test_the_data_set_comes_with_its_missing_counts_and_a_preview(spark, odd_data):
     store = TableStore(spark)
     exploration_dataset(spark, odd_data, store.path)

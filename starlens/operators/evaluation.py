@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from starlens.operators.features import FeatureEncoder
 from starlens.operators.melting import for_every_column
 from starlens.session import shuffle_partitions
 
+TRIALS_PER_FACTOR = 25_000
+
 
 def area_under_curve(df: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row with ``auc``, the chance that a true row has a higher probability than a false one.
@@ -36,26 +40,27 @@ def permutation_importance(
     """How much a regression model's mean squared error grows when a ``factor`` is shuffled.
 
     The rows are dealt at random into rings, and each borrows one value at a time from its
-    neighbour. One shuffle of the rows so serves as the permutation of every column.
+    neighbour, so one shuffle of the rows serves as the permutation of every column. In a small
+    table every row tries every column. In a large one the rows take turns, down to one column
+    each, because more trials would no longer change the means.
     """
-    draw = f"xxhash64({quoted(id_column)})"
-    rings = 4 * shuffle_partitions(test.sparkSession)
-    ring = f"(PARTITION BY pmod({draw}, {rings}) ORDER BY {draw})"
-    paired = test.select(id_column, "label", encoder.values().alias("own")).selectExpr(
-        "label", "own", f"coalesce(lead(own) OVER {ring}, first(own) OVER {ring}) AS borrowed"
-    )
-    # Slot -1 borrows nothing, and gives the error to compare with.
-    slots = range(len(encoder.columns))
-    values = ", ".join(f"if(slot = {slot}, borrowed[{slot}], own[{slot}])" for slot in slots)
-    variants = paired.selectExpr("*", f"explode(sequence(-1, {slots[-1]})) AS slot").select(
-        "slot", "label", encoder.indexed_vector(F.expr(f"array({values})"))
-    )
-    errors = model.transform(variants).groupBy("slot")
-    errors = errors.agg(F.expr("avg(pow(prediction - label, 2)) AS error"))
-    together = errors.selectExpr(
-        "collect_list((slot, error)) AS errors", "max(if(slot = -1, error, NULL)) AS model_error"
-    )
-    increases = together.selectExpr("inline(errors)", "model_error").selectExpr(
-        "slot", "error - model_error AS error_increase", "model_error"
+    width = len(encoder.columns)
+    turns = min(width, math.ceil(width * TRIALS_PER_FACTOR / max(test.count(), 1)))
+    rings = 8 * shuffle_partitions(test.sparkSession)
+    ring = f"(PARTITION BY pmod(draw, {rings}) ORDER BY draw)"
+    rows = test.select(F.xxhash64(id_column).alias("draw"), "label", encoder.values().alias("own"))
+    rows = rows.selectExpr("*", f"nvl(lead(own) OVER {ring}, first(own) OVER {ring}) AS borrowed")
+
+    def with_error(df: DataFrame, values: str, name: str) -> DataFrame:
+        predicted = model.transform(df.select("*", encoder.indexed_vector(F.expr(values))))
+        return predicted.selectExpr(*df.columns, f"pow(prediction - label, 2) AS {name}")
+
+    trials = (
+        with_error(rows, "own", "error")
+        .selectExpr("*", f"explode(sequence(1, {turns})) AS turn")
+        .selectExpr("*", f"int(pmod((draw >> 32) + turn, {width})) AS slot")
     )
+    mixed = ", ".join(f"if(slot = {slot}, borrowed[{slot}], own[{slot}])" for slot in range(width))
+    factors = with_error(trials, f"array({mixed})", "shuffled_error").groupBy("slot")
+    increases = factors.agg(F.expr("avg(shuffled_error - error) AS error_increase"))
     return for_every_column(increases, encoder.columns, "factor")

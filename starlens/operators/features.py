@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import normalized
-from starlens.functions.sql import exprs, literal, name_list, quoted
+from starlens.functions.sql import literal, name_list, quoted
 from starlens.operators.distributions import column_frequencies, cumulate, quantile
 from starlens.operators.melting import melt
 from starlens.operators.numbering import first_per_group
@@ -46,11 +46,8 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, train: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> FeatureEncoder:
         """Learn the encoding from exact counts, so that the same rows always give the same one."""
-        passes = {
-            "ranges": partial(_fit_ranges, train, numbers),
-            "levels": partial(_fit_levels, train, labels),
-        }
-        return cls(**in_parallel(train.sparkSession, passes))
+        passes = partial(_fit_ranges, train, numbers), partial(_fit_levels, train, labels)
+        return cls(*in_parallel(train.sparkSession, *passes))
 
     @property
     def columns(self) -> list[str]:
@@ -84,11 +81,15 @@ class FeatureEncoder:
         return array_to_vector(values).alias(name, metadata={"ml_attr": layout})
 
 
+def _level(label: str) -> Column:
+    """A label regardless of case and outer spaces, and without the commas of ``find_in_set``."""
+    return F.replace(normalized(label), F.lit(","), F.lit(";"))
+
+
 def _level_number(label: str, levels: Sequence[str]) -> Column:
     if not levels:
         return F.lit(0)
-    position = F.array_position(F.array(*map(F.lit, levels)), normalized(label))
-    return F.coalesce(position, F.lit(0)).cast("int")
+    return F.coalesce(F.find_in_set(_level(label), F.lit(",".join(levels))), F.lit(0))
 
 
 def _fit_ranges(train: DataFrame, numbers: Sequence[str]) -> dict[str, NumericRange]:
@@ -110,10 +111,10 @@ def _fit_levels(train: DataFrame, labels: Sequence[str]) -> dict[str, list[str]]
     spellings = melt(train, labels).groupBy("slot", "value").count()
     # The roll-up adds each column's row count, under a null level that ranks first.
     counts = (
-        spellings.select("slot", normalized("value").alias("level"), "count")
+        spellings.select("slot", _level("value").alias("level"), "count")
         .where("level IS NOT NULL")
         .groupingSets([["slot", "level"], ["slot"]], "slot", "level")
-        .agg(*exprs("sum(count) AS n"))
+        .agg(F.expr("sum(count) AS n"))
     )
     commonest = first_per_group(counts, ["slot"], "n DESC, level NULLS FIRST", MAX_LEVELS + 1)
     rows = sorted(commonest.select("slot", "position", "level", "n").collect())

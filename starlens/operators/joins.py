@@ -39,7 +39,8 @@ def attach(
     """Join ``rows`` to a ``side`` that has at most one row per key.
 
     ``how`` is inner, left, left_semi or left_anti. The side is broadcast if its files are small.
-    Otherwise both are shuffled, with the hot keys of ``rows`` split.
+    Otherwise both are shuffled, with the hot keys of ``rows`` split. The order of the columns
+    differs between the two, so select them by name.
     """
     if is_small(side):
         partners = {key: f"_side_{key}" for key in on}
@@ -78,20 +79,16 @@ def merge_on_keys(
     shared = [name for name in left.columns if name in right.columns and name not in keys]
     left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
     right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
-    hot = in_parallel(
-        spark,
-        {
-            "left": partial(hot_keys, left, keys, MERGE_PIECE_ROWS),
-            "right": partial(hot_keys, right, keys, MERGE_PIECE_ROWS),
-        },
+    hot_left, hot_right = in_parallel(
+        spark, *(partial(hot_keys, side, keys, MERGE_PIECE_ROWS) for side in (left, right))
     )
-    if not hot["left"] and not hot["right"]:
-        return _merge_join(left, right, keys, "inner", True)
-    left = _copy(_deal(left, keys, hot["left"], "_row"), keys, hot["right"], "_column")
-    right = _copy(_deal(right, keys, hot["right"], "_column"), keys, hot["left"], "_row")
+    if not hot_left and not hot_right:
+        return _merge_join(left, right, keys, "inner", nulls_match=True)
+    left = _copy(_deal(left, keys, hot_left, "_row"), keys, hot_right, "_column")
+    right = _copy(_deal(right, keys, hot_right, "_column"), keys, hot_left, "_row")
     # Few input bytes can give many pairs, so adaptive execution must not merge the partitions.
-    tiles = [*keys, "_row", "_column"]
-    pairs = _merge_join(left, right, tiles, "inner", True, shuffle_partitions(spark))
+    tiles, partitions = [*keys, "_row", "_column"], shuffle_partitions(spark)
+    pairs = _merge_join(left, right, tiles, "inner", nulls_match=True, partitions=partitions)
     return pairs.drop("_row", "_column")
 
 

@@ -8,7 +8,6 @@ The training rows have their target in a numeric column ``label``.
 
 from __future__ import annotations
 
-import io
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from starlens.functions.sql import literal, literal_list, quoted
 from starlens.operators.features import FeatureEncoder
-from starlens.sources.folders import checkpoint
 
 # Lets executors run the helpers below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # finite when columns are redundant, separate the classes, or a class does not occur.
 RIDGE = 1.0
 INTERCEPT_RIDGE = 1e-4
+WARM_START_ROWS = 10_000
 MAX_PASSES = 60
 # No coefficient of a logistic model moves further than this at once.
 MAX_STEP = 4.0
@@ -86,23 +85,24 @@ class _Point:
 
 def fit_regression(train: DataFrame, encoder: FeatureEncoder) -> Column:
     """The prediction of a least-squares model."""
-    layout = _layout(encoder)
-    sums = _sum_over_blocks(_blocks(train, encoder), partial(_squared_error_sums, layout))
+    layout, rows = _layout(encoder), train.select("label", *encoder.columns)
+    sums = _sum_over_blocks(rows, partial(_squared_error_sums, layout))
     (weights,) = _Point.at(np.zeros((1, layout.width)), sums).step
     return _score(encoder, layout, weights)
 
 
 def fit_classifier(train: DataFrame, encoder: FeatureEncoder, classes: int) -> list[Column]:
     """For each class, counted from 0, its log-odds against class 0 under a logistic model."""
-    layout, blocks = _layout(encoder), checkpoint(_blocks(train, encoder))
+    layout, rows = _layout(encoder), train.select("label", *encoder.columns)
 
     def over_all_rows(weights: np.ndarray) -> np.ndarray:
-        return _sum_over_blocks(blocks, partial(_logistic_sums, layout, weights))
+        return _sum_over_blocks(rows, partial(_logistic_sums, layout, weights))
 
     weights = np.zeros((classes - 1, layout.width))
-    if first := blocks.first():
-        # The fit to one block costs no pass, and is a good place to start the fit to all.
-        start = _minimise(partial(_logistic_sums, layout, block=_unpack(first.block)), weights)
+    if first_rows := rows.take(WARM_START_ROWS):
+        # A fit to the first rows costs no pass. It only sets where the fit to all rows starts.
+        block = np.array(first_rows, dtype=float)
+        start = _minimise(partial(_logistic_sums, layout, block=block), weights)
         weights = _minimise(over_all_rows, start)
     return [F.lit(0.0), *(_score(encoder, layout, row) for row in weights)]
 
@@ -142,7 +142,7 @@ def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
 
 
 def _squared_error_sums(layout: _Layout, block: np.ndarray) -> np.ndarray:
-    x, y = layout.design(block), block[:, 0].astype(float)
+    x, y = layout.design(block), block[:, 0]
     return _pack_sums(len(y), y @ y / 2, -y @ x, x.T @ x)
 
 
@@ -162,29 +162,17 @@ def _pack_sums(rows: int, loss: float, gradient: np.ndarray, hessian: np.ndarray
     return np.concatenate([[rows, loss], gradient.ravel(), hessian.ravel()])
 
 
-def _blocks(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Each Arrow batch of rows as one packed matrix, so that a pass has nothing left to convert."""
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.array(rows.columns, dtype=float).T
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = io.BytesIO()
-            np.save(block, np.array(batch.columns, dtype=np.float32).T)
-            yield pa.record_batch({"block": [block.getvalue()]})
 
-    return train.select("label", *encoder.columns).mapInArrow(pack, "block binary")
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(block))
-
-
-def _sum_over_blocks(blocks: DataFrame, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The element-wise total of a function of each block; empty if there is no block."""
+def _sum_over_blocks(rows: DataFrame, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The element-wise total of a function of each Arrow batch; empty if there are no rows."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(sums_of(_unpack(block.as_py())) for batch in batches for block in batch[0])
+        total = sum(sums_of(_matrix(batch)) for batch in batches)
         if np.ndim(total):
             yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
 
-    totals = blocks.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").sum("value")
+    totals = rows.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").sum("value")
     return totals.toArrow().sort_by("slot").column(1).to_numpy()

@@ -63,12 +63,10 @@ def link_records(
     sets = materialize(_value_sets(both_sides(left, right), [group, *compared], id_column))
     blocks, sizes, agreeing = in_parallel(
         left.sparkSession,
-        {
-            "blocks": partial(materialize, _shared_blocks(sets, group, compared)),
-            "sizes": partial(measured, _group_sizes(sets, group)),
-            "agreeing": partial(_agreeing_pairs, sets, group, compared),
-        },
-    ).values()
+        partial(materialize, _shared_blocks(sets, group, compared)),
+        partial(measured, _group_sizes(sets, group)),
+        partial(_agreeing_pairs, sets, group, compared),
+    )
 
     totals = (f"coalesce(sum({name}), 0)" for name in ("pairs", "unequal_pairs", "smaller"))
     all_pairs, unequal_pairs, capacity = sizes.selectExpr(*totals).first()

@@ -26,8 +26,8 @@ BLOCK = ("block_0", "block_1")
 
 def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     """Two frames with the same columns as one, told apart by ``is_left``."""
-    marked = left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left")
-    return DataFrame.unionByName(*marked)
+    marked = left.selectExpr("*", "true AS is_left")
+    return marked.unionByName(right.selectExpr("*", "false AS is_left"))
 
 
 def side_counts(sides: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -64,8 +64,8 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group in the SQL ordering ``order_by``, with their position.
 
-    Spark applies the limit in every task before the shuffle, so a huge group costs no more to
-    move than a small one.
+    For ``n`` up to 1,000, Spark applies the limit in every task before the shuffle, so a huge
+    group costs no more to move than a small one.
     """
     rank = F.expr(f"row_number() OVER (PARTITION BY {name_list(by)} ORDER BY {order_by})")
     return df.withColumn(position, rank).where(f"{quoted(position)} <= {n}")

@@ -51,6 +51,8 @@ def rake(
     The sweeps work on cells, the combinations of levels, and never on the rows. Put the margin
     with the most levels first: if the others have few combinations, a sweep is a single pass.
     """
+    if sweeps < 1:
+        raise ValueError("raking takes at least one sweep")
     counts = F.expr("count(*) AS _rows"), F.count_if(chosen).alias("_chosen")
     cells = gather_if_small(materialize(df.groupBy(*margins).agg(*counts)))
     sums = exprs("sum(_rows) AS _rows", "sum(_chosen) AS _chosen")
@@ -84,17 +86,11 @@ def _rake_inline(
     sizes = np.array([combination["_rows"] for combination in combinations], dtype=float)
     codes = [_level_codes([combination[name] for combination in combinations]) for name in later]
 
-    factors, fitted = np.ones(len(combinations)), levels.selectExpr("*", "1D AS _factor")
+    factors = np.ones(len(combinations))
     for _ in range(sweeps):
-        weight = f"cell._chosen * array({literal_list(factors)})[cell._slot]"
-        fitted = levels.selectExpr(
-            "*", f"target / aggregate(cells, 0D, (total, cell) -> total + {weight}) AS _factor"
-        )
-        mass = np.zeros(len(combinations))
-        by_slot = fitted.selectExpr("_factor", "inline(cells)").groupBy("_slot")
-        for slot, total in by_slot.agg(F.expr("sum(_factor * _chosen)")).collect():
-            mass[slot] = total
-        before = factors
+        # Spark fits the first margin. The later ones need only the weight of each combination.
+        fitted = _fit_first_margin(levels, factors)
+        mass, before = _mass_per_combination(fitted, len(combinations)), factors
         for code in codes:
             factors = factors * _adjustments(code, mass * factors, sizes)
         if _only_rescaled(before, factors):
@@ -106,6 +102,20 @@ def _rake_inline(
     return weighted.drop("_factor", "_slot")
 
 
+def _fit_first_margin(levels: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Add the ``_factor`` that brings each level to its target, given the combinations' factors."""
+    weight = f"cell._chosen * array({literal_list(factors)})[cell._slot]"
+    current = f"aggregate(cells, 0D, (total, cell) -> total + {weight})"
+    return levels.selectExpr("*", f"target / {current} AS _factor")
+
+
+def _mass_per_combination(fitted: DataFrame, combinations: int) -> np.ndarray:
+    """The total weight of each combination's chosen rows, leaving out its own factor."""
+    cells = fitted.selectExpr("_factor", "inline(cells)")
+    totals = dict(cells.groupBy("_slot").agg(F.expr("sum(_factor * _chosen)")).collect())
+    return np.array([totals.get(slot, 0.0) for slot in range(combinations)])
+
+
 def _only_rescaled(before: np.ndarray, after: np.ndarray) -> bool:
     """Whether a sweep kept the factors' proportions, in which case every later one does too."""
     return np.allclose(before * after.sum(), after * before.sum(), rtol=1e-13, atol=0)

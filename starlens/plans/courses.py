@@ -43,7 +43,7 @@ def course_files_merge(
     """Run the whole course job: load both feeds, write ``merged_courses``, and count the rows."""
     store = TableStore(spark, output_dir)
     forms, rejected = load_course_forms(scan_table(spark, data_dir, "import_lines"), store)
-    math, language = (forms[course].drop("feed") for course in COURSES)
+    math, language = forms[MATH], forms[LANGUAGE]
     merged = store.write("merged_courses", merge_on_keys(math, language, MATCH_ATTRIBUTES))
     tables = {
         "math_rows": math,

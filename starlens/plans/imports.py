@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.fields import WHOLE_NUMBER
 from starlens.functions.sql import exprs, literal, literal_list
-from starlens.operators.frames import spread, union_all
+from starlens.operators.frames import spread, union_labelled
 from starlens.operators.joins import attach
 from starlens.operators.numbering import assign_ids
 from starlens.rules import LABEL_LENGTHS
@@ -71,17 +71,18 @@ def student_fields(lines: DataFrame) -> DataFrame:
 def load_course_forms(
     lines: DataFrame, store: TableStore
 ) -> tuple[Mapping[str, DataFrame], DataFrame]:
-    """Write ``<course>_forms`` for both courses, and ``rejected_course_lines``, from one pass.
+    """Write both course tables, and ``rejected_course_lines``, from one pass over the lines.
 
-    Returns the forms by course, and the rejected lines.
+    Returns the forms by course, and the rejected lines. A form's ``row_id`` is its line's id.
     """
     delivered = spread(data_lines(lines, *COURSES).drop("school", "sent_at"), "line_id")
-    route = F.expr("if(rejection IS NULL, feed || '_forms', 'rejected')")
-    with write_routed(parse_lines(delivered, COURSE_LINE), route, store.path) as routed:
-        rejected = routed.rows("rejected").select(*QUARANTINE_COLUMNS)
-        rejected = store.write("rejected_course_lines", rejected)
-        forms = {course: store.publish(f"{course}_forms", routed) for course in COURSES}
-    return {name: df.select("line_id", "feed", *FORM_TYPES) for name, df in forms.items()}, rejected
+    parsed = parse_lines(delivered, COURSE_LINE).withColumnRenamed("line_id", "row_id")
+    route = F.expr("if(rejection IS NULL, feed, 'rejected')")
+    with write_routed(parsed, route, store.path) as routed:
+        rejected = routed.rows("rejected").withColumnRenamed("row_id", "line_id")
+        rejected = store.write("rejected_course_lines", rejected.select(*QUARANTINE_COLUMNS))
+        forms = {course: store.publish(course, routed) for course in COURSES}
+    return {course: df.select("row_id", *FORM_TYPES) for course, df in forms.items()}, rejected
 
 
 def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +130,7 @@ def course_files_read(
     """Load the semicolon-separated course files into one typed table per course."""
     lines = scan_table(spark, data_dir, "import_lines")
     forms, _ = load_course_forms(lines, TableStore(spark, output_dir))
-    return union_all(forms.values())
+    return union_labelled(forms, "feed").selectExpr("row_id AS line_id", "feed", *FORM_TYPES)
 
 
 def csv_schema_inference(

@@ -140,7 +140,8 @@ def fact_profile_backfill(
     status = f"""CASE WHEN valid_key IS NOT NULL THEN 'kept'
         WHEN {key} IS NOT NULL THEN 'filled' ELSE 'unmatched' END"""
     filled = facts.withColumns({"status": F.expr(status), key: F.coalesce("valid_key", key)})
-    return TableStore(spark, output_dir).write("fact_exam", filled.select(*FACT_COLUMNS, "status"))
+    TableStore(spark, output_dir).write("fact_exam", filled.select(*FACT_COLUMNS))
+    return filled.select(*FACT_COLUMNS, "status")
 
 
 def fact_purge_incomplete(

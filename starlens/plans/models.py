@@ -23,6 +23,7 @@ from starlens.operators.segments import k_means
 from starlens.plans.profile import complete_students
 from starlens.rules import INCOME_CODES, SCORE_EDGES
 from starlens.schema import ATTRIBUTES, LABELS, NUMERIC_ATTRIBUTES
+from starlens.sources.folders import materialize
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_staging
 
@@ -38,10 +39,11 @@ FOREST = {
     "numTrees": 10,
     "maxDepth": 9,
     "minInstancesPerNode": 10,
-    "subsamplingRate": 0.3,
     "featureSubsetStrategy": "0.7",
     "seed": 0,
 }
+# Each tree's bootstrap sample has this many rows, or else its equal share of all rows if larger.
+ROWS_PER_TREE = 50_000
 
 
 def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def score_prediction(
     predicted = F.greatest(fit_regression(train, encoder), F.lit(LOWEST_SCORE))
     students = students.withColumn("predicted_score", F.least(predicted, F.lit(HIGHEST_SCORE)))
 
-    baseline = students.where(IS_TRAIN).agg(F.avg("label")).scalar()
+    baseline = train.agg(F.avg("label")).scalar()
     report = _held_out(students, baseline).selectExpr(
         "count(*) AS test_rows",
         "avg(abs(predicted_score - label)) AS mean_absolute_error",
@@ -111,7 +113,8 @@ def learned_income_fill(
         f"get({incomes}, int({likeliest})) AS predicted_income",
     )
 
-    baseline = answers.where(IS_TRAIN).agg(F.mode("known_income", True)).scalar()
+    commonest = F.expr(f"get({incomes}, mode(int(label), true))")
+    baseline = train.agg(commonest).scalar()
     report = _held_out(answers, baseline).selectExpr(
         "count(*) AS test_rows",
         "avg(int(predicted_income = known_income)) AS accuracy",
@@ -136,26 +139,27 @@ def student_segments(
 def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 19 factors by how much a random forest needs them to predict the exam score.
 
-    ``error_increase`` is how much the held-out mean squared error, ``model_error``, grows when the
-    factor is shuffled among the students, and ``importance`` is its share of all such growth.
-    Unlike a correlation, this sees curved effects and interactions.
+    ``error_increase`` is how much the held-out mean squared error grows when the factor is
+    shuffled among the students, and ``importance`` is its share of all such growth. Unlike a
+    correlation, this sees curved effects and interactions.
     """
     label = F.expr(f"if({IS_SCORED}, exam_score, NULL)")
     students, train, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
+    size = train.count()
     # A tree needs at least as many rows as a label can have codes.
-    if len(train.take(MAX_LEVELS + 1)) <= MAX_LEVELS:
-        schema = "factor string, error_increase double, model_error double"
-        errors = local_rows(spark, [(name, None, None) for name in FACTORS], schema)
+    if size <= MAX_LEVELS:
+        unknown = [(name, None) for name in FACTORS]
+        increases = local_rows(spark, unknown, "factor string, error_increase double")
     else:
+        share = min(max(ROWS_PER_TREE / size, 1 / FOREST["numTrees"]), 1.0)
         examples = train.select("label", encoder.indexed_vector(encoder.values()))
-        forest = RandomForestRegressor(**FOREST).fit(examples)
-        errors = permutation_importance(students.where(IS_TEST), encoder, forest, "student_id")
+        forest = RandomForestRegressor(subsamplingRate=share, **FOREST).fit(examples)
+        increases = permutation_importance(students.where(IS_TEST), encoder, forest, "student_id")
     gain = "greatest(error_increase, 0)"
-    return errors.selectExpr(
+    return increases.selectExpr(
         "factor",
         f"try_divide({gain}, sum({gain}) OVER ()) AS importance",
         "error_increase",
-        "model_error",
         "row_number() OVER (ORDER BY error_increase DESC, factor) AS position",
     )
 
@@ -163,18 +167,21 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _examples(
     staging: DataFrame, label: Column, factors: Sequence[str], unlabelled: str
 ) -> tuple[DataFrame, DataFrame, FeatureEncoder]:
-    """All students and the training ones, encoded as the latter teach, with label and role."""
+    """All students and the training ones, with label and role, encoded as the latter teach.
+
+    Encoding the labels is most of the work per row, so it is done once for all later passes.
+    """
     role = f"""CASE WHEN label IS NULL THEN {literal(unlabelled)}
         WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END AS role"""
     students = staging.select("student_id", *factors, label.cast("double").alias("label"))
     students = students.selectExpr("*", role)
-    train = students.where(IS_TRAIN)
     encoder = FeatureEncoder.fit(
-        train,
+        students.where(IS_TRAIN),
         [name for name in factors if name not in LABELS],
         [name for name in factors if name in LABELS],
     )
-    return encoder.encode(students), encoder.encode(spread(train, "student_id")), encoder
+    encoded = materialize(encoder.encode(spread(students, "student_id")))
+    return encoded, encoded.where(IS_TRAIN), encoder
 
 
 def _held_out(students: DataFrame, baseline: Column) -> DataFrame:

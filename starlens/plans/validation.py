@@ -54,9 +54,9 @@ def validate_star(facts: DataFrame, dimensions: Members, store: TableStore) -> D
     """
     found = store.write_all(
         {
-            "check_duplicate_members": repeated_members(dimensions),
-            "check_orphan_keys": orphaned_facts(facts, dimensions),
-            "check_invalid_values": invalid_facts(facts),
+            "check_duplicate_members": lambda: repeated_members(dimensions),
+            "check_orphan_keys": lambda: orphaned_facts(facts, dimensions),
+            "check_invalid_values": lambda: invalid_facts(facts),
         }
     )
     tables = {dimension.name: members for dimension, members in dimensions.items()}

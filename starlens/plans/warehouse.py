@@ -1,6 +1,6 @@
 """Rebuilding the whole star schema, from staging or from the delivered files.
 
-Every table is replaced all at once, and the same input always gives the same rows and keys. A job
+Each table is replaced all at once, and the same input always gives the same rows and keys. A job
 that was stopped is therefore simply run again.
 """
 
@@ -27,6 +27,7 @@ from starlens.plans.star import (
 )
 from starlens.plans.validation import repeated_members, validate_star
 from starlens.schema import DIMENSIONS, REQUIRED_FACT_COLUMNS
+from starlens.session import in_parallel
 from starlens.sources.folders import write_routed
 from starlens.sources.store import Database, TableStore
 from starlens.sources.tables import scan_staging, scan_table
@@ -55,18 +56,14 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
     dimensions = _write_dimensions(cleaned, store)
     route = F.when(is_complete(REQUIRED_FACT_COLUMNS), "fact_exam").otherwise("purged_facts")
     with write_routed(build_facts(cleaned, dimensions), route, store.path) as loaded:
-        checks = validate_star(loaded.rows(), dimensions, store)
-        purged = store.publish("purged_facts", loaded)
+        counts = _load_summary(staging, cleaned, loaded.rows("purged_facts"))
+        checks, summary = in_parallel(
+            store.spark,
+            lambda: validate_star(loaded.rows(), dimensions, store),
+            lambda: store.write("load_summary", counts),
+        )
+        store.publish("purged_facts", loaded)
         facts = store.publish("fact_exam", loaded)
-
-    steps = {"staged": staging, "cleaned": cleaned, "purged": purged}
-    summary = union_labelled({step: df.select() for step, df in steps.items()}, "step").selectExpr(
-        "count_if(step = 'staged') AS staged",
-        "count_if(step = 'staged') - count_if(step = 'cleaned') AS outliers",
-        "count_if(step = 'purged') AS purged",
-        "count_if(step = 'cleaned') - count_if(step = 'purged') AS loaded",
-    )
-    summary = store.write("load_summary", summary)
     if log.isEnabledFor(logging.INFO):
         log.info("loaded %s: %s", store.path, summary.first().asDict())
     return Warehouse(dimensions, facts, checks, summary)
@@ -75,8 +72,11 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
 def load_and_report(lines: DataFrame, store: TableStore) -> DataFrame:
     """Build a warehouse from the lines of student files, and return its standard reports."""
     students, rejected = parse_student_lines(lines)
-    store.write("rejected_student_lines", rejected)
-    warehouse = build_warehouse(students, store)
+    warehouse, _ = in_parallel(
+        store.spark,
+        lambda: build_warehouse(students, store),
+        lambda: store.write("rejected_student_lines", rejected),
+    )
     return publish_reports(warehouse.facts, warehouse.dimensions, store)
 
 
@@ -116,3 +116,13 @@ def dimensions_build(
 def _write_dimensions(cleaned: DataFrame, store: TableStore) -> Members:
     written = store.write_all(build_dimensions(cleaned))
     return {dimension: written[dimension.name] for dimension in DIMENSIONS}
+
+
+def _load_summary(staging: DataFrame, cleaned: DataFrame, purged: DataFrame) -> DataFrame:
+    steps = {"staged": staging, "cleaned": cleaned, "purged": purged}
+    return union_labelled({step: df.select() for step, df in steps.items()}, "step").selectExpr(
+        "count_if(step = 'staged') AS staged",
+        "count_if(step = 'staged') - count_if(step = 'cleaned') AS outliers",
+        "count_if(step = 'purged') AS purged",
+        "count_if(step = 'cleaned') - count_if(step = 'purged') AS loaded",
+    )

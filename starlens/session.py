@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Key = TypeVar("Key")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_ACTIONS = 8
 
 # The jobs give the same results without these settings, which only make them quicker.
@@ -31,20 +28,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
-    Every action runs to its end, under the caller's job group. If any failed, the first such
-    error is raised afterwards.
+    Returns their results in order. Every action runs to its end, under the caller's job group. If
+    any failed, the first such error is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
-            for key, action in actions.items()
-        }
-    return {key: future.result() for key, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -92,10 +92,11 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     The kind is integer if every value is a number without a fraction, decimal if all are numbers
     or there are none, and otherwise text. ``data_type`` is a Spark type that holds the values.
     """
+    # Most text gives itself away by its first character, which spares it the regular expression.
     forms = melt(texts, texts.columns).selectExpr(
         "slot",
         f"""CASE WHEN value IS NULL OR value = '' THEN 'missing'
-            WHEN value NOT RLIKE {literal(NUMBER)} THEN 'text'
+            WHEN ascii(value) > ascii('9') OR value NOT RLIKE {literal(NUMBER)} THEN 'text'
             WHEN contains(value, '.') THEN 'fraction'
             WHEN try_cast(value AS BIGINT) IS NULL THEN 'huge'
             ELSE 'whole' END AS form""",

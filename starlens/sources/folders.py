@@ -70,16 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise several frames side by side."""
-    writes = {number: partial(materialize, df) for number, df in enumerate(frames)}
-    return list(in_parallel(frames[0].sparkSession, writes).values())
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Spark's reliable checkpoint under the shared root, for rows too large to read in batches."""
-    root, context = shared_root(df.sparkSession), df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint()
+    return in_parallel(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
 
 
 def absolute(spark: SparkSession, path: str) -> str:

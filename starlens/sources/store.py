@@ -70,7 +70,7 @@ class TableStore:
             rows = tables[name]
             return self.write(name, rows() if callable(rows) else rows)
 
-        return in_parallel(self.spark, {name: partial(write, name) for name in tables})
+        return dict(zip(tables, in_parallel(self.spark, *(partial(write, n) for n in tables))))
 
     def publish(self, name: str, routed: RoutedRows) -> DataFrame:
         """Replace a table with the rows that were routed to its name, without rewriting them."""

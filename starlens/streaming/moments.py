@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starlens.functions.sql import exprs, literal
+from starlens.functions.sql import exprs
 from starlens.functions.statistics import pearson
+from starlens.operators.melting import for_every_column, melt
 from starlens.schema import NUMERIC_ATTRIBUTES
 from starlens.sources.tables import stream_table
 from starlens.streaming.batches import BatchTable, Stream, commit_state
@@ -16,7 +16,7 @@ PROFILE = """column_name string, n bigint, nulls bigint, mean double, deviation
 
 
 class RunningProfile(Stream):
-    """Keeps the ``profile`` of each numeric attribute. The whole state is one row of moments."""
+    """Keeps the ``profile`` of each numeric attribute. The state is a few moments per column."""
 
     output_mode = "complete"
 
@@ -26,13 +26,26 @@ class RunningProfile(Stream):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         numbers = source.selectExpr(*(f"double({name}) AS {name}" for name in NUMERIC_ATTRIBUTES))
-        return numbers.agg(F.array(*map(_figures, NUMERIC_ATTRIBUTES)).alias("columns"))
+        columns = melt(numbers, NUMERIC_ATTRIBUTES, ["exam_score"]).groupBy("slot")
+        return columns.agg(
+            *exprs(
+                "count(value) AS n",
+                "count_if(value IS NULL) AS nulls",
+                "avg(value) AS mean",
+                # Merging batches can leave a constant column with a trace of deviation.
+                "stddev_samp(value) * int(min(value) < max(value)) AS deviation",
+                "min(value) AS minimum",
+                "max(value) AS maximum",
+            ),
+            pearson("value", "exam_score").alias("r"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.profile.has(batch_id):
             commit_state(batch)
         else:
-            self.profile.replace(batch_id, batch.select(F.inline("columns")))
+            figures = for_every_column(batch, NUMERIC_ATTRIBUTES).fillna(0, ["n", "nulls"])
+            self.profile.replace(batch_id, figures)
 
     def result(self) -> DataFrame:
         return self.profile.read()
@@ -44,19 +57,3 @@ def stream_running_profile(
     """Keep each numeric attribute's summary, and its correlation with the exam score, current."""
     students = stream_table(spark, data_dir, "student_staging")
     return RunningProfile(spark, output_dir).catch_up(students)
-
-
-def _figures(name: str) -> Column:
-    return F.struct(
-        *exprs(
-            f"{literal(name)} AS column_name",
-            f"count({name}) AS n",
-            f"count(*) - count({name}) AS nulls",
-            f"avg({name}) AS mean",
-            # Merging batches can leave a constant column with a trace of deviation.
-            f"stddev_samp({name}) * int(min({name}) < max({name})) AS deviation",
-            f"min({name}) AS minimum",
-            f"max({name}) AS maximum",
-        ),
-        pearson(name, "exam_score").alias("r"),
-    )

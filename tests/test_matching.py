@@ -105,8 +105,7 @@ def test_the_course_job_writes_the_pairs_that_it_counts(spark, odd_data, tmp_pat
         courses.course_files_merge(spark, odd_data, store.path).first() for _ in range(2)
     )
     (counts,) = runs
-    tables = [
-        "course_math_forms", "course_language_forms", "rejected_course_lines", "merged_courses"
-    ]
+    tables = [*COURSES, "rejected_course_lines", "merged_courses"]
     assert [store.read(name).count() for name in tables] == list(counts)
     assert {"school", "grade_x", "grade_y"} <= set(store.read("merged_courses").columns)
+    assert courses.course_pairs(spark, store.path).count() == counts.pairs

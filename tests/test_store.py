@@ -85,11 +85,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_parallel_actions_all_finish_under_the_callers_job_group(spark):
     context, seen = spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", "nightly")
-    actions = {
-        "bad": lambda: 1 / 0,
-        "good": lambda: seen.append(context.getLocalProperty("spark.jobGroup.id")),
-    }
     with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, actions)
+        in_parallel(
+            spark, lambda: 1 / 0, lambda: seen.append(context.getLocalProperty("spark.jobGroup.id"))
+        )
     context.setLocalProperty("spark.jobGroup.id", None)
     assert seen == ["nightly"]

@@ -45,6 +45,11 @@ def literal_list(values: Iterable[Scalar]) -> str:
     return ", ".join(map(literal, values))
 
 
+def array_of(items: Iterable[str]) -> str:
+    """SQL expressions as one array."""
+    return f"array({', '.join(items)})"
+
+
 def exprs(*texts: str) -> list[Column]:
     """One column per SQL expression, for the methods that have no ``selectExpr`` counterpart."""
     return [F.expr(text) for text in texts]
@@ -52,11 +57,8 @@ def exprs(*texts: str) -> list[Column]:
 
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator that gives one row per mapping of column name to SQL expression."""
-    structs = (
-        "struct(" + ", ".join(f"{value} AS {quoted(name)}" for name, value in row.items()) + ")"
-        for row in rows
-    )
-    return F.expr(f"inline(array({', '.join(structs)}))")
+    fields = (", ".join(f"{row[name]} AS {quoted(name)}" for name in row) for row in rows)
+    return F.inline(F.expr(array_of(f"struct({each})" for each in fields)))
 
 
 def computed_once(value: Column) -> Column:

@@ -87,10 +87,13 @@ def effect_sizes(df: DataFrame, factors: Sequence[str], measure: str) -> DataFra
             F.expr(f"sum(_x * _x >> 17) * {2**17}BD + sum(_x * _x % {2**17}) AS squares"),
         )
     )
+    # Spellings are merged into levels only now, which spares lower-casing every cell.
     sums = exprs("sum(n) AS n", "sum(total) AS total", "sum(squares) AS squares")
     levels = spellings.groupBy("slot", normalized("value")).agg(*sums)
-    centre = "sum(total) * sum(total) / sum(n)"
-    between, overall = f"greatest(sum(total * total / n) - {centre}, 0)", f"sum(squares) - {centre}"
+    # The sums of squares of a one-way analysis of variance. As decimals, they do not cancel out.
+    correction = "sum(total) * sum(total) / sum(n)"
+    between = f"greatest(sum(total * total / n) - {correction}, 0)"
+    overall = f"sum(squares) - {correction}"
     figures = levels.groupBy("slot").agg(
         *exprs("sum(n) AS n", "count(*) AS levels"),
         F.expr(f"try_divide(double({between}), double({overall})) AS explained_share"),

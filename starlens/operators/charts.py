@@ -58,6 +58,7 @@ def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
     )
     divide = "/" if is_floating(df.schema[column].dataType) else "DIV"
     number = f"int(least(floor((value - lo) * {bins} {divide} (hi - lo)) + 1, {bins})) AS bin"
+    # The filled bins are gathered in one map, from which every bin then takes its count.
     filled = (
         frequencies.groupBy("lo", "hi", F.expr(number))
         .agg(F.expr("sum(count) AS count"))
@@ -90,6 +91,8 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         return curve.selectExpr("step AS point", "0D AS x", "0D AS density").where("false")
     bandwidth = math.sqrt(squares / (n - 1)) * n**-0.2
     spacing = (highest - lowest + 6 * bandwidth) / (points - 1)
+
+    # A step is a point's index from 0. Each value is repeated for the steps within its reach.
     start, gap, h = map(literal, (lowest - 3 * bandwidth, spacing, bandwidth))
     x, nearest = f"({start} + step * {gap})", f"int((value - {start}) / {gap})"
     reach = math.ceil(KERNEL_REACH * bandwidth / spacing) + 1

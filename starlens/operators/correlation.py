@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import literal, literal_list, quoted
+from starlens.functions.sql import array_of, literal, literal_list, quoted
 from starlens.functions.statistics import pearson
 from starlens.operators.cleaning import drop_incomplete
 from starlens.operators.frames import local_rows
@@ -34,18 +34,13 @@ def comoments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     peek, slots = rows.take(ORIGIN_PEEK_ROWS), range(len(columns))
     origins = [literal(median_low(row[i] for row in peek) if peek else 0.0) for i in slots]
-    products = (
-        ", ".join(f"sum(x{min(i, j)} * x{max(i, j)})" for j in slots).join(["array(", ")"])
-        for i in slots
-    )
-    totals = rows.selectExpr(*(f"x{i} - {origins[i]} AS x{i}" for i in slots)).selectExpr(
-        "count(*) AS n",
-        f"array({', '.join(f'sum(x{i})' for i in slots)}) AS sums",
-        f"array({', '.join(products)}) AS raw",
-    )
-    return totals.selectExpr(
+    sums = array_of(f"sum(x{i})" for i in slots)
+    # Both halves of the symmetric matrix are spelt alike, so Spark computes each sum once.
+    raw = array_of(array_of(f"sum(x{min(i, j)} * x{max(i, j)})" for j in slots) for i in slots)
+    shifted = rows.selectExpr(*(f"x{i} - {origins[i]} AS x{i}" for i in slots))
+    return shifted.selectExpr("count(*) AS n", f"{sums} AS sums", f"{raw} AS raw").selectExpr(
         "n",
-        f"zip_with(sums, array({', '.join(origins)}), (s, origin) -> origin + s / n) AS means",
+        f"zip_with(sums, {array_of(origins)}, (s, origin) -> origin + s / n) AS means",
         "transform(raw, (r, i) -> transform(r, (p, j) -> p - sums[i] * sums[j] / n)) AS products",
     )
 

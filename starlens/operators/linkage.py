@@ -42,6 +42,22 @@ class Linkage:
     weights: DataFrame
 
 
+@dataclass(frozen=True)
+class _Model:
+    """Each column's two rates, and the share of a group's smaller side that has a true partner."""
+
+    agreement: np.ndarray
+    chance: np.ndarray
+    overlap: float
+
+    def likelihood_ratios(self) -> np.ndarray:
+        return _pattern_shares(self.agreement) / _pattern_shares(self.chance)
+
+    def weights(self) -> list[np.ndarray]:
+        ratios = self.agreement / self.chance, (1 - self.agreement) / (1 - self.chance)
+        return [self.agreement, self.chance, *np.log2(ratios)]
+
+
 def link_records(
     left: DataFrame,
     right: DataFrame,
@@ -67,15 +83,11 @@ def link_records(
         partial(measured, _group_sizes(sets, group)),
         partial(_agreeing_pairs, sets, group, compared),
     )
+    model = _fit(_pairs_per_slot(blocks, len(compared) + 1), agreeing, sizes)
 
-    totals = (f"coalesce(sum({name}), 0)" for name in ("pairs", "unequal_pairs", "smaller"))
-    all_pairs, unequal_pairs, capacity = sizes.selectExpr(*totals).first()
-    chance = (agreeing + SMOOTHING) / (all_pairs + 2 * SMOOTHING)
-    by_chance = np.append([unequal_pairs] * len(compared), all_pairs) * _pattern_shares(chance)
-    agreement, matches = _learn_agreement(_pairs_per_slot(blocks, len(compared) + 1), by_chance)
-
-    ratio = f"array({literal_list(_pattern_shares(agreement) / _pattern_shares(chance))})[slot]"
-    odds = f"{ratio} * {literal(min(matches / (capacity or 1), 1.0))} / larger"
+    # Before looking at the values, a record's partner is any of the larger side's, if it has one.
+    ratio = f"array({literal_list(model.likelihood_ratios())})[slot]"
+    odds = f"{ratio} * {literal(model.overlap)} / larger"
     candidates = attach(_pair_off(blocks, group), sizes, [group], nulls_match=True).selectExpr(
         "id_x",
         "id_y",
@@ -87,13 +99,23 @@ def link_records(
     likely = candidates.where(f"probability >= {literal(min_probability)}")
     near_links = _best_partners(likely.where("differing IS NOT NULL"))
     links = union_all([likely.where("differing IS NULL"), *near_links])
-    evidence = np.log2(agreement / chance), np.log2((1 - agreement) / (1 - chance))
     return Linkage(
         links.withColumnsRenamed({"id_x": f"{id_column}_x", "id_y": f"{id_column}_y"}),
-        local_rows(left.sparkSession, zip(compared, agreement, chance, *evidence), WEIGHTS),
+        local_rows(left.sparkSession, zip(compared, *model.weights()), WEIGHTS),
     )
 
 
+def _fit(observed: np.ndarray, agreeing: np.ndarray, sizes: DataFrame) -> _Model:
+    """Learn from the pairs ``observed`` per slot, and those ``agreeing`` on each column."""
+    totals = (f"coalesce(sum({name}), 0)" for name in ("pairs", "unequal_pairs", "smaller"))
+    all_pairs, unequal_pairs, capacity = sizes.selectExpr(*totals).first()
+    chance = (agreeing + SMOOTHING) / (all_pairs + 2 * SMOOTHING)
+    # Near matches were looked for only among the records without an equal.
+    searched = np.append([unequal_pairs] * len(agreeing), all_pairs)
+    agreement, matches = _learn_agreement(observed, searched * _pattern_shares(chance))
+    return _Model(agreement, chance, overlap=min(matches / (capacity or 1), 1.0))
+
+
 def _value_sets(records: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
     """The different sets of values, each with its number and its extreme ids on both sides."""
     key = quoted(id_column)
@@ -164,11 +186,12 @@ def _learn_agreement(observed: np.ndarray, by_chance: np.ndarray) -> tuple[np.nd
 def _best_partners(candidates: DataFrame) -> list[DataFrame]:
     """Accept the pairs that are best for both their records, drop their rivals, and repeat.
 
-    A record has at most one candidate per column, so the windows are tiny.
+    A record has at most one candidate per column, so the windows are tiny. Ties go by a hash,
+    because in order of id a chain of equally good pairs would settle only one pair per pass.
     """
+    order = "probability DESC, xxhash64(id_x, id_y), id_x, id_y"
     best = " AND ".join(
-        f"row_number() OVER (PARTITION BY {side} ORDER BY probability DESC, id_x, id_y) = 1"
-        for side in ("id_x", "id_y")
+        f"row_number() OVER (PARTITION BY {side} ORDER BY {order}) = 1" for side in ("id_x", "id_y")
     )
     accepted = []
     while True:

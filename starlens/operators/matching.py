@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import exprs, quoted
+from starlens.functions.sql import array_of, exprs, quoted
 from starlens.operators.components import MAX_TASK_EDGES, connected_components
 from starlens.operators.frames import measured, spread
 from starlens.operators.joins import attach, merge_on_keys
@@ -45,7 +45,7 @@ def exact_blocks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def near_blocks(df: DataFrame, fixed: Sequence[str], free: Sequence[str]) -> DataFrame:
     """Repeat each row once per ``free`` column, as ``slot``, with its block without that column."""
-    first, second = (f"array({', '.join(_cell_hashes(free, half))})" for half in range(2))
+    first, second = (array_of(_cell_hashes(free, half)) for half in range(2))
     whole = exact_blocks(df, [*free, *fixed]).selectExpr("*", f"{second} AS _second")
     without = {"block_0": F.expr("block_0 ^ _first"), "block_1": F.expr("block_1 ^ _second[slot]")}
     repeated = whole.selectExpr("*", f"posexplode({first}) AS (slot, _first)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.rows import is_complete
-from starlens.functions.sql import as_rows, exprs, literal, quoted
+from starlens.functions.sql import array_of, as_rows, exprs, literal, quoted
 from starlens.functions.statistics import weighted_mean
 from starlens.operators.distributions import QUARTILES, column_frequencies, cumulate, quantile
 from starlens.operators.frames import numeric_columns
@@ -17,8 +17,8 @@ from starlens.operators.melting import for_every_column, join_per_column
 
 def schema_info(df: DataFrame) -> DataFrame:
     """One row per column: its type and its present and missing values, beside the table's shape."""
-    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
-    totals = df.selectExpr("count(*) AS total_rows", f"array({counts}) AS present")
+    counts = array_of(f"count({quoted(name)})" for name in df.columns)
+    totals = df.selectExpr("count(*) AS total_rows", f"{counts} AS present")
     columns = (
         {
             "position": literal(index + 1),

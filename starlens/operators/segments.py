@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import exprs, literal, name_list, quoted
+from starlens.functions.sql import array_of, exprs, literal, name_list, quoted
 from starlens.operators.cleaning import drop_incomplete
 from starlens.operators.frames import local_rows
 
@@ -157,7 +157,7 @@ def _squared_distances(centres: np.ndarray) -> str:
     for centre in centres:
         gaps = (f"({axis} - {literal(x)})" for axis, x in zip(_axes(len(centre)), centre))
         distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
-    return f"array({', '.join(distances)})"
+    return array_of(distances)
 
 
 def _nearest(centres: np.ndarray) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starlens.functions.rows import tuple_hash
-from starlens.functions.sql import as_rows, exprs, literal, literal_list, quoted
+from starlens.functions.sql import array_of, as_rows, exprs, literal, literal_list, quoted
 from starlens.operators.joins import hot_keys
 from starlens.operators.matching import both_sides
 
@@ -114,8 +114,8 @@ def _key_hashes(left: DataFrame, right: DataFrame, key_sets: Sequence[Sequence[s
     columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
     cells = [f"xxhash64({n}, {quoted(name)}) AS {quoted(name)}" for n, name in enumerate(columns)]
     sides = both_sides(left.select(*columns), right.select(*columns)).selectExpr("is_left", *cells)
-    hashes = ", ".join(f"xxhash64({' ^ '.join(map(quoted, keys))})" for keys in key_sets)
-    return sides.selectExpr("is_left", f"posexplode(array({hashes})) AS (slot, key)")
+    hashes = array_of(f"xxhash64({' ^ '.join(map(quoted, keys))})" for keys in key_sets)
+    return sides.selectExpr("is_left", f"posexplode({hashes}) AS (slot, key)")
 
 
 def _inner_products(keys: DataFrame, has_own_counter: Column) -> dict[int, Row]:

@@ -68,13 +68,21 @@ def _label_in_tasks(edges: DataFrame, bundles: int) -> DataFrame:
 
 
 def _label(edges: pa.Table) -> pa.Table:
-    """Hook the root of each edge's one end to the lower root of its other, until all agree."""
     nodes, ends = np.unique(np.stack([edges["a"], edges["b"]]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    roots = lowest_reachable(ends.reshape(2, -1), len(nodes))
+    return pa.table({"node": nodes, "component": nodes[roots]})
+
+
+def lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each can reach; ``ends`` has an edge per column.
+
+    The root of each edge's one end is hooked to the lower root of its other, until all agree.
+    """
+    root = np.arange(nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return root

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,10 +17,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starlens.functions.sql import literal
-from starlens.session import in_parallel
+from starlens.session import in_parallel, with_setting
 
 SUCCESS_MARKER = "_SUCCESS"
 ROUTE = "route"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -142,6 +145,25 @@ def stored_briefly(df: DataFrame, parent: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` for the steps of a long job, so that disk does not add up.
+
+    A step's shuffle files are freed as soon as its rows are stored, and all the stored rows when
+    the ``with`` block ends.
+    """
+    folder = OwnFolder(spark, shared_root(spark), "starlens-scratch")
+
+    def store(df: DataFrame) -> DataFrame:
+        with with_setting(spark, FREE_SHUFFLE_FILES, "true"):
+            return write_folder(df, f"{folder.path}/{unique_name('step')}")
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def write_routed(df: DataFrame, route: Column, parent: str) -> Iterator[RoutedRows]:
     """Write rows that are meant for several tables in one pass; ``route`` tells them apart.

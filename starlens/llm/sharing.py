@@ -1,0 +1,20 @@
+"""Handing a model or lookup table of bounded size to all tasks."""
+
+from __future__ import annotations
+
+import pickle
+from typing import Any
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+
+class Shared:
+    """A broadcast that carries its value's class along, for executors that lack this package."""
+
+    def __init__(self, spark: SparkSession, value: Any) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self) -> Any:
+        """A copy of the value. Call this once per task."""
+        return pickle.loads(self._pickled.value)

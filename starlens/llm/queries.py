@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import packing, pivot_search, warc, winnowing
+from starlens.llm import language_id, packing, pivot_search, toxicity, warc, winnowing
+from starlens.llm.jaccard_join import link_documents
+from starlens.llm.license_rules import BASE_RULES, RULES
+from starlens.llm.licenses import scan_licenses
+from starlens.llm.piece_lattice import load_vocabulary
+from starlens.llm.piece_sampling import sample_segmentations
+from starlens.llm.substring_dedup import remove_repeated_passages
 from starlens.llm.successors import with_successor
 from starlens.llm.token_ids import tokenizer_file
+from starlens.llm.training import is_held_out
 from starlens.sources.folders import OwnFolder, materialize, shared_root
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one holds, and what was cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs)
+    return cleaned.select("doc_id", "n_words", "removed_words", "removed", "text")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document, and show how the fingerprint responds to a large edit.
 
@@ -43,6 +58,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and number of links, at 85% similarity of 4-word shingles."""
+    return link_documents(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Several different SentencePiece encodings of every document, each checked by decoding."""
+    vocabulary = load_vocabulary(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+    return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every page, read the archives back, and list each page's record and payload digest.
 
@@ -76,8 +104,53 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out third of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels), "score")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(), "score", predicted)
+
+
 def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     vectors = pivot_search.quantize(read_table(spark, data_dir, "embeddings"))
     table = pivot_search.build_pivot_table(vectors)
     return pivot_search.top_k(table, table.rows.where("vec_id % 50 = 0"), k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language with a model that has not seen the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.train_language_model(docs.where(~is_held_out()))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    language = F.col("language.lang").alias("lang_pred")
+    return found.select("doc_id", _held_out(), language, "language.score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels, and where it has any of the three base phrases.
+
+    The base columns count every mention, also one that a more exact detection suppresses.
+    """
+    docs = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = {RULES.index(rule): rule.label for rule in BASE_RULES}
+    label_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    base = F.filter("licenses.matches", lambda match: match["rule"].isin(*names))
+    base_labels = F.array_distinct(F.transform(base["rule"], lambda rule: label_of[rule]))
+    return docs.select(
+        "doc_id",
+        F.col("licenses.n_words").cast("bigint").alias("n_words"),
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).cast("bigint").alias("first_word"),
+        F.array_max(base["first_word"]).cast("bigint").alias("last_word"),
+        F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "licenses.labels")), ",").alias("labels"),
+        "licenses.score",
+        "licenses.detections",
+    )
+
+
+def _held_out() -> Column:
+    return F.coalesce(is_held_out(), F.lit(False)).alias("held_out")

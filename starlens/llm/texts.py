@@ -48,6 +48,16 @@ class Sets(NamedTuple):
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values)])
         return mix(np.diff(totals[self.offsets])).view(np.int64)
 
+    def take(self, rows: np.ndarray) -> Sets:
+        """The sets with the given numbers."""
+        sizes = self.sizes[rows]
+        return Sets(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+
+    def first_of_each(self) -> np.ndarray:
+        """The numbers of the sets that are neither empty nor equal to an earlier one."""
+        rows = np.unique(self.keys(), return_index=True)[1]
+        return np.sort(rows[self.sizes[rows] > 0])
+
 
 def slices_of(texts: pa.Array, size: int = SLICE_BYTES, row_bytes: int = 64) -> Iterator[slice]:
     """Cut a column into slices of about ``size`` bytes; no row counts less than ``row_bytes``."""

@@ -61,17 +61,18 @@ def _grams(words: Column, k: int) -> Column:
 
 
 def _rolled(words: Column, k: int) -> Column:
-    """The hash of the ``k`` words from each position, or of as many as are left.
+    """The hash of the ``k`` words from each position; past the end, zeros roll in.
 
     A word rolls in by ``hash << 1 ^ word``. That is linear, so a run of n words rolls in by
     ``hash << n ^ run``: all positions advance together, and each pass doubles their length.
     """
+    zero = F.lit(0).cast("bigint")
 
     def roll_in(runs: Column, length: int, more: Column, added: int) -> Column:
         return F.zip_with(
             runs,
             without_first(more, length),
-            lambda run, following: F.coalesce(F.shiftleft(run, added).bitwiseXOR(following), run),
+            lambda run, following: F.shiftleft(run, added).bitwiseXOR(F.coalesce(following, zero)),
         )
 
     if k == 1:

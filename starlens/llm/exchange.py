@@ -17,6 +17,7 @@ from starlens.sources.folders import Store
 PACKED = "shard bigint, records binary"
 SAMPLE_FRACTION = 0.01
 MIN_HOT_SAMPLES = 20
+HOT_SHARD_SHARE = 0.25
 MAX_HOT_KEYS = 2**20
 
 
@@ -50,7 +51,7 @@ def find_hot_keys(rows: DataFrame, keys_of: Callable, shards: int, store: Store)
     """
     sample = rows.sample(SAMPLE_FRACTION, seed=0)
     sample = store(sample.mapInArrow(keys_of, "key bigint, witness bigint"))
-    least = max(MIN_HOT_SAMPLES, sample.count() / min(4 * shards, MAX_HOT_KEYS))
+    least = max(MIN_HOT_SAMPLES, sample.count() / min(shards / HOT_SHARD_SHARE, MAX_HOT_KEYS))
     counted = sample.groupBy("key").agg(F.count("*").alias("n"), F.min("witness").alias("witness"))
     estimate = (F.col("n") / SAMPLE_FRACTION).cast("bigint")
     hot = counted.where(F.col("n") >= least).select("key", estimate, "witness").toArrow()

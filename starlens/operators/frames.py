@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -76,6 +77,12 @@ def is_small(df: DataFrame) -> bool:
     return stored_bytes(df) <= SMALL_TABLE_BYTES
 
 
+def is_shuffled(df: DataFrame) -> bool:
+    """Whether computing a frame takes a shuffle. Finding out runs no job."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"\bExchange ", plan))
+
+
 def measured(df: DataFrame) -> DataFrame:
     """Store a reduction of large tables, so that ``is_small`` judges its size and not theirs."""
     return df if is_small(df) else materialize(df)

@@ -7,27 +7,30 @@ row takes part in the join, whether or not its key was found to be hot.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlens.functions.rows import tuple_hash
 from starlens.functions.sql import literal_list, name_list, quoted
-from starlens.operators.frames import is_small, measured, text_columns
+from starlens.operators.frames import is_shuffled, is_small, measured, text_columns
 from starlens.session import in_parallel, shuffle_partitions
+from starlens.sources.folders import materialize
 
 SAMPLE_FRACTION = 0.01
-# Any key beyond the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# So many hot keys are written into the plan. More are kept in a table, and joined.
+MAX_LITERAL_KEYS = 1000
 # Rows per piece where a row has at most one partner, and where pairs multiply.
 LOOKUP_PIECE_ROWS = 5000
 MERGE_PIECE_ROWS = 500
 
+# The hashes of the hot keys, each with its number of pieces.
+HotKeys = Mapping[int, int] | DataFrame
+
 
 def attach(
     rows: DataFrame,
@@ -41,6 +44,9 @@ def attach(
     ``how`` is inner, left, left_semi or left_anti. The side is broadcast if its files are small.
     Otherwise both are shuffled, with the hot keys of ``rows`` split. The order of the columns
     differs between the two, so select them by name.
+
+    To sample rows that come out of a shuffle would run that shuffle again, and in a chain of
+    joins all the earlier ones. Their hot keys are left to adaptive execution, if that is on.
     """
     if is_small(side):
         partners = {key: f"_side_{key}" for key in on}
@@ -49,11 +55,14 @@ def attach(
         side = F.broadcast(side.withColumnsRenamed(partners))
         return rows.join(side, F.expr(condition), how).drop(*partners.values())
     rows, side = _with_common_key_types(rows, side, on)
-    hot = hot_keys(rows, on, LOOKUP_PIECE_ROWS)
-    if hot:
+    if _splits_skew(rows) and is_shuffled(rows):
+        # Spark splits a join only if its two shuffles serve nothing else. A new key sees to that.
+        rows, side = (df.withColumn("_piece", tuple_hash(on)) for df in (rows, side))
+    elif (hot := hot_keys(rows, on, LOOKUP_PIECE_ROWS)) != {}:
         rows, side = _deal(rows, on, hot, "_piece"), _copy(side, on, hot, "_piece")
-        on = [*on, "_piece"]
-    return _merge_join(rows, side, on, how, nulls_match).drop("_piece")
+    else:
+        return _merge_join(rows, side, on, how, nulls_match)
+    return _merge_join(rows, side, [*on, "_piece"], how, nulls_match).drop("_piece")
 
 
 def anti_join(
@@ -82,7 +91,7 @@ def merge_on_keys(
     hot_left, hot_right = in_parallel(
         spark, *(partial(hot_keys, side, keys, MERGE_PIECE_ROWS) for side in (left, right))
     )
-    if not hot_left and not hot_right:
+    if hot_left == hot_right == {}:
         return _merge_join(left, right, keys, "inner", nulls_match=True)
     left = _copy(_deal(left, keys, hot_left, "_row"), keys, hot_right, "_column")
     right = _copy(_deal(right, keys, hot_right, "_column"), keys, hot_left, "_row")
@@ -92,13 +101,19 @@ def merge_on_keys(
     return pairs.drop("_row", "_column")
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], piece_rows: int) -> dict[int, int]:
-    """The hashes of the keys with over ``piece_rows`` rows, and how many pieces each needs."""
-    piece_samples = piece_rows * SAMPLE_FRACTION
-    sampled = df.sample(SAMPLE_FRACTION, seed=0).groupBy(tuple_hash(keys)).count()
-    hottest = sampled.where(f"count > {piece_samples}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    most = 8 * shuffle_partitions(df.sparkSession)
-    return {key: min(most, math.ceil(count / piece_samples)) for key, count in hottest}
+def hot_keys(df: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys:
+    """The hashes of all keys with over ``piece_rows`` rows, and how many pieces each needs."""
+    piece_samples, most = piece_rows * SAMPLE_FRACTION, 8 * shuffle_partitions(df.sparkSession)
+    sampled = df.sample(SAMPLE_FRACTION, seed=0).groupBy(tuple_hash(keys).alias("_hot")).count()
+    pieces = f"int(least({most}, ceil(count / {piece_samples}))) AS _pieces"
+    hot = sampled.where(f"count > {piece_samples}").selectExpr("_hot", pieces)
+    hottest = hot.orderBy(F.desc("_pieces")).take(MAX_LITERAL_KEYS + 1)
+    return dict(hottest) if len(hottest) <= MAX_LITERAL_KEYS else materialize(hot)
+
+
+def _splits_skew(df: DataFrame) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(df.sparkSession.conf.get(name) == "true" for name in settings)
 
 
 def _with_common_key_types(
@@ -114,26 +129,33 @@ def _with_common_key_types(
     return left.withColumns(casts), right.withColumns(casts)
 
 
-def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    """How many pieces a row's key is split into."""
+def _with_pieces(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add the number of ``_pieces`` that a row's key is split into."""
+    key = tuple_hash(keys)
+    if isinstance(hot, DataFrame):
+        side = F.broadcast(hot) if is_small(hot) else hot.hint("merge")
+        joined = df.withColumn("_hot", key).join(side, "_hot", "left")
+        return joined.selectExpr(*map(quoted, df.columns), "coalesce(_pieces, 1) AS _pieces")
     if not hot:
-        return F.lit(1)
-    key, pieces = tuple_hash(keys), F.expr(f"map({literal_list(chain(*hot.items()))})")
-    return F.when(key.isin(*hot), F.element_at(pieces, key)).otherwise(1)
+        return df.withColumn("_pieces", F.lit(1))
+    pieces = F.element_at(F.expr(f"map({literal_list(chain(*hot.items()))})"), key)
+    return df.withColumn("_pieces", F.when(key.isin(*hot), pieces).otherwise(1))
 
 
-def _deal(df: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str) -> DataFrame:
+def _deal(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
     """Put each row in one piece of its key.
 
     The choice is the same when a task is retried. The partition number is part of it so that
     even identical rows are dealt apart.
     """
-    return df.withColumn(name, F.pmod(F.xxhash64("*", F.spark_partition_id()), _pieces(keys, hot)))
+    drawn = _with_pieces(df.withColumn(name, F.xxhash64("*", F.spark_partition_id())), keys, hot)
+    return drawn.withColumn(name, F.pmod(name, "_pieces")).drop("_pieces")
 
 
-def _copy(df: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str) -> DataFrame:
+def _copy(df: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
     """Put each row in every piece of its key."""
-    return df.withColumn(name, F.explode(F.sequence(F.expr("0L"), _pieces(keys, hot) - 1)))
+    pieces = F.expr("explode(sequence(0L, _pieces - 1))")
+    return _with_pieces(df, keys, hot).withColumn(name, pieces).drop("_pieces")
 
 
 def _merge_join(

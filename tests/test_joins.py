@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.operators import frames
+from starlens.operators import frames, joins
 from starlens.operators.joins import anti_join, attach, hot_keys, merge_on_keys
 from tests.support import plan_of, rows
 
@@ -85,3 +87,35 @@ def test_the_pairs_of_a_hot_key_come_from_many_tasks(spark):
     merged = merge_on_keys(blank, blank, ["k"])
     assert merged.count() == 3000**2
     assert largest_task_share(merged) < 0.35
+
+
+def test_a_chain_of_large_lookups_shuffles_the_rows_once_each(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    sampled, original = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda df, *rest: sampled.append(df) or original(df, *rest))
+    keys = [f"k{n}" for n in range(6)]
+    table = spark.range(1000).selectExpr(*(f"id % {n + 2} AS {key}" for n, key in enumerate(keys)))
+    for key in keys:
+        table = attach(table, spark.range(9).selectExpr(f"id AS {key}", f"1 AS has_{key}"), [key])
+    assert not any(map(frames.is_shuffled, sampled))
+    assert len(re.findall(r"\bExchange ", plan_of(table))) == 2 * len(keys)
+    assert table.dropna().count() == 1000
+
+
+def test_spark_splits_a_hot_key_among_rows_that_were_shuffled_before(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    skewed = session.range(90_000).repartition(8, "id").selectExpr("if(id % 9 > 0, 7, id) AS k", "id")
+    side = session.range(100).groupBy(F.col("id").alias("k")).count()
+    joined = attach(skewed, side, ["k"]).groupBy("k").agg(F.sum("id"), F.sum("count"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_merge_splits_any_number_of_hot_keys(spark, as_if_large):
+    side = spark.range(1200 * 9).selectExpr("id % 1200 AS k", "id")
+    assert hot_keys(side, ["k"], joins.MERGE_PIECE_ROWS).where("_pieces = 3").count() == 1200
+    merged = merge_on_keys(side, side, ["k"])
+    assert merged.count() == merged.where("id_x % 1200 = id_y % 1200").distinct().count() == 1200 * 81

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import exprs, quoted
+from starlens.functions.sql import exprs, name_list, quoted
 from starlens.operators.distributions import cumulate
-from starlens.operators.features import FeatureEncoder
 from starlens.operators.melting import for_every_column
 from starlens.session import shuffle_partitions
 
-TRIALS_PER_FACTOR = 25_000
+# About how many rows pass their values round among each other.
+RING_ROWS = 1000
 
 
 def area_under_curve(df: DataFrame, probability: str, outcome: str) -> DataFrame:
@@ -35,32 +36,29 @@ def area_under_curve(df: DataFrame, probability: str, outcome: str) -> DataFrame
 
 
 def permutation_importance(
-    test: DataFrame, encoder: FeatureEncoder, model: Model, id_column: str
+    test: DataFrame, factors: Sequence[str], model: Model, id_column: str
 ) -> DataFrame:
     """How much a regression model's mean squared error grows when a ``factor`` is shuffled.
 
     The rows are dealt at random into rings, and each borrows one value at a time from its
-    neighbour, so one shuffle of the rows serves as the permutation of every column. In a small
-    table every row tries every column. In a large one the rows take turns, down to one column
-    each, because more trials would no longer change the means.
+    neighbour, so one shuffle of the rows serves as the permutation of every column. Every row
+    tries every factor.
     """
-    width = len(encoder.columns)
-    turns = min(width, math.ceil(width * TRIALS_PER_FACTOR / max(test.count(), 1)))
-    rings = 8 * shuffle_partitions(test.sparkSession)
+    width = len(factors)
+    rings = 1 + test.count() // RING_ROWS
     ring = f"(PARTITION BY pmod(draw, {rings}) ORDER BY draw)"
-    rows = test.select(F.xxhash64(id_column).alias("draw"), "label", encoder.values().alias("own"))
+    own = F.expr(f"array({name_list(factors)}) AS own")
+    rows = test.select(F.xxhash64(id_column).alias("draw"), "label", own)
+    rows = rows.repartition(shuffle_partitions(test.sparkSession), F.expr(f"pmod(draw, {rings})"))
     rows = rows.selectExpr("*", f"nvl(lead(own) OVER {ring}, first(own) OVER {ring}) AS borrowed")
 
     def with_error(df: DataFrame, values: str, name: str) -> DataFrame:
-        predicted = model.transform(df.select("*", encoder.indexed_vector(F.expr(values))))
+        predicted = model.transform(df.withColumn("features", array_to_vector(F.expr(values))))
         return predicted.selectExpr(*df.columns, f"pow(prediction - label, 2) AS {name}")
 
-    trials = (
-        with_error(rows, "own", "error")
-        .selectExpr("*", f"explode(sequence(1, {turns})) AS turn")
-        .selectExpr("*", f"int(pmod((draw >> 32) + turn, {width})) AS slot")
-    )
+    slots = f"explode(sequence(0, {width - 1})) AS slot"
+    trials = with_error(rows, "own", "error").selectExpr("*", slots)
     mixed = ", ".join(f"if(slot = {slot}, borrowed[{slot}], own[{slot}])" for slot in range(width))
-    factors = with_error(trials, f"array({mixed})", "shuffled_error").groupBy("slot")
-    increases = factors.agg(F.expr("avg(shuffled_error - error) AS error_increase"))
-    return for_every_column(increases, encoder.columns, "factor")
+    shuffled = with_error(trials, f"array({mixed})", "shuffled_error").groupBy("slot")
+    increases = shuffled.agg(F.expr("avg(shuffled_error - error) AS error_increase"))
+    return for_every_column(increases, factors, "factor")

@@ -1,25 +1,32 @@
-"""Turning dirty columns into features that a model can use."""
+"""Turning dirty columns into features that a model can use.
+
+Labels count regardless of case and outer spaces. A label may have any number of levels: each one
+that occurs in training carries an effect of its own, and they are never listed on the driver.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import normalized
-from starlens.functions.sql import literal, name_list, quoted
+from starlens.functions.sql import array_of, literal, quoted
 from starlens.operators.distributions import column_frequencies, cumulate, quantile
+from starlens.operators.joins import attach
 from starlens.operators.melting import melt
-from starlens.operators.numbering import first_per_group
-from starlens.session import in_parallel
+from starlens.sources.folders import materialize
 
-# A label's rarer levels share one code, with the unseen and the missing ones.
-MAX_LEVELS = 31
-MIN_LEVEL_SHARE = 0.001
+# Levels are hashed to this many weights. Of 2,000 levels, under 2% share theirs with another.
+LEVEL_BUCKETS = 2**17
+FOLDS = 5
+# A level's mean is drawn towards the overall mean as if by this many rows.
+PRIOR_ROWS = 2
+# In a level with fewer rows than this, a row's own target would give itself away.
+LEAKY_LEVEL_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -38,58 +45,66 @@ class NumericRange:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What the training rows taught about each column: a number's range, or a label's levels."""
+    """The range of each number, as the training rows taught it, and the names of the labels."""
 
     ranges: Mapping[str, NumericRange]
-    levels: Mapping[str, Sequence[str]]
+    labels: Sequence[str]
 
     @classmethod
     def fit(cls, train: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> FeatureEncoder:
         """Learn the encoding from exact counts, so that the same rows always give the same one."""
-        passes = partial(_fit_ranges, train, numbers), partial(_fit_levels, train, labels)
-        return cls(*in_parallel(train.sparkSession, *passes))
+        return cls(_fit_ranges(train, numbers), labels)
 
     @property
     def columns(self) -> list[str]:
         """The encoded columns, numbers first."""
-        return [*self.ranges, *self.levels]
+        return [*self.ranges, *self.labels]
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Replace numbers with tamed doubles, and labels with a level's number or else 0."""
+    def tame(self, df: DataFrame) -> DataFrame:
+        """Fill, limit and standardise the numbers, and normalise the labels."""
         numbers = {
             name: F.expr(
-                f"least(greatest(coalesce(double({quoted(name)}), {literal(span.median)}),"
-                f" {literal(span.lowest)}), {literal(span.highest)})"
+                f"(least(greatest(coalesce(double({quoted(name)}), {literal(span.median)}),"
+                f" {literal(span.lowest)}), {literal(span.highest)}) - {literal(span.median)})"
+                f" / {literal(span.spread or 1.0)}"
             )
             for name, span in self.ranges.items()
         }
-        codes = {name: _level_number(name, levels) for name, levels in self.levels.items()}
-        return df.withColumns(numbers | codes)
+        return df.withColumns(numbers | {name: normalized(name) for name in self.labels})
 
-    def values(self) -> Column:
-        """Encoded columns as an array with one element per column."""
-        return F.expr(f"CAST(array({name_list(self.columns)}) AS ARRAY<DOUBLE>)")
+    def encode(self, df: DataFrame, buckets: int = LEVEL_BUCKETS) -> DataFrame:
+        """Add sparse ``features`` for a linear model: the numbers, and a flag for each level."""
+        hasher = FeatureHasher(numFeatures=buckets, inputCols=self.columns, outputCol="features")
+        return hasher.transform(self.tame(df))
 
-    def indexed_vector(self, values: Column, name: str = "features") -> Column:
-        """Such an array as a vector for tree models, with the labels marked as categories."""
-        numeric = [{"idx": index} for index in range(len(self.ranges))]
-        nominal = [
-            {"idx": index, "num_vals": max(2, len(levels) + 1)}
-            for index, levels in enumerate(self.levels.values(), len(numeric))
-        ]
-        layout = {"attrs": {"numeric": numeric, "nominal": nominal}, "num_attrs": len(self.columns)}
-        return array_to_vector(values).alias(name, metadata={"ml_attr": layout})
 
+def encode_by_mean(
+    df: DataFrame, labels: Sequence[str], is_train: str, id_column: str
+) -> DataFrame:
+    """Replace each level with the mean ``label`` of its training rows, for tree models.
 
-def _level(label: str) -> Column:
-    """A label regardless of case and outer spaces, and without the commas of ``find_in_set``."""
-    return F.replace(normalized(label), F.lit(","), F.lit(";"))
+    A training row of a rare level takes the mean of the other folds only. A level that no
+    training row has takes the overall mean. Null is a level like any other.
+    """
+    fold = f"if({is_train}, int(pmod(xxhash64({quoted(id_column)}), {FOLDS})), {FOLDS})"
+    df = df.withColumns({"_fold": F.expr(fold), **{name: F.xxhash64(name) for name in labels}})
+    overall = literal(df.where(is_train).agg(F.avg("label")).first()[0] or 0.0)
 
+    def mean_where(condition: str) -> str:
+        total = f"sum(if({condition}, label, 0)) + {PRIOR_ROWS} * {overall}"
+        return f"({total}) / (count_if({condition}) + {PRIOR_ROWS})"
 
-def _level_number(label: str, levels: Sequence[str]) -> Column:
-    if not levels:
-        return F.lit(0)
-    return F.coalesce(F.find_in_set(_level(label), F.lit(",".join(levels))), F.lit(0))
+    by_fold = array_of(
+        f"if(count(*) < {LEAKY_LEVEL_ROWS}, {mean_where(f'_fold <> {n}')}, {mean_where('true')})"
+        for n in range(FOLDS + 1)
+    )
+    levels = melt(df.where(is_train), labels, ["label", "_fold"]).groupBy("slot", "value")
+    levels = materialize(levels.agg(F.expr(f"{by_fold} AS _means")))
+    for slot, name in enumerate(labels):
+        means = levels.where(f"slot = {slot}").select(F.col("value").alias(name), "_means")
+        df = attach(df, means, [name])
+        df = df.withColumn(name, F.expr(f"coalesce(_means[_fold], {overall})")).drop("_means")
+    return df.drop("_fold")
 
 
 def _fit_ranges(train: DataFrame, numbers: Sequence[str]) -> dict[str, NumericRange]:
@@ -105,22 +120,3 @@ def _fit_ranges(train: DataFrame, numbers: Sequence[str]) -> dict[str, NumericRa
         limits = (low - margin, median, high + margin) if margin else (least, median, most)
         ranges[numbers[slot]] = NumericRange(*limits)
     return ranges
-
-
-def _fit_levels(train: DataFrame, labels: Sequence[str]) -> dict[str, list[str]]:
-    spellings = melt(train, labels).groupBy("slot", "value").count()
-    # The roll-up adds each column's row count, under a null level that ranks first.
-    counts = (
-        spellings.select("slot", _level("value").alias("level"), "count")
-        .where("level IS NOT NULL")
-        .groupingSets([["slot", "level"], ["slot"]], "slot", "level")
-        .agg(F.expr("sum(count) AS n"))
-    )
-    commonest = first_per_group(counts, ["slot"], "n DESC, level NULLS FIRST", MAX_LEVELS + 1)
-    rows = sorted(commonest.select("slot", "position", "level", "n").collect())
-    totals = {row.slot: row.n for row in rows if row.level is None}
-    levels = {name: [] for name in labels}
-    for row in rows:
-        if row.level is not None and row.n >= MIN_LEVEL_SHARE * totals[row.slot]:
-            levels[labels[row.slot]].append(row.level)
-    return levels

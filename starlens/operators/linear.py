@@ -1,178 +1,36 @@
-"""Linear and logistic models on encoded rows, fitted by Newton's method.
+"""Linear and logistic models on rows with a numeric ``label`` and a vector of ``features``.
 
-Each task adds up the gradient and Hessian of its own rows, and Spark sums those. Regression takes
-one pass and classification about four, where a quasi-Newton solver such as MLlib's takes fifty or
-more. A fit returns its prediction as a column expression, so scoring is a plain projection.
-The training rows have their target in a numeric column ``label``.
+Each function fits MLlib's model to all training rows, and adds its answer to the rows to score.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import literal, literal_list, quoted
-from starlens.operators.features import FeatureEncoder
-
-# Lets executors run the helpers below without having this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Penalties on the summed loss. They vanish against many rows, but keep the solution unique and
-# finite when columns are redundant, separate the classes, or a class does not occur.
+# A penalty on the summed loss. It vanishes against many rows, but keeps the solution unique and
+# finite when columns are redundant or separate the classes.
 RIDGE = 1.0
-INTERCEPT_RIDGE = 1e-4
-WARM_START_ROWS = 10_000
-MAX_PASSES = 60
-# No coefficient of a logistic model moves further than this at once.
-MAX_STEP = 4.0
-# The fit ends with the first step that promises to lower the loss by less than this per row.
-TOLERANCE = 1e-5
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The columns of the design matrix: an intercept, the scaled numbers, then a flag per code.
-
-    ``offsets`` tells where each label's flags begin, and where the last one's end.
-    """
-
-    centres: np.ndarray
-    scales: np.ndarray
-    offsets: np.ndarray
-
-    @property
-    def width(self) -> int:
-        return int(self.offsets[-1])
-
-    def design(self, block: np.ndarray) -> np.ndarray:
-        """The design matrix of rows that hold the target, the numbers and the labels' codes."""
-        first_code = self.offsets[0]
-        matrix = np.zeros((len(block), self.width))
-        matrix[:, 0] = 1
-        matrix[:, 1:first_code] = (block[:, 1:first_code] - self.centres) / self.scales
-        np.put_along_axis(matrix, block[:, first_code:].astype(int) + self.offsets[:-1], 1, axis=1)
-        return matrix
-
-
-@dataclass(frozen=True)
-class _Point:
-    """The penalised loss of ``rows`` rows at some weights, and Newton's step from there."""
-
-    rows: float
-    loss: float
-    step: np.ndarray
-    promised_gain: float
-
-    @classmethod
-    def at(cls, weights: np.ndarray, sums: np.ndarray) -> _Point:
-        """Unpack sums made by ``_pack_sums``; none at all stand for no rows."""
-        flat, size = weights.ravel(), weights.size
-        sums = sums if sums.size else np.zeros(2 + size + size**2)
-        (rows, loss), gradient, hessian = np.split(sums, [2, 2 + size])
-        ridge = np.where(np.arange(size) % weights.shape[1], RIDGE, INTERCEPT_RIDGE)
-        gradient = gradient + ridge * flat
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(ridge), -gradient)
-        return cls(rows, loss + ridge @ flat**2 / 2, step.reshape(weights.shape), -gradient @ step)
-
-
-def fit_regression(train: DataFrame, encoder: FeatureEncoder) -> Column:
-    """The prediction of a least-squares model."""
-    layout, rows = _layout(encoder), train.select("label", *encoder.columns)
-    sums = _sum_over_blocks(rows, partial(_squared_error_sums, layout))
-    (weights,) = _Point.at(np.zeros((1, layout.width)), sums).step
-    return _score(encoder, layout, weights)
-
-
-def fit_classifier(train: DataFrame, encoder: FeatureEncoder, classes: int) -> list[Column]:
-    """For each class, counted from 0, its log-odds against class 0 under a logistic model."""
-    layout, rows = _layout(encoder), train.select("label", *encoder.columns)
-
-    def over_all_rows(weights: np.ndarray) -> np.ndarray:
-        return _sum_over_blocks(rows, partial(_logistic_sums, layout, weights))
-
-    weights = np.zeros((classes - 1, layout.width))
-    if first_rows := rows.take(WARM_START_ROWS):
-        # A fit to the first rows costs no pass. It only sets where the fit to all rows starts.
-        block = np.array(first_rows, dtype=float)
-        start = _minimise(partial(_logistic_sums, layout, block=block), weights)
-        weights = _minimise(over_all_rows, start)
-    return [F.lit(0.0), *(_score(encoder, layout, row) for row in weights)]
-
-
-def _layout(encoder: FeatureEncoder) -> _Layout:
-    spans = encoder.ranges.values()
-    return _Layout(
-        centres=np.array([span.median for span in spans]),
-        scales=np.array([span.spread or 1 for span in spans]),
-        offsets=np.cumsum([1 + len(spans), *(len(each) + 1 for each in encoder.levels.values())]),
-    )
-
-
-def _score(encoder: FeatureEncoder, layout: _Layout, weights: np.ndarray) -> Column:
-    slopes = weights[1 : layout.offsets[0]] / layout.scales
-    terms = [literal(weights[0] - slopes @ layout.centres)]
-    terms += [f"{quoted(name)} * {literal(slope)}" for name, slope in zip(encoder.ranges, slopes)]
-    for name, effects in zip(encoder.levels, np.split(weights, layout.offsets)[1:]):
-        terms.append(f"get(array({literal_list(effects)}), {quoted(name)})")
-    return F.expr(" + ".join(terms))
-
-
-def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Minimise the logistic loss. A point worse than the best so far is pulled back towards it."""
-    # With all weights zero every class is equally likely, so that loss is known without a pass.
-    best, lowest_per_row = np.zeros_like(weights), np.log(len(weights) + 1) + TOLERANCE
-    for _ in range(MAX_PASSES):
-        point = _Point.at(weights, sums_at(weights))
-        if point.loss > lowest_per_row * point.rows:
-            weights = best + (weights - best) / 4
-            continue
-        best, lowest_per_row = weights, point.loss / point.rows
-        weights = best + point.step * MAX_STEP / max(MAX_STEP, np.abs(point.step).max())
-        if point.promised_gain < TOLERANCE * point.rows:
-            return weights
-    raise RuntimeError(f"the logistic fit did not converge in {MAX_PASSES} passes")
-
-
-def _squared_error_sums(layout: _Layout, block: np.ndarray) -> np.ndarray:
-    x, y = layout.design(block), block[:, 0]
-    return _pack_sums(len(y), y @ y / 2, -y @ x, x.T @ x)
-
-
-def _logistic_sums(layout: _Layout, weights: np.ndarray, block: np.ndarray) -> np.ndarray:
-    x, others = layout.design(block), range(1, len(weights) + 1)
-    scores = np.vstack([np.zeros(len(x)), weights @ x.T])
-    log_chances = scores - np.logaddexp.reduce(scores)
-    chances, truth = np.exp(log_chances), np.arange(len(scores))[:, None] == block[:, 0]
-    hessian = np.block(
-        [[(x.T * (chances[i] * ((i == j) - chances[j]))) @ x for j in others] for i in others]
-    )
-    return _pack_sums(len(x), -log_chances[truth].sum(), (chances - truth)[1:] @ x, hessian)
-
-
-def _pack_sums(rows: int, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """One flat vector, which can be added up across blocks and tasks."""
-    return np.concatenate([[rows, loss], gradient.ravel(), hessian.ravel()])
-
-
-def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.array(rows.columns, dtype=float).T
-
-
-def _sum_over_blocks(rows: DataFrame, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The element-wise total of a function of each Arrow batch; empty if there are no rows."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(sums_of(_matrix(batch)) for batch in batches)
-        if np.ndim(total):
-            yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
-
-    totals = rows.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").sum("value")
-    return totals.toArrow().sort_by("slot").column(1).to_numpy()
+SOLVER = {"standardization": False, "maxIter": 200, "tol": 1e-5}
+
+
+def predict_numbers(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of a least-squares model; 0 if there is nothing to learn from."""
+    size, deviation = train.agg(F.count("*"), F.stddev_pop("label")).first()
+    if not size:
+        return rows.withColumn("prediction", F.lit(0.0))
+    # MLlib divides the penalty by the deviation of the target.
+    model = LinearRegression(regParam=RIDGE * deviation / size, solver="l-bfgs", **SOLVER)
+    return model.fit(train).transform(rows)
+
+
+def predict_classes(train: DataFrame, rows: DataFrame, classes: int) -> DataFrame:
+    """Add ``chances``, the probability of each class from 0 up; even without training rows."""
+    if not (size := train.count()):
+        return rows.withColumn("chances", F.lit([1 / classes] * classes))
+    declared = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    scored = LogisticRegression(regParam=RIDGE / size, **SOLVER).fit(declared).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import normalized, translated
-from starlens.functions.sql import computed_once, literal, literal_list
+from starlens.functions.sql import literal, literal_list
 from starlens.operators.correlation import least_squares
 from starlens.operators.evaluation import area_under_curve, permutation_importance
-from starlens.operators.features import MAX_LEVELS, FeatureEncoder
+from starlens.operators.features import FeatureEncoder, encode_by_mean
 from starlens.operators.frames import local_rows, spread
-from starlens.operators.linear import fit_classifier, fit_regression
+from starlens.operators.linear import predict_classes, predict_numbers
 from starlens.operators.segments import k_means
 from starlens.plans.profile import complete_students
 from starlens.rules import INCOME_CODES, SCORE_EDGES
@@ -42,8 +43,6 @@ FOREST = {
     "featureSubsetStrategy": "0.7",
     "seed": 0,
 }
-# Each tree's bootstrap sample has this many rows, or else its equal share of all rows if larger.
-ROWS_PER_TREE = 50_000
 
 
 def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,9 @@ def score_prediction(
     of always predicting the mean.
     """
     label = F.expr(f"if({IS_SCORED}, exam_score, NULL)")
-    students, train, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
-    predicted = F.greatest(fit_regression(train, encoder), F.lit(LOWEST_SCORE))
-    students = students.withColumn("predicted_score", F.least(predicted, F.lit(HIGHEST_SCORE)))
+    students, train = _encoded(scan_staging(spark, data_dir), label, FACTORS, "unscored")
+    predicted = F.expr(f"least(greatest(prediction, {LOWEST_SCORE}), {HIGHEST_SCORE})")
+    students = predict_numbers(train, students).withColumn("predicted_score", predicted)
 
     baseline = train.agg(F.avg("label")).scalar()
     report = _held_out(students, baseline).selectExpr(
@@ -81,10 +80,10 @@ def low_score_risk(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``low_score_risk_report`` has the area under the ROC curve on the held-out students.
     """
     label = F.expr(f"if({IS_SCORED}, exam_score <= {LOW_BAND_TOP}, NULL)")
-    students, train, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
-    not_low, low = fit_classifier(train, encoder, 2)
-    risk = (1 / (1 + F.exp(not_low - low))).alias("risk")
-    risks = students.select("student_id", "role", F.expr("label = 1 AS is_low"), risk)
+    students, train = _encoded(scan_staging(spark, data_dir), label, FACTORS, "unscored")
+    risks = predict_classes(train, students, 2).selectExpr(
+        "student_id", "role", "label = 1 AS is_low", "chances[1] AS risk"
+    )
 
     report = area_under_curve(risks.where(IS_TEST), "risk", "is_low")
     TableStore(spark, output_dir).write("low_score_risk_report", report)
@@ -102,11 +101,10 @@ def learned_income_fill(
     """
     label = translated(normalized("family_income"), {name: i for i, name in enumerate(INCOMES)})
     factors = [name for name in FACTORS if name != "family_income"]
-    students, train, encoder = _examples(scan_staging(spark, data_dir), label, factors, "unknown")
+    students, train = _encoded(scan_staging(spark, data_dir), label, factors, "unknown")
     incomes = f"array({literal_list(INCOMES)})"
-    scores = F.array(*fit_classifier(train, encoder, len(INCOMES)))
-    likeliest = "array_position(scores, array_max(scores)) - 1"
-    answers = students.withColumn("scores", computed_once(scores)).selectExpr(
+    likeliest = "array_position(chances, array_max(chances)) - 1"
+    answers = predict_classes(train, students, len(INCOMES)).selectExpr(
         "student_id",
         "role",
         f"get({incomes}, int(label)) AS known_income",
@@ -144,17 +142,17 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     correlation, this sees curved effects and interactions.
     """
     label = F.expr(f"if({IS_SCORED}, exam_score, NULL)")
-    students, train, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
-    size = train.count()
-    # A tree needs at least as many rows as a label can have codes.
-    if size <= MAX_LEVELS:
+    students, encoder = _examples(scan_staging(spark, data_dir), label, FACTORS, "unscored")
+    if students.where(IS_TRAIN).isEmpty():
         unknown = [(name, None) for name in FACTORS]
         increases = local_rows(spark, unknown, "factor string, error_increase double")
     else:
-        share = min(max(ROWS_PER_TREE / size, 1 / FOREST["numTrees"]), 1.0)
-        examples = train.select("label", encoder.indexed_vector(encoder.values()))
-        forest = RandomForestRegressor(subsamplingRate=share, **FOREST).fit(examples)
-        increases = permutation_importance(students.where(IS_TEST), encoder, forest, "student_id")
+        scored = encoder.tame(spread(students.where("label IS NOT NULL"), "student_id"))
+        scored = materialize(encode_by_mean(scored, LABELS, IS_TRAIN, "student_id"))
+        features = array_to_vector(F.array(*FACTORS)).alias("features")
+        train, test = scored.where(IS_TRAIN).select("label", features), scored.where(IS_TEST)
+        forest = RandomForestRegressor(**FOREST).fit(train)
+        increases = permutation_importance(test, FACTORS, forest, "student_id")
     gain = "greatest(error_increase, 0)"
     return increases.selectExpr(
         "factor",
@@ -166,11 +164,8 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(
     staging: DataFrame, label: Column, factors: Sequence[str], unlabelled: str
-) -> tuple[DataFrame, DataFrame, FeatureEncoder]:
-    """All students and the training ones, with label and role, encoded as the latter teach.
-
-    Encoding the labels is most of the work per row, so it is done once for all later passes.
-    """
+) -> tuple[DataFrame, FeatureEncoder]:
+    """All students with their label and role, and the encoding that the training ones teach."""
     role = f"""CASE WHEN label IS NULL THEN {literal(unlabelled)}
         WHEN {IS_HELD_OUT} THEN 'test' ELSE 'train' END AS role"""
     students = staging.select("student_id", *factors, label.cast("double").alias("label"))
@@ -180,8 +175,16 @@ def _examples(
         [name for name in factors if name not in LABELS],
         [name for name in factors if name in LABELS],
     )
-    encoded = materialize(encoder.encode(spread(students, "student_id")))
-    return encoded, encoded.where(IS_TRAIN), encoder
+    return students, encoder
+
+
+def _encoded(
+    staging: DataFrame, label: Column, factors: Sequence[str], unlabelled: str
+) -> tuple[DataFrame, DataFrame]:
+    """All students and the training ones, encoded once for all the passes of a linear model."""
+    students, encoder = _examples(staging, label, factors, unlabelled)
+    encoded = materialize(encoder.encode(spread(students, "student_id")).drop(*factors))
+    return encoded, encoded.where(IS_TRAIN)
 
 
 def _held_out(students: DataFrame, baseline: Column) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from starlens.operators.evaluation import area_under_curve
-from starlens.operators.features import FeatureEncoder
-from starlens.operators.linear import fit_classifier
+from starlens.operators.features import FeatureEncoder, encode_by_mean
+from starlens.operators.linear import predict_classes
 from starlens.operators.segments import k_means
 from starlens.plans import models
 from starlens.sources.store import TableStore
@@ -98,12 +98,47 @@ def test_logistic_fit_finds_the_true_odds_even_from_a_misleading_first_block(spa
     )
     encoder = FeatureEncoder.fit(table, ["flat"], ["kind"])
     encoded = encoder.encode(table)
-    _, second, absent = fit_classifier(encoded, encoder, 3)
-    scores = rows(encoded.select(second, absent).distinct())
+    odds_against_first = (f"ln(chances[{other}] / chances[0])" for other in (1, 2))
+    scores = rows(predict_classes(encoded, encoded, 3).selectExpr(*odds_against_first).distinct())
     assert [odds for odds, _ in scores] == pytest.approx([np.log(1 / 3), 0], abs=1e-3)
     assert all(odds < -8 for _, odds in scores)
 
 
+@pytest.mark.parametrize(("levels", "size"), [(100, 8000), (2000, 16_000)])
+def test_every_level_of_a_label_has_its_own_effect(spark, tmp_path, levels, size):
+    rng = np.random.default_rng(0)
+    level = rng.integers(0, levels, size)
+    students = pd.DataFrame(
+        {
+            "student_id": range(size),
+            "parental_education_level": [f"Level {n}" for n in level],
+            "exam_score": rng.integers(0, 101, levels)[level],
+            "family_income": rng.choice(models.INCOMES, levels)[level],
+        }
+    )
+    data_dir = write_tables(tmp_path, student_staging=students.to_dict("records"))
+    for job in (models.score_prediction, models.low_score_risk, models.learned_income_fill):
+        job(spark, data_dir, data_dir)
+    scores, risks, incomes = (
+        TableStore(spark, data_dir).read(f"{name}_report").first()
+        for name in ("score_prediction", "low_score_risk", "learned_income")
+    )
+    assert scores.mean_absolute_error < 0.25 * scores.baseline_error
+    assert risks.auc > 0.98 and incomes.accuracy > 0.95
+    assert models.factor_importance(spark, data_dir).orderBy("position").first().importance > 0.9
+
+
+def test_a_rare_level_does_not_tell_a_row_its_own_target(frame):
+    table = frame("id int, name string, label double", [(n, f"n{n}", n % 2) for n in range(50)])
+    assert {row.name for row in encode_by_mean(table, ["name"], "id < 40", "id").collect()} == {0.5}
+
+
+def test_importance_is_measured_even_on_a_handful_of_students(spark, tmp_path):
+    students = [{"student_id": n, "sleep_hours": n % 9, "exam_score": n % 9 * 9} for n in range(36)]
+    ranking = models.factor_importance(spark, write_tables(tmp_path, student_staging=students))
+    assert rows(ranking.where("importance > 0").select("factor", "position")) == [("sleep_hours", 1)]
+
+
 def test_ties_count_half_in_the_area_under_the_curve(frame):
     scored = frame("p double, y boolean", [(0.1, False), (0.5, False), (0.5, True), (0.9, True)])
     assert rows(area_under_curve(scored, "p", "y")) == [(2, 2, 0.875)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +14,7 @@ from starlens.functions.sql import exprs, literal, literal_list, quoted
 from starlens.operators.frames import gather_if_small, local_rows
 from starlens.operators.joins import attach
 from starlens.operators.numbering import first_per_group
-from starlens.sources.folders import materialize
+from starlens.sources.folders import materialize, shared_root, stored_briefly
 
 # Up to this many combinations of the later margins, their factors travel inside the query plan.
 MAX_INLINE_COMBINATIONS = 5000
@@ -138,8 +139,12 @@ def _rake_by_joins(cells: DataFrame, margins: Sequence[str], sweeps: int) -> Dat
     """Each cell's weight, for any number of levels: one aggregate and join per margin and sweep."""
     cells = cells.withColumn("weight", F.lit(1.0))
     adjustment = F.expr("coalesce(try_divide(sum(_rows), sum(_chosen * weight)), 0) AS _factor")
-    for margin in [*margins] * sweeps:
-        scaled = attach(cells, cells.groupBy(margin).agg(adjustment), [margin], nulls_match=True)
-        cells = materialize(scaled.withColumn("weight", F.expr("weight * _factor")).drop("_factor"))
-    (scale,) = cells.agg(adjustment).first()
-    return cells.select(*margins, F.expr(f"weight * {literal(scale)} AS weight"))
+    with ExitStack() as current:
+        for margin in [*margins] * sweeps:
+            scaled = attach(cells, cells.groupBy(margin).agg(adjustment), [margin], nulls_match=True)
+            scaled = scaled.withColumn("weight", F.expr("weight * _factor")).drop("_factor")
+            # Each copy is freed as soon as the next one is written.
+            with current.pop_all():
+                cells = current.enter_context(stored_briefly(scaled, shared_root(cells.sparkSession)))
+        (scale,) = cells.agg(adjustment).first()
+        return materialize(cells.select(*margins, F.expr(f"weight * {literal(scale)} AS weight")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -82,6 +82,32 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remembered(spark: SparkSession, path: str, value: str) -> str:
+    """The text that the note at ``path`` holds. The first call writes ``value`` there."""
+    filesystem, note = _locate(spark, path)
+    if not filesystem.exists(note):
+        draft = unique_name(path)
+        with closing(filesystem.create(_locate(spark, draft)[1])) as stream:
+            stream.writeUTF(value)
+        rename(spark, draft, path)
+    with closing(filesystem.open(note)) as stream:
+        return stream.readUTF()
+
+
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The sorted names of the completely written folders in ``parent`` that match a glob."""
     filesystem, markers = _locate(spark, f"{parent}/{pattern}/{SUCCESS_MARKER}")
@@ -123,15 +149,31 @@ class RoutedRows:
     def move(self, route: str, path: str) -> DataFrame:
         """Make one route's files the new finished folder ``path``, and return its rows."""
         spark = self.written.sparkSession
-        filesystem, source = _locate(spark, f"{self.path}/{ROUTE}={route}")
-        if not filesystem.exists(source):
+        source = f"{self.path}/{ROUTE}={route}"
+        if not exists(spark, source):
             # A route without rows has no files, but an empty table needs one for its schema.
             return write_folder(self.rows(route), path)
-        _, target = _locate(spark, path)
-        filesystem.mkdirs(target.getParent())
-        if not filesystem.rename(source, target):
-            raise OSError(f"could not move the {route} rows of {self.path} to {path}")
-        filesystem.createNewFile(target.suffix(f"/{SUCCESS_MARKER}"))
+        rename(spark, source, path)
+        return self._finish(path)
+
+    def merge(self, path: str) -> DataFrame:
+        """Make the files of all routes one new finished folder, which does not store the route.
+
+        Its rows are returned with their ``route`` all the same, as told by their file's name.
+        """
+        spark = self.written.sparkSession
+        filesystem, pattern = _locate(spark, f"{self.path}/{ROUTE}=*/part-*")
+        files = [status.getPath() for status in filesystem.globStatus(pattern)]
+        for file in files:
+            route = file.getParent().getName().removeprefix(f"{ROUTE}=")
+            rename(spark, file.toString(), f"{path}/{route}-{file.getName()}")
+        merged = self._finish(path) if files else write_folder(self.rows(), path)
+        return merged.selectExpr("*", f"split_part(_metadata.file_name, '-part-', 1) AS {ROUTE}")
+
+    def _finish(self, path: str) -> DataFrame:
+        spark = self.written.sparkSession
+        filesystem, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+        filesystem.createNewFile(marker)
         return spark.read.schema(self.rows().schema).parquet(path)
 
 
@@ -153,13 +195,10 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
     the ``with`` block ends.
     """
     folder = OwnFolder(spark, shared_root(spark), "starlens-scratch")
-
-    def store(df: DataFrame) -> DataFrame:
-        with with_setting(spark, FREE_SHUFFLE_FILES, "true"):
-            return write_folder(df, f"{folder.path}/{unique_name('step')}")
-
+    parent = folder.path
     try:
-        yield store
+        with with_setting(spark, FREE_SHUFFLE_FILES, "true"):
+            yield lambda df: write_folder(df, f"{parent}/{unique_name('step')}")
     finally:
         folder.remove()
 

@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from starlens.functions.sql import literal, quoted
 from starlens.session import in_parallel
 from starlens.sources.folders import (
+    ROUTE,
+    OwnFolder,
     RoutedRows,
     absolute,
+    exists,
     finished_folders,
     new_folder,
+    rename,
     unique_name,
     write_folder,
     write_routed,
@@ -87,6 +91,45 @@ class TableStore:
         with write_routed(df, route, self.path) as routed:
             return self.publish(if_true, routed), self.publish(otherwise, routed)
 
+    def write_marked(self, name: str, df: DataFrame, mark: str) -> DataFrame:
+        """Replace a table with the rows but for ``mark``, and return them as read back, with it.
+
+        The mark says what a job did to each row. It must have few values, and never be null.
+        """
+        with write_routed(df.withColumnRenamed(mark, ROUTE), F.col(ROUTE), self.path) as routed:
+            location = self._next_version(name)
+            stored = routed.merge(location)
+        self._published(name, location, stored.drop(ROUTE).schema)
+        return stored.withColumn(mark, F.col(ROUTE).cast(df.schema[mark].dataType)).drop(ROUTE)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows, all at once, to the growing folder ``<name>.parquet``, and return just those.
+
+        Unlike a table with versions, such a folder can be followed as a stream.
+        """
+        if self.location(name):
+            raise ValueError(f"{name} in {self.path} has versions, which would hide the added rows")
+        return self._write_unseen(df, f"{self.path}/{name}.parquet/{unique_name('added')}")
+
+    def export(self, name: str, df: DataFrame) -> DataFrame:
+        """Make ``<path>/<name>`` a plain folder of just these rows, for outside tools to read.
+
+        An earlier export stays in place until the new one is complete, and is then kept under
+        ``_superseded``, a name that Parquet readers pass over.
+        """
+        return self._write_unseen(df, f"{self.path}/{name}")
+
+    def _write_unseen(self, df: DataFrame, location: str) -> DataFrame:
+        draft = OwnFolder(self.spark, self.path, "_draft")
+        try:
+            df.write.parquet(draft.path)
+            if exists(self.spark, location):
+                rename(self.spark, location, f"{self.path}/_superseded/{unique_name(VERSION)}")
+            rename(self.spark, draft.path, location)
+        finally:
+            draft.remove()
+        return self.spark.read.schema(df.schema).parquet(location)
+
     def _versions(self, name: str) -> list[str]:
         return finished_folders(self.spark, f"{self.path}/{name}", f"{VERSION}-*")
 

@@ -7,20 +7,27 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.schema import DIMENSIONS, TABLES, Dimension
+from starlens.sources.folders import absolute, exists
 from starlens.sources.store import TableStore
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BATCH_BYTES = 64 * 2**30
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of a table in ``data_dir``.
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the rows of a table in ``data_dir`` are.
 
     This is the newest version that a job wrote there, if any, so one job's output folder can be
     the next one's input. Otherwise it is the file or folder ``<name>.parquet``.
     """
-    location = TableStore(spark, data_dir).location(name) or f"{data_dir}/{name}.parquet"
-    return spark.read.schema(TABLES[name]).parquet(location)
+    version = TableStore(spark, data_dir).location(name)
+    return version or absolute(spark, f"{data_dir}/{name}.parquet")
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a table in ``data_dir``."""
+    reader = spark.read.schema(TABLES[name])
+    return reader.parquet(table_location(spark, data_dir, name), recursiveFileLookup=True)
 
 
 def scan_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +43,17 @@ def scan_dimensions(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file ``<name>.parquet``, or the files that arrive in that folder, as a stream."""
+    """The rows of a table in ``data_dir``, and those that arrive in its folder, as a stream."""
+    return stream_location(spark, table_location(spark, data_dir, name), name)
+
+
+def stream_location(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A file or folder with the layout of the table ``name``, as a stream. It must exist."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"there is no table {name} at {location}")
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # Files count however old they are. The braces make the path a glob, which unlike a plain
     # path may match a single file as well as a folder.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, _, last = location.rpartition("/")
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.parquet(f"{parent}/{{{last}}}", recursiveFileLookup=True)

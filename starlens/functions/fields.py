@@ -15,6 +15,8 @@ from starlens.functions.sql import literal, literal_list, quoted
 NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 # ASCII digits with an optional sign, and nothing else.
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+# Possessive quantifiers keep matching linear, and off the stack, for lines of any length.
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 
 
 def split_fields(line: str, separator: str) -> Column:
@@ -27,11 +29,10 @@ def split_fields(line: str, separator: str) -> Column:
     if len(separator) != 1 or separator == '"':
         raise ValueError("the separator must be one character, and not a double quote")
     line, delimiter = quoted(line), re.escape(separator)
-    # Possessive quantifiers keep matching linear, and off the stack, for lines of any length.
-    inside_quotes, bare = '[^"]*+(?:""[^"]*+)*+', f'[^"{delimiter}]*+'
-    field = f'(?:"{inside_quotes}"|{bare})'
+    bare = f'[^"{delimiter}]*+'
+    field = f'(?:"{INSIDE_QUOTES}"|{bare})'
     well_formed = rf"\A{field}(?:{delimiter}{field})*+\z"
-    content = rf'("?+)((?<="){inside_quotes}|{bare})\1{delimiter}'
+    content = rf'("?+)((?<="){INSIDE_QUOTES}|{bare})\1{delimiter}'
     return F.expr(
         f"""CASE
             WHEN NOT contains({line}, '"') THEN split({line}, {literal(delimiter)}, -1)
@@ -41,8 +42,19 @@ def split_fields(line: str, separator: str) -> Column:
     )
 
 
-def field_text(fields: str, index: int, missing: Sequence[str]) -> Column:
-    """The text of one of the fields from ``split_fields``; null if it is a ``missing`` token."""
+def ends_inside_quotes(line: str, separator: str) -> Column:
+    """Whether a line's last field opens a quote and does not close it."""
+    delimiter = re.escape(separator)
+    closed = f'(?:"{INSIDE_QUOTES}"|(?!"))[^{delimiter}]*+{delimiter}'
+    unclosed = rf'\A(?:{closed})*+"{INSIDE_QUOTES}\z'
+    return F.col(line).contains('"') & F.col(line).rlike(unclosed)
+
+
+def field_text(fields: str, index: int | str, missing: Sequence[str]) -> Column:
+    """The text of one of the fields from ``split_fields``; null if it is a ``missing`` token.
+
+    The index may be a SQL expression.
+    """
     field = f"get({quoted(fields)}, {index})"
     text = f"""replace({field}, '""', '"')"""
     return F.expr(f"if({field} IN ({literal_list(missing)}), NULL, {text})" if missing else text)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from starlens.functions.fields import NUMBER, field_text, parse_number, split_fields
+from starlens.functions.fields import (
+    NUMBER,
+    ends_inside_quotes,
+    field_text,
+    parse_number,
+    split_fields,
+)
 from starlens.functions.sql import computed_once, exprs, literal, literal_list, quoted
 from starlens.operators.frames import measured
 from starlens.operators.joins import attach
@@ -136,10 +142,14 @@ def read_delimited(
     Spark's own inference knows only one missing-value token, and takes a numeric column with any
     other for text. An empty cell of a numeric column is always missing. A row with too few or too
     many fields is an error; use ``parse_lines`` to set such rows aside instead.
+
+    A quoted field may hold line breaks. Spark then reads each file in one task instead of in
+    splits, so that mode is used only if some field needs it. A quote left open is an error.
     """
-    cells = spark.read.csv(
-        path, sep=separator, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-    )
+    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    if _has_quoted_line_breaks(spark, path, separator):
+        options |= {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+    cells = spark.read.csv(path, sep=separator, **options)
     tokens, names = literal_list(missing) or "NULL", map(quoted, cells.columns)
     present = (f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in names)
     texts = cells.fillna("").selectExpr(*present)
@@ -177,3 +187,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "int(before + serial - first + 1) AS line_no",
         "line_text",
     )
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether a quoted field spans lines. The quotes of a file in which one does must pair up."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    files = lines.groupBy("_metadata.file_path").agg(
+        F.bool_or(ends_inside_quotes("value", separator)).alias("spans"),
+        F.expr("""sum(length(value) - length(replace(value, '"'))) % 2 AS unpaired"""),
+    )
+    (worst,) = files.where("spans").agg(F.max(F.struct("unpaired", "file_path"))).first()
+    if worst and worst.unpaired:
+        raise ValueError(f"{worst.file_path} has a quote that is never closed")
+    return worst is not None

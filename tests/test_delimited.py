@@ -5,6 +5,7 @@ import io
 import os
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,6 +84,21 @@ def test_semicolon_files_keep_empty_text(spark, tmp_path):
     assert rows(read_delimited(spark, str(tmp_path))) == [(None, None), (None, ""), (1, 'a;"b"')]
 
 
+@pytest.mark.parametrize(("read", "separator"), [(read_csv, ","), (read_delimited, ";")])
+def test_a_quoted_field_may_hold_line_breaks(spark, tmp_path, read, separator):
+    text = 'a;b;c\n1;x;"x\n7;y;y"\n2;"in the ""\n\nmiddle";z\n3;z;z\n'
+    (tmp_path / "in.csv").write_text(text.replace(";", separator))
+    assert rows(read(spark, str(tmp_path))) == [
+        (1, "x", f"x\n7{separator}y{separator}y"), (2, 'in the "\n\nmiddle', "z"), (3, "z", "z")
+    ]
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a;b\n1;"x\n2;y\n')
+    with pytest.raises(ValueError, match="never closed"):
+        read_delimited(spark, str(tmp_path))
+
+
 def test_course_files_merge_by_their_headers(spark, tmp_path):
     header = ";".join(name.title() for name in MATCH_ATTRIBUTES)
     pupil, other = ";".join(["x"] * 12 + ["NA"]), ";".join(["y"] * 13)

@@ -16,13 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.sql import as_rows, exprs, literal, literal_list, quoted
-from starlens.operators.frames import local_rows, measured, union_all
+from starlens.functions.sql import exprs, literal, literal_list, quoted
+from starlens.operators.frames import local_rows, union_all
 from starlens.operators.joins import attach
-from starlens.operators.matching import BLOCK, both_sides, near_blocks, side_counts
+from starlens.operators.matching import BLOCK, both_sides, exact_blocks, near_blocks, side_counts
 from starlens.operators.melting import melt
+from starlens.operators.numbering import assign_ids
 from starlens.session import in_parallel
-from starlens.sources.folders import materialize
+from starlens.sources.folders import Store, materialize, scratch_space
 
 EM_STEPS = 200
 # Half an observation on each side keeps every rate strictly between 0 and 1.
@@ -30,6 +31,8 @@ SMOOTHING = 0.5
 ON_BOTH_SIDES = "left_rows > 0 AND right_rows > 0"
 # The pairs of different value sets, one from each side, within a group of such sets.
 SET_PAIRS = "double(count_if(left_rows > 0)) * count_if(right_rows > 0) AS pairs"
+# Those of them in which neither set has an equal on the other side.
+UNEQUAL_PAIRS = "double(count_if(right_rows = 0)) * count_if(left_rows = 0)"
 WEIGHTS = """attribute string, match_agreement double, chance_agreement double,
     agreement_weight double, disagreement_weight double"""
 
@@ -64,44 +67,49 @@ def link_records(
     group: str,
     compared: Sequence[str],
     id_column: str,
-    min_probability: float = 0.4,
+    min_probability: float = 0.0,
 ) -> Linkage:
     """Link records of the same ``group`` that differ in at most one of the ``compared`` columns.
 
-    Equal records are paired first, and those without an equal by their best near match. A link
-    has both ids, the group, the ``differing`` column or null, the pair's ``match_weight`` in bits,
-    and the ``probability`` that it is right, which allows for the size of the group and for
-    equally good rivals. No link below ``min_probability`` is made. That must be at least 1/3, the
-    most that any of three or more rivals can reach, so such rivals never need pairing.
+    Equal records are paired first, the k-th of one side with the k-th of the other, however many
+    there are. All that are left over then go to their best near match. A link has both ids, the
+    group, the ``differing`` column or null, the pair's ``match_weight`` in bits, and the
+    ``probability`` that it is right, which allows for the size of the group and for equally good
+    rivals. No link below ``min_probability`` is made.
     """
-    if min_probability < 1 / 3:
-        raise ValueError("min_probability must be at least 1/3")
-    sets = materialize(_value_sets(both_sides(left, right), [group, *compared], id_column))
-    blocks, sizes, agreeing = in_parallel(
-        left.sparkSession,
-        partial(materialize, _shared_blocks(sets, group, compared)),
-        partial(measured, _group_sizes(sets, group)),
-        partial(_agreeing_pairs, sets, group, compared),
-    )
-    model = _fit(_pairs_per_slot(blocks, len(compared) + 1), agreeing, sizes)
-
-    # Before looking at the values, a record's partner is any of the larger side's, if it has one.
-    ratio = f"array({literal_list(model.likelihood_ratios())})[slot]"
-    odds = f"{ratio} * {literal(model.overlap)} / larger"
-    candidates = attach(_pair_off(blocks, group), sizes, [group], nulls_match=True).selectExpr(
-        "id_x",
-        "id_y",
-        quoted(group),
-        f"get(array({literal_list(compared)}), slot) AS differing",
-        f"log2({ratio}) AS match_weight",
-        f"{odds} / (1 + rivals * {odds}) AS probability",
-    )
-    likely = candidates.where(f"probability >= {literal(min_probability)}")
-    near_links = _best_partners(likely.where("differing IS NOT NULL"))
-    links = union_all([likely.where("differing IS NULL"), *near_links])
+    spark, columns = left.sparkSession, [group, *compared]
+    records = both_sides(left, right).select(F.col(id_column).alias("id"), "is_left", *columns)
+    with scratch_space(spark) as store:
+        sets = store(side_counts(records, columns))
+        blocks, sizes, agreeing = in_parallel(
+            spark,
+            partial(store, _shared_blocks(sets, group, compared)),
+            partial(store, _group_sizes(sets, group)),
+            partial(_agreeing_pairs, sets, group, compared),
+        )
+        model = _fit(_pairs_per_slot(blocks, len(compared) + 1), agreeing, sizes)
+
+        # Before looking at the values, a record's partner, if any, is any of the larger side's.
+        ratio = f"array({literal_list(model.likelihood_ratios())})[slot]"
+        odds = f"{ratio} * {literal(model.overlap)} / larger"
+        scored = attach(blocks, sizes.drop("pairs"), [group], nulls_match=True).selectExpr(
+            *BLOCK,
+            quoted(group),
+            f"get(array({literal_list(compared)}), slot) AS differing",
+            f"log2({ratio}) AS match_weight",
+            f"{odds} / (1 + greatest(left_rows, right_rows) * {odds}) AS probability",
+        )
+        likely = store(scored.where(f"probability >= {literal(min_probability)}"))
+
+        def seats(blocked: DataFrame) -> DataFrame:
+            return store(attach(blocked.select(*BLOCK, "is_left", "id"), likely, BLOCK, "inner"))
+
+        equal = store(_pair_off(seats(exact_blocks(records, [*compared, group]))))
+        near = _best_partners(seats(near_blocks(_unlinked(records, equal), [group], compared)), store)
+        links = materialize(union_all([equal, *near]))
     return Linkage(
         links.withColumnsRenamed({"id_x": f"{id_column}_x", "id_y": f"{id_column}_y"}),
-        local_rows(left.sparkSession, zip(compared, *model.weights()), WEIGHTS),
+        local_rows(spark, zip(compared, *model.weights()), WEIGHTS),
     )
 
 
@@ -116,30 +124,28 @@ def _fit(observed: np.ndarray, agreeing: np.ndarray, sizes: DataFrame) -> _Model
     return _Model(agreement, chance, overlap=min(matches / (capacity or 1), 1.0))
 
 
-def _value_sets(records: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
-    """The different sets of values, each with its number and its extreme ids on both sides."""
-    key = quoted(id_column)
-    ids = {"x": f"if(is_left, {key}, NULL)", "y": f"if(is_left, NULL, {key})"}
-    extremes = (f"{end}({ids[side]}) AS {end}_{side}" for end in ("min", "max") for side in "xy")
-    return side_counts(records, columns, *exprs(*extremes))
-
-
 def _shared_blocks(sets: DataFrame, group: str, compared: Sequence[str]) -> DataFrame:
-    """The blocks with records of both sides. Equal records have the slot after the last column."""
-    extremes = (f"{end}({end}_{side}) AS {end}_{side}" for end in ("min", "max") for side in "xy")
-    counts = ("sum(left_rows) AS left_rows", "sum(right_rows) AS right_rows", SET_PAIRS)
+    """The blocks with records of both sides. Equal records have the slot after the last column.
+
+    A near block counts the records that are left over once the equal ones are paired.
+    """
     near = (
-        near_blocks(sets.where(f"NOT ({ON_BOTH_SIDES})"), [group], compared)
+        near_blocks(sets.where("left_rows <> right_rows"), [group], compared)
         .groupBy(*BLOCK, group, "slot")
-        .agg(*exprs(*counts, *extremes))
+        .agg(
+            F.expr("sum(greatest(left_rows - right_rows, 0)) AS left_rows"),
+            F.expr("sum(greatest(right_rows - left_rows, 0)) AS right_rows"),
+            F.expr(f"{UNEQUAL_PAIRS} AS pairs"),
+        )
     )
-    equal = sets.drop(*compared).selectExpr("*", f"{len(compared)} AS slot", "1D AS pairs")
-    return near.drop(*BLOCK).unionByName(equal).where(ON_BOTH_SIDES)
+    equal = exact_blocks(sets, [*compared, group]).drop(*compared)
+    equal = equal.selectExpr("*", f"{len(compared)} AS slot", "1D AS pairs")
+    return near.unionByName(equal).where(ON_BOTH_SIDES)
 
 
 def _group_sizes(sets: DataFrame, group: str) -> DataFrame:
     sides = "count_if(left_rows > 0), count_if(right_rows > 0)"
-    unequal_pairs = "double(count_if(right_rows = 0)) * count_if(left_rows = 0) AS unequal_pairs"
+    unequal_pairs = f"{UNEQUAL_PAIRS} AS unequal_pairs"
     extremes = (f"least({sides}) AS smaller", f"greatest({sides}) AS larger")
     return sets.groupBy(group).agg(*exprs(SET_PAIRS, unequal_pairs, *extremes))
 
@@ -157,14 +163,21 @@ def _pairs_per_slot(counted: DataFrame, slots: int) -> np.ndarray:
     return np.array([totals.get(slot, 0) for slot in range(slots)])
 
 
-def _pair_off(blocks: DataFrame, group: str) -> DataFrame:
-    """Pair first with first, and second with second, in the blocks with at most two a side."""
-    pairs = [
-        {"id_x": "min_x", "id_y": "min_y", "is_new": "true"},
-        {"id_x": "max_x", "id_y": "max_y", "is_new": "least(left_rows, right_rows) = 2"},
-    ]
-    rivals = F.expr("greatest(left_rows, right_rows) AS rivals")
-    return blocks.select(group, "slot", rivals, as_rows(pairs)).where("rivals <= 2 AND is_new")
+def _pair_off(seats: DataFrame) -> DataFrame:
+    """In each block, pair the two sides' records in order of id.
+
+    Both the numbering and the join on block and number share a huge block among many tasks.
+    """
+    numbered = assign_ids(seats, "id", "turn", by=[*BLOCK, "is_left"])
+    firsts = numbered.where("is_left").withColumnRenamed("id", "id_x").drop("is_left")
+    seconds = numbered.where("NOT is_left").selectExpr(*BLOCK, "turn", "id AS id_y")
+    pairs = firsts.join(seconds, [*BLOCK, "turn"]).drop(*BLOCK, "turn")
+    return pairs.select("id_x", "id_y", *pairs.drop("id_x", "id_y").columns)
+
+
+def _unlinked(records: DataFrame, links: DataFrame) -> DataFrame:
+    taken = both_sides(*(links.selectExpr(f"{side} AS id") for side in ("id_x", "id_y")))
+    return attach(records, taken, ["id", "is_left"], "left_anti")
 
 
 def _pattern_shares(agreement: np.ndarray) -> np.ndarray:
@@ -183,8 +196,8 @@ def _learn_agreement(observed: np.ndarray, by_chance: np.ndarray) -> tuple[np.nd
     return agreement, float(matches)
 
 
-def _best_partners(candidates: DataFrame) -> list[DataFrame]:
-    """Accept the pairs that are best for both their records, drop their rivals, and repeat.
+def _best_partners(seats: DataFrame, store: Store) -> list[DataFrame]:
+    """Accept the pairs that are best for both their records, pair off the rest anew, and repeat.
 
     A record has at most one candidate per column, so the windows are tiny. Ties go by a hash,
     because in order of id a chain of equally good pairs would settle only one pair per pass.
@@ -194,11 +207,10 @@ def _best_partners(candidates: DataFrame) -> list[DataFrame]:
         f"row_number() OVER (PARTITION BY {side} ORDER BY {order}) = 1" for side in ("id_x", "id_y")
     )
     accepted = []
-    while True:
-        judged = materialize(candidates.selectExpr("*", f"{best} AS best"))
-        accepted.append(judged.where("best").drop("best"))
-        candidates = judged.where("NOT best").drop("best")
-        for side in ("id_x", "id_y"):
-            candidates = attach(candidates, accepted[-1].select(side), [side], "left_anti")
-        if candidates.isEmpty():
-            return accepted
+    while not seats.isEmpty():
+        judged = _pair_off(seats).selectExpr("*", f"{best} AS best")
+        accepted.append(store(judged.where("best").drop("best")))
+        left = _unlinked(seats, accepted[-1])
+        contested = side_counts(left, BLOCK).where(ON_BOTH_SIDES).select(*BLOCK)
+        seats = store(attach(left, contested, BLOCK, "left_semi"))
+    return accepted

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starlens.functions.numbers import zero_if_tiny
 from starlens.functions.sql import exprs
 from starlens.functions.statistics import pearson
+from starlens.operators.absence import with_absence
+from starlens.operators.frames import union_all
 from starlens.operators.joins import attach, merge_on_keys
 from starlens.operators.linkage import link_records
 from starlens.operators.matching import both_sides, near_groups, near_pairs, side_counts
@@ -37,6 +39,18 @@ def merge_course_files(spark: SparkSession, math_path: str, language_path: str)
     return merge_on_keys(math, language, MATCH_ATTRIBUTES)
 
 
+def merge_two_files(
+    spark: SparkSession,
+    data_dir: str,
+    math_file: str,
+    language_file: str,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge two semicolon-separated course files of a folder into ``merged_courses``."""
+    merged = merge_course_files(spark, f"{data_dir}/{math_file}", f"{data_dir}/{language_file}")
+    return TableStore(spark, output_dir).write("merged_courses", merged)
+
+
 def course_files_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +102,21 @@ def course_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def course_certain_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each form is certainly ``absent`` from the other course, or leave that open.
+
+    Here a missing answer means unknown, so it rules out no partner and confirms none. A form
+    without a school or without any answer is nobody's possible partner, and stays open itself.
+    """
+    forms = both_sides(*_courses(spark, data_dir)).drop(*RESULTS)
+    answered = " OR ".join(f"{name} IS NOT NULL" for name in ANSWERS)
+    usable = f"school IS NOT NULL AND ({answered})"
+    judged = with_absence(forms.where(usable), ANSWERS, ["school"])
+    return union_all([judged, forms.where(f"NOT ({usable})")]).selectExpr(
+        f"{_course('is_left')} AS course", "row_id", "school", "absent"
+    )
+
+
 def course_grade_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare per school the two grades of the pupils whose forms match unambiguously."""
     grades = exprs(
@@ -130,14 +159,16 @@ def course_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_match_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.0
 ) -> DataFrame:
     """Link the two courses' forms one to one, each link with the probability that it is right.
 
     ``differing`` names the one answer, if any, in which the two forms differ. ``match_weights``
-    tells how much agreement on each answer was learned to say.
+    tells how much agreement on each answer was learned to say. By default every form that has a
+    possible partner gets one; raise ``min_probability`` to keep only the likelier links.
     """
-    linkage = link_records(*_courses(spark, data_dir), "school", ANSWERS, "row_id")
+    math, language = _courses(spark, data_dir)
+    linkage = link_records(math, language, "school", ANSWERS, "row_id", min_probability)
     TableStore(spark, output_dir).write("match_weights", linkage.weights)
     return linkage.links
 

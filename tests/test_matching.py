@@ -1,15 +1,16 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
+from starlens.operators.absence import not_in_subquery
 from starlens.operators.components import connected_components
 from starlens.operators.linkage import link_records
 from starlens.plans import courses
 from starlens.schema import COURSES
 from starlens.sources.store import TableStore
-from tests.support import read_records, rows
+from tests.support import read_records, rows, write_tables
 
 
 def groups_of(nodes, edges):
@@ -70,7 +71,7 @@ def test_linkage_recovers_known_pairs_and_the_unreliable_answer(frame):
             person[1] += 1
     right = [(n, *person) for n, person in enumerate(people) if n >= 400]
     schema = ", ".join(f"{name} int" for name in ["id", "school", *columns])
-    linkage = link_records(frame(schema, left), frame(schema, right), "school", columns, "id")
+    linkage = link_records(frame(schema, left), frame(schema, right), "school", columns, "id", 0.4)
 
     links = linkage.links.collect()
     correct = sum(link.id_x == link.id_y for link in links)
@@ -96,7 +97,41 @@ def test_course_links_are_one_to_one_and_name_their_difference(spark, request, d
         assert x["school"] == y["school"] == link.school
         differing = [name for name in courses.ANSWERS if x[name] != y[name]]
         assert (differing or [None]) == [link.differing]
-        assert 0.2 <= link.probability <= 1
+        assert 0 < link.probability <= 1
+    for link in links:
+        del math[link.row_id_x], language[link.row_id_y]
+    for x, y in product(math.values(), language.values()):
+        assert x["school"] != y["school"] or sum(x[name] != y[name] for name in courses.ANSWERS) > 1
+
+
+def test_equal_forms_pair_off_and_the_leftover_takes_a_near_match(spark, sample_data, tmp_path):
+    math, language = (read_records(sample_data, course) for course in COURSES)
+    form = math[0] | {"school": "twins"}
+    math += [form | {"row_id": -n} for n in (1, 2, 3, 4)]
+    language += [form | {"row_id": -n} for n in (11, 12, 13)] + [form | {"row_id": -14, "age": 99}]
+    data_dir = write_tables(tmp_path, course_math=math, course_language=language)
+    links = rows(courses.course_match_model(spark, data_dir).where("school = 'twins'"))
+    pairs = [(-4, -13, None), (-3, -12, None), (-2, -11, None), (-1, -14, "age")]
+    assert [(x, y, differing) for x, y, _, differing, *_ in links] == pairs
+    assert [link[-1] for link in links] == pytest.approx([1 / 4] * 3 + [1], abs=0.02)
+    likely = courses.course_match_model(spark, data_dir, min_probability=0.4)
+    assert likely.count() > 100 and likely.where("probability < 0.4").isEmpty()
+
+
+def test_a_huge_block_of_blank_forms_is_linked_whole(spark):
+    blank = spark.range(30_000).selectExpr("id", "1 AS school", "int(NULL) AS a", "int(NULL) AS b")
+    links = link_records(blank, blank.where("id >= 5000"), "school", ["a", "b"], "id").links
+    assert rows(links.selectExpr("count(*)", "count_if(id_y = id_x + 5000)")) == [(25_000, 25_000)]
+
+
+@pytest.mark.parametrize("others", [[], [(1, 1), (2, 2)], [(1, None), (2, 2)], [(None, None)]])
+def test_not_in_treats_nulls_as_sql_does(spark, frame, others):
+    left = frame("a int, b int", [*product([None, 1, 2, 3], repeat=2)] * 2)
+    right = frame("x int, y int", others)
+    for columns, inner in ((["a", "b"], ["x", "y"]), (["b"], ["y"])):
+        condition = f"({', '.join(columns)}) NOT IN (SELECT {', '.join(inner)} FROM {{right}})"
+        wanted = spark.sql(f"SELECT * FROM {{left}} WHERE {condition}", left=left, right=right)
+        assert rows(not_in_subquery(left, columns, right.select(*inner))) == rows(wanted)
 
 
 def test_the_course_job_writes_the_pairs_that_it_counts(spark, odd_data, tmp_path):

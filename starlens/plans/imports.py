@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlens.functions.fields import WHOLE_NUMBER
 from starlens.functions.sql import exprs, literal, literal_list
 from starlens.operators.frames import spread, union_labelled
-from starlens.operators.joins import attach
+from starlens.operators.joins import anti_join, attach
 from starlens.operators.numbering import assign_ids
 from starlens.rules import LABEL_LENGTHS
 from starlens.schema import ATTRIBUTE_TYPES, ATTRIBUTES, COURSES, FORM_TYPES, STAGING_COLUMNS
@@ -24,9 +24,9 @@ from starlens.sources.delimited import (
     read_lines,
     split_lines,
 )
-from starlens.sources.folders import materialize, write_routed
+from starlens.sources.folders import exists, materialize, stored_briefly
 from starlens.sources.store import Database, TableStore
-from starlens.sources.tables import scan_table
+from starlens.sources.tables import scan_table, table_location
 
 STUDENT_FEED = "students"
 STUDENT_LINE = LineFormat(
@@ -76,20 +76,23 @@ def load_course_forms(
     Returns the forms by course, and the rejected lines. A form's ``row_id`` is its line's id.
     """
     delivered = spread(data_lines(lines, *COURSES).drop("school", "sent_at"), "line_id")
-    parsed = parse_lines(delivered, COURSE_LINE).withColumnRenamed("line_id", "row_id")
-    route = F.expr("if(rejection IS NULL, feed, 'rejected')")
-    with write_routed(parsed, route, store.path) as routed:
-        rejected = routed.rows("rejected").withColumnRenamed("row_id", "line_id")
-        rejected = store.write("rejected_course_lines", rejected.select(*QUARANTINE_COLUMNS))
-        forms = {course: store.publish(course, routed) for course in COURSES}
-    return {course: df.select("row_id", *FORM_TYPES) for course, df in forms.items()}, rejected
+    with stored_briefly(parse_lines(delivered, COURSE_LINE), store.path) as parsed:
+        accepted = parsed.where("rejection IS NULL").withColumnRenamed("line_id", "row_id")
+        tables = {
+            course: accepted.where(F.col("feed") == course).select("row_id", *FORM_TYPES)
+            for course in COURSES
+        }
+        rejected = parsed.where("rejection IS NOT NULL").select(*QUARANTINE_COLUMNS)
+        tables = store.write_all(tables | {"rejected_course_lines": rejected})
+    return {course: tables[course] for course in COURSES}, tables["rejected_course_lines"]
 
 
 def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the text files ``<data_dir>/<feed>/<school>/<file>`` as the table ``import_lines``.
+    """Add the text files ``<data_dir>/<feed>/<school>/<file>`` to the table ``import_lines``.
 
     The feeds are students, course_math and course_language. This is the first step for files on
-    disk; the jobs that load files take its output folder as their input.
+    disk; the jobs that load files, batch or streaming, take its output folder as their input.
+    Returns the lines added. A file whose name was received before is not taken again.
     """
     path = "split(url_decode(replace(file, '+', '%2B')), '/')"
     lines = read_lines(spark, data_dir).selectExpr("*", f"slice({path}, -3, 3) AS place")
@@ -102,7 +105,13 @@ def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "CAST(modified AS TIMESTAMP_NTZ) AS sent_at",
         "line_text",
     )
-    return TableStore(spark, output_dir).write("import_lines", received)
+    store = TableStore(spark, output_dir)
+    if exists(spark, table_location(spark, store.path, "import_lines")):
+        known = scan_table(spark, store.path, "import_lines")
+        (highest,) = known.agg(F.max("line_id")).first()
+        new = anti_join(received, known, ["file_name"]).select(*received.columns)
+        received = new.withColumn("line_id", F.col("line_id") + (highest or 0))
+    return store.append("import_lines", received)
 
 
 def staging_import(

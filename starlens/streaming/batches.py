@@ -18,11 +18,14 @@ from pyspark.sql.types import StructType
 from starlens.operators.frames import local_rows
 from starlens.sources.folders import (
     OwnFolder,
+    exists,
     finished_folders,
     new_folder,
+    remembered,
     write_folder,
     write_routed,
 )
+from starlens.sources.tables import stream_location, table_location
 
 # The id under which a table's starting rows are stored; Spark counts batches from 0.
 START = -1
@@ -148,6 +151,16 @@ class Stream(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, "stream")
 
+    def as_first_seen(self, data_dir: str, name: str) -> DataFrame:
+        """A table as a stream, always in the version that was current when the job first ran."""
+        return stream_location(self.spark, self._first_location(data_dir, name), name)
+
+    def follow(self, data_dir: str, name: str) -> DataFrame:
+        """A growing table as a stream. One that was replaced would count twice, and is refused."""
+        if self._first_location(data_dir, name) != table_location(self.spark, data_dir, name):
+            raise ValueError(f"{name} was replaced since {self.folder} began; use a new folder")
+        return self.as_first_seen(data_dir, name)
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job, which runs before the rows are handed over in batches."""
         return source
@@ -182,3 +195,9 @@ class Stream(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(source).awaitTermination()
         return self.result()
+
+    def _first_location(self, data_dir: str, name: str) -> str:
+        current = table_location(self.spark, data_dir, name)
+        if not exists(self.spark, current):
+            raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+        return remembered(self.spark, f"{self.folder}/sources/{name}", current)

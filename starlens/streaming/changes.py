@@ -7,26 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.labels import normalized
 from starlens.functions.rows import is_complete
 from starlens.functions.sql import exprs
-from starlens.operators.frames import union_all
-from starlens.operators.joins import attach
 from starlens.operators.quality import negative_rules
-from starlens.plans.staging import IS_DELETE, NEWEST_FIRST, changed_students, latest_changes
+from starlens.plans.staging import IS_DELETE, changed_students, latest_changes
 from starlens.rules import ALLOWED_VALUES
-from starlens.schema import ATTRIBUTES, ID, MEASURE, MEASURES, TABLES, TEXT, TIME, struct_of
-from starlens.sources.folders import stored_briefly
-from starlens.sources.tables import scan_staging, stream_table
-from starlens.streaming.batches import START, BatchTable, Stream, commit_state
+from starlens.schema import ATTRIBUTES, MEASURES, TABLES
+from starlens.streaming.batches import BatchTable, Stream, commit_state
+from starlens.streaming.revisions import signed_revisions
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 DAILY_COUNTS = ("changes", "deletes", "late", "incomplete", "negative", "unlisted_gender")
-SCORE_CHANGE = struct_of(
-    student_id=ID, change_id=ID, change_type=TEXT, changed_at=TIME, school=TEXT, exam_score=MEASURE
-)
 SCHOOL_TOTALS = "school string, students bigint, scored bigint, hundredths bigint"
 
 
@@ -46,31 +39,38 @@ class StudentUpsert(Stream):
 
 
 class SchoolScores(Stream):
-    """Keeps per-school ``totals`` current, starting from a staging table that does not change.
+    """Keeps per-school ``totals`` current, from a stream of staged students and their changes.
 
-    For each student in a batch, the row that counted before is taken off its school and the row
-    that counts now is put on. Scores are summed in whole hundredths, so that one which is taken
-    off leaves no rounding error behind.
+    Each student's school and score are in Spark's keyed state. When a change wins, the row that
+    counted before is taken off its school and the new one is put on. Scores are summed in whole
+    hundredths, so that one which is taken off leaves no rounding error behind.
     """
 
-    def __init__(self, spark: SparkSession, staging: DataFrame, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.staged = staging.selectExpr("student_id", "school", "exam_score", "'' AS change_type")
-        self.latest = BatchTable(spark, f"{self.folder}/students", SCORE_CHANGE, latest_changes)
         self.totals = BatchTable(spark, f"{self.folder}/schools", SCHOOL_TOTALS, _sum_by_key)
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.totals.replace(START, _school_totals(self.staged.selectExpr("*", "1 AS sign")))
-        return super().start(source, every)
-
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*SCORE_CHANGE.names)
+        """A staged row is a change without a time, which every real change outranks."""
+        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', changed_at)"
+        revisions = source.selectExpr(
+            "student_id",
+            f"coalesce({micros}, {-(2**63)}L) AS changed_at",
+            "coalesce(change_id, 0) AS change_id",
+            "school",
+            f"int(({IS_DELETE}) IS NOT TRUE) AS students",
+            "int(exam_score IS NOT NULL) AS scored",
+            "coalesce(int(exam_score * 100), 0) AS hundredths",
+        )
+        return signed_revisions(revisions, "student_id", ["changed_at", "change_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with stored_briefly(latest_changes(batch), self.folder) as arrived:
-            # The totals go first, because they need the students as they were before this batch.
-            self.totals.add(batch_id, self._adjustments(arrived))
-            self.latest.add(batch_id, arrived)
+        if self.totals.has(batch_id):
+            commit_state(batch)
+        else:
+            signed = (f"sign * {name} AS {name}" for name in ("students", "scored", "hundredths"))
+            adjustments = batch.where("students = 1").selectExpr("school", *signed)
+            self.totals.add(batch_id, _sum_by_key(adjustments))
 
     def result(self) -> DataFrame:
         current = self.totals.read().where("students > 0")
@@ -78,17 +78,6 @@ class SchoolScores(Stream):
             "school", "students", "scored", "try_divide(hundredths, 100 * scored) AS mean_score"
         )
 
-    def _adjustments(self, arrived: DataFrame) -> DataFrame:
-        """A student has at most one version per stored part, so the windows are tiny."""
-        known = union_all([self.latest.rows_of(self.latest.parts), self.staged])
-        touched = attach(known, arrived.select("student_id"), ["student_id"], "left_semi")
-        versions = union_all([touched.selectExpr("*", "true AS known"), arrived])
-        so_far = f"(PARTITION BY student_id ORDER BY {NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
-        counts_now = f"count(*) OVER {so_far} = 1"
-        counted_before = f"known IS TRUE AND count(known) OVER {so_far} = 1"
-        sign = f"int({counts_now}) - int({counted_before}) AS sign"
-        return _school_totals(versions.selectExpr("*", sign))
-
 
 class DailyQuality(Stream):
     """Keeps ``daily`` counts of the changes and their faults, counting each change once."""
@@ -136,35 +125,29 @@ def stream_student_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of each corrected student's current row up to date from the change stream."""
-    changes = stream_table(spark, data_dir, "student_changes")
-    return StudentUpsert(spark, output_dir).catch_up(changes)
+    job = StudentUpsert(spark, output_dir)
+    return job.catch_up(job.follow(data_dir, "student_changes"))
 
 
 def stream_school_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each school's student count and mean score live while corrections stream in."""
-    job = SchoolScores(spark, scan_staging(spark, data_dir), output_dir)
-    return job.catch_up(stream_table(spark, data_dir, "student_changes"))
+    """Keep each school's student count and mean score live while corrections stream in.
+
+    The job stays with the staging table that it began with, even if the log is applied to it.
+    """
+    job = SchoolScores(spark, output_dir)
+    staged = job.as_first_seen(data_dir, "student_staging")
+    changes = job.follow(data_dir, "student_changes")
+    return job.catch_up(changes.unionByName(staged, allowMissingColumns=True))
 
 
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count per day the changes, and those that are deletes, late, incomplete or invalid."""
-    changes = stream_table(spark, data_dir, "student_changes")
-    return DailyQuality(spark, output_dir).catch_up(changes)
-
-
-def _school_totals(signed: DataFrame) -> DataFrame:
-    counted = signed.where(f"sign <> 0 AND NOT {IS_DELETE}").groupBy("school")
-    return counted.agg(
-        *exprs(
-            "sum(sign) AS students",
-            "sum(if(exam_score IS NULL, 0, sign)) AS scored",
-            "sum(sign * coalesce(int(exam_score * 100), 0)) AS hundredths",
-        )
-    )
+    job = DailyQuality(spark, output_dir)
+    return job.catch_up(job.follow(data_dir, "student_changes"))
 
 
 def _sum_by_key(rows: DataFrame) -> DataFrame:

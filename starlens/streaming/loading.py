@@ -23,7 +23,7 @@ from starlens.schema import (
     struct_of,
 )
 from starlens.sources.delimited import parse_lines
-from starlens.sources.tables import scan_dimensions, stream_table
+from starlens.sources.tables import scan_dimensions
 from starlens.streaming.batches import BatchTable, Stream, add_routed
 
 IMPORTED = struct_of(line_id=ID, student_id=ID, **ATTRIBUTE_TYPES, school=TEXT)
@@ -97,7 +97,8 @@ def stream_staging_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load student files into staging as they arrive, each line exactly once."""
-    return StagingImport(spark, output_dir).catch_up(stream_table(spark, data_dir, "import_lines"))
+    job = StagingImport(spark, output_dir)
+    return job.catch_up(job.follow(data_dir, "import_lines"))
 
 
 def stream_fact_append(
@@ -105,4 +106,4 @@ def stream_fact_append(
 ) -> DataFrame:
     """Turn arriving students into facts, and hold back those for whom a dimension has no member."""
     job = FactAppend(spark, scan_dimensions(spark, data_dir, REQUIRED_DIMENSIONS), output_dir)
-    return job.catch_up(stream_table(spark, data_dir, "student_staging"))
+    return job.catch_up(job.follow(data_dir, "student_staging"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.sql import exprs
 from starlens.functions.statistics import pearson
+from starlens.operators.frames import local_rows
 from starlens.operators.melting import for_every_column, melt
 from starlens.schema import NUMERIC_ATTRIBUTES
-from starlens.sources.tables import stream_table
-from starlens.streaming.batches import BatchTable, Stream, commit_state
+from starlens.streaming.batches import START, BatchTable, Stream, commit_state
 
 PROFILE = """column_name string, n bigint, nulls bigint, mean double, deviation double,
     minimum double, maximum double, r double"""
@@ -24,6 +25,11 @@ class RunningProfile(Stream):
         super().__init__(spark, folder)
         self.profile = BatchTable(spark, f"{self.folder}/profile", PROFILE)
 
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        nothing_yet = [(name, 0, 0) for name in NUMERIC_ATTRIBUTES]
+        self.profile.replace(START, local_rows(self.spark, nothing_yet, PROFILE))
+        return super().start(source, every)
+
     def prepare(self, source: DataFrame) -> DataFrame:
         numbers = source.selectExpr(*(f"double({name}) AS {name}" for name in NUMERIC_ATTRIBUTES))
         columns = melt(numbers, NUMERIC_ATTRIBUTES, ["exam_score"]).groupBy("slot")
@@ -55,5 +61,5 @@ def stream_running_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each numeric attribute's summary, and its correlation with the exam score, current."""
-    students = stream_table(spark, data_dir, "student_staging")
-    return RunningProfile(spark, output_dir).catch_up(students)
+    job = RunningProfile(spark, output_dir)
+    return job.catch_up(job.follow(data_dir, "student_staging"))

@@ -3,51 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
 
-from starlens.operators.frames import union_all
-from starlens.operators.joins import attach, merge_on_keys
-from starlens.operators.matching import both_sides
-from starlens.schema import COURSES, ID, INT, MATCH_ATTRIBUTES, MATCH_TYPES, TEXT, struct_of
-from starlens.sources.tables import stream_table
-from starlens.streaming.batches import BatchTable, Stream
+from starlens.operators.matching import BLOCK, both_sides, exact_blocks
+from starlens.schema import COURSES, ID, INT, MATCH_ATTRIBUTES, TEXT, struct_of
+from starlens.sources.folders import remembered
+from starlens.streaming.batches import BatchTable, Stream, commit_state
 
-FORM = struct_of(is_left=BooleanType(), row_id=ID, **MATCH_TYPES, grade=INT)
 PAIR = struct_of(row_id_x=ID, row_id_y=ID, school=TEXT, grade_x=INT, grade_y=INT)
+# Equal forms are shared among the square of this many tasks, and each is stored this many times.
+GRID = 4
 
 
 class CoursePairs(Stream):
     """Appends each pair of matching forms to ``pairs`` in the batch that brings its second form.
 
-    No form ever expires. A stream-stream join would hold them all in state, with equal forms in a
-    single task. Here they are kept in the table ``forms``, and only those whose answers occur in
-    the batch are merged, with the hot keys split.
+    This is Spark's stream-stream join without expiry, so a batch touches only its own keys. Each
+    key is cut into a grid. A mathematics form takes one row of it and a language form one column,
+    and so any two meet in exactly one tile. A folder keeps the ``grid`` that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, grid: int = GRID) -> None:
         super().__init__(spark, folder)
-        self.forms = BatchTable(spark, f"{self.folder}/forms", FORM)
+        self.grid = int(remembered(spark, f"{self.folder}/grid", str(grid)))
         self.pairs = BatchTable(spark, f"{self.folder}/pairs", PAIR)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.select(*FORM.names)
+        forms = exact_blocks(source, MATCH_ATTRIBUTES)
+        own, every = f"pmod(hash(row_id), {self.grid})", f"explode(sequence(0, {self.grid - 1}))"
+        math = forms.where("is_left").selectExpr(
+            *BLOCK, f"{own} AS x", f"{every} AS y", "row_id AS row_id_x", "grade AS grade_x", "school"
+        )
+        language = forms.where("NOT is_left").selectExpr(
+            *BLOCK, f"{every} AS x", f"{own} AS y", "row_id AS row_id_y", "grade AS grade_y"
+        )
+        return math.join(language, [*BLOCK, "x", "y"]).select(*PAIR.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.forms.add(batch_id, batch)
         if self.pairs.has(batch_id):
-            return
-        *earlier, latest = self.forms.parts
-        new = self.forms.rows_of([latest])
-        sides = [(new, new)]
-        if earlier:
-            old, answers = self.forms.rows_of(earlier), new.select(*MATCH_ATTRIBUTES).distinct()
-            old = attach(old, answers, MATCH_ATTRIBUTES, "left_semi", nulls_match=True)
-            sides = [(new, new.unionByName(old)), (old, new)]
-        pairs = union_all(
-            merge_on_keys(math.where("is_left"), language.where("NOT is_left"), MATCH_ATTRIBUTES)
-            for math, language in sides
-        )
-        self.pairs.add(batch_id, pairs.select(*PAIR.names))
+            commit_state(batch)
+        else:
+            self.pairs.add(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -57,5 +52,5 @@ def stream_course_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match the forms of both courses as they arrive, in either order and any time apart."""
-    forms = both_sides(*(stream_table(spark, data_dir, course) for course in COURSES))
-    return CoursePairs(spark, output_dir).catch_up(forms)
+    job = CoursePairs(spark, output_dir)
+    return job.catch_up(both_sides(*(job.follow(data_dir, course) for course in COURSES)))

@@ -1,18 +1,22 @@
 """The streams get their rows shuffled and in instalments, and are stopped in the middle of one."""
 
 import random
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starlens.jobs import all_jobs
-from starlens.schema import DIMENSIONS
+from starlens.operators.matching import both_sides
+from starlens.plans.imports import receive_files
+from starlens.plans.staging import staging_apply_changes
+from starlens.schema import COURSES, DIMENSIONS, NUMERIC_ATTRIBUTES, TABLES
 from starlens.sources.tables import stream_table
 from starlens.streaming.batches import BatchTable
-from starlens.streaming.changes import DailyQuality, SchoolScores, StudentUpsert
-from starlens.streaming.loading import FactAppend, StagingImport
-from starlens.streaming.moments import RunningProfile
+from starlens.streaming.changes import DailyQuality, SchoolScores, StudentUpsert, stream_school_scores
+from starlens.streaming.loading import FactAppend, StagingImport, stream_staging_import
+from starlens.streaming.moments import RunningProfile, stream_running_profile
 from starlens.streaming.pairs import CoursePairs
 from tests.support import assert_same_rows, expected, read_records, rows, write_table
 
@@ -133,3 +137,62 @@ def test_folding_keeps_the_rows_and_bounds_the_folders(spark, frame, tmp_path):
         table.add(batch_id, frame("n bigint", [10**batch_id]))
         assert rows(table.read()) == [(int("1" * (batch_id + 1)),)]
         assert len(list(tmp_path.iterdir())) <= 4
+
+
+def test_each_delivery_reaches_the_stream_once(spark, tmp_path):
+    inbox, data_dir, output_dir = tmp_path / "inbox", str(tmp_path / "data"), str(tmp_path / "out")
+    (inbox / "students" / "A").mkdir(parents=True)
+    for score in (70, 80):
+        (inbox / "students" / "A" / f"{score}.csv").write_text(f"header\n{'1,' * 19}{score}\n")
+        assert receive_files(spark, str(inbox), data_dir).count() == 2
+        staging = stream_staging_import(spark, data_dir, output_dir)
+    assert rows(staging.select("student_id", "exam_score")) == [(1, 70), (2, 80)]
+
+
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="import_lines"):
+        stream_staging_import(spark, str(tmp_path))
+
+
+def test_the_profile_has_its_rows_before_any_student_arrives(spark, tmp_path):
+    (tmp_path / "student_staging.parquet").mkdir()
+    empty = [(name, 0, 0, *[None] * 5) for name in sorted(NUMERIC_ATTRIBUTES)]
+    assert rows(stream_running_profile(spark, str(tmp_path))) == empty
+
+
+def test_streams_notice_that_staging_was_replaced(spark, tmp_path):
+    data_dir, scores_dir, profile_dir = (str(tmp_path / name) for name in ("in", "scores", "profile"))
+    staged = [{"student_id": n, "school": "A", "exam_score": 10 * n} for n in (1, 2)]
+    write_table(tmp_path / "in" / "student_staging.parquet", "student_staging", staged)
+    (log := tmp_path / "in" / "student_changes.parquet").mkdir()
+    assert rows(stream_school_scores(spark, data_dir, scores_dir)) == [("A", 2, 2, 15)]
+    stream_running_profile(spark, data_dir, profile_dir)
+
+    move = {"change_id": 1, "change_type": "update", "changed_at": datetime(2025, 9, 1), "school": "B"}
+    write_table(log / "1.parquet", "student_changes", [staged[1] | move])
+    staging_apply_changes(spark, data_dir, data_dir)
+    resumed, fresh = (stream_school_scores(spark, data_dir, out) for out in (scores_dir, None))
+    assert rows(resumed) == rows(fresh) == [("A", 1, 1, 10), ("B", 1, 1, 20)]
+    with pytest.raises(ValueError, match="was replaced"):
+        stream_running_profile(spark, data_dir, profile_dir)
+
+
+def test_a_batch_reads_no_history_and_touches_only_its_own_state(spark, tmp_path, monkeypatch):
+    def arrivals(table: str, **constant):
+        for batch in range(6):
+            ids = range(1024 * batch, 1024 * batch + 50)
+            records = [dict.fromkeys(["row_id", "age", "student_id"], n) | constant for n in ids]
+            write_table(tmp_path / table / f"{batch}.parquet", table, records)
+        reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(tmp_path / table))
+
+    monkeypatch.delattr(BatchTable, "rows_of")
+    sources = {
+        CoursePairs(spark): both_sides(*map(arrivals, COURSES)),
+        SchoolScores(spark): arrivals("student_changes", change_id=1, change_type="insert"),
+    }
+    for job, source in sources.items():
+        query = job.start(source)
+        query.awaitTermination()
+        work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
+        assert work == work[:1] * 6

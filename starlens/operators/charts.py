@@ -1,4 +1,8 @@
-"""The numbers behind charts. Each result is small enough for a plotting tool to draw."""
+"""The numbers behind charts. Each result is small enough for a plotting tool to draw.
+
+Several charts start from the counts of each value. Give them the same stored ``frequencies`` to
+have the rows counted only once.
+"""
 
 from __future__ import annotations
 
@@ -45,7 +49,9 @@ def histogram_edges(df: DataFrame, column: str, edges: Sequence[int | float]) ->
     return df.select(as_rows(bins))
 
 
-def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
+def histogram_density(
+    df: DataFrame, column: str, bins: int = 100, frequencies: DataFrame | None = None
+) -> DataFrame:
     """Equal-width bins from the lowest to the highest value, with ``count`` and ``density``.
 
     A constant column gets the range of 0.5 to either side. Decimals and integers are put in their
@@ -53,7 +59,7 @@ def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
     """
     padding = "if(min(value) = max(value), 0.5, 0)"
     frequencies = attach_scalars(
-        _stored_frequencies(df, column),
+        _counted(df, column, frequencies),
         {"lo": F.expr(f"min(value) - {padding}"), "hi": F.expr(f"max(value) + {padding}")},
     )
     divide = "/" if is_floating(df.schema[column].dataType) else "DIV"
@@ -75,13 +81,15 @@ def histogram_density(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
     )
 
 
-def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
+def kernel_density(
+    df: DataFrame, column: str, points: int = 200, frequencies: DataFrame | None = None
+) -> DataFrame:
     """A Gaussian kernel estimate with Scott's bandwidth, as ``density`` at evenly spaced ``x``.
 
     The curve runs three bandwidths past the extremes. It takes a finite spread above zero to have
     one. Each distinct value adds its kernel, times its count, to the points that it reaches.
     """
-    frequencies = _stored_frequencies(df, column).selectExpr("double(value) AS value", "count")
+    frequencies = _counted(df, column, frequencies).selectExpr("double(value) AS value", "count")
     centred = attach_scalars(frequencies, {"mean": F.expr("sum(value * count) / sum(count)")})
     n, lowest, highest, squares = centred.selectExpr(
         "sum(count)", "min(value)", "max(value)", "sum(count * pow(value - mean, 2))"
@@ -109,13 +117,15 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def box_stats(
+    df: DataFrame, columns: Sequence[str], frequencies: DataFrame | None = None
+) -> DataFrame:
     """Quartiles, whiskers and the number of ``outliers`` for a box plot of each column.
 
     A whisker reaches the furthest value within 1.5 interquartile ranges of the box, and never
     lies inside the box.
     """
-    frequencies = cumulate(column_frequencies(df, columns), ["slot"])
+    frequencies = _cumulated(df, columns, frequencies)
     inside = "value BETWEEN lower_fence AND upper_fence"
     boxes = (
         join_per_column(frequencies, _fences(frequencies))
@@ -130,9 +140,14 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return boxes.select(slot_name(columns).alias("column_name"), "*").drop("slot")
 
 
-def box_outliers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def box_outliers(
+    df: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    frequencies: DataFrame | None = None,
+) -> DataFrame:
     """Every ``value`` beyond its column's whiskers, and on which ``side``: low or high."""
-    fences = _fences(cumulate(column_frequencies(df, columns), ["slot"]))
+    fences = _fences(_cumulated(df, columns, frequencies))
     limits = {row.slot: (row.lower_fence, row.upper_fence) for row in fences.collect()}
     cells = []
     for slot, name in enumerate(columns):
@@ -181,8 +196,17 @@ def bar_series(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _stored_frequencies(df: DataFrame, column: str) -> DataFrame:
-    return gather_if_small(materialize(value_frequencies(df.where(F.isnotnull(column)), column)))
+def _counted(df: DataFrame, column: str, frequencies: DataFrame | None) -> DataFrame:
+    if frequencies is None:
+        frequencies = materialize(value_frequencies(df.where(F.isnotnull(column)), column))
+    value = F.col("value").cast(df.schema[column].dataType)
+    return gather_if_small(frequencies).withColumn("value", value)
+
+
+def _cumulated(df: DataFrame, columns: Sequence[str], frequencies: DataFrame | None) -> DataFrame:
+    if frequencies is None:
+        return cumulate(column_frequencies(df, columns), ["slot"])
+    return cumulate(gather_if_small(frequencies), ["slot"])
 
 
 def _fences(frequencies: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.functions.numbers import band
@@ -42,11 +44,16 @@ def overall_pies(complete: DataFrame) -> DataFrame:
     )
 
 
-def scores_in_order(students: DataFrame, id_column: str) -> DataFrame:
+def scores_in_order(
+    students: DataFrame,
+    id_column: str,
+    score: str = "exam_score",
+    required: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
     """Each complete student's score and ``position``, from 0, among all students in id order."""
-    rows = students.select(id_column, "exam_score", is_complete(ATTRIBUTES).alias("complete"))
+    rows = students.select(id_column, score, is_complete(required).alias("_complete"))
     numbered = assign_ids(rows, id_column, "position", start=0)
-    return numbered.where("complete").select(id_column, "position", "exam_score")
+    return numbered.where("_complete").select(id_column, "position", score)
 
 
 def pie_chart_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
@@ -21,14 +23,16 @@ from starlens.operators.charts import (
     scatter_points,
 )
 from starlens.operators.cleaning import nan_as_null
-from starlens.operators.frames import union_labelled
+from starlens.operators.distributions import column_frequencies
+from starlens.operators.frames import numeric_columns, text_columns, union_labelled
 from starlens.operators.profiling import describe_numeric, null_counts, schema_info
 from starlens.plans.charts import SCATTER_FACTORS, overall_pies, scores_in_order
 from starlens.plans.cohorts import crosstabs_by_cohort, shares_by_cohort
 from starlens.plans.imports import student_fields
-from starlens.plans.profile import VARIABLES, summary_metrics, with_score_features
-from starlens.rules import STUDY_HOUR_EDGES
-from starlens.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES
+from starlens.plans.profile import SCORES, VARIABLES, summary_metrics, with_score_features
+from starlens.rules import COHORT_CROSSTABS, COHORT_SHARES, STUDY_HOUR_EDGES
+from starlens.schema import ATTRIBUTES, LABELS, NUMERIC_ATTRIBUTES
+from starlens.sources.folders import materialize
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_table
 
@@ -39,6 +43,68 @@ MEAN_SECTIONS = {
     "mean_by_activities": "extracurricular_activities",
 }
 
+# How to make each of a report's tables, by its name.
+Tables = dict[str, Callable[[], DataFrame]]
+
+
+def general_tables(
+    raw: DataFrame,
+    complete: DataFrame,
+    id_column: str,
+    columns: Sequence[str],
+    numbers: Sequence[str],
+    target: str | None,
+) -> Tables:
+    """The profile of the raw ``columns``, and the charts of the complete rows' ``numbers``."""
+    tables = {
+        "raw_columns": partial(schema_info, raw.select(*columns)),
+        "missing_after": partial(null_counts, complete.select(*columns)),
+    }
+    if numbers:
+        counts = materialize(column_frequencies(complete, numbers))
+        given = [name for name in numbers if name in columns]
+        tables |= {
+            "box_plots": partial(box_stats, complete, numbers, counts),
+            "box_plot_outliers": partial(box_outliers, complete, numbers, [id_column], counts),
+            "raw_numeric_summary": partial(describe_numeric, raw, given),
+            "correlations": partial(heatmap_cells, complete, numbers),
+        }
+    if target:
+        counts = counts.where(f"slot = {numbers.index(target)}").drop("slot")
+        of_target = {"df": complete, "column": target, "frequencies": counts}
+        tables |= {
+            "score_density_curve": partial(kernel_density, **of_target),
+            "score_density_histogram": partial(histogram_density, **of_target),
+            "score_by_position": partial(scores_in_order, raw, id_column, target, columns),
+        }
+    return tables
+
+
+def student_tables(complete: DataFrame) -> Tables:
+    """The charts that are particular to students, as far as the rows have the attributes."""
+    numbers = set(numeric_columns(complete)) & set(NUMERIC_ATTRIBUTES)
+    usable = numbers | (set(text_columns(complete)) & set(LABELS))
+    bars, factors = ("tutoring_sessions", "hours_studied"), [*MEAN_SECTIONS.values()]
+    charts = {
+        "cohort_crosstabs": (["gender", *chain(*COHORT_CROSSTABS)], crosstabs_by_cohort),
+        "cohort_shares": (["gender", *chain(*COHORT_SHARES.values())], shares_by_cohort),
+        "pies": ([*SCORES, "school_type"], overall_pies),
+        "summary": (SCORES, summary_metrics),
+        "tutoring_bars": (bars, lambda df: bar_series(df, *bars)),
+        "mean_scores": ([*factors, "exam_score"], lambda df: group_means(df, factors, "exam_score")),
+        "scatter_points": (
+            [*SCATTER_FACTORS, "exam_score"],
+            lambda df: scatter_points(df, SCATTER_FACTORS, "exam_score"),
+        ),
+        "study_hours": (
+            ["hours_studied"],
+            lambda df: histogram_edges(df, "hours_studied", STUDY_HOUR_EDGES),
+        ),
+    }
+    return {
+        name: partial(chart, complete) for name, (needs, chart) in charts.items() if {*needs} <= usable
+    }
+
 
 def explore(students: DataFrame, id_column: str, store: TableStore) -> DataFrame:
     """Write the report's tables for some students, and return its findings.
@@ -54,28 +120,8 @@ def explore(students: DataFrame, id_column: str, store: TableStore) -> DataFrame
         otherwise="incomplete_students",
     )
     raw = analysed.union(incomplete)
-
-    tables = store.write_all(
-        {
-            "box_plots": lambda: box_stats(analysed, VARIABLES),
-            "box_plot_outliers": lambda: box_outliers(analysed, VARIABLES, [id_column]),
-            "score_density_curve": lambda: kernel_density(analysed, "exam_score"),
-            "score_density_histogram": lambda: histogram_density(analysed, "exam_score"),
-            "score_by_position": lambda: scores_in_order(raw, id_column),
-            "raw_numeric_summary": lambda: describe_numeric(raw, NUMERIC_ATTRIBUTES),
-            "raw_columns": lambda: schema_info(raw.select(*ATTRIBUTES)),
-            "missing_after": lambda: null_counts(analysed.select(*ATTRIBUTES)),
-            "correlations": lambda: heatmap_cells(analysed, VARIABLES),
-            "cohort_crosstabs": lambda: crosstabs_by_cohort(analysed),
-            "cohort_shares": lambda: shares_by_cohort(analysed),
-            "pies": lambda: overall_pies(analysed),
-            "scatter_points": lambda: scatter_points(analysed, SCATTER_FACTORS, "exam_score"),
-            "tutoring_bars": lambda: bar_series(analysed, "tutoring_sessions", "hours_studied"),
-            "mean_scores": lambda: group_means(analysed, [*MEAN_SECTIONS.values()], "exam_score"),
-            "study_hours": lambda: histogram_edges(analysed, "hours_studied", STUDY_HOUR_EDGES),
-            "summary": lambda: summary_metrics(analysed),
-        }
-    )
+    general = general_tables(raw, analysed, id_column, ATTRIBUTES, VARIABLES, "exam_score")
+    tables = store.write_all(general | student_tables(analysed))
     if not tables["missing_after"].where("nulls > 0").isEmpty():
         raise RuntimeError("the analysed students still have missing values")
     return _findings(tables)

@@ -2,10 +2,11 @@
 
 from starlens.plans.cohorts import cohort_extract
 from starlens.plans.exploration import exploration_from_files, explore
+from starlens.plans.own_files import exploration_by_header, explore_files
 from starlens.plans.profile import exploration_dataset
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_staging
-from tests.support import assert_same_rows, expected, write_tables
+from tests.support import assert_same_rows, expected, rows, write_tables
 
 # The report's tables, and the stand-alone jobs that give the same rows.
 REPORT_TABLES = {
@@ -60,3 +61,49 @@ def test_each_cohort_is_a_table_of_its_own(spark, odd_data):
     cohort_extract(spark, odd_data, store.path)
     for table, gender in [("cohort_male", "Male"), ("cohort_female", "Female")]:
         assert {row.gender for row in store.read(table).collect()} == {gender}
+
+
+def test_own_files_are_explored_by_their_headers(spark, tmp_path):
+    files = {
+        "a.csv": 'Mark,Group,"Hours, ""net""",mark\n10,x,1,0\n20,x,2,0\n?,y,3,0\n1,2\n"5,x,1,0\n',
+        "b.csv": 'mark,"Hours, ""net""",Group,Mark\n0,3,y,30\nmark,"Hours, ""net""",Group,Mark\n',
+        "c.csv": "Group,Mark\nz,99\n",
+        "d.csv": "Mark,Mark\n1,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    store, hours = TableStore(spark), 'Hours, "net"'
+    findings = explore_files(spark, str(tmp_path), "Mark", output_dir=store.path)
+    assert rows(findings.where("section <> 'correlation' OR item = 'Mark'")) == [
+        ("correlation", hours, "Mark", 1),
+        ("correlation", "Mark", "Mark", 1),
+        ("correlation", "mark", "Mark", None),
+        ("mean", hours, None, 2),
+        ("mean", "Mark", None, 20),
+        ("mean", "mark", None, 0),
+        ("missing", "Group", None, 0),
+        *(("missing", name, None, 1) for name in (hours, "Mark", "mark")),
+        ("rows", None, None, 3),
+        ("target_mean", "Group", "x", 15),
+        ("target_mean", "Group", "y", 30),
+    ]
+    assert rows(store.read("skipped").selectExpr("right(file_name, 5)", "reason", "lines")) == [
+        ("a.csv", "bad_quotes", 1),
+        ("a.csv", "field_count", 1),
+        ("b.csv", "repeated_header", 1),
+        ("d.csv", "bad_header", 2),
+    ]
+    assert (store.read("box_plots").count(), store.read("score_density_curve").count()) == (3, 200)
+
+
+def test_headers_may_use_the_names_of_working_columns(spark, tmp_path):
+    names = "count,value,slot,position,line_id,route,mean,x,n,label,side,column_name,,1"
+    (tmp_path / "a.csv").write_text(f"{names}\n{'1,' * 13}a\n{'2,' * 13}b\n")
+    findings = explore_files(spark, str(tmp_path), "count")
+    assert rows(findings.where("section = 'target_mean'").drop("section")) == [("1", "a", 1), ("1", "b", 2)]
+
+
+def test_student_files_also_get_the_student_charts(spark, sample_data, tmp_path):
+    exploration_by_header(spark, sample_data, str(tmp_path))
+    written = {feed.name: {table.name for table in feed.iterdir()} for feed in tmp_path.iterdir()}
+    assert "cohort_shares" in written["students"] - written["course_math"]

@@ -11,10 +11,23 @@ from starlens.jobs import all_jobs
 from starlens.session import build_session
 from starlens.sources.store import TableStore
 
-# The optional job parameters that can be set from the command line.
+
+def code_list(text: str) -> dict[str, int]:
+    """Read codes that are given as ``label=number,label=number``."""
+    return {label: int(code) for label, code in (pair.rsplit("=", 1) for pair in text.split(","))}
+
+
+# The job parameters that can be set from the command line.
 OPTIONS = {
     "database": (str, "catalog database for the tables (default: a new one)"),
     "seed": (int, "seed of the random choice"),
+    "income_codes": (code_list, "numbers for the income labels, as low=20000,high=100000"),
+    "distance_codes": (code_list, "numbers for the distance labels, as near=5,far=20"),
+    "min_probability": (float, "lowest probability at which two forms are linked"),
+    "math_file": (str, "the mathematics course's file in the input folder"),
+    "language_file": (str, "the language course's file in the input folder"),
+    "target": (str, "header of the column to explain"),
+    "separator": (str, "character between the fields (default: a comma)"),
 }
 
 
@@ -30,9 +43,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="folder for the tables that the job writes")
         command.add_argument("--save-as", metavar="TABLE", help="also store the whole result there")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        for option in OPTIONS.keys() & inspect.signature(job).parameters.keys():
-            kind, purpose = OPTIONS[option]
-            command.add_argument(f"--{option}", type=kind, help=purpose)
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in OPTIONS:
+                (kind, purpose), flag = OPTIONS[option], f"--{option.replace('_', '-')}"
+                required = parameter.default is parameter.empty
+                command.add_argument(flag, type=kind, required=required, help=purpose)
     return parser
 
 

@@ -51,17 +51,17 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 def fill_constant(df: DataFrame, values: Mapping[str, Scalar]) -> DataFrame:
     """Replace the nulls of some columns with constants."""
-    for name, value in values.items():
-        df = update_where(df, {name: F.lit(value)}, F.isnull(name))
-    return df
+    return update_where(df, {name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
 
 
-def fill_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_mean(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Replace nulls with their column's mean, rounded half away from zero to the column's type.
 
-    One pass finds all the means. A column without any value stays null.
+    One pass finds all the means. A column without any value stays null. In a table of counts,
+    ``weight`` names the column that tells how many rows each stands for.
     """
-    means = {f"_mean_{name}": _rounded_mean(name, df.schema[name].dataType) for name in columns}
+    types = {name: df.schema[name].dataType for name in columns}
+    means = {f"_mean_{name}": _rounded_mean(name, kind, weight) for name, kind in types.items()}
     filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
     return attach_scalars(df, means).withColumns(filled).drop(*means)
 
@@ -108,16 +108,19 @@ def dedupe_keep_first(
     return groups.agg(F.min_by("_row", id_column).alias("_row"), copies).select("_row.*", "copies")
 
 
-def _rounded_mean(column: str, kind: DataType) -> Column:
+def _rounded_mean(column: str, kind: DataType, weight: str | None) -> Column:
     """The mean in the column's own type.
 
     ``avg`` would round the quotient to a few places first, and rounding twice can end on the
     wrong side of a half. Cutting it off one place further cannot.
     """
     value, target, scale = quoted(column), kind.simpleString(), exact_scale(kind)
+    times = f" * {quoted(weight)}" if weight else ""
+    rows = f"nullif(sum(int({value} IS NOT NULL){times}), 0)"
     if scale is None:
-        mean = f"round(avg({value}))" if isinstance(kind, IntegralType) else f"avg({value})"
+        mean = f"sum(double({value}){times}) / {rows}" if weight else f"avg({value})"
+        mean = f"round({mean})" if isinstance(kind, IntegralType) else mean
         return F.expr(f"CAST({mean} AS {target})")
-    total = f"sum(CAST({value} AS DECIMAL(38, {scale}))) * {10 ** (scale + 1)}"
-    cut_off = f"({total} DIV nullif(count({value}), 0)) * 1E-{scale + 1}BD"
+    total = f"sum(CAST({value} AS DECIMAL(38, {scale})){times}) * {10 ** (scale + 1)}"
+    cut_off = f"({total} DIV {rows}) * 1E-{scale + 1}BD"
     return F.expr(f"CAST(round({cut_off}, {scale}) AS {target})")

@@ -39,6 +39,34 @@ def running_total(
     return within.withColumn("running", F.expr("running + _offset")).drop("_offset")
 
 
+def adjacent(
+    df: DataFrame,
+    value: str,
+    name: str,
+    order_by: str,
+    by: Sequence[str],
+    blocks: Sequence[str] = (),
+    following: bool = False,
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of the group's previous row, or else of the ``following`` one.
+
+    Order, groups and blocks are as in ``running_total``. A row at the edge of its finest block
+    takes the nearest value of the adjacent block, which is found the same way one level up.
+    """
+    group, direction = [*by, *blocks], "DESC" if following else "ASC"
+    window = f"OVER (PARTITION BY {name_list(group)} ORDER BY {quoted(order_by)} {direction})"
+    within = df.withColumn(name, F.expr(f"lag({quoted(value)}) {window}"))
+    if not blocks:
+        return within
+    nearest = (F.min_by if following else F.max_by)(value, order_by).alias("_edge")
+    edges = df.groupBy(*group).agg(nearest)
+    beyond = adjacent(edges, "_edge", "_beyond", blocks[-1], by, blocks[:-1], following)
+    beyond = beyond.select(*group, F.col("_beyond").alias("_outer"))
+    within = within.withColumn("_place", F.expr(f"row_number() {window}")).join(beyond, group)
+    chosen = F.expr(f"if(_place = 1, _outer, {quoted(name)})")
+    return within.withColumn(name, chosen).drop("_place", "_outer")
+
+
 def assign_ids(
     df: DataFrame, order_by: str, name: str, start: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:

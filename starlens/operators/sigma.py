@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,6 +46,16 @@ class SigmaBounds:
         return F.expr(f"{value} < {literal(self.lowest)} OR {value} > {literal(self.highest)}")
 
 
+@dataclass(frozen=True)
+class TrimmedMeans:
+    """A column's bounds, how many ``rows`` there are and are ``kept``, and the latter's means."""
+
+    bounds: SigmaBounds
+    rows: int
+    kept: int
+    means: Mapping[str, Decimal | None]
+
+
 def sigma_bounds(df: DataFrame, column: str, k: float = 3) -> SigmaBounds:
     """Measure a column in one pass. The bounds are constants, so filters on them push down."""
     scale = exact_scale(df.schema[column].dataType)
@@ -65,11 +75,34 @@ def sigma_bounds(df: DataFrame, column: str, k: float = 3) -> SigmaBounds:
     ).first()
     if not count:
         return SigmaBounds(column)
-    unit = 10**scale
-    total, squares = int(Fraction(total) * unit), int(Fraction(squares) * unit**2)
-    lowest, highest = (Decimal(end).scaleb(-scale) for end in _kept_range(count, total, squares, k))
-    deviation = math.sqrt(count * squares - total**2) / (count * unit)
-    return SigmaBounds(column, total / (count * unit), deviation, lowest, highest)
+    total, squares = int(Fraction(total) * 10**scale), int(Fraction(squares) * 100**scale)
+    return _exact_bounds(column, scale, count, total, squares, k)
+
+
+def trimmed_means(df: DataFrame, column: str, others: Sequence[str], k: float = 3) -> TrimmedMeans:
+    """Find in one pass a column's bounds, and the means of ``others`` without its outliers.
+
+    The others are summed per value of the column, whose type bounds the number of those sums.
+    They are integers or decimals, and their means are rounded half away from zero to their type.
+    """
+    require_few_values(df.schema[column].dataType, column)
+    scales = {name: exact_scale(df.schema[name].dataType) for name in (column, *others)}
+    whole = {name: f"bigint({quoted(name)} * {10 ** scales[name]})" for name in scales}
+    parts = (f"{measure}({whole[name]})" for name in others for measure in ("count", "sum"))
+    sums = df.groupBy(F.expr(whole[column])).agg(*exprs("count(*)", *parts)).toArrow()
+    values, counts, *parts = (each.to_pylist() for each in sums.columns)
+
+    present = [(value, count) for value, count in zip(values, counts) if value is not None]
+    powers = [sum(count * value**power for value, count in present) for power in range(3)]
+    lowest, highest = _kept_range(*powers, k) if present else (0, 0)
+    inside = [value is None or lowest <= value <= highest for value in values]
+    kept, *parts = (sum(filter(None, compress(part, inside))) for part in (counts, *parts))
+    means = {
+        name: (Decimal(total) / n).quantize(1, ROUND_HALF_UP).scaleb(-scales[name]) if n else None
+        for name, n, total in zip(others, parts[::2], parts[1::2])
+    }
+    bounds = _exact_bounds(column, scales[column], *powers, k) if present else SigmaBounds(column)
+    return TrimmedMeans(bounds, sum(counts), kept, means)
 
 
 def remove_sigma_outliers(df: DataFrame, column: str, k: float = 3) -> DataFrame:
@@ -107,6 +140,16 @@ def clip_until_stable(df: DataFrame, by: Sequence[str], column: str, k: float =
     )
 
 
+def _exact_bounds(
+    column: str, scale: int, count: int, total: int, squares: int, k: float
+) -> SigmaBounds:
+    """From the sums of a column's values and their squares, counted in its last decimal place."""
+    units = count * 10**scale
+    lowest, highest = (Decimal(end).scaleb(-scale) for end in _kept_range(count, total, squares, k))
+    deviation = math.sqrt(count * squares - total**2) / units
+    return SigmaBounds(column, total / units, deviation, lowest, highest)
+
+
 def _kept_range(count: int, total: int, squares: int, k: float) -> tuple[int, int]:
     """The lowest and highest whole number within k deviations of the mean of some whole numbers."""
     reach = math.isqrt(int(Fraction(k) ** 2 * (count * squares - total**2)))

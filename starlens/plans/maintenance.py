@@ -16,15 +16,18 @@ from starlens.operators.cleaning import dedupe_keep_first, drop_incomplete, inse
 from starlens.operators.dimensions import lookup_key, new_members, surviving_keys
 from starlens.operators.frames import gather_if_small, local_rows, measured, spread
 from starlens.operators.joins import attach
+from starlens.operators.matching import both_sides, side_counts
 from starlens.operators.quality import table_row_counts
 from starlens.plans.staging import clean_staging
 from starlens.plans.star import (
     WIDE_COLUMNS,
+    Members,
     build_facts,
     member_values,
     stack_members,
     with_dimension_keys,
     with_member_attributes,
+    write_dimensions,
 )
 from starlens.schema import (
     DIM_MOTIVATION,
@@ -40,6 +43,64 @@ from starlens.sources.tables import scan_dimensions, scan_staging, scan_table
 log = logging.getLogger(__name__)
 
 
+def merge_facts(
+    stored: DataFrame, students: DataFrame, dimensions: Members, store: TableStore
+) -> DataFrame:
+    """The facts once some students are merged in, with the ``origin`` inserted, updated or kept.
+
+    A new fact replaces all stored facts of its student. One that lacks a required value goes to
+    ``held_back_facts`` instead, and replaces nothing. The students on both sides are found from
+    the ids alone, so the rows themselves take part in one join only.
+    """
+    candidates, complete = build_facts(students, dimensions), is_complete(REQUIRED_FACT_COLUMNS)
+    new, _ = store.write_split(candidates, complete, "new_facts", "held_back_facts")
+    facts = both_sides(stored, new)
+    sides = side_counts(facts, ["student_id"]).where("left_rows > 0 AND right_rows > 0")
+    replaced = measured(sides.selectExpr("student_id", "true AS replaced"))
+    merged = attach(facts, replaced, ["student_id"]).where("NOT is_left OR replaced IS NULL")
+    origin = "if(is_left, 'kept', if(replaced, 'updated', 'inserted')) AS origin"
+    return merged.selectExpr(*FACT_COLUMNS, origin)
+
+
+def extend_dimensions(stored: Members, cleaned: DataFrame, store: TableStore) -> Members:
+    """Write the dimensions with the members that cleaned students add to them."""
+    extended = {
+        dim: insert_select(stored[dim], new_members(stored[dim], values, dim.attributes, dim.key))
+        for dim, values in member_values(cleaned).items()
+    }
+    return write_dimensions(extended, store)
+
+
+def dedupe_members(dimensions: Members) -> Members:
+    """The dimensions with only the lowest key of each member, in whatever case it is spelt."""
+    deduped = {
+        dim: dedupe_keep_first(gather_if_small(df), dim.attributes, dim.key, ignore_case=True)
+        for dim, df in dimensions.items()
+    }
+    return {dimension: df.drop("copies") for dimension, df in deduped.items()}
+
+
+def rekey_facts(facts: DataFrame, dimensions: Members) -> DataFrame:
+    """The facts with the keys that ``dedupe_members`` leaves, and how many are ``changed_ids``."""
+    for dim, members in dimensions.items():
+        survivors = surviving_keys(members, dim.attributes, dim.key, f"new_{dim.key}")
+        facts = attach(facts, survivors, [dim.key])
+    changed = count_true(f"new_{key} IS NOT NULL" for key in DIMENSION_KEYS).alias("changed_ids")
+    rekeyed = facts.withColumns({key: F.coalesce(f"new_{key}", key) for key in DIMENSION_KEYS})
+    return rekeyed.select(*FACT_COLUMNS, changed)
+
+
+def backfill_profiles(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """The facts with a profile key whose ``status`` is kept, filled or unmatched."""
+    key = DIM_STUDENT.key
+    facts = attach(facts, members.selectExpr(key, f"{key} AS valid_key"), [key]).drop(key)
+    facts = lookup_key(facts, members, {name: F.col(name) for name in DIM_STUDENT.attributes}, key)
+    status = f"""CASE WHEN valid_key IS NOT NULL THEN 'kept'
+        WHEN {key} IS NOT NULL THEN 'filled' ELSE 'unmatched' END"""
+    filled = facts.withColumns({"status": F.expr(status), key: F.coalesce("valid_key", key)})
+    return filled.select(*FACT_COLUMNS, "status")
+
+
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every staged student the keys of the six stored dimensions, null where none matches."""
     keyed = with_dimension_keys(scan_staging(spark, data_dir), scan_dimensions(spark, data_dir))
@@ -58,20 +119,13 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge this term's students into ``fact_exam``, marking rows inserted, updated or kept.
 
-    A new fact replaces all stored facts of its student. One that lacks a required value goes to
-    ``held_back_facts`` instead, and replaces nothing.
+    The mark, ``origin``, is returned but not stored.
     """
     store = TableStore(spark, output_dir)
     stored = scan_table(spark, data_dir, "fact_exam")
     staging = spread(scan_staging(spark, data_dir), "student_id")
-    candidates = build_facts(staging, scan_dimensions(spark, data_dir))
-    complete = is_complete(REQUIRED_FACT_COLUMNS)
-    new, _ = store.write_split(candidates, complete, "new_facts", "held_back_facts")
-
-    known = measured(stored.select("student_id").distinct()).withColumn("origin", F.lit("updated"))
-    added = attach(new, known, ["student_id"]).fillna({"origin": "inserted"})
-    kept = attach(stored, new.select("student_id"), ["student_id"], "left_anti")
-    return store.write("fact_exam", insert_select(kept.withColumn("origin", F.lit("kept")), added))
+    merged = merge_facts(stored, staging, scan_dimensions(spark, data_dir), store)
+    return store.write_marked("fact_exam", merged, "origin")
 
 
 def dimensions_extend(
@@ -81,15 +135,9 @@ def dimensions_extend(
 
     Returns all members; ``stored_id`` is null for those that were added.
     """
-    values = member_values(clean_staging(scan_staging(spark, data_dir)))
-    stored = scan_dimensions(spark, data_dir)
-    written = TableStore(spark, output_dir).write_all(
-        {
-            dim.name: insert_select(members, new_members(members, values, dim.attributes, dim.key))
-            for dim, members in stored.items()
-        }
-    )
-    extended = stack_members({dim: written[dim.name] for dim in stored}, "member_id")
+    cleaned, stored = clean_staging(scan_staging(spark, data_dir)), scan_dimensions(spark, data_dir)
+    written = extend_dimensions(stored, cleaned, TableStore(spark, output_dir))
+    extended = stack_members(written, "member_id")
     old_keys = stack_members({dim: df.select(dim.key) for dim, df in stored.items()}, "member_id")
     old_keys = old_keys.selectExpr("*", "member_id AS stored_id")
     marked = attach(extended, old_keys, ["dimension", "member_id"])
@@ -104,26 +152,16 @@ def dimensions_dedupe(
     Run ``fact_rekey_duplicates`` first, or the facts of the removed members become orphans.
     """
     stored = scan_dimensions(spark, data_dir, [DIM_STUDENT, DIM_MOTIVATION])
-    deduped = {
-        dim.name: dedupe_keep_first(gather_if_small(df), dim.attributes, dim.key, ignore_case=True)
-        for dim, df in stored.items()
-    }
-    store = TableStore(spark, output_dir)
-    written = store.write_all({name: df.drop("copies") for name, df in deduped.items()})
-    return stack_members({dim: written[dim.name] for dim in stored}, "member_id")
+    written = write_dimensions(dedupe_members(stored), TableStore(spark, output_dir))
+    return stack_members(written, "member_id")
 
 
 def fact_rekey_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Point the facts at the lowest key of each repeated member, and count their changed keys."""
-    facts = scan_table(spark, data_dir, "fact_exam")
-    for dim, members in scan_dimensions(spark, data_dir).items():
-        survivors = surviving_keys(members, dim.attributes, dim.key, f"new_{dim.key}")
-        facts = attach(facts, survivors, [dim.key])
-    changed = count_true(f"new_{key} IS NOT NULL" for key in DIMENSION_KEYS).alias("changed_ids")
-    rekeyed = facts.withColumns({key: F.coalesce(f"new_{key}", key) for key in DIMENSION_KEYS})
-    return TableStore(spark, output_dir).write("fact_exam", rekeyed.select(*FACT_COLUMNS, changed))
+    facts = rekey_facts(scan_table(spark, data_dir, "fact_exam"), scan_dimensions(spark, data_dir))
+    return TableStore(spark, output_dir).write_marked("fact_exam", facts, "changed_ids")
 
 
 def fact_profile_backfill(
@@ -133,15 +171,10 @@ def fact_profile_backfill(
 
     ``status`` tells whether the key was kept, filled from the fact's own attributes, or unmatched.
     """
-    key, members = DIM_STUDENT.key, scan_table(spark, data_dir, DIM_STUDENT.name)
-    facts = scan_table(spark, data_dir, "fact_exam")
-    facts = attach(facts, members.selectExpr(key, f"{key} AS valid_key"), [key]).drop(key)
-    facts = lookup_key(facts, members, {name: F.col(name) for name in DIM_STUDENT.attributes}, key)
-    status = f"""CASE WHEN valid_key IS NOT NULL THEN 'kept'
-        WHEN {key} IS NOT NULL THEN 'filled' ELSE 'unmatched' END"""
-    filled = facts.withColumns({"status": F.expr(status), key: F.coalesce("valid_key", key)})
+    members = scan_table(spark, data_dir, DIM_STUDENT.name)
+    filled = backfill_profiles(scan_table(spark, data_dir, "fact_exam"), members)
     TableStore(spark, output_dir).write("fact_exam", filled.select(*FACT_COLUMNS))
-    return filled.select(*FACT_COLUMNS, "status")
+    return filled
 
 
 def fact_purge_incomplete(
@@ -162,7 +195,10 @@ def fact_purge_incomplete(
 def fact_wide_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the star schema as the one flat table ``exam_results``, for tools that cannot join."""
+    """Export the star schema as one flat table, for tools that cannot join.
+
+    The plain Parquet folder ``exam_results`` always holds the latest export and nothing else.
+    """
     dimensions = scan_dimensions(spark, data_dir, REQUIRED_DIMENSIONS)
     wide = with_member_attributes(scan_table(spark, data_dir, "fact_exam"), dimensions)
-    return TableStore(spark, output_dir).write("exam_results", wide.select(*WIDE_COLUMNS))
+    return TableStore(spark, output_dir).export("exam_results", wide.select(*WIDE_COLUMNS))

@@ -34,14 +34,14 @@ CUBE_ATTRIBUTES = (
 def standard_reports(facts: DataFrame, dimensions: Members) -> dict[str, DataFrame]:
     """The 13 reports by name. Each has its group columns, if any, and then its one figure.
 
-    The nine reports on scores and labels are rolled up from two small summaries of the facts.
-    Each distribution reads just its own column.
+    All are rolled up from three small summaries of the facts.
     """
     groups = facts.groupBy("gender", "family_income", "school_id", "resource_id").agg(
         *exprs("count(*) AS count", "count(exam_score) AS n", "sum(double(exam_score)) AS total")
     )
     scores = value_frequencies(facts.where("exam_score IS NOT NULL"), "exam_score", ["school_id"])
-    groups, scores = map(gather_if_small, materialize_all(groups, scores))
+    cells = melt(facts, DISTRIBUTED_MEASURES).groupBy("slot", "value").count()
+    groups, scores, cells = map(gather_if_small, materialize_all(groups, scores, cells))
     groups = fold_case(groups, ["gender"])
     schools = fold_case(dimensions[DIM_SCHOOL], ["school_type"])
     resources = fold_case(dimensions[DIM_RESOURCES], ["parental_involvement"])
@@ -61,7 +61,7 @@ def standard_reports(facts: DataFrame, dimensions: Members) -> dict[str, DataFra
         "count_gender_involvement": by_resources.groupBy("gender", "parental_involvement")
         .agg(students)
         .orderBy("gender", "parental_involvement"),
-        **{f"count_{name}": _distribution(facts, name) for name in DISTRIBUTED_MEASURES},
+        **{f"count_{name}": _distribution(cells, name) for name in DISTRIBUTED_MEASURES},
     }
 
 
@@ -110,10 +110,10 @@ def _median_by_school_type(scores: DataFrame, schools: DataFrame) -> DataFrame:
     return attach(types, group_median(typed, ["school_type"], "median_score"), ["school_type"])
 
 
-def _distribution(facts: DataFrame, measure: str) -> DataFrame:
+def _distribution(cells: DataFrame, measure: str) -> DataFrame:
     """A measure has under 200,000 possible values, so its table is one ordered file."""
-    counts = facts.groupBy(measure).agg(F.expr("count(*) AS students"))
-    return counts.repartition(1).sortWithinPartitions(measure)
+    counts = cells.where(f"slot = {DISTRIBUTED_MEASURES.index(measure)}").coalesce(1)
+    return counts.sortWithinPartitions("value").selectExpr(f"value AS {measure}", "count AS students")
 
 
 def _long_form(reports: Mapping[str, DataFrame]) -> DataFrame:

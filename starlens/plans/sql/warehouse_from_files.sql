@@ -1,7 +1,2 @@
--- The stored tables are shadowed, with each member's own value standing in for its key.
-WITH student_staging AS (SELECT * EXCLUDE (line_id) FROM ${staging_import}),
-dim_school AS (SELECT DISTINCT school_type AS school_id, school_type FROM ${staging_clean}),
-wide AS ${warehouse_rebuild},
-dim_resources AS (SELECT DISTINCT parental_involvement AS resource_id, parental_involvement FROM wide),
-fact_exam AS (SELECT * RENAME (school_type AS school_id, parental_involvement AS resource_id) FROM wide)
-SELECT * FROM ${warehouse_reports}
+WITH student_staging AS (SELECT * EXCLUDE (line_id) FROM ${staging_import})
+SELECT * FROM ${_staged_reports}

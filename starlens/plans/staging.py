@@ -12,6 +12,7 @@ from starlens.functions.statistics import mean
 from starlens.operators.categories import value_shares
 from starlens.operators.cleaning import (
     dedupe_keep_first,
+    delete_where,
     encode_ordinal_mean,
     fill_constant,
     fill_mean,
@@ -19,10 +20,11 @@ from starlens.operators.cleaning import (
     replace_values,
 )
 from starlens.operators.frames import spread, union_all
+from starlens.operators.history import versions
 from starlens.operators.joins import anti_join
 from starlens.operators.melting import melt, slot_name
 from starlens.operators.numbering import first_per_group
-from starlens.operators.sigma import SigmaBounds, remove_sigma_outliers, sigma_bounds
+from starlens.operators.sigma import SigmaBounds, TrimmedMeans, sigma_bounds, trimmed_means
 from starlens.rules import (
     DISTANCE_CODES,
     GENDER_TYPOS,
@@ -41,16 +43,22 @@ NEWEST_FIRST = "changed_at DESC NULLS LAST, change_id DESC"
 
 
 def clean_staging(staging: DataFrame) -> DataFrame:
-    """Apply the warehouse's cleaning recipe.
+    """The rows that ``measure_and_clean`` gives."""
+    return measure_and_clean(staging)[1]
+
+
+def measure_and_clean(staging: DataFrame) -> tuple[TrimmedMeans, DataFrame]:
+    """Apply the warehouse's cleaning recipe, and return the figures that it used and the rows.
 
     The order matters. Attendance becomes 0 before any mean could fill it, the means are taken
     after the outliers have gone, and typos are repaired before trimming, so that a padded typo is
     left for validation to report.
     """
-    return (
-        staging.transform(fill_constant, {"attendance": 0})
-        .transform(remove_sigma_outliers, "exam_score", OUTLIER_SIGMAS)
-        .transform(fill_mean, [name for name in MEAN_FILLED if name != "attendance"])
+    filled = [name for name in MEAN_FILLED if name != "attendance"]
+    measures = trimmed_means(staging, "exam_score", filled, OUTLIER_SIGMAS)
+    return measures, (
+        staging.transform(delete_where, measures.bounds.is_outlier())
+        .transform(fill_constant, {"attendance": 0, **measures.means})
         .transform(replace_values, "gender", GENDER_TYPOS)
         .transform(normalize_text, STANDARDISED_LABELS)
     )
@@ -72,6 +80,12 @@ def changed_students(latest: DataFrame) -> DataFrame:
     return remaining.selectExpr(*STAGING_COLUMNS, "change_id AS last_change_id")
 
 
+def apply_changes(staging: DataFrame, changes: DataFrame) -> DataFrame:
+    """The students as a log leaves them. A change has the whole new row, so the latest counts."""
+    untouched = anti_join(staging, changes, ["student_id"])
+    return union_all([changed_students(latest_changes(changes)), untouched])
+
+
 def staging_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill gaps, remove score outliers and standardise labels, into ``clean_staging``."""
     cleaned = clean_staging(scan_staging(spark, data_dir))
@@ -83,15 +97,33 @@ def staging_apply_changes(
 ) -> DataFrame:
     """Bring ``student_staging`` up to date with the log of inserts, updates and deletes.
 
-    A change carries the student's whole new row, so only the latest one counts, and applying the
-    log a second time changes nothing.
+    Applying the log a second time changes nothing.
     """
     changes = scan_table(spark, data_dir, "student_changes")
-    untouched = anti_join(scan_staging(spark, data_dir), changes, ["student_id"])
-    merged = union_all([changed_students(latest_changes(changes)), untouched])
+    merged = apply_changes(scan_staging(spark, data_dir), changes)
     return TableStore(spark, output_dir).write("student_staging", merged)
 
 
+def student_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of each student in ``student_history``, to report as of an earlier day.
+
+    A version holds from ``valid_from``, which is null for the staged row, to before ``valid_to``,
+    which is null for the current one. A delete ends a version without starting one. A change that
+    alters nothing is ignored, and so is one outranked by another with the same time.
+    """
+    state = F.struct(*ATTRIBUTES, "school")
+    changes = scan_table(spark, data_dir, "student_changes")
+    changes = first_per_group(changes, ["student_id", "changed_at"], "change_id DESC").select(
+        *exprs("student_id", "changed_at AS valid_from", "change_id"),
+        F.when(~F.expr(IS_DELETE), state).alias("state"),
+    )
+    staged = scan_staging(spark, data_dir).select("student_id", state.alias("state"))
+    history = versions(union_all([changes, staged]), "student_id", "valid_from").select(
+        "student_id", "version", "valid_from", "valid_to", "change_id", "state.*"
+    )
+    return TableStore(spark, output_dir).write("student_history", history)
+
+
 def resubmitted_students_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each set of identical submissions, and count its ``copies``."""
     return dedupe_keep_first(scan_staging(spark, data_dir), [*ATTRIBUTES, "school"], "student_id")
@@ -114,9 +146,11 @@ def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing numbers with their column's mean, keep everyone, and count what was filled."""
-    gaps = count_true(f"{name} IS NULL" for name in MEAN_FILLED).alias("filled")
-    numbers = scan_staging(spark, data_dir).select("student_id", *MEAN_FILLED, "exam_score", gaps)
-    return fill_mean(numbers, MEAN_FILLED)
+    columns = ("student_id", *MEAN_FILLED, "exam_score")
+    gaps = {f"lacked_{name}": F.isnull(name) for name in MEAN_FILLED}
+    numbers = fill_mean(scan_staging(spark, data_dir).withColumns(gaps), MEAN_FILLED)
+    fills = count_true(f"lacked_{name} AND {name} IS NOT NULL" for name in MEAN_FILLED)
+    return numbers.select(*columns, fills.alias("filled"))
 
 
 def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

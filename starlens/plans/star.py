@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.labels import translated
-from starlens.operators.cleaning import encode_ordinal_mean, encode_ordinals, trim_or_empty
+from starlens.operators.cleaning import encode_ordinals, fill_mean, trim_or_empty
 from starlens.operators.dimensions import build_dimension, lookup_key
-from starlens.operators.frames import fold_case, union_labelled
+from starlens.operators.frames import fold_case, gather_if_small, union_labelled
 from starlens.operators.joins import attach
 from starlens.rules import ORDINAL_CODES, STANDARDISED_LABELS
 from starlens.schema import (
+    DIM_STUDENT,
     DIMENSIONS,
     FACT_COLUMNS,
     LOOKUP_ATTRIBUTES,
@@ -24,50 +25,70 @@ from starlens.schema import (
     TEXT,
     Dimension,
 )
+from starlens.sources.folders import materialize
+from starlens.sources.store import TableStore
 
 Members = Mapping[Dimension, DataFrame]
+# For income and distance, the number that stands for each lower-case label.
+Codes = Mapping[str, Mapping[str, int]]
 
 PROFILE_LABELS = tuple(name for name, kind in PROFILE_TYPES.items() if kind == TEXT)
 WIDE_COLUMNS = ("student_id", *MEASURES, *LOOKUP_ATTRIBUTES, *PROFILE_TYPES)
 
 
-def member_values(cleaned: DataFrame) -> DataFrame:
-    """Cleaned students with their attributes as the dimensions hold them.
+def member_values(cleaned: DataFrame, codes: Codes = ORDINAL_CODES) -> Members:
+    """For each dimension, the values that cleaned students have, all found in one pass.
 
     An income or distance without a code takes the mean code here, though not in the facts.
     """
-    return encode_ordinal_mean(fold_case(cleaned, ["learning_disabilities"]), ORDINAL_CODES)
+    values = encode_ordinals(fold_case(cleaned, ["learning_disabilities"]), codes)
+    sets = values.groupingSets([dim.attributes for dim in DIMENSIONS], *MEMBER_TYPES)
+    marks = (F.expr(f"grouping({dim.attributes[0]}) = 0 AS {dim.name}") for dim in DIMENSIONS)
+    counted = gather_if_small(materialize(sets.agg(F.expr("count(*) AS students"), *marks)))
+    members = {dimension: counted.where(dimension.name) for dimension in DIMENSIONS}
+    members[DIM_STUDENT] = fill_mean(members[DIM_STUDENT], list(codes), weight="students")
+    return {dimension: df.select(*dimension.attributes) for dimension, df in members.items()}
 
 
-def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The six dimensions by name. They share no column, so between them they read each once."""
-    values = member_values(cleaned)
-    return {dim.name: build_dimension(values, dim.attributes, dim.key) for dim in DIMENSIONS}
+def build_dimensions(cleaned: DataFrame, codes: Codes = ORDINAL_CODES) -> Members:
+    """The six dimensions of cleaned students."""
+    values = member_values(cleaned, codes)
+    return {dim: build_dimension(df, dim.attributes, dim.key) for dim, df in values.items()}
 
 
-def with_dimension_keys(students: DataFrame, dimensions: Members) -> DataFrame:
+def write_dimensions(dimensions: Members, store: TableStore) -> Members:
+    """Replace the dimensions' tables, and return them as read back."""
+    written = store.write_all({dimension.name: df for dimension, df in dimensions.items()})
+    return {dimension: written[dimension.name] for dimension in dimensions}
+
+
+def with_dimension_keys(
+    students: DataFrame, dimensions: Members, codes: Codes = ORDINAL_CODES
+) -> DataFrame:
     """Add each dimension's key to staged students, null where it has no such member."""
     for dimension, members in dimensions.items():
-        probes = {attribute: _probe(attribute) for attribute in dimension.attributes}
+        probes = {attribute: _probe(attribute, codes) for attribute in dimension.attributes}
         students = lookup_key(students, members, probes, dimension.key)
     return students
 
 
-def build_facts(students: DataFrame, dimensions: Members) -> DataFrame:
+def build_facts(
+    students: DataFrame, dimensions: Members, codes: Codes = ORDINAL_CODES
+) -> DataFrame:
     """One fact per identified student, with a key for each of the given dimensions."""
     facts = (
-        with_dimension_keys(students.where("student_id IS NOT NULL"), dimensions)
+        with_dimension_keys(students.where("student_id IS NOT NULL"), dimensions, codes)
         .transform(fold_case, PROFILE_LABELS)
         .transform(trim_or_empty, PROFILE_LABELS)
-        .transform(encode_ordinals, ORDINAL_CODES)
+        .transform(encode_ordinals, codes)
     )
     return facts.select(*(name for name in FACT_COLUMNS if name in facts.columns))
 
 
-def with_member_attributes(facts: DataFrame, dimensions: Members) -> DataFrame:
-    """The facts that have a member in all five required dimensions, with those members' values."""
+def with_member_attributes(facts: DataFrame, dimensions: Members, how: str = "inner") -> DataFrame:
+    """The facts with their five required members' values; ``inner`` drops those that lack one."""
     for dimension in REQUIRED_DIMENSIONS:
-        facts = attach(facts, dimensions[dimension], [dimension.key], "inner")
+        facts = attach(facts, dimensions[dimension], [dimension.key], how)
     return facts
 
 
@@ -84,8 +105,8 @@ def stack_members(dimensions: Members, *leading: str) -> DataFrame:
     return stacked.select("dimension", *leading, *attributes)
 
 
-def _probe(attribute: str) -> Column:
+def _probe(attribute: str, codes: Codes) -> Column:
     """A student's value for a dimension attribute, trimmed only if cleaning trims it."""
-    if attribute in ORDINAL_CODES:
-        return translated(F.lower(attribute), ORDINAL_CODES[attribute])
+    if attribute in codes:
+        return translated(F.lower(attribute), codes[attribute])
     return F.trim(attribute) if attribute in STANDARDISED_LABELS else F.col(attribute)

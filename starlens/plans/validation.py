@@ -20,14 +20,12 @@ from starlens.operators.quality import (
     table_row_counts,
     unlisted_rules,
 )
-from starlens.plans.star import Members, stack_members
-from starlens.rules import ALLOWED_VALUES, NON_NEGATIVE
+from starlens.plans.star import Codes, Members, stack_members
+from starlens.rules import ALLOWED_VALUES, NON_NEGATIVE, ORDINAL_CODES
 from starlens.schema import MEASURES, MEMBER_TYPES, REQUIRED_FACT_COLUMNS
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_dimensions, scan_staging, scan_table
 
-FACT_RULES = negative_rules(NON_NEGATIVE) | unlisted_rules(ALLOWED_VALUES)
-
 
 def repeated_members(dimensions: Members) -> DataFrame:
     """The members that a dimension holds more than once, with their number of ``copies``."""
@@ -41,12 +39,16 @@ def orphaned_facts(facts: DataFrame, dimensions: Members) -> DataFrame:
     return orphan_keys(facts, keys, ["student_id"])
 
 
-def invalid_facts(facts: DataFrame) -> DataFrame:
+def invalid_facts(facts: DataFrame, codes: Codes = ORDINAL_CODES) -> DataFrame:
     """The facts with a negative or unlisted value, and the columns at fault."""
-    return domain_violations(facts.select(*REQUIRED_FACT_COLUMNS), FACT_RULES)
+    allowed = ALLOWED_VALUES | {name: tuple(of_name.values()) for name, of_name in codes.items()}
+    rules = negative_rules(NON_NEGATIVE) | unlisted_rules(allowed)
+    return domain_violations(facts.select(*REQUIRED_FACT_COLUMNS), rules)
 
 
-def validate_star(facts: DataFrame, dimensions: Members, store: TableStore) -> DataFrame:
+def validate_star(
+    facts: DataFrame, dimensions: Members, store: TableStore, codes: Codes = ORDINAL_CODES
+) -> DataFrame:
     """Run every check, store its offending rows as ``check_<name>``, and sum up the outcome.
 
     The summary, stored as ``check_summary``, has one row per check and table. A failed check is
@@ -56,7 +58,7 @@ def validate_star(facts: DataFrame, dimensions: Members, store: TableStore) -> D
         {
             "check_duplicate_members": lambda: repeated_members(dimensions),
             "check_orphan_keys": lambda: orphaned_facts(facts, dimensions),
-            "check_invalid_values": lambda: invalid_facts(facts),
+            "check_invalid_values": lambda: invalid_facts(facts, codes),
         }
     )
     tables = {dimension.name: members for dimension, members in dimensions.items()}

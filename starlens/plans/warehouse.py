@@ -7,6 +7,7 @@ that was stopped is therefore simply run again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,20 @@ from starlens.functions.rows import is_complete
 from starlens.operators.frames import spread, union_labelled
 from starlens.plans.imports import parse_student_lines
 from starlens.plans.reports import publish_reports
-from starlens.plans.staging import clean_staging
+from starlens.plans.staging import clean_staging, measure_and_clean
 from starlens.plans.star import (
     WIDE_COLUMNS,
+    Codes,
     Members,
     build_dimensions,
     build_facts,
     stack_members,
     with_member_attributes,
+    write_dimensions,
 )
 from starlens.plans.validation import repeated_members, validate_star
-from starlens.schema import DIMENSIONS, REQUIRED_FACT_COLUMNS
+from starlens.rules import ORDINAL_CODES, WIDER_DISTANCE_CODES, WIDER_INCOME_CODES
+from starlens.schema import REQUIRED_FACT_COLUMNS
 from starlens.session import in_parallel
 from starlens.sources.folders import write_routed
 from starlens.sources.store import Database, TableStore
@@ -45,21 +49,29 @@ class Warehouse:
     load_summary: DataFrame
 
 
-def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
+def build_warehouse(
+    staging: DataFrame, store: TableStore, codes: Codes = ORDINAL_CODES
+) -> Warehouse:
     """Clean staging, load the dimensions and facts, validate them, and purge incomplete facts.
 
     The facts are written once, complete and incomplete ones to separate files, and validated
     together. The purge then only has to make the former ``fact_exam`` and the latter
     ``purged_facts``. ``load_summary`` tells how many students went at each step.
     """
-    cleaned = store.write("clean_staging", spread(clean_staging(staging), "student_id"))
-    dimensions = _write_dimensions(cleaned, store)
+    measures, cleaned = measure_and_clean(staging)
+    cleaned = store.write("clean_staging", spread(cleaned, "student_id"))
+    dimensions = write_dimensions(build_dimensions(cleaned, codes), store)
     route = F.when(is_complete(REQUIRED_FACT_COLUMNS), "fact_exam").otherwise("purged_facts")
-    with write_routed(build_facts(cleaned, dimensions), route, store.path) as loaded:
-        counts = _load_summary(staging, cleaned, loaded.rows("purged_facts"))
+    with write_routed(build_facts(cleaned, dimensions, codes), route, store.path) as loaded:
+        counts = loaded.rows("purged_facts").selectExpr(
+            f"{measures.rows}L AS staged",
+            f"{measures.rows - measures.kept}L AS outliers",
+            "count(*) AS purged",
+            f"{measures.kept}L - count(*) AS loaded",
+        )
         checks, summary = in_parallel(
             store.spark,
-            lambda: validate_star(loaded.rows(), dimensions, store),
+            lambda: validate_star(loaded.rows(), dimensions, store, codes),
             lambda: store.write("load_summary", counts),
         )
         store.publish("purged_facts", loaded)
@@ -69,60 +81,105 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
     return Warehouse(dimensions, facts, checks, summary)
 
 
-def load_and_report(lines: DataFrame, store: TableStore) -> DataFrame:
+def chosen_codes(income: Mapping[str, int] | None, distance: Mapping[str, int] | None) -> Codes:
+    """A caller's codes for labels in any case, with the default ones for a list left out."""
+    given = zip(ORDINAL_CODES.items(), (income, distance))
+    return {
+        name: {label.lower(): code for label, code in (own or default).items()}
+        for (name, default), own in given
+    }
+
+
+def load_and_report(lines: DataFrame, store: TableStore, codes: Codes = ORDINAL_CODES) -> DataFrame:
     """Build a warehouse from the lines of student files, and return its standard reports."""
     students, rejected = parse_student_lines(lines)
     warehouse, _ = in_parallel(
         store.spark,
-        lambda: build_warehouse(students, store),
+        lambda: build_warehouse(students, store, codes),
         lambda: store.write("rejected_student_lines", rejected),
     )
     return publish_reports(warehouse.facts, warehouse.dimensions, store)
 
 
 def warehouse_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    income_codes: Mapping[str, int] | None = None,
+    distance_codes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Run the whole warehouse job, from the delivered student files to the 13 reports."""
     lines = scan_table(spark, data_dir, "import_lines")
-    return load_and_report(lines, Database(spark, database, output_dir))
+    codes = chosen_codes(income_codes, distance_codes)
+    return load_and_report(lines, Database(spark, database, output_dir), codes)
 
 
 def warehouse_rebuild(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    income_codes: Mapping[str, int] | None = None,
+    distance_codes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Rebuild the star schema from staging, and return its facts with their members' attributes.
 
     ``has_profile`` tells whether the fact has a member in the optional student dimension.
     """
-    store = Database(spark, database, output_dir)
-    warehouse = build_warehouse(scan_staging(spark, data_dir), store)
+    store, codes = Database(spark, database, output_dir), chosen_codes(income_codes, distance_codes)
+    warehouse = build_warehouse(scan_staging(spark, data_dir), store, codes)
     wide = with_member_attributes(warehouse.facts, warehouse.dimensions)
     return wide.selectExpr(*WIDE_COLUMNS, "student_dim_id IS NOT NULL AS has_profile")
 
 
 def dimensions_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    income_codes: Mapping[str, int] | None = None,
+    distance_codes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Build the six dimension tables from cleaned staging, and return all their members."""
     cleaned = clean_staging(scan_staging(spark, data_dir))
-    dimensions = _write_dimensions(cleaned, Database(spark, database, output_dir))
+    dimensions = build_dimensions(cleaned, chosen_codes(income_codes, distance_codes))
+    dimensions = write_dimensions(dimensions, Database(spark, database, output_dir))
     repeats = repeated_members(dimensions).count()
     if repeats:
         raise RuntimeError(f"{repeats} members of the new dimensions occur more than once")
     return stack_members(dimensions, "member_id")
 
 
-def _write_dimensions(cleaned: DataFrame, store: TableStore) -> Members:
-    written = store.write_all(build_dimensions(cleaned))
-    return {dimension: written[dimension.name] for dimension in DIMENSIONS}
+def warehouse_code_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    income_codes: Mapping[str, int] = WIDER_INCOME_CODES,
+    distance_codes: Mapping[str, int] = WIDER_DISTANCE_CODES,
+) -> DataFrame:
+    """Build the warehouse with other income and distance codes, and show how each report moves.
+
+    ``value`` is under the given codes and ``default_value`` under the default ones, whose
+    warehouse is built in the folder ``default_codes``. ``code_impact`` has both load summaries.
+    """
+    staging, own = scan_staging(spark, data_dir), Database(spark, database, output_dir)
 
+    def load(store: TableStore, codes: Codes) -> tuple[DataFrame, DataFrame]:
+        built = build_warehouse(staging, store, codes)
+        return built.load_summary, publish_reports(built.facts, built.dimensions, store)
 
-def _load_summary(staging: DataFrame, cleaned: DataFrame, purged: DataFrame) -> DataFrame:
-    steps = {"staged": staging, "cleaned": cleaned, "purged": purged}
-    return union_labelled({step: df.select() for step, df in steps.items()}, "step").selectExpr(
-        "count_if(step = 'staged') AS staged",
-        "count_if(step = 'staged') - count_if(step = 'cleaned') AS outliers",
-        "count_if(step = 'purged') AS purged",
-        "count_if(step = 'cleaned') - count_if(step = 'purged') AS loaded",
+    loads = in_parallel(
+        spark,
+        lambda: load(own, chosen_codes(income_codes, distance_codes)),
+        lambda: load(TableStore(spark, f"{own.path}/default_codes"), ORDINAL_CODES),
+    )
+    summaries, reports = (
+        union_labelled({"given": given, "default": default}, "codes") for given, default in zip(*loads)
+    )
+    own.write("code_impact", summaries)
+    return reports.groupBy("report", "group_1", "group_2").agg(
+        F.expr("max(if(codes = 'given', value, NULL)) AS value"),
+        F.expr("max(if(codes = 'default', value, NULL)) AS default_value"),
     )

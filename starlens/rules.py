@@ -32,6 +32,9 @@ STANDARDISED_LABELS = (
 INCOME_CODES = {"low": 20000, "moderate": 50000, "high": 100000}
 DISTANCE_CODES = {"near": 5, "moderate": 10, "far": 20}
 ORDINAL_CODES = {"family_income": INCOME_CODES, "distance_from_home": DISTANCE_CODES}
+# The same with two more labels that schools use, whose students the codes above lose.
+WIDER_INCOME_CODES = {**INCOME_CODES, "medium": 50000}
+WIDER_DISTANCE_CODES = {**DISTANCE_CODES, "very far": 40}
 
 # What a valid fact looks like.
 NON_NEGATIVE = (*MEASURES, *REQUIRED_KEYS)

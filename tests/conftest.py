@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from starlens.operators import frames, joins
+from starlens.operators import frames, history, joins
 from starlens.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -75,6 +75,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "LOOKUP_PIECE_ROWS", 4)
     monkeypatch.setattr(joins, "MERGE_PIECE_ROWS", 4)
+    monkeypatch.setattr(history, "MAX_WINDOW_ROWS", 4)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -2,8 +2,9 @@ import pytest
 
 from starlens.cli import build_parser, main
 from starlens.jobs import all_jobs
+from starlens.schema import MATCH_ATTRIBUTES
 from starlens.sources.store import TableStore
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, rows
 
 
 def test_the_help_lists_every_job():
@@ -26,3 +27,18 @@ def test_a_job_writes_its_tables_to_the_output_folder(spark, sample_data, tmp_pa
 def test_saving_needs_an_output_folder():
     with pytest.raises(SystemExit):
         main(["score_summary", "anywhere", "--save-as", "summary"])
+
+
+def test_two_course_files_are_merged(spark, tmp_path):
+    header, pupil = ";".join(MATCH_ATTRIBUTES), ";".join("x" * 13)
+    for name, grade in (("math.csv", 11), ("language.csv", 5)):
+        (tmp_path / name).write_text(f"{header};Mark\n{pupil};{grade}\n")
+    files = ["--math-file", "math.csv", "--language-file", "language.csv"]
+    main(["merge_two_files", str(tmp_path), *files, "--output-dir", str(tmp_path / "out")])
+    merged = TableStore(spark, str(tmp_path / "out")).read("merged_courses")
+    assert rows(merged.select("mark_x", "mark_y")) == [(11, 5)]
+
+
+def test_codes_are_read_from_the_command_line():
+    args = build_parser().parse_args(["dimensions_build", ".", "--distance-codes", "near=1,very far=9"])
+    assert args.distance_codes == {"near": 1, "very far": 9}

@@ -14,6 +14,7 @@ FIXED_SHAPE = [
     "correlation_matrix",
     "course_files_merge",
     "csv_schema_inference",
+    "exploration_by_header",
     "exploration_from_files",
     "factor_effect_sizes",
     "label_associations",
@@ -23,10 +24,13 @@ FIXED_SHAPE = [
     "stream_running_profile",
     "study_hours_histogram",
     "warehouse_from_files",
+    "warehouse_refresh",
+    "warehouse_repair",
 ]
 # The jobs that between them use every kind of join, with sides that could outgrow a broadcast.
 JOINING = [
     "box_plot_stats",
+    "course_certain_absences",
     "course_near_matches",
     "course_pairs",
     "fact_orphan_keys",
@@ -36,6 +40,7 @@ JOINING = [
     "label_associations",
     "staging_apply_changes",
     "stream_school_scores",
+    "student_history",
     "student_score_ranks",
     "warehouse_reports",
 ]

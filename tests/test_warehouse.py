@@ -1,14 +1,16 @@
 """What the warehouse jobs write, and what happens when they run again."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators.dimensions import build_dimension, lookup_key, new_members
-from starlens.plans import maintenance, warehouse
+from starlens.plans import maintenance, refresh, warehouse
+from starlens.plans.imports import course_files_read
 from starlens.plans.reports import warehouse_reports
 from starlens.plans.staging import staging_apply_changes
 from starlens.plans.validation import fact_orphan_keys, warehouse_validate
-from starlens.schema import DIMENSIONS, FACT_COLUMNS, MEMBER_TYPES
+from starlens.schema import COURSES, DIMENSIONS, FACT_COLUMNS, MEMBER_TYPES, TABLES
 from starlens.sources.store import TableStore
 from tests.support import assert_same_rows, expected, read_records, rows
 
@@ -149,3 +151,67 @@ def test_deduplicating_after_rekeying_leaves_no_new_orphans(spark, odd_copy):
     assert maintenance.fact_rekey_duplicates(spark, odd_copy).where("changed_ids > 0").isEmpty()
     maintenance.dimensions_dedupe(spark, odd_copy, odd_copy)
     assert rows(fact_orphan_keys(spark, odd_copy)) == orphans
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (maintenance.fact_upsert, ["fact_exam"]),
+        (maintenance.fact_rekey_duplicates, ["fact_exam"]),
+        (course_files_read, COURSES),
+    ],
+)
+def test_stored_tables_have_just_their_declared_columns(spark, odd_data, job, tables):
+    store = TableStore(spark)
+    job(spark, odd_data, store.path)
+    assert all(store.read(name).schema == TABLES[name] for name in tables)
+
+
+def test_an_outside_reader_sees_only_the_latest_export(spark, odd_data, tmp_path):
+    for _ in range(2):
+        maintenance.fact_wide_export(spark, odd_data, str(tmp_path))
+    for folder in (tmp_path, tmp_path / "exam_results"):
+        assert_same_rows(pq.read_table(folder), expected("fact_wide_export", odd_data))
+
+
+def test_a_refresh_after_a_stop_or_another_refresh_doubles_nothing(spark, odd_copy, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def members():
+        return [rows(store.read(dimension.name)) for dimension in DIMENSIONS]
+
+    wanted, store = expected("warehouse_refresh", odd_copy), TableStore(spark, odd_copy)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "publish_reports", stop)
+        refresh.warehouse_refresh(spark, odd_copy, odd_copy)
+    before, summary = members(), store.read("refresh_summary").first()
+    again = refresh.warehouse_refresh(spark, odd_copy, odd_copy)
+    assert_same_rows(again.drop("origin"), wanted.drop_columns("origin"))
+    assert members() == before and tuple(store.read("fact_exam").columns) == FACT_COLUMNS
+    assert summary.facts == wanted.num_rows and summary.purged > 0
+    assert store.read("refresh_summary").first().purged == 0
+
+
+def test_a_stopped_repair_orphans_nothing_and_a_second_changes_nothing(spark, odd_copy, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    wanted, orphans = expected("warehouse_repair", odd_copy), fact_orphan_keys(spark, odd_copy)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "write_dimensions", stop)
+        refresh.warehouse_repair(spark, odd_copy, odd_copy)
+    assert fact_orphan_keys(spark, odd_copy).where("key_value IS NOT NULL").exceptAll(orphans).isEmpty()
+    first, second = (refresh.warehouse_repair(spark, odd_copy, odd_copy) for _ in range(2))
+    assert_same_rows(first.drop("count_before"), wanted.drop_columns("count_before"))
+    assert second.where("count_before <> count_after").isEmpty()
+
+
+def test_a_callers_codes_are_assigned_looked_up_and_allowed(spark, sample_data):
+    store, codes = TableStore(spark), {"Low": 1, "Moderate": 2, "Medium": 3, "High": 4}
+    warehouse.warehouse_code_impact(spark, sample_data, store.path, income_codes=codes)
+    keyed = store.read("fact_exam").join(store.read("dim_student"), ["student_dim_id", "family_income"])
+    assert rows(keyed.select("family_income").distinct()) == [(1,), (2,), (3,), (4,)]
+    assert store.read("check_invalid_values").where("broken_rules RLIKE 'income|distance'").isEmpty()
+    purged = dict(rows(store.read("code_impact").select("codes", "purged")))
+    assert purged["given"] < purged["default"]

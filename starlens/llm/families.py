@@ -67,7 +67,8 @@ def find_families(
     signed = texts.mapInArrow(by_signature, PACKED)
     shared = signed.groupBy("shard").applyInArrow(by_set, PACKED)
     ties = shared.groupBy("shard").applyInArrow(tie, "a bigint, b bigint")
-    return connected_components(store(ties).withColumn("region", F.lit(0))).toDF("set_key", "family")
+    edges = store(ties).withColumn("region", F.lit(0))
+    return connected_components(edges).toDF("set_key", "family")
 
 
 def _shared_signatures(signed: np.ndarray, hot: HotKeys) -> np.ndarray:

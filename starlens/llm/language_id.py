@@ -56,7 +56,8 @@ class LanguageModel:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             known = _has_letter(texts)
-            shares = softmax(SHARPNESS * kernel_product(texts.filter(known), self.grams, self.weights))
+            outputs = kernel_product(texts.filter(known), self.grams, self.weights)
+            shares = softmax(SHARPNESS * outputs)
             best[known], score[known] = shares.argmax(axis=1), shares.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
@@ -81,7 +82,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
-    """Add a struct of each whole ``text``'s ``lang`` and ``score``, in place of any column ``name``.
+    """Add each whole ``text``'s ``lang`` and ``score`` as a struct, replacing a column ``name``.
 
     Nothing but the text counts. One that is null or has no letter is ``und`` with score 0, and a
     tie goes to the first language by name. Every row is kept, and no rows give no rows.
@@ -145,7 +146,8 @@ def kernel_product(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np
         present[owners_of(sizes), column_of[spectrum]] = True
         used = np.flatnonzero(present[:, :-1].any(axis=0))
         for columns in np.array_split(used, 1 + len(used) * matrix.shape[1] // MATRIX_CELLS):
-            product[rows] += present.take(columns, axis=1).astype(float) @ matrix[columns].astype(float)
+            block = present.take(columns, axis=1).astype(float)
+            product[rows] += block @ matrix[columns].astype(float)
         product[rows] /= np.sqrt(sizes)[:, None]
     return product
 

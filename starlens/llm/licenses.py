@@ -99,7 +99,7 @@ def _matches(words: Column, rules: Sequence[Rule], table: Column) -> Column:
 
 
 def _without_contained(matches: Column) -> Column:
-    """Sorted by start and then longest first, a match is inside another if one before reaches it."""
+    """By start, longest first, a match lies inside another if an earlier one reaches its end."""
     keyed = F.transform(matches, lambda m: F.struct(m["first_word"], -m["last_word"], m.alias("m")))
 
     def outermost(ordered: Column) -> Column:

@@ -51,7 +51,8 @@ class Vocabulary:
             self.surfaces.take(np.where((flat < 0) | (flat > nothing), nothing, flat)), np.uint8
         )
         spelt = as_binary(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        shortened = pc.binary_replace_slice(spelt, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelt, " "), shortened, spelt)
 
 
 class Lattice(NamedTuple):

@@ -36,7 +36,7 @@ SEGMENTATIONS = (
 
 @dataclass
 class Path:
-    """A segmentation, with the probability of the paths not yet found that leave it at each step."""
+    """A segmentation, with the probability of the unfound paths that leave it at each step."""
 
     edges: np.ndarray
     log_probs: np.ndarray
@@ -66,8 +66,8 @@ def sample_segmentations(
         loaded = shared.load()
         return (_encode(batch, loaded, k, alpha) for batch in in_slices(batches))
 
-    key = F.xxhash64("doc_id", F.lit(seed)).alias("key")
-    return docs.select(F.col("doc_id").cast("bigint"), key, "text").mapInArrow(encode, SEGMENTATIONS)
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", f"xxhash64(doc_id, {seed}) AS key", "text")
+    return keyed.mapInArrow(encode, SEGMENTATIONS)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -132,7 +132,8 @@ def _search_tile(asked: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         asks = zip(asked["vec_id"].to_numpy(), queries, _matrix(asked["distances"]))
         gaps = np.empty_like(by_pivot)
         for number, (own_id, query, distances) in enumerate(asks):
-            apart = np.abs(np.subtract(by_pivot, distances[:, None], out=gaps), out=gaps).max(axis=0)
+            np.subtract(by_pivot, distances[:, None], out=gaps)
+            apart = np.abs(gaps, out=gaps).max(axis=0)
             both = squares + np.square(query, dtype=float).sum()
             caps = (both - apart**2) / 2 + ROUNDING_MARGIN * (both + reach)
             caps[ids == own_id] = -np.inf

@@ -139,6 +139,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     label_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     base = F.filter("licenses.matches", lambda match: match["rule"].isin(*names))
     base_labels = F.array_distinct(F.transform(base["rule"], lambda rule: label_of[rule]))
+    labels = F.array_union(base_labels, "licenses.labels")
     return docs.select(
         "doc_id",
         F.col("licenses.n_words").cast("bigint").alias("n_words"),
@@ -146,7 +147,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base["first_word"]).cast("bigint").alias("first_word"),
         F.array_max(base["first_word"]).cast("bigint").alias("last_word"),
         F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union(base_labels, "licenses.labels")), ",").alias("labels"),
+        F.array_join(F.sort_array(labels), ",").alias("labels"),
         "licenses.score",
         "licenses.detections",
     )

@@ -63,14 +63,10 @@ def remove_repeated_passages(
         gathered = (F.collect_set(name).alias(f"{name}s") for name in ("first", "stop", "line"))
         cuts = union_all([windows, lines]).groupBy("unit").agg(*gathered)
         # Ranges that touch are joined by dropping the bound that they share.
-        cuts = materialize(
-            cuts.selectExpr(
-                "unit",
-                "lines",
-                "array_sort(array_except(firsts, stops)) AS firsts",
-                f"transform(array_sort(array_except(stops, firsts)), s -> s + {min_words - 1}) stops",
-            )
-        )
+        firsts = F.sort_array(F.array_except("firsts", "stops"))
+        stops = F.sort_array(F.array_except("stops", "firsts"))
+        word_stops = F.transform(stops, lambda window: window + min_words - 1)
+        cuts = materialize(cuts.withColumns({"firsts": firsts, "stops": word_stops}))
     rows = attach(docs.select(row_key().alias("unit"), F.struct("*").alias("row")), cuts, ["unit"])
     cut = F.arrow_udf(_cut_texts, from_arrow_type(CUT))("row.text", "lines", "firsts", "stops")
     added = {
@@ -123,8 +119,8 @@ def _spans(
     """The maximal ranges of words that lie in one of the lines or ranges."""
     breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
     line_firsts = [0, *np.searchsorted(starts, breaks).tolist(), len(starts)]
-    merged = []
-    for first, stop in sorted([*zip(firsts, stops), *(tuple(line_firsts[n : n + 2]) for n in lines)]):
+    merged, paragraphs = [], [(line_firsts[line], line_firsts[line + 1]) for line in lines]
+    for first, stop in sorted([*zip(firsts, stops), *paragraphs]):
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], stop)
         else:

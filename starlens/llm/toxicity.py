@@ -86,7 +86,8 @@ def train_toxicity(
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("label")).withColumn("size", F.lit(1))
     drawn = F.broadcast(balanced_sample(known, max_rows, max_rows).select("doc_id", "label"))
-    examples = draw_examples(docs.select("doc_id", "text").join(drawn, "doc_id"), max_rows, max_bytes)
+    labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
+    examples = draw_examples(labelled, max_rows, max_bytes)
     return fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
 
 

@@ -76,8 +76,8 @@ def _without_loners(crowd: DataFrame, percent: int, store: Store) -> DataFrame:
         F.count("*").alias("holders"), F.min("set_key").alias("set_key")
     )
     private = holders.where("holders = 1").groupBy("set_key").agg(F.count("*").alias("private"))
-    crowd = attach(crowd, store(private), ["set_key"])
-    return crowd.where(f"100 * coalesce(private, 0) <= {100 - percent} * n_shingles").drop("private")
+    crowd = attach(crowd, store(private), ["set_key"]).fillna({"private": 0})
+    return crowd.where(f"100 * private <= {100 - percent} * n_shingles").drop("private")
 
 
 def _largest_classes(links: DataFrame, store: Store) -> DataFrame:
@@ -91,7 +91,7 @@ def _largest_classes(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _tiles(crowd: DataFrame, store: Store) -> DataFrame:
-    """Copy each set to its tiles. Blocks of ``open`` sets meet all blocks; the others only those."""
+    """Copy each set to its tiles. Blocks of ``open`` sets meet all blocks, others only those."""
     is_open = F.col("open")
     counts = crowd.groupBy("family").agg(
         _blocks(is_open).alias("opened"), _blocks(~is_open).alias("closed")
@@ -114,7 +114,7 @@ def _test_tiles(tiled: DataFrame, percent: int) -> DataFrame:
 
 def _links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tiles = groupby(_rows(batches), itemgetter(0))
-    found = (_links_in_tile(tile, {row[1]: row[1:] for row in rows}, percent) for tile, rows in tiles)
+    found = (_links_in_tile(tile, rows, percent) for tile, rows in tiles)
     while some := list(islice(found, TILES_PER_BATCH)):
         yield pa.record_batch(list(np.hstack(some)), list(LINKS))
 
@@ -130,12 +130,13 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         )
 
 
-def _links_in_tile(tile: tuple, members: dict[int, tuple], percent: int) -> np.ndarray:
+def _links_in_tile(tile: tuple, rows: Iterable[tuple], percent: int) -> np.ndarray:
+    """The ``LINKS`` of one tile. A set that repeated input rows bring twice counts once."""
     family, low_block, high_block = tile
-    keys, blocks, copies, sets = zip(*members.values())
+    _, keys, blocks, copies, sets = zip(*{row[1]: row for row in rows}.values())
     keys, copies, sizes = np.array(keys), np.array(copies), np.array([len(s) for s in sets])
     low, high = slice(0, blocks.count(low_block)), slice(len(sets) - blocks.count(high_block), None)
-    common = _intersection_sizes(np.concatenate(sets), sizes, low, high)
+    common = _overlaps(np.concatenate(sets), sizes, low, high)
     ends = np.array(np.nonzero(100 * common >= percent * (sizes[low, None] + sizes[high] - common)))
     ends[1] += high.start
     ends = ends[:, ends[0] < ends[1]]
@@ -144,7 +145,7 @@ def _links_in_tile(tile: tuple, members: dict[int, tuple], percent: int) -> np.n
     return np.array([np.full(len(keys), family), keys, roots, links])[:, links > 0]
 
 
-def _intersection_sizes(values: np.ndarray, sizes: np.ndarray, low: slice, high: slice) -> np.ndarray:
+def _overlaps(values: np.ndarray, sizes: np.ndarray, low: slice, high: slice) -> np.ndarray:
     """Multiply the 0/1 matrix of the sets by itself, over the elements that two or more hold."""
     order = np.argsort(values)
     runs = run_offsets(values[order])

@@ -30,7 +30,7 @@ from starlens.sources.folders import scratch_space
 
 MIN_REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 110 * 2**10
-COMPRESSION_LEVEL = 3
+LEVEL = 3
 # Records travel in chunks of this size before compression, and a file holds so many chunks.
 CHUNK_BYTES = 4 * 2**20
 FILE_CHUNKS = 32
@@ -80,7 +80,7 @@ def write_archives(
     pages = pages.select("page_id", "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
     large = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    holders = large.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    holders = large.agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS n"))
     with scratch_space(pages.sparkSession) as store:
         pages = attach(pages, store(holders.where("n > 1").drop("n")), ["digest"])
         compress = partial(_compress, date=date, chunk_bytes=CHUNK_BYTES, file_chunks=FILE_CHUNKS)
@@ -101,7 +101,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the ``columns`` of its response, and that one's page in ``refers_to``."""
-    revisits, responses = (records.where(F.col("record_type") == t) for t in ("revisit", "response"))
+    revisits = records.where("record_type = 'revisit'")
+    responses = records.where("record_type = 'response'")
     originals = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.min("page_id").alias("refers_to"), *(F.min(name).alias(name) for name in columns)
     )
@@ -180,7 +181,7 @@ def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
     samples = [record[:DICTIONARY_BYTES] for record in records]
     size = max(1024, min(DICTIONARY_BYTES, sum(map(len, samples)) // 16))
     samples *= -(-12 // len(samples))
-    return zstandard.train_dictionary(size, samples, k=256, d=8, f=18, level=COMPRESSION_LEVEL)
+    return zstandard.train_dictionary(size, samples, k=256, d=8, f=18, level=LEVEL)
 
 
 def _compress(
@@ -193,7 +194,7 @@ def _compress(
             dictionary = _train_dictionary(chunk)
             packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
             head = struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
-            compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_checksum=True)
+            compressor = zstandard.ZstdCompressor(LEVEL, dictionary, write_checksum=True)
         frames = b"".join(map(compressor.compress, chunk))
         yield pa.record_batch({"chunk": [frames if number % file_chunks else head + frames]})
 

@@ -10,7 +10,7 @@ from tests.support import read_records, rows
 
 @pytest.fixture(scope="module")
 def planted(medium_data) -> dict[int, str]:
-    """Documents made up for the test: clean English ones read backwards, and cases built on them."""
+    """Made up for the test: clean English documents read backwards, and cases built on them."""
     labels = read_records(medium_data, "labels")
     good = {label["doc_id"] for label in labels if label["quality"] and not label["toxic"]}
     documents = read_records(medium_data, "documents")
@@ -54,5 +54,6 @@ def test_the_whole_run_packs_most_documents(spark, sample_data):
 
 
 def test_empty_tables(spark, sample_data, data_folder):
-    tables = {name: read_table(spark, sample_data, name).limit(0) for name in ("documents", "labels")}
+    names = ("documents", "labels")
+    tables = {name: read_table(spark, sample_data, name).limit(0) for name in names}
     assert rows(corpus_pipeline.run(spark, data_folder(**tables))) == []

@@ -30,7 +30,8 @@ def model(frame):
 
 
 def test_held_out_documents_are_identified_and_their_labels_unseen(spark, medium_data, data_folder):
-    docs, found = read_table(spark, medium_data, "documents"), document_languages(spark, medium_data)
+    docs = read_table(spark, medium_data, "documents")
+    found = document_languages(spark, medium_data)
     held_out = found.where("held_out").join(docs, "doc_id").toPandas()
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98
     assert held_out.score.between(0, 1).all() and found.count() == docs.count()

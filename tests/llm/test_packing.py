@@ -112,7 +112,7 @@ def test_pieces_keep_their_own_columns(frame):
 def test_assembled_sequences_hold_the_ids_and_are_padded(frame):
     docs = frame(DOCS, [(1, "a " * 18), (2, "b " * 12), (3, "c " * 7), (4, "d " * 10)])
     pieces = tokenize_pieces(docs, tokenizer_file(PACKING_VOCABULARY), capacity=16)
-    found = assemble_sequences(pack_pieces(pieces, 16), 16, pad_id=9).orderBy("sequence_id").collect()
+    found = sorted(assemble_sequences(pack_pieces(pieces, 16), 16, pad_id=9).collect())
     a, b, c, d = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY)).encode("a b c d").ids
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == [
         [a] * 16,

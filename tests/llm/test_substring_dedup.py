@@ -55,8 +55,9 @@ def test_passages_and_paragraphs_that_most_documents_share(spark, frame, as_if_c
     passage, paragraph, notice = prose(1, 60), prose(2, 70), prose(3, 40)
     shared = (passage, notice, f"\n{paragraph}\n")
     texts = {
-        (31 * n) % 211: f"{prose(10 + n, n % 30)} {edited(shared[n % 3], n, n % 4 // 2)} {prose(-n, 9)}"
+        (31 * n) % 211: f"{prose(10 + n, n % 30)} {middle} {prose(-n, 9)}"
         for n in range(4, 200)
+        for middle in [edited(shared[n % 3], n, n % 4 // 2)]
     }
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
@@ -94,7 +95,8 @@ def test_odd_rows(frame, odd_docs):
     assert result.columns == [*odd_docs.columns, "n_words", "removed_words", "removed"]
     untouched = [(doc_id, text, 0, "own") for doc_id, text in odd_documents()]
     cut = [(20, prose(9, 70), 0, None), (21, "", 70, None), (21, "", 70, None), (22, "", 60, None)]
-    assert rows(result.select("doc_id", "text", "removed_words", "cut")) == in_order(untouched + cut)
+    found = rows(result.select("doc_id", "text", "removed_words", "cut"))
+    assert found == in_order(untouched + cut)
 
 
 def test_no_documents(no_docs):

@@ -32,7 +32,7 @@ def test_held_out_documents_are_ranked_and_their_labels_unseen(spark, medium_dat
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.85
     assert toxic.predicted.mean() > 0.7 and clean.predicted.mean() < 0.02
 
-    flipped = labels.withColumn("toxic", F.when(is_held_out(), 1 - labels.toxic).otherwise(labels.toxic))
+    flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(is_held_out().cast("int")))
     data_dir = data_folder(documents=docs.select("doc_id", "text").repartition(3), labels=flipped)
     again = toxicity_scores(spark, data_dir)
     assert dict(rows(again.select("doc_id", "score"))) == pytest.approx(

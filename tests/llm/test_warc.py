@@ -30,8 +30,8 @@ def test_the_sample_pages(spark, sample_data):
 
 def test_large_copies_revisit_the_last_page(spark, frame, data_folder, either_size):
     payloads = ["é" * 500, "x" * 999, None, "", prose(1, 400)] * 3 + ["é" * 500] * 30
-    pages = frame(PAGES, [(7 * n % 47, f"http://example.com/{n}", p) for n, p in enumerate(payloads)])
-    data_dir = data_folder(pages=pages.repartition(3))
+    pages = [(7 * n % 47, f"http://example.com/{n}", html) for n, html in enumerate(payloads)]
+    data_dir = data_folder(pages=frame(PAGES, pages).repartition(3))
     result = archived_pages(spark, data_dir)
     assert_as_sql_says(result, ARCHIVED_PAGES_SQL, data_dir, "pages")
     assert result.where("record_type = 'revisit'").count() == 34
@@ -75,11 +75,12 @@ def test_odd_pages_come_back_whole(spark, frame, tmp_path):
         (-(2**63), None, None),
         (3, "http://example.com/long", prose(2, 200_000) + " " * 300_000),
     ]
-    warc.write_archives(with_clashing_columns(frame(PAGES, pages)).repartition(4), str(tmp_path / "a"))
-    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "a")), "payload")
+    folder = str(tmp_path / "archives")
+    warc.write_archives(with_clashing_columns(frame(PAGES, pages)).repartition(4), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder), "payload")
     found = rows(records.selectExpr("page_id", "url", "string(payload)", "refers_to"))
     pages[1] = (1, "http://example.com/a%20b%0D%0AWARC-Type:%20x", nested)
-    assert found == in_order((n, url, html or "", 2 if n is None else None) for n, url, html in pages)
+    assert found == in_order((n, url, html or "", None if n else 2) for n, url, html in pages)
 
 
 def test_a_truncated_archive_is_an_error(spark, frame, tmp_path):

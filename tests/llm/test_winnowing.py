@@ -53,7 +53,7 @@ def test_the_rightmost_of_equal_hashes_is_kept(frame):
 
 def test_twelve_shared_words_are_always_found_and_located(frame):
     pairs = [
-        (n % 17, f"{prose(n, 20)} {shared} x", f"{prose(-n, n % 17)} {shared.upper()} {prose(n, 9)}")
+        (n % 17, f"{prose(n, 20)} {shared} x", f"{prose(-n, n % 17)} {shared.upper()} y z")
         for n in range(1, 300)
         for shared in [prose(1000 + n, 12)]
     ]

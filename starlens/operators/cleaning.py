@@ -51,7 +51,7 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 def fill_constant(df: DataFrame, values: Mapping[str, Scalar]) -> DataFrame:
     """Replace the nulls of some columns with constants."""
-    return update_where(df, {name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
+    return update_where(df, {name: F.coalesce(name, F.lit(values[name])) for name in values})
 
 
 def fill_mean(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:

@@ -105,7 +105,8 @@ def link_records(
             return store(attach(blocked.select(*BLOCK, "is_left", "id"), likely, BLOCK, "inner"))
 
         equal = store(_pair_off(seats(exact_blocks(records, [*compared, group]))))
-        near = _best_partners(seats(near_blocks(_unlinked(records, equal), [group], compared)), store)
+        leftovers = near_blocks(_unlinked(records, equal), [group], compared)
+        near = _best_partners(seats(leftovers), store)
         links = materialize(union_all([equal, *near]))
     return Linkage(
         links.withColumnsRenamed({"id_x": f"{id_column}_x", "id_y": f"{id_column}_y"}),

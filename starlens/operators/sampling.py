@@ -139,12 +139,14 @@ def _rake_by_joins(cells: DataFrame, margins: Sequence[str], sweeps: int) -> Dat
     """Each cell's weight, for any number of levels: one aggregate and join per margin and sweep."""
     cells = cells.withColumn("weight", F.lit(1.0))
     adjustment = F.expr("coalesce(try_divide(sum(_rows), sum(_chosen * weight)), 0) AS _factor")
+    root = shared_root(cells.sparkSession)
     with ExitStack() as current:
         for margin in [*margins] * sweeps:
-            scaled = attach(cells, cells.groupBy(margin).agg(adjustment), [margin], nulls_match=True)
+            factors = cells.groupBy(margin).agg(adjustment)
+            scaled = attach(cells, factors, [margin], nulls_match=True)
             scaled = scaled.withColumn("weight", F.expr("weight * _factor")).drop("_factor")
             # Each copy is freed as soon as the next one is written.
             with current.pop_all():
-                cells = current.enter_context(stored_briefly(scaled, shared_root(cells.sparkSession)))
+                cells = current.enter_context(stored_briefly(scaled, root))
         (scale,) = cells.agg(adjustment).first()
         return materialize(cells.select(*margins, F.expr(f"weight * {literal(scale)} AS weight")))

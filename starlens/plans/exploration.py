@@ -84,14 +84,14 @@ def student_tables(complete: DataFrame) -> Tables:
     """The charts that are particular to students, as far as the rows have the attributes."""
     numbers = set(numeric_columns(complete)) & set(NUMERIC_ATTRIBUTES)
     usable = numbers | (set(text_columns(complete)) & set(LABELS))
-    bars, factors = ("tutoring_sessions", "hours_studied"), [*MEAN_SECTIONS.values()]
+    bars, labels = ("tutoring_sessions", "hours_studied"), [*MEAN_SECTIONS.values()]
     charts = {
         "cohort_crosstabs": (["gender", *chain(*COHORT_CROSSTABS)], crosstabs_by_cohort),
         "cohort_shares": (["gender", *chain(*COHORT_SHARES.values())], shares_by_cohort),
         "pies": ([*SCORES, "school_type"], overall_pies),
         "summary": (SCORES, summary_metrics),
         "tutoring_bars": (bars, lambda df: bar_series(df, *bars)),
-        "mean_scores": ([*factors, "exam_score"], lambda df: group_means(df, factors, "exam_score")),
+        "mean_scores": ([*labels, "exam_score"], lambda df: group_means(df, labels, "exam_score")),
         "scatter_points": (
             [*SCATTER_FACTORS, "exam_score"],
             lambda df: scatter_points(df, SCATTER_FACTORS, "exam_score"),
@@ -102,7 +102,9 @@ def student_tables(complete: DataFrame) -> Tables:
         ),
     }
     return {
-        name: partial(chart, complete) for name, (needs, chart) in charts.items() if {*needs} <= usable
+        name: partial(chart, complete)
+        for name, (needs, chart) in charts.items()
+        if usable.issuperset(needs)
     }
 
 

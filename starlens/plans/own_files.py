@@ -83,7 +83,7 @@ def explore_files(
 def exploration_by_header(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Explore each feed of delivered files by its headers; its tables go to a folder of its name."""
+    """Explore each feed of delivered files by its headers, into a folder of the feed's name."""
     lines, folder = scan_table(spark, data_dir, "import_lines"), TableStore(spark, output_dir).path
 
     def explore_feed(feed: str) -> DataFrame:

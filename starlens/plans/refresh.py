@@ -46,7 +46,8 @@ def refresh(
     dimensions = extend_dimensions(dimensions, cleaned, store)
     merged = materialize(merge_facts(facts, cleaned, dimensions, store))
     validate_star(merged.drop("origin"), dimensions, store)
-    facts = store.write_marked("fact_exam", drop_incomplete(merged, REQUIRED_FACT_COLUMNS), "origin")
+    complete = drop_incomplete(merged, REQUIRED_FACT_COLUMNS)
+    facts = store.write_marked("fact_exam", complete, "origin")
     summary = table_row_counts({"merged": merged, "kept": facts}).selectExpr(
         f"{measures.rows - measures.kept}L AS outliers",
         "max(row_count) - min(row_count) AS purged",

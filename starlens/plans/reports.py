@@ -113,7 +113,7 @@ def _median_by_school_type(scores: DataFrame, schools: DataFrame) -> DataFrame:
 def _distribution(cells: DataFrame, measure: str) -> DataFrame:
     """A measure has under 200,000 possible values, so its table is one ordered file."""
     counts = cells.where(f"slot = {DISTRIBUTED_MEASURES.index(measure)}").coalesce(1)
-    return counts.sortWithinPartitions("value").selectExpr(f"value AS {measure}", "count AS students")
+    return counts.select("value", "count").sortWithinPartitions("value").toDF(measure, "students")
 
 
 def _long_form(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -176,7 +176,8 @@ def warehouse_code_impact(
         lambda: load(TableStore(spark, f"{own.path}/default_codes"), ORDINAL_CODES),
     )
     summaries, reports = (
-        union_labelled({"given": given, "default": default}, "codes") for given, default in zip(*loads)
+        union_labelled({"given": given, "default": default}, "codes")
+        for given, default in zip(*loads)
     )
     own.write("code_impact", summaries)
     return reports.groupBy("report", "group_1", "group_2").agg(

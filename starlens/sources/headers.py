@@ -18,7 +18,7 @@ from starlens.sources.folders import materialize
 # Files that name more columns than this between them are not one table.
 MAX_COLUMNS = 2000
 # The working columns of this module and of the operators, which no file's column may be called.
-RESERVED = ("line_id", "file_name", "reason", "route", "slot", "value", "position", "running", "total")
+RESERVED = ("line_id", "file_name", "fault", "route", "slot", "position", "running", "total")
 
 
 @dataclass(frozen=True)
@@ -51,23 +51,24 @@ def read_by_header(lines: DataFrame, separator: str, missing: Sequence[str]) ->
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns")
 
     indices = array_of(f"int(array_position(header, {literal(name)})) - 1" for name in spellings)
-    data = spread(lines.where("line_no <> 1").select("line_id", "file_name", "line_text"), "line_id")
-    data = attach(data, headers.selectExpr("*", f"{indices} AS indices"), ["file_name"])
-    reason = F.expr(
+    layouts = headers.selectExpr("*", f"{indices} AS indices")
+    data = lines.where("line_no <> 1").select("line_id", "file_name", "line_text")
+    data = attach(spread(data, "line_id"), layouts, ["file_name"])
+    fault = F.expr(
         """CASE WHEN header IS NULL THEN 'bad_header' WHEN fields IS NULL THEN 'bad_quotes'
             WHEN fields = header THEN 'repeated_header'
-            WHEN size(fields) <> size(header) THEN 'field_count' END AS reason"""
+            WHEN size(fields) <> size(header) THEN 'field_count' END AS fault"""
     )
     columns = identifiers(spellings, RESERVED)
     cells = (field_text("fields", f"indices[{n}]", missing).alias(c) for n, c in enumerate(columns))
     split = data.withColumn("fields", computed_once(split_fields("line_text", separator)))
-    split = materialize(split.select("line_id", "file_name", reason, *cells))
+    split = materialize(split.select("line_id", "file_name", fault, *cells))
 
     unusable = attach(lines.where("line_no = 1"), headers, ["file_name"], "left_anti")
-    skipped = split.where("reason IS NOT NULL").select("file_name", "reason")
+    skipped = split.where("fault IS NOT NULL").selectExpr("file_name", "fault AS reason")
     skipped = skipped.union(unusable.selectExpr("file_name", "'bad_header'"))
     return HeadedLines(
-        split.where("reason IS NULL").select("line_id", *columns),
+        split.where("fault IS NULL").select("line_id", *columns),
         {column: name.replace('""', '"') for column, name in zip(columns, spellings)},
         skipped.groupBy("file_name", "reason").agg(F.expr("count(*) AS lines")),
     )

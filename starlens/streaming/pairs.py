@@ -30,13 +30,12 @@ class CoursePairs(Stream):
     def prepare(self, source: DataFrame) -> DataFrame:
         forms = exact_blocks(source, MATCH_ATTRIBUTES)
         own, every = f"pmod(hash(row_id), {self.grid})", f"explode(sequence(0, {self.grid - 1}))"
-        math = forms.where("is_left").selectExpr(
-            *BLOCK, f"{own} AS x", f"{every} AS y", "row_id AS row_id_x", "grade AS grade_x", "school"
-        )
-        language = forms.where("NOT is_left").selectExpr(
-            *BLOCK, f"{every} AS x", f"{own} AS y", "row_id AS row_id_y", "grade AS grade_y"
-        )
-        return math.join(language, [*BLOCK, "x", "y"]).select(*PAIR.names)
+        math = forms.where("is_left").selectExpr("*", f"{own} AS x", f"{every} AS y")
+        language = forms.where("NOT is_left").selectExpr("*", f"{every} AS x", f"{own} AS y")
+        tile = [*BLOCK, "x", "y"]
+        math = math.selectExpr(*tile, "row_id AS row_id_x", "grade AS grade_x", "school")
+        language = language.selectExpr(*tile, "row_id AS row_id_y", "grade AS grade_y")
+        return math.join(language, tile).select(*PAIR.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.pairs.has(batch_id):

@@ -1,4 +1,4 @@
-"""Turning a stream of revisions into signed rows, so that sums can follow the latest of each key."""
+"""Turning a stream of revisions into signed rows, so that sums can follow each key's latest."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # One entry of state holds up to 2**8 neighbouring keys, as each call into Python has a fixed cost.
 BUNDLE_BITS = 8
 
+Chunks = Iterator[pd.DataFrame]
+
 
 def signed_revisions(revisions: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Emit with ``sign`` 1 each row that becomes its key's latest, and with -1 the one it ousts.
@@ -30,11 +32,11 @@ def signed_revisions(revisions: DataFrame, key: str, order_by: Sequence[str]) ->
     revisions, ranked = revisions.select(*columns), 1 + len(order_by)
     layout = revisions.schema.toNullable()
 
-    def latest_only(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def latest_only(chunks: Chunks) -> Chunks:
         for chunk in chunks:
             yield chunk.sort_values(list(order_by)).drop_duplicates(key, keep="last")
 
-    def revise(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def revise(_: tuple, chunks: Chunks, state: GroupState) -> Chunks:
         before = {row[0]: tuple(row) for row in json.loads(state.get[0])} if state.exists else {}
         latest = dict(before)
         for chunk in chunks:
@@ -49,6 +51,7 @@ def signed_revisions(revisions: DataFrame, key: str, order_by: Sequence[str]) ->
 
     bundled = revisions.mapInPandas(latest_only, layout)
     bundled = bundled.withColumn("_bundle", F.shiftright(key, BUNDLE_BITS)).groupBy("_bundle")
+    signed = f"{layout.toDDL()}, sign int"
     return bundled.applyInPandasWithState(
-        revise, f"{layout.toDDL()}, sign int", "latest string", "append", GroupStateTimeout.NoTimeout
+        revise, signed, "latest string", "append", GroupStateTimeout.NoTimeout
     )

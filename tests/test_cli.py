@@ -40,5 +40,5 @@ def test_two_course_files_are_merged(spark, tmp_path):
 
 
 def test_codes_are_read_from_the_command_line():
-    args = build_parser().parse_args(["dimensions_build", ".", "--distance-codes", "near=1,very far=9"])
-    assert args.distance_codes == {"near": 1, "very far": 9}
+    command = ["dimensions_build", ".", "--distance-codes", "near=1,very far=9"]
+    assert build_parser().parse_args(command).distance_codes == {"near": 1, "very far": 9}

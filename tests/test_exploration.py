@@ -99,8 +99,8 @@ def test_own_files_are_explored_by_their_headers(spark, tmp_path):
 def test_headers_may_use_the_names_of_working_columns(spark, tmp_path):
     names = "count,value,slot,position,line_id,route,mean,x,n,label,side,column_name,,1"
     (tmp_path / "a.csv").write_text(f"{names}\n{'1,' * 13}a\n{'2,' * 13}b\n")
-    findings = explore_files(spark, str(tmp_path), "count")
-    assert rows(findings.where("section = 'target_mean'").drop("section")) == [("1", "a", 1), ("1", "b", 2)]
+    means = explore_files(spark, str(tmp_path), "count").where("section = 'target_mean'")
+    assert rows(means.drop("section")) == [("1", "a", 1), ("1", "b", 2)]
 
 
 def test_student_files_also_get_the_student_charts(spark, sample_data, tmp_path):

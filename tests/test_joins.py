@@ -92,7 +92,7 @@ def test_the_pairs_of_a_hot_key_come_from_many_tasks(spark):
 def test_a_chain_of_large_lookups_shuffles_the_rows_once_each(spark, monkeypatch):
     monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
     sampled, original = [], joins.hot_keys
-    monkeypatch.setattr(joins, "hot_keys", lambda df, *rest: sampled.append(df) or original(df, *rest))
+    monkeypatch.setattr(joins, "hot_keys", lambda df, *a: sampled.append(df) or original(df, *a))
     keys = [f"k{n}" for n in range(6)]
     table = spark.range(1000).selectExpr(*(f"id % {n + 2} AS {key}" for n, key in enumerate(keys)))
     for key in keys:
@@ -107,7 +107,8 @@ def test_spark_splits_a_hot_key_among_rows_that_were_shuffled_before(spark, monk
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    skewed = session.range(90_000).repartition(8, "id").selectExpr("if(id % 9 > 0, 7, id) AS k", "id")
+    shuffled = session.range(90_000).repartition(8, "id")
+    skewed = shuffled.selectExpr("if(id % 9 > 0, 7, id) AS k", "id")
     side = session.range(100).groupBy(F.col("id").alias("k")).count()
     joined = attach(skewed, side, ["k"]).groupBy("k").agg(F.sum("id"), F.sum("count"))
     joined.collect()
@@ -118,4 +119,5 @@ def test_a_merge_splits_any_number_of_hot_keys(spark, as_if_large):
     side = spark.range(1200 * 9).selectExpr("id % 1200 AS k", "id")
     assert hot_keys(side, ["k"], joins.MERGE_PIECE_ROWS).where("_pieces = 3").count() == 1200
     merged = merge_on_keys(side, side, ["k"])
-    assert merged.count() == merged.where("id_x % 1200 = id_y % 1200").distinct().count() == 1200 * 81
+    right_pairs = merged.where("id_x % 1200 = id_y % 1200").distinct()
+    assert merged.count() == right_pairs.count() == 1200 * 81

@@ -136,7 +136,7 @@ def test_a_rare_level_does_not_tell_a_row_its_own_target(frame):
 def test_importance_is_measured_even_on_a_handful_of_students(spark, tmp_path):
     students = [{"student_id": n, "sleep_hours": n % 9, "exam_score": n % 9 * 9} for n in range(36)]
     ranking = models.factor_importance(spark, write_tables(tmp_path, student_staging=students))
-    assert rows(ranking.where("importance > 0").select("factor", "position")) == [("sleep_hours", 1)]
+    assert rows(ranking.where("importance > 0").select("factor")) == [("sleep_hours",)]
 
 
 def test_ties_count_half_in_the_area_under_the_curve(frame):

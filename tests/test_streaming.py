@@ -14,7 +14,12 @@ from starlens.plans.staging import staging_apply_changes
 from starlens.schema import COURSES, DIMENSIONS, NUMERIC_ATTRIBUTES, TABLES
 from starlens.sources.tables import stream_table
 from starlens.streaming.batches import BatchTable
-from starlens.streaming.changes import DailyQuality, SchoolScores, StudentUpsert, stream_school_scores
+from starlens.streaming.changes import (
+    DailyQuality,
+    SchoolScores,
+    StudentUpsert,
+    stream_school_scores,
+)
 from starlens.streaming.loading import FactAppend, StagingImport, stream_staging_import
 from starlens.streaming.moments import RunningProfile, stream_running_profile
 from starlens.streaming.pairs import CoursePairs
@@ -161,15 +166,15 @@ def test_the_profile_has_its_rows_before_any_student_arrives(spark, tmp_path):
 
 
 def test_streams_notice_that_staging_was_replaced(spark, tmp_path):
-    data_dir, scores_dir, profile_dir = (str(tmp_path / name) for name in ("in", "scores", "profile"))
+    data_dir, scores_dir, profile_dir = (f"{tmp_path}/{n}" for n in ("in", "scores", "profile"))
     staged = [{"student_id": n, "school": "A", "exam_score": 10 * n} for n in (1, 2)]
     write_table(tmp_path / "in" / "student_staging.parquet", "student_staging", staged)
     (log := tmp_path / "in" / "student_changes.parquet").mkdir()
     assert rows(stream_school_scores(spark, data_dir, scores_dir)) == [("A", 2, 2, 15)]
     stream_running_profile(spark, data_dir, profile_dir)
 
-    move = {"change_id": 1, "change_type": "update", "changed_at": datetime(2025, 9, 1), "school": "B"}
-    write_table(log / "1.parquet", "student_changes", [staged[1] | move])
+    move = {"change_id": 1, "change_type": "update", "changed_at": datetime(2025, 9, 1)}
+    write_table(log / "1.parquet", "student_changes", [staged[1] | move | {"school": "B"}])
     staging_apply_changes(spark, data_dir, data_dir)
     resumed, fresh = (stream_school_scores(spark, data_dir, out) for out in (scores_dir, None))
     assert rows(resumed) == rows(fresh) == [("A", 1, 1, 10), ("B", 1, 1, 20)]

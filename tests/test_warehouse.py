@@ -193,7 +193,7 @@ def test_a_refresh_after_a_stop_or_another_refresh_doubles_nothing(spark, odd_co
     assert store.read("refresh_summary").first().purged == 0
 
 
-def test_a_stopped_repair_orphans_nothing_and_a_second_changes_nothing(spark, odd_copy, monkeypatch):
+def test_a_repair_can_be_stopped_and_repeated_without_harm(spark, odd_copy, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -201,7 +201,8 @@ def test_a_stopped_repair_orphans_nothing_and_a_second_changes_nothing(spark, od
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "write_dimensions", stop)
         refresh.warehouse_repair(spark, odd_copy, odd_copy)
-    assert fact_orphan_keys(spark, odd_copy).where("key_value IS NOT NULL").exceptAll(orphans).isEmpty()
+    unmatched = fact_orphan_keys(spark, odd_copy).where("key_value IS NOT NULL")
+    assert unmatched.exceptAll(orphans).isEmpty()
     first, second = (refresh.warehouse_repair(spark, odd_copy, odd_copy) for _ in range(2))
     assert_same_rows(first.drop("count_before"), wanted.drop_columns("count_before"))
     assert second.where("count_before <> count_after").isEmpty()
@@ -210,8 +211,9 @@ def test_a_stopped_repair_orphans_nothing_and_a_second_changes_nothing(spark, od
 def test_a_callers_codes_are_assigned_looked_up_and_allowed(spark, sample_data):
     store, codes = TableStore(spark), {"Low": 1, "Moderate": 2, "Medium": 3, "High": 4}
     warehouse.warehouse_code_impact(spark, sample_data, store.path, income_codes=codes)
-    keyed = store.read("fact_exam").join(store.read("dim_student"), ["student_dim_id", "family_income"])
+    facts, profiles, invalid = map(store.read, ("fact_exam", "dim_student", "check_invalid_values"))
+    keyed = facts.join(profiles, ["student_dim_id", "family_income"])
     assert rows(keyed.select("family_income").distinct()) == [(1,), (2,), (3,), (4,)]
-    assert store.read("check_invalid_values").where("broken_rules RLIKE 'income|distance'").isEmpty()
+    assert invalid.where("broken_rules RLIKE 'income|distance'").isEmpty()
     purged = dict(rows(store.read("code_impact").select("codes", "purged")))
     assert purged["given"] < purged["default"]

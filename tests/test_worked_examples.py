@@ -43,9 +43,10 @@ def test_a_file_is_a_copy_only_with_the_same_lines_in_the_same_order(run):
         "bare": [],
         "bare too": [],
     }
-    lines = [(name, *line) for name in files for line in enumerate([f"head {name}", *files[name]], 1)]
+    lines = [(name, *line) for name in files for line in enumerate([name, *files[name]], 1)]
     lines = [(n, "students", *line) for n, line in enumerate(lines)]
-    found = run("import_file_audit", import_lines=table("line_id feed file_name line_no line_text", *lines))
+    lines = table("line_id feed file_name line_no line_text", *lines)
+    found = run("import_file_audit", import_lines=lines)
     assert rows(found) == [
         ("bare", 0, 0, 0, 0, 0, None),
         ("bare too", 0, 0, 0, 0, 0, None),
@@ -98,13 +99,16 @@ def test_drift_is_the_widest_gap_between_the_cumulative_shares(run):
     assert rows(run("measure_drift", student_staging=staging, fact_exam=facts)) == [
         ("attendance", 1, 0, 7, None, None),
         ("exam_score", 4, 2, 2.5, 4, 0.5),
-        *((name, 0, 0, None, None, None) for name in ("hours_studied", "previous_scores", "sleep_hours")),
+        ("hours_studied", 0, 0, None, None, None),
+        ("previous_scores", 0, 0, None, None, None),
+        ("sleep_hours", 0, 0, None, None, None),
     ]
 
 
 def test_the_cube_tells_a_null_value_from_a_subtotal(run):
     facts = table("gender school_id exam_score", ("Male", 1, 10), ("male", 9, 30), (None, 1, None))
-    cube = run("score_cube", fact_exam=facts, dim_school=table("school_id school_type", (1, "Public ")))
+    schools = table("school_id school_type", (1, "Public "))
+    cube = run("score_cube", fact_exam=facts, dim_school=schools)
     assert cube.count() == 8 * (1 + 2 + 2 + 3)
     some = cube.where("grouped_by IN ('', 'gender', 'gender,school_type')")
     assert rows(some.drop("family_income", "teacher_quality", "parental_involvement")) == [
@@ -140,7 +144,8 @@ def test_effect_sizes_are_shares_of_the_sum_of_squares(run):
 
 def test_tied_scores_share_a_rank_and_leave_a_gap(run):
     scores = (1, "A", 90), (2, "A", 90), (3, "A", 70), (4, None, 80), (5, None, 10), (6, "A", None)
-    found = run("student_score_ranks", student_staging=table("student_id school exam_score", *scores))
+    students = table("student_id school exam_score", *scores)
+    found = run("student_score_ranks", student_staging=students)
     assert rows(found.drop("school", "exam_score")) == [
         (1, 1, 1, 100), (2, 1, 1, 100), (3, 4, 3, 40), (4, 3, 1, 60), (5, 5, 2, 20)
     ]
@@ -196,7 +201,9 @@ def test_near_matches_leave_out_forms_that_have_an_equal(run):
         (15, None, "F", 18),
     )
     assert rows(run("course_near_matches", course_math=math, course_language=language)) == [
-        (1, 11, "A", "sex", "F", "f"), (1, 12, "A", "age", "15", None), (3, 15, None, "age", None, "18")
+        (1, 11, "A", "sex", "F", "f"),
+        (1, 12, "A", "age", "15", None),
+        (3, 15, None, "age", None, "18"),
     ]
 
 

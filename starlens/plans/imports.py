@@ -92,7 +92,8 @@ def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The feeds are students, course_math and course_language. This is the first step for files on
     disk; the jobs that load files, batch or streaming, take its output folder as their input.
-    Returns the lines added. A file whose name was received before is not taken again.
+    Returns the lines added. A line of the same file name and number is never taken twice, so the
+    job can be run again on the same folder, also after a stop.
     """
     path = "split(url_decode(replace(file, '+', '%2B')), '/')"
     lines = read_lines(spark, data_dir).selectExpr("*", f"slice({path}, -3, 3) AS place")
@@ -105,13 +106,13 @@ def receive_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "CAST(modified AS TIMESTAMP_NTZ) AS sent_at",
         "line_text",
     )
-    store = TableStore(spark, output_dir)
+    store, highest = TableStore(spark, output_dir), 0
     if exists(spark, table_location(spark, store.path, "import_lines")):
         known = scan_table(spark, store.path, "import_lines")
-        (highest,) = known.agg(F.max("line_id")).first()
-        new = anti_join(received, known, ["file_name"]).select(*received.columns)
-        received = new.withColumn("line_id", F.col("line_id") + (highest or 0))
-    return store.append("import_lines", received)
+        highest = known.agg(F.max("line_id")).first()[0] or 0
+        received = anti_join(received, known, ["file_name", "line_no"]).select(*received.columns)
+    store.append("import_lines", received.withColumn("line_id", F.col("line_id") + highest))
+    return scan_table(spark, store.path, "import_lines").where(F.col("line_id") > highest)
 
 
 def staging_import(

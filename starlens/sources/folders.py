@@ -108,11 +108,17 @@ def remembered(spark: SparkSession, path: str, value: str) -> str:
         return stream.readUTF()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob."""
+    filesystem, glob = _locate(spark, pattern)
+    found = filesystem.globStatus(glob) or ()
+    return [found[index].getPath().toString() for index in range(len(found))]
+
+
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The sorted names of the completely written folders in ``parent`` that match a glob."""
-    filesystem, markers = _locate(spark, f"{parent}/{pattern}/{SUCCESS_MARKER}")
-    found = filesystem.globStatus(markers) or ()
-    return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
+    markers = matching_paths(spark, f"{parent}/{pattern}/{SUCCESS_MARKER}")
+    return sorted(marker.split("/")[-2] for marker in markers)
 
 
 @dataclass(frozen=True)
@@ -162,11 +168,10 @@ class RoutedRows:
         Its rows are returned with their ``route`` all the same, as told by their file's name.
         """
         spark = self.written.sparkSession
-        filesystem, pattern = _locate(spark, f"{self.path}/{ROUTE}=*/part-*")
-        files = [status.getPath() for status in filesystem.globStatus(pattern)]
+        files = matching_paths(spark, f"{self.path}/{ROUTE}=*/part-*")
         for file in files:
-            route = file.getParent().getName().removeprefix(f"{ROUTE}=")
-            rename(spark, file.toString(), f"{path}/{route}-{file.getName()}")
+            route, name = file.rpartition(f"/{ROUTE}=")[2].split("/")
+            rename(spark, file, f"{path}/{route}-{name}")
         merged = self._finish(path) if files else write_folder(self.rows(), path)
         return merged.selectExpr("*", f"split_part(_metadata.file_name, '-part-', 1) AS {ROUTE}")
 

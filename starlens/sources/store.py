@@ -102,14 +102,14 @@ class TableStore:
         self._published(name, location, stored.drop(ROUTE).schema)
         return stored.withColumn(mark, F.col(ROUTE).cast(df.schema[mark].dataType)).drop(ROUTE)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows, all at once, to the growing folder ``<name>.parquet``, and return just those.
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the growing folder ``<name>.parquet``.
 
         Unlike a table with versions, such a folder can be followed as a stream.
         """
         if self.location(name):
             raise ValueError(f"{name} in {self.path} has versions, which would hide the added rows")
-        return self._write_unseen(df, f"{self.path}/{name}.parquet/{unique_name('added')}")
+        df.write.parquet(f"{self.path}/{name}.parquet", mode="append")
 
     def export(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``<path>/<name>`` a plain folder of just these rows, for outside tools to read.
@@ -117,14 +117,11 @@ class TableStore:
         An earlier export stays in place until the new one is complete, and is then kept under
         ``_superseded``, a name that Parquet readers pass over.
         """
-        return self._write_unseen(df, f"{self.path}/{name}")
-
-    def _write_unseen(self, df: DataFrame, location: str) -> DataFrame:
-        draft = OwnFolder(self.spark, self.path, "_draft")
+        draft, location = OwnFolder(self.spark, self.path, "_draft"), f"{self.path}/{name}"
         try:
             df.write.parquet(draft.path)
             if exists(self.spark, location):
-                rename(self.spark, location, f"{self.path}/_superseded/{unique_name(VERSION)}")
+                rename(self.spark, location, f"{self.path}/_superseded/{unique_name(name)}")
             rename(self.spark, draft.path, location)
         finally:
             draft.remove()

@@ -26,8 +26,7 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a table in ``data_dir``."""
-    reader = spark.read.schema(TABLES[name])
-    return reader.parquet(table_location(spark, data_dir, name), recursiveFileLookup=True)
+    return spark.read.schema(TABLES[name]).parquet(table_location(spark, data_dir, name))
 
 
 def scan_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +54,4 @@ def stream_location(spark: SparkSession, location: str, name: str) -> DataFrame:
     # Files count however old they are. The braces make the path a glob, which unlike a plain
     # path may match a single file as well as a folder.
     parent, _, last = location.rpartition("/")
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.parquet(f"{parent}/{{{last}}}", recursiveFileLookup=True)
+    return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{last}}}")

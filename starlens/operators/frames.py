@@ -19,6 +19,8 @@ SMALL_TABLE_BYTES = 4 * 2**20
 # Spark gives a scan task at least this much, however costly the work on each row is.
 SCAN_TASK_BYTES = 4 * 2**20
 SPREAD_TASK_BYTES = 256 * 2**10
+# A Parquet file can be split only between its row groups, which commonly have this size.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def local_rows(
@@ -100,4 +102,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """
     size = stored_bytes(df)
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
-    return df.repartition(tasks, key) if tasks > 2 * (size // SCAN_TASK_BYTES + 1) else df
+    if size // ROW_GROUP_BYTES >= tasks:
+        return df
+    splits = min(size // SCAN_TASK_BYTES + 1, size // ROW_GROUP_BYTES + len(df.inputFiles()))
+    return df.repartition(tasks, key) if tasks > 2 * splits else df

@@ -12,7 +12,7 @@ while boilerplate that many unrelated texts hold ties nothing together.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from starlens.llm.arrays import find_sorted, owners_of, ranges, run_offsets
 from starlens.llm.exchange import PACKED, HotKeys, find_hot_keys, pack, unpack
-from starlens.llm.signatures import SIGNED
-from starlens.llm.texts import in_slices
+from starlens.llm.signatures import SIGNED, Scheme
+from starlens.llm.texts import Shingler, in_slices
 from starlens.operators.components import connected_components, lowest_reachable
 from starlens.session import shuffle_partitions
 from starlens.sources.folders import Store
@@ -33,15 +33,20 @@ SHARED = np.dtype([*SIGNED.descr[1:], ("holders", "i8"), ("hub", "i8")])
 
 
 def find_families(
-    texts: DataFrame, sign: Callable[[pa.Array], np.ndarray], expected: float, store: Store
+    texts: DataFrame, sizes: DataFrame, shingle: Shingler, scheme: Scheme, store: Store
 ) -> DataFrame:
-    """The ``family`` of each ``set_key`` that may be similar to another.
+    """The ``family`` of each ``set_key`` among some texts that may be similar to another.
 
-    ``sign`` gives the ``SIGNED`` records of a column of texts, about ``expected`` in all. The
+    ``sizes`` has the ``n_shingles`` of their sets, and decides only the number of shards. The
     records of a hot signature are dealt over all shards, since its hub is known beforehand.
     """
-    shards = max(math.ceil(expected / SHARD_RECORDS), shuffle_partitions(texts.sparkSession))
-    texts = texts.select("text")
+    totals = sizes.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
+    shards = math.ceil(scheme.expected_signatures(*totals) / SHARD_RECORDS)
+    shards, texts = max(shards, shuffle_partitions(texts.sparkSession)), texts.select("text")
+
+    def sign(column: pa.Array) -> np.ndarray:
+        sets = shingle(column)
+        return scheme.sign(sets.take(sets.first_of_each()))
 
     def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -18,6 +18,8 @@ from starlens.llm.texts import Sets
 SIGNED = np.dtype(
     [("signature", "i8"), ("part", "u4"), ("band", "u2"), ("spare", "u2"), ("set_key", "i8")]
 )
+# To spare fewer parts than one could is always safe.
+MAX_SPARE = 2**16 - 1
 
 
 class Scheme(Protocol):
@@ -96,7 +98,7 @@ class PartEnum:
             content = sum(contents[:, index] for index in subset)
             signed["signature"][:, number] = mix(content + place + np.uint64(number))
         signed["part"], signed["band"] = part[:, None], band[owner, None]
-        signed["spare"] = np.minimum(spare, np.iinfo(SIGNED["spare"]).max)[owner, None]
+        signed["spare"] = np.minimum(spare, MAX_SPARE)[owner, None]
         signed["set_key"] = sets.keys()[owner, None]
         return signed.ravel()
 
@@ -141,3 +143,25 @@ class MinHashBands:
     def expected_signatures(self, sets: int, elements: int) -> float:
         """One per set and band."""
         return sets * self.bands
+
+
+@dataclass(frozen=True)
+class Elements:
+    """Each element is a signature and a part of its own. That costs more, but is more selective.
+
+    A similar set holds at least ``percent`` of a set's elements, so one fewer can be spared.
+    """
+
+    percent: int
+
+    def sign(self, sets: Sets) -> np.ndarray:
+        """The ``SIGNED`` records of sets."""
+        signed, spare = np.zeros(len(sets.values), SIGNED), (self.percent * sets.sizes - 1) // 100
+        signed["signature"], signed["part"] = sets.values, ranges(0, sets.sizes)
+        signed["spare"] = np.repeat(np.minimum(spare, MAX_SPARE), sets.sizes)
+        signed["set_key"] = np.repeat(sets.keys(), sets.sizes)
+        return signed
+
+    def expected_signatures(self, sets: int, elements: int) -> float:
+        """One per element."""
+        return elements

@@ -12,23 +12,19 @@ Shingles and whole sets are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrays import as_lists
 from starlens.llm.families import find_families
 from starlens.llm.signatures import Scheme
-from starlens.llm.texts import Sets, in_slices
-from starlens.llm.verification import classes_of, verify_families
+from starlens.llm.texts import Shingler, in_slices
+from starlens.llm.verification import Verifier, classes_of
 from starlens.operators.joins import attach
 from starlens.sources.folders import Store
 
-Shingler = Callable[[pa.Array], Sets]
-
 
 def row_key() -> Column:
     """A hash of ``doc_id`` and ``text``, which finds a row again even if ids repeat or are null."""
@@ -44,26 +40,20 @@ def similarity_classes(
     no link) and ``component_id``, the smallest ``doc_id`` that it reaches. With ``count_links``,
     ``n_links`` is the number of other rows that it is linked with. An empty set has no links.
     """
-
-    def sign(texts: pa.Array) -> np.ndarray:
-        sets = shingle(texts)
-        return scheme.sign(sets.take(sets.first_of_each()))
-
     keyed = store(_with_set_keys(units, shingle))
     groups = keyed.where("n_shingles > 0").groupBy("set_key")
     firsts = (F.min(name).alias(name) for name in ("unit", "doc_id", "n_shingles"))
     distinct = store(groups.agg(F.count("*").alias("copies"), *firsts))
-    totals = distinct.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
 
     standing = distinct.where("copies > 1").select("set_key", F.col("unit").alias("standing"))
     copies = attach(keyed, standing, ["set_key"], "inner").where("unit <> standing")
     originals = attach(units, store(copies.select("unit").distinct()), ["unit"], "left_anti")
-    families = find_families(originals, sign, scheme.expected_signatures(*totals), store)
+    families = find_families(originals, distinct, shingle, scheme, store)
 
     members = store(distinct.drop("doc_id").join(families, "set_key"))
     candidates = attach(units.select("unit", "text"), members, ["unit"], "inner")
-    sets = store(_with_shingles(candidates.drop("unit"), shingle))
-    links = verify_families(sets, scheme.percent, store, count_links)
+    candidates = store(candidates.drop("unit").distinct())
+    links = Verifier(shingle, scheme.percent, store).links(candidates, count_links)
 
     classified = attach(keyed, store(_linked_sets(distinct, links, store)), ["set_key"])
     classified = classified.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -96,16 +86,3 @@ def _with_set_keys(units: DataFrame, shingle: Shingler) -> DataFrame:
 
     rest = units.drop("text").schema.toNullable().toDDL()
     return units.mapInArrow(measure, f"{rest}, set_key bigint, n_shingles bigint")
-
-
-def _with_shingles(candidates: DataFrame, shingle: Shingler) -> DataFrame:
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            sets = shingle(batch["text"])
-            rows = sets.first_of_each()
-            values, offsets = sets.take(rows)
-            rest = batch.drop_columns("text").take(rows)
-            yield rest.append_column("shingles", as_lists(values.view(np.int64), offsets))
-
-    rest = candidates.drop("text").schema.toNullable().toDDL()
-    return candidates.mapInArrow(expand, f"{rest}, shingles array<bigint>")

@@ -7,7 +7,7 @@ task's memory depends on its longest text and not on how many it reads.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -59,6 +59,10 @@ class Sets(NamedTuple):
         return np.sort(rows[self.sizes[rows] > 0])
 
 
+# Gives the set of each of some texts.
+Shingler = Callable[[pa.Array], Sets]
+
+
 def slices_of(texts: pa.Array, size: int = SLICE_BYTES, row_bytes: int = 64) -> Iterator[slice]:
     """Cut a column into slices of about ``size`` bytes; no row counts less than ``row_bytes``."""
     weights = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), row_bytes)

@@ -1,12 +1,15 @@
 """The exact Jaccard test within families of sets, by matrix products over tiles of bounded size.
 
-Most families fit one block, and so one tile. A crowded one is cut into blocks, and a tile
-compares two of them. A tile returns a row per linked set and never a row per pair.
+Most families fit one block, and so one tile. A crowded one is first split by its sets' rarest
+elements, which parts the texts that only boilerplate held together. What is still crowded then is
+cut into blocks, and a tile compares two of them. A tile returns a row per linked set, never a row
+per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
@@ -17,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.arrays import owners_of, ranges, run_offsets
+from starlens.llm.families import find_families
+from starlens.llm.signatures import Elements
+from starlens.llm.texts import Shingler, in_slices
 from starlens.operators.components import connected_components, lowest_reachable
 from starlens.operators.joins import attach
 from starlens.session import shuffle_partitions
@@ -30,35 +36,62 @@ TILE = ("family", "low_block", "high_block")
 LINKS = ("family", "set_key", "root", "links")
 
 
-def verify_families(sets: DataFrame, percent: int, store: Store, count_links: bool) -> DataFrame:
-    """Test the ``shingles`` of each ``set_key`` against the others of its ``family``.
-
-    Each row returned ties a set to a ``root`` that it reaches by links; together they connect
-    exactly what all links connect. With ``count_links``, a set's ``links`` add up to the
-    ``copies`` of all sets that it is linked with.
-
-    Without it, a crowded family is first compared with one of its blocks only. The largest class
-    found that way needs no more tests within itself, so a huge group of near copies costs time
-    in proportion to its size.
-    """
-    crowded = store(sets.groupBy("family").agg(_blocks(F.lit(True)).alias("n")).where("n > 1"))
-    single = attach(sets, crowded, ["family"], "left_anti")
-    single = single.withColumns(dict.fromkeys(["block", "low_block", "high_block"], F.lit(0)))
-    links = store(_test_tiles(single, percent))
-    if crowded.isEmpty():
-        return links
-    crowd = store(_without_loners(attach(sets, crowded, ["family"], "inner"), percent, store))
-    first_block = F.lit(count_links) | F.expr("pmod(set_key, n) = 0")
-    found = store(_test_tiles(_tiles(crowd.withColumn("open", first_block), store), percent))
-    if not count_links:
-        crowd = attach(crowd, store(_largest_classes(found, store)), ["set_key"])
-        crowd = crowd.withColumn("open", F.isnull("component"))
-        links = links.union(store(_test_tiles(_tiles(crowd, store), percent)))
-    return links.union(found)
+@dataclass(frozen=True)
+class Verifier:
+    """Finds which texts of a family have sets that are ``percent`` similar."""
+
+    shingle: Shingler
+    percent: int
+    store: Store
+
+    def links(self, sets: DataFrame, count_links: bool) -> DataFrame:
+        """Test the ``text`` of each ``set_key`` against the others of its ``family``.
+
+        Each row returned ties a set to a ``root`` that it reaches by links; together they connect
+        exactly what all links connect. With ``count_links``, a set's ``links`` add up to the
+        ``copies`` of all sets that it is linked with.
+        """
+        plain, crowd = self._split_off_crowded(sets)
+        if crowd is not None:
+            narrower = find_families(crowd, crowd, self.shingle, Elements(self.percent), self.store)
+            regrouped = self.store(crowd.drop("family", "blocks").join(narrower, "set_key"))
+            parted, crowd = self._split_off_crowded(regrouped)
+            plain = plain.unionByName(parted)
+        links = self._test(plain.withColumns(dict.fromkeys(["block", *TILE[1:]], F.lit(0))))
+        return links if crowd is None else links.union(self._crowd_links(crowd, count_links))
+
+    def _split_off_crowded(self, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The sets of the families that fit one block, and the others, if any, with ``blocks``."""
+        sizes = sets.groupBy("family").agg(_blocks(F.lit(True)).alias("blocks"))
+        crowded = self.store(sizes.where("blocks > 1"))
+        if crowded.isEmpty():
+            return sets, None
+        return tuple(attach(sets, crowded, ["family"], how) for how in ("left_anti", "inner"))
+
+    def _crowd_links(self, crowd: DataFrame, count_links: bool) -> DataFrame:
+        """Unless links are counted, a family is first compared with one of its blocks only.
+
+        The largest class found that way needs no more tests within itself, so a huge group of
+        near copies costs time in proportion to its size.
+        """
+        first_block = F.lit(count_links) | F.expr("pmod(set_key, blocks) = 0")
+        found = self._test(_tiles(crowd.withColumn("open", first_block), self.store))
+        if count_links:
+            return found
+        marked = attach(crowd, self.store(_largest_classes(found, self.store)), ["set_key"])
+        outside = marked.withColumn("open", F.isnull("component"))
+        return found.union(self._test(_tiles(outside, self.store)))
+
+    def _test(self, tiled: DataFrame) -> DataFrame:
+        rows = tiled.select(*TILE, "block", "set_key", "copies", "text")
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
+        test = partial(_links, self.shingle, self.percent)
+        schema = ", ".join(f"{name} bigint" for name in LINKS)
+        return self.store(rows.sortWithinPartitions(*TILE, "block").mapInArrow(test, schema))
 
 
 def classes_of(links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``set_key`` in the result of ``verify_families``."""
+    """The ``component`` of each ``set_key`` in the result of ``Verifier.links``."""
     edges = links.where("set_key <> root").select("family", "set_key", "root")
     return connected_components(edges.toDF("region", "a", "b")).toDF("set_key", "component")
 
@@ -69,17 +102,6 @@ def _blocks(among: Column) -> Column:
     return F.ceil(F.sum(F.when(among, share).otherwise(0))).cast("int")
 
 
-def _without_loners(crowd: DataFrame, percent: int, store: Store) -> DataFrame:
-    """A set can have no link if too many of its elements occur nowhere else in its family."""
-    elements = crowd.select("family", "set_key", F.explode("shingles").alias("shingle"))
-    holders = elements.groupBy("family", "shingle").agg(
-        F.count("*").alias("holders"), F.min("set_key").alias("set_key")
-    )
-    private = holders.where("holders = 1").groupBy("set_key").agg(F.count("*").alias("private"))
-    crowd = attach(crowd, store(private), ["set_key"]).fillna({"private": 0})
-    return crowd.where(f"100 * private <= {100 - percent} * n_shingles").drop("private")
-
-
 def _largest_classes(links: DataFrame, store: Store) -> DataFrame:
     """The ``set_key`` and ``component`` of the members of each family's largest class."""
     members = links.select("family", "set_key").distinct()
@@ -105,35 +127,29 @@ def _tiles(crowd: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _test_tiles(tiled: DataFrame, percent: int) -> DataFrame:
-    rows = tiled.select(*TILE, "block", "set_key", "copies", "shingles")
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
-    schema = ", ".join(f"{name} bigint" for name in LINKS)
-    return rows.sortWithinPartitions(*TILE, "block").mapInArrow(partial(_links, percent), schema)
-
-
-def _links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tiles = groupby(_rows(batches), itemgetter(0))
+def _links(
+    shingle: Shingler, percent: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tiles = groupby(_rows(shingle, batches), itemgetter(0))
     found = (_links_in_tile(tile, rows, percent) for tile, rows in tiles)
     while some := list(islice(found, TILES_PER_BATCH)):
         yield pa.record_batch(list(np.hstack(some)), list(LINKS))
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(shingle: Shingler, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Each row as (tile, set key, block, copies, shingles)."""
-    for batch in batches:
-        values, offsets = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_pylist()
+    for batch in in_slices(batches):
+        values, offsets = shingle(batch["text"])
         yield from zip(
             zip(*(batch[name].to_pylist() for name in TILE)),
             *(batch[name].to_pylist() for name in ("set_key", "block", "copies")),
-            (values[start:stop] for start, stop in pairwise(offsets)),
+            (values[start:stop] for start, stop in pairwise(offsets.tolist())),
         )
 
 
 def _links_in_tile(tile: tuple, rows: Iterable[tuple], percent: int) -> np.ndarray:
-    """The ``LINKS`` of one tile. A set that repeated input rows bring twice counts once."""
     family, low_block, high_block = tile
-    _, keys, blocks, copies, sets = zip(*{row[1]: row for row in rows}.values())
+    _, keys, blocks, copies, sets = zip(*rows)
     keys, copies, sizes = np.array(keys), np.array(copies), np.array([len(s) for s in sets])
     low, high = slice(0, blocks.count(low_block)), slice(len(sets) - blocks.count(high_block), None)
     common = _overlaps(np.concatenate(sets), sizes, low, high)

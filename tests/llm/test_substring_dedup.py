@@ -1,5 +1,6 @@
 from functools import partial
 
+from starlens.llm import verification
 from starlens.llm.queries import deduplicated_passages
 from starlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
@@ -67,6 +68,13 @@ def test_passages_and_paragraphs_that_most_documents_share(spark, frame, as_if_c
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_boilerplate_alone_makes_no_crowded_family(frame, as_if_crowded, monkeypatch):
+    monkeypatch.delattr(verification, "_tiles")
+    originals = [f"{prose(1, 90)} {prose(10 + n, 40)}" for n in range(60)]
+    texts = dict(enumerate([*originals, *(f"{text} postscript" for text in originals)]))
+    assert_as_by_brute_force(remove_repeated_passages(frame(DOCS, list(texts.items()))), texts)
+
+
 def test_what_is_cut_and_what_stays(frame):
     fifty, paragraph, short = prose(1, 50), prose(2, 80).split(), prose(3, 49)
     reworded = " ".join([*paragraph[:40], "other", *paragraph[41:]])

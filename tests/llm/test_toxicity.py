@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from starlens.llm.queries import read_table, toxicity_scores
 from starlens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity

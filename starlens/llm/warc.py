@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starlens.operators.joins import attach
-from starlens.sources.folders import scratch_space
+from starlens.sources.folders import matching_paths, rename, scratch_space
 
 MIN_REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 110 * 2**10
@@ -87,6 +87,8 @@ def write_archives(
         chunks = pages.mapInArrow(compress, "chunk binary").select(F.col("chunk").cast("string"))
         writer = chunks.write.option("maxRecordsPerFile", FILE_CHUNKS)
         writer.text(path, compression="none", lineSep=CHUNK_SEPARATOR)
+    for file in matching_paths(pages.sparkSession, f"{path}/part-*.txt"):
+        rename(pages.sparkSession, file, f"{file.removesuffix('.txt')}.warc.zst")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -94,6 +96,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit has an empty payload and names its response in ``refers_to_record``. ``archive``,
     ``offset`` and ``stored_bytes`` locate the record's frame. A damaged file raises an error.
+    A task holds one whole file at a time; the writer keeps those to 128 MiB of records.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_decompress, from_arrow_schema(RECORDS))

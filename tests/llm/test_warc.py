@@ -43,7 +43,7 @@ def test_each_file_has_its_dictionary_and_each_record_a_frame(
     monkeypatch.setattr(warc, "CHUNK_BYTES", 150_000)
     monkeypatch.setattr(warc, "FILE_CHUNKS", 2)
     warc.write_archives(read_table(spark, medium_data, "pages"), str(tmp_path / "out"))
-    files = {file.name: file.read_bytes() for file in (tmp_path / "out").glob("part-*")}
+    files = {file.name: file.read_bytes() for file in (tmp_path / "out").glob("*.warc.zst")}
     html = {page["page_id"]: page["html"].encode() for page in read_records(medium_data, "pages")}
     records, alone = warc.read_archives(spark, str(tmp_path / "out")).collect(), 0
     assert len(files) > 2 and {row.page_id: row.payload for row in records} == html
@@ -85,7 +85,7 @@ def test_odd_pages_come_back_whole(spark, frame, tmp_path):
 
 def test_a_truncated_archive_is_an_error(spark, frame, tmp_path):
     warc.write_archives(frame(PAGES, [(1, None, prose(1, 500))]), str(tmp_path / "whole"))
-    (archive,) = (tmp_path / "whole").glob("part-*")
+    (archive,) = (tmp_path / "whole").glob("*.warc.zst")
     (tmp_path / "cut").write_bytes(archive.read_bytes()[:-30])
     with pytest.raises(PythonException):
         warc.read_archives(spark, str(tmp_path / "cut")).collect()

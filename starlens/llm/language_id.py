@@ -27,7 +27,8 @@ from starlens.llm.texts import character_grams, folded_characters, slices_of
 from starlens.llm.training import draw_examples
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+# A text that mixes two or three known languages still passes this; one like none of them does not.
+MIN_SCORE = 0.3
 MAX_TRAINING_ROWS = 4000
 MAX_TRAINING_BYTES = 16 * 2**20
 
@@ -36,6 +37,8 @@ RIDGE = 0.01
 LONGEST_GRAM = 4
 # Outputs are about 1 for the right language and 0 for the others; this scales them to logits.
 SHARPNESS = 10.0
+# The output that "none of these languages" is given in the softmax.
+UNKNOWN_OUTPUT = 0.1
 # An n-gram's hash and its text's number in a batch share 32 bits.
 GRAM_BITS = 22
 BATCH_TEXTS = 64
@@ -57,7 +60,8 @@ class LanguageModel:
         if self.languages:
             known = _has_letter(texts)
             outputs = kernel_product(texts.filter(known), self.grams, self.weights)
-            shares = softmax(SHARPNESS * outputs)
+            outputs = np.pad(outputs, ((0, 0), (0, 1)), constant_values=UNKNOWN_OUTPUT)
+            shares = softmax(SHARPNESS * outputs)[:, :-1]
             best[known], score[known] = shares.argmax(axis=1), shares.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
@@ -102,7 +106,7 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, with exactly their columns, that are clearly in one of the ``wanted`` languages.
+    """The rows, with exactly their columns, whose main language is one of the ``wanted``.
 
     By default all learned languages are wanted. A model without any has no grounds to reject.
     """

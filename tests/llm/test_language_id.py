@@ -80,6 +80,12 @@ def test_the_filter_rejects_other_scripts_and_unwanted_languages(frame, model):
     assert rows(keep_languages(docs, model, ["de"])) == rows(docs.where("doc_id = 1"))
 
 
+def test_the_filter_keeps_a_text_that_mixes_known_languages(frame, model):
+    mixed = frame(DOCS, [(1, "the weather is rather nice, das Wetter ist nicht schön")])
+    assert identify_languages(mixed, model).first().language.score < 0.7
+    assert keep_languages(mixed, model).count() == 1
+
+
 def test_a_model_without_examples_knows_no_language_and_rejects_nothing(frame):
     docs = frame(f"{DOCS}, lang string", [(1, prose(1, 9), None)])
     untrained = train_language_model(docs)

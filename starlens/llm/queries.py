@@ -15,6 +15,7 @@ from starlens.llm.substring_dedup import remove_repeated_passages
 from starlens.llm.successors import with_successor
 from starlens.llm.token_ids import tokenizer_file
 from starlens.llm.training import is_held_out
+from starlens.operators.frames import spread
 from starlens.sources.folders import OwnFolder, materialize, shared_root
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -68,7 +69,7 @@ def sampled_segmentations(
 ) -> DataFrame:
     """Several different SentencePiece encodings of every document, each checked by decoding."""
     vocabulary = load_vocabulary(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
-    return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)
+    return sample_segmentations(_texts(spark, data_dir), vocabulary)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return packing_manifest(_texts(spark, data_dir))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -106,9 +107,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the held-out third of the labels."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels), "score")
+    model = toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+    scored = toxicity.score_toxicity(_texts(spark, data_dir), model, "score")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(), "score", predicted)
 
@@ -124,7 +125,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language with a model that has not seen the held-out third."""
     docs = read_table(spark, data_dir, "documents")
     model = language_id.train_language_model(docs.where(~is_held_out()))
-    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    found = language_id.identify_languages(_texts(spark, data_dir), model)
     language = F.col("language.lang").alias("lang_pred")
     return found.select("doc_id", _held_out(), language, "language.score")
 
@@ -134,7 +135,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The base columns count every mention, also one that a more exact detection suppresses.
     """
-    docs = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = scan_licenses(_texts(spark, data_dir))
     names = {RULES.index(rule): rule.label for rule in BASE_RULES}
     label_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     base = F.filter("licenses.matches", lambda match: match["rule"].isin(*names))
@@ -153,5 +154,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+
+
 def _held_out() -> Column:
     return F.coalesce(is_held_out(), F.lit(False)).alias("held_out")

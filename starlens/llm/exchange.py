@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.arrays import as_binary, from_binary, run_offsets
-from starlens.llm.sharing import Shared
+from starlens.llm.workers import Shared
 from starlens.sources.folders import Store
 
 PACKED = "shard bigint, records binary"

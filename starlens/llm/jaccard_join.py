@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starlens.llm.signatures import PartEnum
 from starlens.llm.similar_texts import row_key, similarity_classes
 from starlens.llm.texts import shingle_sets
+from starlens.llm.workers import use_small_batches
 from starlens.operators.joins import attach
 from starlens.sources.folders import Store, materialize, scratch_space
 
@@ -69,6 +70,7 @@ def drop_near_duplicates(
 def _classify(
     docs: DataFrame, shingle_words: int, percent: int, store: Store, count_links: bool
 ) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     units = docs.select(row_key().alias("unit"), "doc_id", "text")
     shingle = partial(shingle_sets, width=shingle_words)
     return similarity_classes(units, shingle, PartEnum(percent), store, count_links)

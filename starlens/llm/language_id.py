@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.arrays import owners_of, ranges, softmax
-from starlens.llm.sharing import Shared
 from starlens.llm.texts import character_grams, folded_characters, slices_of
 from starlens.llm.training import draw_examples
+from starlens.llm.workers import Shared, use_small_batches
 
 UNDETERMINED = "und"
 # A text that mixes two or three known languages still passes this; one like none of them does not.
@@ -91,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "langu
     Nothing but the text counts. One that is null or has no letter is ``und`` with score 0, and a
     tie goes to the first language by name. Every row is kept, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     shared = Shared(docs.sparkSession, model)
 
     @F.arrow_udf("lang string, score double")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import as_binary, offsets_of, owners_of, ranges
 from starlens.llm.texts import in_slices
 from starlens.llm.token_ids import TextEncoder
+from starlens.llm.workers import use_small_batches
 from starlens.operators.frames import local_rows
 from starlens.operators.numbering import running_total
 from starlens.session import shuffle_partitions
@@ -47,6 +48,7 @@ def tokenize_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is the one id ``end_id``. Every
     row is a document, even if it is repeated or its id is null. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from starlens.llm.arrays import GOLDEN, as_binary, as_lists, mix, offsets_of, owners_of
 from starlens.llm.piece_lattice import END, Lattice, Vocabulary, build_lattice
-from starlens.llm.sharing import Shared
 from starlens.llm.texts import in_slices, spaced_bytes
+from starlens.llm.workers import Shared, use_small_batches
 
 SAMPLES = 3
 ALPHA = 0.5
@@ -60,6 +60,7 @@ def sample_segmentations(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    use_small_batches(docs.sparkSession)
     shared = Shared(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +77,7 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives null. Control ids and unknown ids spell nothing, and bytes that are not
     UTF-8 become U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     shared = Shared(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")

@@ -21,6 +21,7 @@ from starlens.llm.passages import repeated_windows
 from starlens.llm.signatures import MinHashBands
 from starlens.llm.similar_texts import row_key, similarity_classes
 from starlens.llm.texts import shingle_sets, slices_of, split_words
+from starlens.llm.workers import use_small_batches
 from starlens.operators.frames import union_all
 from starlens.operators.joins import attach
 from starlens.sources.folders import Store, materialize, scratch_space
@@ -54,6 +55,7 @@ def remove_repeated_passages(
     id, repeated or not, are one document and take nothing from each other. Rows without an id
     take no part. No rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(row_key().alias("unit"), F.col("doc_id").cast("bigint"), "text")
     keyed = keyed.where("doc_id IS NOT NULL")
     scheme = MinHashBands.tuned(percent, recall)

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starlens.llm.arrays import GOLDEN, from_binary, mix, offsets_of, ranges, run_offsets
+from starlens.llm.workers import release_memory
 
 SLICE_BYTES = 2**20
 SPACE = ord(" ")
@@ -73,10 +74,12 @@ def slices_of(texts: pa.Array, size: int = SLICE_BYTES, row_bytes: int = 64) ->
 def in_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size`` bytes in its column ``text``."""
+    """Cut a task's batches so that each holds about ``size`` bytes in its column ``text``."""
+    release_memory()
     for batch in batches:
         for rows in slices_of(batch["text"], size):
             yield batch[rows]
+    release_memory()
 
 
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.arrays import find_sorted, owners_of, run_offsets, softmax
-from starlens.llm.sharing import Shared
 from starlens.llm.texts import SPACE, character_grams, folded_characters, slices_of
 from starlens.llm.training import balanced_sample, draw_examples
+from starlens.llm.workers import Shared, use_small_batches
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 10_000
@@ -97,6 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     Nothing but the text counts. Null and empty texts score like any text without a telling
     subword. Every row is kept, repeated or not, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     shared = Shared(docs.sparkSession, model)
 
     @F.arrow_udf("double")

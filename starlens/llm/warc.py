@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starlens.llm.workers import use_small_batches
 from starlens.operators.joins import attach
 from starlens.sources.folders import matching_paths, rename, scratch_space
 
@@ -75,6 +76,7 @@ def write_archives(
     smallest. Identical rows share a record id. White space and control characters in a URL are
     percent-encoded. Other columns are ignored, and no rows give an archive without records.
     """
+    use_small_batches(pages.sparkSession)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))

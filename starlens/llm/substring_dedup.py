@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starlens.functions.sql import computed_once
 from starlens.llm.passages import repeated_windows
 from starlens.llm.signatures import MinHashBands
 from starlens.llm.similar_texts import row_key, similarity_classes
@@ -71,6 +72,7 @@ def remove_repeated_passages(
         cuts = materialize(cuts.withColumns({"firsts": firsts, "stops": word_stops}))
     rows = attach(docs.select(row_key().alias("unit"), F.struct("*").alias("row")), cuts, ["unit"])
     cut = F.arrow_udf(_cut_texts, from_arrow_type(CUT))("row.text", "lines", "firsts", "stops")
+    rows = rows.select("row", cut.alias("cut")).withColumn("cut", computed_once(F.col("cut")))
     added = {
         "text": "coalesce(string(cut.text), row.text)",
         "n_words": "cut.n_words",
@@ -80,7 +82,7 @@ def remove_repeated_passages(
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, F.expr(value))
-    return rows.select("row", cut.alias("cut")).select(row.alias("row")).select("row.*")
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _repeated_paragraphs(

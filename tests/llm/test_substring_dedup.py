@@ -14,7 +14,7 @@ from tests.llm.support import (
     shingles_of,
     words_of,
 )
-from tests.support import read_records, rows
+from tests.support import plan_of, read_records, rows
 
 
 def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
@@ -105,6 +105,7 @@ def test_odd_rows(frame, odd_docs):
     cut = [(20, prose(9, 70), 0, None), (21, "", 70, None), (21, "", 70, None), (22, "", 60, None)]
     found = rows(result.select("doc_id", "text", "removed_words", "cut"))
     assert found == in_order(untouched + cut)
+    assert plan_of(result.where("removed_words < n_words")).count("ArrowEvalPython") == 1
 
 
 def test_no_documents(no_docs):

@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrays import GOLDEN, as_binary, as_lists, mix, offsets_of, owners_of
+from starlens.llm.arrays import GOLDEN, as_binary, as_lists, mix, offsets_of, owners_of, ranges
 from starlens.llm.piece_lattice import END, Lattice, Vocabulary, build_lattice
 from starlens.llm.texts import in_slices, spaced_bytes
 from starlens.llm.workers import Shared, use_small_batches
 
 SAMPLES = 3
 ALPHA = 0.5
+# The work on one segment goes byte by byte, so a longer one is given boundaries this far apart.
+MAX_SEGMENT_BYTES = 2**14
 SEGMENTATIONS = (
     "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double, "
     "round_trip boolean"
@@ -56,7 +58,8 @@ def sample_segmentations(
 
     The samples depend on ``seed``, id and text alone, so retries and repeated rows give the same
     ones; a null id is one more id. Texts are not normalised. A null or empty text has one sample,
-    without ids. Other columns are ignored, and no rows give no rows.
+    without ids. A run that no pair of bytes breaks up, such as one letter repeated, has a piece
+    boundary every 16 KiB. Other columns are ignored, and no rows give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -89,13 +92,10 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, k: int, alpha: float) -> pa.RecordBatch:
-    """Texts fall into segments wherever no piece can span two bytes; equal ones share nodes."""
+    """Equal segments of the texts share their nodes in one lattice."""
     texts, keys = batch["text"].cast(pa.binary()).fill_null(b""), batch["key"].to_numpy()
     data, offsets = spaced_bytes(texts)
-    opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.intp) << 8 | data[1:])
-    opens[offsets] = True
-    cuts = np.flatnonzero(opens)
+    cuts = _segment_offsets(data, offsets, vocabulary)
     segments = as_binary(data, cuts).dictionary_encode()
     lattice = build_lattice(segments.dictionary, vocabulary, alpha)
 
@@ -129,6 +129,18 @@ def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, k: int, alpha: float)
     )
 
 
+def _segment_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Texts fall into independent segments wherever no piece can span two bytes."""
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.intp) << 8 | data[1:])
+    opens[offsets] = True
+    cuts = np.flatnonzero(opens)
+    extra = (np.diff(cuts) - 1) // MAX_SEGMENT_BYTES
+    if not extra.any():
+        return cuts
+    return np.union1d(cuts, np.repeat(cuts[:-1], extra) + MAX_SEGMENT_BYTES * ranges(1, extra))
+
+
 def _dive(
     lattice: Lattice, nodes: np.ndarray, positions: np.ndarray, streams: np.ndarray, size: int
 ) -> np.ndarray:

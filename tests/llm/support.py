@@ -52,7 +52,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (None, None),
         (-(2**63), "Größe ÉTÉ naïve 😀 漢字かな क्षत्रिय ▁ \x00 İ"),
         (2**63 - 1, prose(10, 30_000)),
-        (11, "x" * 5000),
+        (11, "x" * 100_000),
         (12, "again " * 3000),
         (13, "12345 !!! ..."),
     ]

@@ -1,7 +1,7 @@
 """Turning dirty columns into features that a model can use.
 
 Labels count regardless of case and outer spaces. A label may have any number of levels: each one
-that occurs in training carries an effect of its own, and they are never listed on the driver.
+that occurs in training carries an effect of its own, and they are never gathered in one place.
 """
 
 from __future__ import annotations

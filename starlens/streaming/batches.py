@@ -33,6 +33,13 @@ START = -1
 ADDED, WHOLE = "added", "whole"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires must not live on the heap, and a batch should save only what it changed.
+# The third format keeps both sides of a join in one store instead of four.
+STATE_SETTINGS = {
+    STATE_STORE_SETTING: ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @dataclass(frozen=True)
@@ -184,12 +191,15 @@ class Stream(ABC):
         )
         if self.spark.conf.get(STATE_STORE_SETTING, None):
             return writer.start()
-        # State that never expires must not live on the heap. A query copies the settings it needs.
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        # A query copies the settings that it needs when it starts.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, STATE_SETTINGS[name])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""

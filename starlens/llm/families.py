@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import find_sorted, owners_of, ranges, run_offsets
 from starlens.llm.exchange import PACKED, HotKeys, find_hot_keys, pack, unpack
 from starlens.llm.signatures import SIGNED, Scheme
+from starlens.llm.stars import merge_stars
 from starlens.llm.texts import Shingler, in_slices
-from starlens.operators.components import connected_components, lowest_reachable
+from starlens.operators.components import lowest_reachable
 from starlens.session import shuffle_partitions
 from starlens.sources.folders import Store
 
@@ -67,13 +68,12 @@ def find_families(
         return pa.Table.from_batches([pack(shared, shared["set_key"], shards)])
 
     def tie(shard: pa.Table) -> pa.Table:
-        return _ties(_without_commonest_parts(unpack(shard, SHARED)))
+        return _stars(_without_commonest_parts(unpack(shard, SHARED)))
 
     signed = texts.mapInArrow(by_signature, PACKED)
     shared = signed.groupBy("shard").applyInArrow(by_set, PACKED)
-    ties = shared.groupBy("shard").applyInArrow(tie, "a bigint, b bigint")
-    edges = store(ties).withColumn("region", F.lit(0))
-    return connected_components(edges).toDF("set_key", "family")
+    stars = shared.groupBy("shard").applyInArrow(tie, "set_key bigint, root bigint")
+    return merge_stars(store(stars), store).withColumnRenamed("component", "family")
 
 
 def _shared_signatures(signed: np.ndarray, hot: HotKeys) -> np.ndarray:
@@ -107,8 +107,8 @@ def _without_commonest_parts(shared: np.ndarray) -> np.ndarray:
     return shared[shared["holders"] <= np.repeat(limits[band_of_part], np.diff(parts))]
 
 
-def _ties(shared: np.ndarray) -> pa.Table:
-    """The fewest edges that connect what the ties from sets to hubs connect."""
+def _stars(shared: np.ndarray) -> pa.Table:
+    """Each set and hub of a shard with the lowest one that the shard's ties connect it with."""
     nodes, ends = np.unique(np.stack([shared["set_key"], shared["hub"]]), return_inverse=True)
     roots = nodes[lowest_reachable(ends.reshape(2, -1), len(nodes))]
-    return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+    return pa.table({"set_key": nodes, "root": roots})

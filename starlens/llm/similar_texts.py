@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from starlens.llm.families import find_families
 from starlens.llm.signatures import Scheme
+from starlens.llm.stars import merge_stars
 from starlens.llm.texts import Shingler, in_slices
-from starlens.llm.verification import Verifier, classes_of
+from starlens.llm.verification import Verifier
 from starlens.operators.joins import attach
 from starlens.sources.folders import Store
 
@@ -64,7 +65,7 @@ def similarity_classes(
 def _linked_sets(distinct: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """The class of each set that has a link, or that more than one row holds."""
     degrees = links.groupBy("set_key").agg(F.sum("links").alias("links"))
-    linked = distinct.join(classes_of(links).join(degrees, "set_key"), "set_key", "left")
+    linked = distinct.join(merge_stars(links, store).join(degrees, "set_key"), "set_key", "left")
     linked = store(
         linked.where("copies > 1 OR component IS NOT NULL").selectExpr(
             "set_key",

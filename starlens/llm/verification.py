@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import owners_of, ranges, run_offsets
 from starlens.llm.families import find_families
 from starlens.llm.signatures import Elements
+from starlens.llm.stars import merge_stars
 from starlens.llm.texts import Shingler, in_slices
-from starlens.operators.components import connected_components, lowest_reachable
+from starlens.operators.components import lowest_reachable
 from starlens.operators.joins import attach
 from starlens.session import shuffle_partitions
 from starlens.sources.folders import Store
@@ -90,12 +91,6 @@ class Verifier:
         return self.store(rows.sortWithinPartitions(*TILE, "block").mapInArrow(test, schema))
 
 
-def classes_of(links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``set_key`` in the result of ``Verifier.links``."""
-    edges = links.where("set_key <> root").select("family", "set_key", "root")
-    return connected_components(edges.toDF("region", "a", "b")).toDF("set_key", "component")
-
-
 def _blocks(among: Column) -> Column:
     """How many blocks the sets of a group that meet a condition need."""
     share = F.greatest(F.col("n_shingles") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_SETS))
@@ -105,7 +100,7 @@ def _blocks(among: Column) -> Column:
 def _largest_classes(links: DataFrame, store: Store) -> DataFrame:
     """The ``set_key`` and ``component`` of the members of each family's largest class."""
     members = links.select("family", "set_key").distinct()
-    members = store(members.join(classes_of(links), "set_key"))
+    members = store(members.join(merge_stars(links, store), "set_key"))
     sizes = members.groupBy("family", "component").count().groupBy("family")
     largest = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     core = attach(members, store(largest.select("component")), ["component"], "left_semi")

@@ -22,8 +22,8 @@ from starlens.sources.folders import (
     finished_folders,
     new_folder,
     remembered,
+    stored_briefly,
     write_folder,
-    write_routed,
 )
 from starlens.sources.tables import stream_location, table_location
 
@@ -131,11 +131,11 @@ class BatchTable:
 def add_routed(
     tables: Mapping[str, BatchTable], batch_id: int, rows: DataFrame, route: Column, folder: str
 ) -> None:
-    """Append each row of a batch to the table that ``route`` names, in one pass."""
+    """Compute a batch once, and append each row to the table that ``route`` names."""
     if not all(table.has(batch_id) for table in tables.values()):
-        with write_routed(rows, route, folder) as routed:
+        with stored_briefly(rows, folder) as stored:
             for name, table in tables.items():
-                table.store(batch_id, partial(routed.move, name))
+                table.add(batch_id, stored.where(route == name).select(*table.schema.names))
 
 
 def commit_state(batch: DataFrame) -> None:

@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from starlens.jobs import all_jobs
+from starlens.jobs import Jobs, all_jobs
 from starlens.session import build_session
 from starlens.sources.store import TableStore
 
@@ -31,11 +31,11 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("starlens", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -51,16 +51,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and print the first rows of its result."""
-    parser = build_parser()
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     args = parser.parse_args(argv)
     if args.save_as and not args.output_dir:
         parser.error("--save-as needs --output-dir")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starlens").setLevel(logging.INFO)
 
-    spark, job = build_session(), all_jobs()[args.job]
+    spark, job = build_session(), jobs[args.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(args).items() if value is not None}
     result = job(spark, **{name: value for name, value in given.items() if name in accepted})

@@ -6,20 +6,30 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from starlens import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in ``plans`` and ``streaming``."""
+
+def all_jobs() -> Jobs:
+    """The jobs of every module in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name:
-                    leading = list(inspect.signature(member).parameters)[:2]
-                    if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                        jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's own public functions of ``(spark, data_dir)``."""
+    jobs = {}
+    for name, member in vars(module).items():
+        if inspect.isfunction(member) and member.__module__ == module.__name__:
+            leading = list(inspect.signature(member).parameters)[:2]
+            if leading == ["spark", "data_dir"] and not name.startswith("_"):
+                jobs[name] = member
     return jobs

@@ -13,6 +13,7 @@ from starlens.llm.piece_lattice import load_vocabulary
 from starlens.llm.piece_sampling import sample_segmentations
 from starlens.llm.substring_dedup import remove_repeated_passages
 from starlens.llm.successors import with_successor
+from starlens.llm.tables import read_table
 from starlens.llm.token_ids import tokenizer_file
 from starlens.llm.training import is_held_out
 from starlens.operators.frames import spread
@@ -22,11 +23,6 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``embeddings``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long passages that an earlier one holds, and what was cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starlens.llm.queries import read_table
+from starlens.llm.tables import read_table
 from starlens.sources.folders import materialize
 from tests.llm.support import DOCS, edited, odd_documents, with_clashing_columns
 from tests.support import read_records, rows
@@ -51,6 +51,9 @@ def test_the_whole_run_packs_most_documents(spark, sample_data):
     pieces = corpus_pipeline.run(spark, sample_data)
     whole = pieces.groupBy("doc_id").agg(F.expr("sum(length) = max(doc_tokens) AS whole"))
     assert 130 < whole.count() < 189 and whole.where("NOT whole").isEmpty()
+    sequences = corpus_pipeline.training_sequences(spark, sample_data)
+    sizes = pieces.groupBy("sequence_id").sum("length")
+    assert rows(sequences.select("sequence_id", "tokens")) == rows(sizes)
 
 
 def test_empty_tables(spark, sample_data, data_folder):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starlens.llm import language_id
 from starlens.llm.language_id import identify_languages, keep_languages, train_language_model
-from starlens.llm.queries import document_languages, read_table
+from starlens.llm.queries import document_languages
+from starlens.llm.tables import read_table
 from starlens.llm.training import is_held_out
 from tests.llm.support import DOCS, prose, with_clashing_columns
 from tests.support import rows

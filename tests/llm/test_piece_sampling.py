@@ -7,7 +7,8 @@ from sentencepiece import SentencePieceProcessor
 
 from starlens.llm.piece_lattice import load_vocabulary
 from starlens.llm.piece_sampling import decode_pieces, sample_segmentations
-from starlens.llm.queries import SENTENCEPIECE_MODEL, read_table, sampled_segmentations
+from starlens.llm.queries import SENTENCEPIECE_MODEL, sampled_segmentations
+from starlens.llm.tables import read_table
 from starlens.llm.token_ids import tokenizer_file
 from tests.llm.support import DOCS, in_order, odd_documents
 from tests.support import read_records, rows

@@ -3,7 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from starlens.llm.queries import read_table, toxicity_scores
+from starlens.llm.queries import toxicity_scores
+from starlens.llm.tables import read_table
 from starlens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from starlens.llm.training import draw_examples, is_held_out
 from tests.llm.support import DOCS, prose

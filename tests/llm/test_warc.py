@@ -11,7 +11,8 @@ from pyspark.errors import PythonException
 
 from starlens.llm import warc
 from starlens.llm.expected import ARCHIVED_PAGES_SQL
-from starlens.llm.queries import archived_pages, read_table
+from starlens.llm.queries import archived_pages
+from starlens.llm.tables import read_table
 from tests.llm.support import assert_as_sql_says, in_order, prose, with_clashing_columns
 from tests.support import read_records, rows
 

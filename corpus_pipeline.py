@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from starlens.llm.jaccard_join import drop_near_duplicates
 from starlens.llm.language_id import keep_languages, train_language_model
-from starlens.llm.queries import packing_manifest, read_table
+from starlens.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
+from starlens.llm.queries import PACKING_VOCABULARY, packing_manifest
 from starlens.llm.substring_dedup import remove_repeated_passages
+from starlens.llm.tables import read_table
+from starlens.llm.token_ids import tokenizer_file
 from starlens.llm.toxicity import drop_toxic, train_toxicity
 from starlens.llm.training import is_held_out
-from starlens.sources.folders import materialize, scratch_space
+from starlens.operators.frames import spread
+from starlens.sources.folders import Store, materialize, scratch_space
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +63,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the place of every packed piece."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
     with scratch_space(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(pack(spark, _cleaned(spark, sf_dir, store), sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As ``run``, but return the padded sequences of token ids themselves."""
+    with scratch_space(spark) as store:
+        pieces = tokenize_pieces(_cleaned(spark, sf_dir, store), tokenizer_file(PACKING_VOCABULARY))
+        return assemble_sequences(pack_pieces(pieces))
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    """The documents after every stage but the last."""
+    docs = spread(read_table(spark, sf_dir, "documents"), "doc_id")
+    for _, stage in STAGES[:-1]:
+        docs = store(stage(spark, docs, sf_dir))
+    return docs

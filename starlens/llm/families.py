@@ -17,7 +17,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starlens.llm.arrays import find_sorted, owners_of, ranges, run_offsets
 from starlens.llm.exchange import PACKED, HotKeys, find_hot_keys, pack, unpack

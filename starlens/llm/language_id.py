@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import owners_of, ranges, softmax
 from starlens.llm.texts import character_grams, folded_characters, slices_of
 from starlens.llm.training import draw_examples
-from starlens.llm.workers import Shared, use_small_batches
+from starlens.llm.workers import Shared, release_memory, use_small_batches
 
 UNDETERMINED = "und"
 # A text that mixes two or three known languages still passes this; one like none of them does not.
@@ -82,7 +82,9 @@ def train_language_model(
     labelled = docs.select("doc_id", F.col("lang").alias("label"), "text")
     examples = draw_examples(labelled, max_rows, max_bytes)
     examples = examples.filter(_has_letter(examples["text"].combine_chunks()))
-    return fit(examples["text"].combine_chunks(), examples["label"].to_pylist(), landmarks)
+    model = fit(examples["text"].combine_chunks(), examples["label"].to_pylist(), landmarks)
+    release_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import find_sorted, owners_of, run_offsets, softmax
 from starlens.llm.texts import SPACE, character_grams, folded_characters, slices_of
 from starlens.llm.training import balanced_sample, draw_examples
-from starlens.llm.workers import Shared, use_small_batches
+from starlens.llm.workers import Shared, release_memory, use_small_batches
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 10_000
@@ -88,7 +88,9 @@ def train_toxicity(
     drawn = F.broadcast(balanced_sample(known, max_rows, max_rows).select("doc_id", "label"))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
     examples = draw_examples(labelled, max_rows, max_bytes)
-    return fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
+    model = fit(examples["text"].combine_chunks(), examples["label"].to_numpy())
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:

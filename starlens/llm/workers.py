@@ -34,6 +34,6 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A worker lives on, and would keep its peak for good."""
+    """Hand freed memory back to the system. A process would otherwise keep its peak for good."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -17,7 +17,8 @@ def with_successor(docs: DataFrame, value: Column) -> DataFrame:
 
     ``value`` is an expression of ``doc_id`` and ``text``. It is computed once per row, after the
     only shuffle. The first document follows the last, and rows with one id are ordered by text.
-    A row without an id follows nobody, and its ``next`` is null.
+    Those meet in one task, so no id should hold a large share of the table. A row without an id
+    follows nobody, and its ``next`` is null.
 
     A bounded sample of the ids cuts them into blocks. The row that opens a block also visits
     the block before it as a guest, so each block finds all its successors within itself.

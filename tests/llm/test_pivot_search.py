@@ -35,6 +35,22 @@ def test_the_search_stops_once_no_cap_reaches_the_kth_score():
     assert scored <= 128
 
 
+def test_pivots_spare_most_candidates_among_clustered_vectors(frame, monkeypatch):
+    def counted(*arguments):
+        result = best_in_bound_order(*arguments)
+        scored.append(result[-1])
+        return result
+
+    random, scored = np.random.default_rng(0), []
+    points = random.normal(size=(30, 64))[random.integers(0, 30, 3000)]
+    points += random.normal(scale=0.1, size=points.shape)
+    vectors = quantize(frame(EMBEDDINGS, list(enumerate(points.tolist()))))
+    table = build_pivot_table(vectors).rows.selectExpr("*", "0L AS variant").toArrow()
+    monkeypatch.setattr(pivot_search, "best_in_bound_order", counted)
+    assert len(pivot_search._search_tile(table[:40], table, 5)) == 200
+    assert np.mean(scored) < 300
+
+
 def test_odd_vectors(frame):
     step = 1 / 256
     embeddings = [

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starlens.llm.arrays import as_binary, offsets_of, owners_of, ranges
 from starlens.llm.texts import in_slices
 from starlens.llm.token_ids import TextEncoder
-from starlens.llm.workers import use_small_batches
+from starlens.llm.workers import release_memory, use_small_batches
 from starlens.operators.frames import local_rows
 from starlens.operators.numbering import running_total
 from starlens.session import shuffle_partitions
@@ -29,7 +29,7 @@ from starlens.sources.folders import materialize
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
-ENCODE_BYTES = 4 * 2**20
+ENCODE_BYTES = 2 * 2**20
 MAX_RANKED_TOGETHER = 2**16
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -58,6 +58,7 @@ def tokenize_pieces(
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         for batch in in_slices(batches, ENCODE_BYTES):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
+            release_memory()
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             doc, starts = owners_of(counts), ranges(0, counts) * capacity

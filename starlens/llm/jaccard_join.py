@@ -32,9 +32,9 @@ def link_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the smallest id it reaches as ``component_id``.
 
-    ``count_links`` adds ``n_links``, the number of other rows linked with this one. Turn it off
-    where groups of different near copies are huge: counting tests all their pairs, while finding
-    their components does not.
+    ``count_links`` adds ``n_links``, the number of other rows linked with this one. In a huge
+    group of near copies, counting tests each text that strays far from the others against all of
+    them. Turn it off where such texts are many, as finding components does not need that.
 
     Repeated rows are copies of each other, and rows that share only an id are unrelated. A row
     without an id takes part; ``component_id`` is null only if it reaches no id. Other columns are

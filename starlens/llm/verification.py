@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.arrays import owners_of, ranges, run_offsets
+from starlens.llm.cliques import clique_links
 from starlens.llm.families import find_families
 from starlens.llm.signatures import Elements
 from starlens.llm.stars import merge_stars
@@ -70,18 +71,21 @@ class Verifier:
         return tuple(attach(sets, crowded, ["family"], how) for how in ("left_anti", "inner"))
 
     def _crowd_links(self, crowd: DataFrame, count_links: bool) -> DataFrame:
-        """Unless links are counted, a family is first compared with one of its blocks only.
+        """Settle the core of each family in one pass, and test only the rest against all sets.
 
-        The largest class found that way needs no more tests within itself, so a huge group of
-        near copies costs time in proportion to its size.
+        To count links, the core must be a clique. For components it is enough that it is
+        connected: the largest class found by comparing the family with one of its blocks.
         """
-        first_block = F.lit(count_links) | F.expr("pmod(set_key, blocks) = 0")
-        found = self._test(_tiles(crowd.withColumn("open", first_block), self.store))
+        in_sample = F.expr("pmod(set_key, blocks) = 0")
         if count_links:
-            return found
-        marked = attach(crowd, self.store(_largest_classes(found, self.store)), ["set_key"])
-        outside = marked.withColumn("open", F.isnull("component"))
-        return found.union(self._test(_tiles(outside, self.store)))
+            sample = crowd.where(in_sample)
+            proven = clique_links(crowd, sample, self.shingle, self.percent, self.store)
+            found = core = self.store(proven)
+        else:
+            found = self._test(_tiles(crowd.withColumn("open", in_sample), self.store))
+            core = self.store(_largest_classes(found, self.store))
+        marked = attach(crowd, core.selectExpr("set_key", "false AS open"), ["set_key"])
+        return found.union(self._test(_tiles(marked.fillna({"open": True}), self.store)))
 
     def _test(self, tiled: DataFrame) -> DataFrame:
         rows = tiled.select(*TILE, "block", "set_key", "copies", "text")

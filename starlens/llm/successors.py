@@ -5,45 +5,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.operators.joins import hot_keys
 from starlens.session import shuffle_partitions
+from starlens.sources.folders import materialize
 
 BLOCKS_PER_PARTITION = 16
 MAX_BLOCKS = 2**18
 MIN_BLOCK_ROWS = 64
+# An id with more rows than this is hot.
+MAX_ID_ROWS = 5000
 
 
 def with_successor(docs: DataFrame, value: Column) -> DataFrame:
     """Per row: ``doc_id``, its ``own`` value, and the ``next`` document's by ascending id.
 
     ``value`` is an expression of ``doc_id`` and ``text``. It is computed once per row, after the
-    only shuffle. The first document follows the last, and rows with one id are ordered by text.
-    Those meet in one task, so no id should hold a large share of the table. A row without an id
-    follows nobody, and its ``next`` is null.
+    only shuffle. The first document follows the last, and rows with one id are ordered by a hash
+    of their text. A row without an id follows nobody, and its ``next`` is null.
 
-    A bounded sample of the ids cuts them into blocks. The row that opens a block also visits
+    A bounded sample of the rows cuts them into blocks. The row that opens a block also visits
     the block before it as a guest, so each block finds all its successors within itself.
     """
     doc_id, partitions = F.col("doc_id"), shuffle_partitions(docs.sparkSession)
-    openers = _block_openers(docs, min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS))
-    bounds = F.from_json(F.lit(str(openers)), "array<bigint>")
+    rows, place = _with_places(docs.select("doc_id", "text")), F.col("place")
+    openers = _block_openers(rows, min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS))
+    bounds = F.from_json(F.lit(str(openers)), "array<array<bigint>>")
     aside = -1 - F.pmod(F.xxhash64("text", F.spark_partition_id()), F.lit(partitions))
-    home = F.when(doc_id.isNull(), aside).otherwise(_last_at_most(bounds, len(openers), doc_id))
-    placed = docs.select("doc_id", "text", home.alias("home"))
-    roles = F.when(F.get(bounds, F.col("home").cast("int")) == doc_id, F.lit([False, True]))
+    home = F.when(doc_id.isNull(), aside).otherwise(_last_at_most(bounds, len(openers), place))
+    placed = rows.withColumn("home", home)
+    roles = F.when(F.get(bounds, F.col("home").cast("int")) == place, F.lit([False, True]))
     visits = placed.withColumn("guest", F.explode(roles.otherwise(F.lit([False]))))
     block = F.expr(f"if(guest, pmod(home - 1, {len(openers)}), home)")
     dealt = visits.withColumn("block", block).repartition(partitions, "block")
-    following = F.lead("own").over(Window.partitionBy("block").orderBy("guest", "doc_id", "text"))
+    in_order = Window.partitionBy("block").orderBy("guest", "place", F.xxhash64("text"))
+    following = F.lead("own").over(in_order)
     paired = dealt.withColumn("own", value).withColumn("next", following).where("NOT guest")
     return paired.select("doc_id", "own", F.when(doc_id.isNotNull(), F.col("next")).alias("next"))
 
 
-def _block_openers(docs: DataFrame, most: int) -> list[int]:
-    """The lowest id and up to ``most`` others, drawn by their hash, in ascending order."""
-    ids = docs.select("doc_id").dropna()
-    lowest, rows = ids.agg(F.min("doc_id"), F.count("*")).first()
-    drawn = ids.orderBy(F.xxhash64("doc_id")).take(min(most, rows // MIN_BLOCK_ROWS))
-    return sorted({lowest or 0, *(row.doc_id for row in drawn)})
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add a ``place`` that rises with the order. Blocks can part any rows whose places differ.
+
+    The id will do unless one is hot. Then even identical rows get places of their own, which are
+    stored so that a retried task sees the same ones.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    if hot_keys(rows.select("doc_id").dropna(), ["doc_id"], MAX_ID_ROWS) == {}:
+        return rows.withColumn("place", F.array(doc_id))
+    unique = F.array(doc_id, F.xxhash64("text"), F.monotonically_increasing_id())
+    return materialize(rows.withColumn("place", unique))
+
+
+def _block_openers(rows: DataFrame, most: int) -> list[list[int]]:
+    """The lowest place and up to ``most`` others, drawn by their hash, in ascending order."""
+    places = rows.where("doc_id IS NOT NULL").select("place")
+    lowest, count = places.agg(F.min("place"), F.count("*")).first()
+    drawn = places.orderBy(F.xxhash64("place")).take(min(most, count // MIN_BLOCK_ROWS))
+    openers = {tuple(lowest or [0]), *(tuple(row.place) for row in drawn)}
+    return sorted(map(list, openers))
 
 
 def _last_at_most(bounds: Column, size: int, value: Column) -> Column:

@@ -12,6 +12,7 @@ from tests.llm.support import (
     DOCS,
     assert_as_sql_says,
     assert_runs_without_python,
+    in_order,
     odd_documents,
     prose,
 )
@@ -37,6 +38,12 @@ def winnow_in_a_loop(text: str | None, k: int = 5, window: int = 8) -> list[tupl
     return [(at, grams[at]) for at in sorted(chosen)]
 
 
+def paired_by_sorting(records: list[tuple[int, str]]) -> list[tuple[int, str, str]]:
+    """Each record with the next one's text, in the order of id and signed hash of the text."""
+    ring = sorted(records, key=lambda r: (r[0], xxh64_intdigest(r[1], SPARK_SEED) ^ 2**63))
+    return in_order((*own, following) for own, (_, following) in zip(ring, ring[1:] + ring[:1]))
+
+
 @pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 1), (6, 3), (11, 13)])
 def test_odd_texts_are_winnowed_as_by_a_rolling_loop(odd_docs, k, window):
     found = fingerprint_documents(odd_docs.withColumn("fingerprint", F.lit(1)), k, window).collect()
@@ -86,10 +93,19 @@ def test_an_empty_text_and_a_document_that_follows_itself(spark, frame, data_fol
 def test_successors_cross_blocks_and_handle_odd_ids(frame, monkeypatch):
     monkeypatch.setattr(successors, "MIN_BLOCK_ROWS", 2)
     ids = [-(2**63), 2**53, 2**53 + 1, 2**63 - 1, *range(0, 900, 7), *range(0, 900, 21)]
-    records = sorted([(doc_id, f"t{n}") for n, doc_id in enumerate(ids)] + [(7, "same")] * 2)
+    records = [(doc_id, f"t{n}") for n, doc_id in enumerate(ids)] + [(7, "same")] * 2
     docs = frame(DOCS, [*records, (None, "apart")]).repartition(3)
-    wanted = [(*own, following) for own, (_, following) in zip(records, records[1:] + records[:1])]
-    assert rows(successors.with_successor(docs, F.col("text"))) == [(None, "apart", None), *wanted]
+    found = successors.with_successor(docs, F.col("text"))
+    assert rows(found) == [(None, "apart", None), *paired_by_sorting(records)]
+
+
+def test_a_hot_id_and_its_identical_rows_are_spread_over_tasks(frame, as_if_large, monkeypatch):
+    monkeypatch.setattr(successors, "MAX_ID_ROWS", 100)
+    records = [(n, f"t{n}") for n in range(2000)] + [(500, f"u{n}") for n in range(2000)]
+    records += [(500, "same")] * 4000
+    found = successors.with_successor(frame(DOCS, records).repartition(3), F.col("text"))
+    assert rows(found) == paired_by_sorting(records)
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 2500
 
 
 def test_no_documents(spark, no_docs, data_folder):

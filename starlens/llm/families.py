@@ -23,42 +23,55 @@ from starlens.llm.exchange import PACKED, HotKeys, find_hot_keys, pack, unpack
 from starlens.llm.signatures import SIGNED, Scheme
 from starlens.llm.stars import merge_stars
 from starlens.llm.texts import Shingler, in_slices
+from starlens.llm.workers import Shared
 from starlens.operators.components import lowest_reachable
 from starlens.session import shuffle_partitions
 from starlens.sources.folders import Store
 
 # A task holds one shard of the signatures at a time.
 SHARD_RECORDS = 2**20
+# At most so many sets are known to every task as being much copied.
+MAX_COPIED_SETS = 2**16
 SHARED = np.dtype([*SIGNED.descr[1:], ("holders", "i8"), ("hub", "i8")])
 
 
 def find_families(
-    texts: DataFrame, sizes: DataFrame, shingle: Shingler, scheme: Scheme, store: Store
+    texts: DataFrame, sets: DataFrame, shingle: Shingler, scheme: Scheme, store: Store
 ) -> DataFrame:
     """The ``family`` of each ``set_key`` among some texts that may be similar to another.
 
-    ``sizes`` has the ``n_shingles`` of their sets, and decides only the number of shards. The
-    records of a hot signature are dealt over all shards, since its hub is known beforehand.
+    ``texts`` has a ``unit`` and a ``text`` per row, and is not shuffled. ``sets`` has a row per
+    ``set_key``, with its ``n_shingles``, its number of ``copies`` and one ``unit`` that holds it.
+    Only that unit signs a much copied set; the repeated signatures of others merge on arrival.
+    The records of a hot signature are dealt over all shards, since its hub is known beforehand.
     """
-    totals = sizes.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
-    shards = math.ceil(scheme.expected_signatures(*totals) / SHARD_RECORDS)
-    shards, texts = max(shards, shuffle_partitions(texts.sparkSession)), texts.select("text")
-
-    def sign(column: pa.Array) -> np.ndarray:
-        sets = shingle(column)
-        return scheme.sign(sets.take(sets.first_of_each()))
+    sets = sets.selectExpr("set_key", "unit", "n_shingles", "(copies - 1) * n_shingles AS surplus")
+    count, elements, surplus = sets.selectExpr(
+        "count(*)", "coalesce(sum(n_shingles), 0)", "coalesce(sum(surplus), 0)"
+    ).first()
+    shards = math.ceil(scheme.expected_signatures(count, elements) / SHARD_RECORDS)
+    shards = max(shards, shuffle_partitions(texts.sparkSession))
+    texts, signers = texts.select("unit", "text"), _sole_signers(sets, surplus)
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        copied_keys, signing_units = signers.load()
+        for batch in in_slices(batches):
+            held = shingle(batch["text"])
+            at = find_sorted(copied_keys, held.keys())
+            signs = at < 0
+            signs[at >= 0] = signing_units[at[at >= 0]] == batch["unit"].to_numpy()[at >= 0]
+            held = held.take(np.flatnonzero(signs))
+            yield scheme.sign(held.take(held.first_of_each()))
 
     def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            signed = sign(batch["text"])
+        for signed in sign(batches):
             yield pa.record_batch({"key": signed["signature"], "witness": signed["set_key"]})
 
     hot = find_hot_keys(texts, sampled, shards, store)
 
     def by_signature(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_signatures = hot.load().keys
-        for batch in in_slices(batches):
-            signed = sign(batch["text"])
+        for signed in sign(batches):
             is_hot = find_sorted(hot_signatures, signed["signature"]) >= 0
             yield pack(signed, signed["signature"] ^ (is_hot * signed["set_key"]), shards)
 
@@ -75,6 +88,13 @@ def find_families(
     return merge_stars(store(stars), store).withColumnRenamed("component", "family")
 
 
+def _sole_signers(sets: DataFrame, surplus: int) -> Shared:
+    """The ascending keys, and the units, of the sets with a fixed share of all surplus shingles."""
+    copied = sets.where(f"surplus > {surplus // MAX_COPIED_SETS}").select("set_key", "unit")
+    columns = copied.toArrow().sort_by("set_key").columns
+    return Shared(sets.sparkSession, [column.to_numpy() for column in columns])
+
+
 def _shared_signatures(signed: np.ndarray, hot: HotKeys) -> np.ndarray:
     """The records whose signature another set holds too, with its number of holders and its hub."""
     signed = signed.take(np.argsort(signed["signature"].copy()))
@@ -90,7 +110,7 @@ def _shared_signatures(signed: np.ndarray, hot: HotKeys) -> np.ndarray:
     for name in SIGNED.names[1:]:
         shared[name] = signed[name]
     shared["holders"], shared["hub"] = np.repeat([holders[kept], hubs[kept]], sizes[kept], axis=1)
-    return shared
+    return shared.take(np.unique(signed["signature"] ^ signed["set_key"], return_index=True)[1])
 
 
 def _without_commonest_parts(shared: np.ndarray) -> np.ndarray:

@@ -45,15 +45,11 @@ def similarity_classes(
     groups = keyed.where("n_shingles > 0").groupBy("set_key")
     firsts = (F.min(name).alias(name) for name in ("unit", "doc_id", "n_shingles"))
     distinct = store(groups.agg(F.count("*").alias("copies"), *firsts))
-
-    standing = distinct.where("copies > 1").select("set_key", F.col("unit").alias("standing"))
-    copies = attach(keyed, standing, ["set_key"], "inner").where("unit <> standing")
-    originals = attach(units, store(copies.select("unit").distinct()), ["unit"], "left_anti")
-    families = find_families(originals, distinct, shingle, scheme, store)
+    families = find_families(units, distinct, shingle, scheme, store)
 
     members = store(distinct.drop("doc_id").join(families, "set_key"))
     candidates = attach(units.select("unit", "text"), members, ["unit"], "inner")
-    candidates = store(candidates.drop("unit").distinct())
+    candidates = store(candidates.distinct())
     links = Verifier(shingle, scheme.percent, store).links(candidates, count_links)
 
     classified = attach(keyed, store(_linked_sets(distinct, links, store)), ["set_key"])

@@ -2,6 +2,7 @@ from functools import partial
 
 import pytest
 
+from starlens.llm import families
 from starlens.llm.jaccard_join import drop_near_duplicates, link_documents
 from starlens.llm.queries import linked_documents
 from tests.llm.support import (
@@ -48,6 +49,15 @@ def test_no_link_is_lost_in_crowded_families(frame, as_if_crowded, count_links):
     assert rows(found) == [row[: 3 + count_links] for row in by_all_pairs(records, 4, 85)]
 
 
+@pytest.mark.parametrize("known_sets", [1, 4])
+def test_copies_that_sign_repeatedly_change_no_link(frame, as_if_large, monkeypatch, known_sets):
+    monkeypatch.setattr(families, "MAX_COPIED_SETS", known_sets)
+    records = skewed_corpus()
+    records += [(2000 + n, text.upper()) for n, (_, text) in enumerate(records[::3])] + records[::7]
+    found = link_documents(frame(DOCS, records).repartition(5), 4, 85)
+    assert rows(found) == by_all_pairs(records, 4, 85)
+
+
 def test_odd_rows_and_the_exact_threshold(frame, odd_docs):
     words = prose(20, 24).split()
     edge = [(20, " ".join(words[:20])), (21, " ".join(words[:23])), (22, " ".join(words[:16]))]

@@ -3,7 +3,8 @@
 Every window of ``width`` words is compared. To keep the shuffle small, a window is routed by its
 anchor, the least hash among its shorter runs of words (a minimizer: Roberts et al., 2004). Equal
 windows have equal anchors, and so do most neighbours, which therefore travel together as one row
-with only four bytes of hash each.
+with eight bytes of hash each. Fewer would not do: a notice that many documents share puts a great
+many different windows under one anchor, and only their hashes tell them apart.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def _runs(batch: pa.RecordBatch, windows: Windows, hot_anchors: np.ndarray) -> p
     routes = np.where(settled, units, np.where(is_hot, windows.hashes, windows.anchors))
     offsets = run_offsets(windows.owners, routes)
     heads, sizes = offsets[:-1], np.diff(offsets)
-    checks = windows.hashes[~settled].astype(np.uint32)
+    checks = windows.hashes[~settled]
     return pa.record_batch(
         {
             "route": routes[heads],
@@ -118,11 +119,10 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried = np.empty((3, 0), np.int64)
     for batch in batches:
         route, doc_id, unit, first, size = (column.to_numpy() for column in batch.columns[:5])
-        checks, offsets = from_binary(batch["checks"], np.uint32)
+        checks, offsets = from_binary(batch["checks"], np.int64)
         counts = np.diff(offsets)
         row, start = owners_of(counts), ranges(first, counts)
-        keys = route[row] ^ mix(checks).view(np.int64)
-        seen = np.hstack([carried, [keys, doc_id[row], route[row]]])
+        seen = np.hstack([carried, [checks, doc_id[row], route[row]]])
         repeated = _held_earlier(seen[0], seen[1])
         found = np.flatnonzero(repeated[carried.shape[1] :])
         carried = seen[:, ~repeated & (seen[2] == route[-1])]

@@ -1,6 +1,8 @@
 from functools import partial
 
-from starlens.llm import verification
+import pyarrow as pa
+
+from starlens.llm import passages, verification
 from starlens.llm.queries import deduplicated_passages
 from starlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
@@ -97,6 +99,15 @@ def test_what_is_cut_and_what_stays(frame):
     ]
 
 
+def test_windows_that_share_an_anchor_and_half_their_hash_are_no_repeats(frame):
+    # The last words are made up for the test, and chosen so that the hashes end alike.
+    one, other = (f"{prose(1, 49)} {last}" for last in ("w66205", "w96523"))
+    windows = passages._windows(pa.array([one, other]), 50)
+    assert len(set(windows.anchors)) == len(set(windows.hashes % 2**32)) == 1
+    result = remove_repeated_passages(frame(DOCS, [(1, one), (2, f"{other} {prose(2, 40)}")]))
+    assert rows(result.select("doc_id", "removed_words")) == [(1, 0), (2, 0)]
+
+
 def test_odd_rows(frame, odd_docs):
     copies = [(20, prose(9, 70)), (21, prose(6, 70)), (21, prose(6, 70)), (22, "again " * 60)]
     result = remove_repeated_passages(odd_docs.unionByName(frame(DOCS, copies), True))

@@ -43,20 +43,30 @@ class Windows(NamedTuple):
     anchors: np.ndarray
 
 
-def repeated_windows(docs: DataFrame, width: int, store: Store) -> DataFrame:
+def repeated_windows(
+    docs: DataFrame, width: int, store: Store, within: str | None = None
+) -> DataFrame:
     """For rows of ``unit``, ``doc_id`` and ``text``, the windows that an earlier document holds.
 
     Returns ``unit`` with disjoint ranges, from ``first`` to before ``stop``, of the words at
-    which such a window starts. No id may be null.
+    which such a window starts. No id may be null. If ``within`` names a column of 64-bit keys,
+    only rows with equal keys are compared.
 
     A repeat within a slice of the input is settled on the spot, so a passage in every document
     is shuffled once per slice. The windows of a hot anchor are routed by their own hashes.
     """
     partitions = shuffle_partitions(docs.sparkSession)
 
+    def windows_of(batch: pa.RecordBatch) -> Windows:
+        windows = _windows(batch["text"], width)
+        if within is None:
+            return windows
+        keys = batch[within].to_numpy()[windows.owners]
+        return windows._replace(hashes=windows.hashes ^ keys, anchors=windows.anchors ^ keys)
+
     def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            windows = _windows(batch["text"], width)
+            windows = windows_of(batch)
             firsts = run_offsets(windows.owners, windows.anchors)[:-1]
             yield pa.record_batch({"key": windows.anchors[firsts], "witness": firsts})
 
@@ -65,7 +75,7 @@ def repeated_windows(docs: DataFrame, width: int, store: Store) -> DataFrame:
     def routed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_anchors = hot.load().keys
         for batch in in_slices(batches):
-            yield _runs(batch, _windows(batch["text"], width), hot_anchors)
+            yield _runs(batch, windows_of(batch), hot_anchors)
 
     runs = docs.mapInArrow(routed, RUNS).repartition(partitions, "route")
     ordered = runs.sortWithinPartitions("route", "doc_id")

@@ -8,12 +8,13 @@ the middle of other paragraphs. A second search therefore finds such word-for-wo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -45,10 +46,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out of each ``text`` what a document with a smaller ``doc_id`` already holds.
 
-    A paragraph is a line. One of at least ``min_words`` words goes if links of ``percent``
-    similarity connect it with a paragraph of an earlier document; a link right at that threshold
-    is found with the chance ``recall``. Any run of ``min_words`` words goes if an earlier
-    document has it word for word, ignoring white space and the case of A to Z.
+    A paragraph has at least ``min_words`` words. It is a line, or consecutive shorter lines, which
+    are joined both across blank lines and between them. It goes if links of ``percent`` similarity
+    connect it with a paragraph of an earlier document; a link right at that threshold is found
+    with the chance ``recall``. Joined lines go from the first to the last shingle that those
+    earlier paragraphs hold, so a title above a copy stays. Any run of ``min_words`` words goes if
+    an earlier document has it word for word, ignoring white space and the case of A to Z.
 
     Every row is returned with all its columns. ``text`` is what is left, and ``n_words``,
     ``removed_words`` and the ``removed`` spans of the original are added, in place of any columns
@@ -63,15 +66,16 @@ def remove_repeated_passages(
     with scratch_space(docs.sparkSession) as store:
         windows = store(repeated_windows(keyed, min_words, store))
         lines = _repeated_paragraphs(keyed, min_words, shingle_words, scheme, store)
-        gathered = (F.collect_set(name).alias(f"{name}s") for name in ("first", "stop", "line"))
+        names = ("first", "stop", "line", "stretch")
+        gathered = (F.collect_set(name).alias(name) for name in names)
         cuts = union_all([windows, lines]).groupBy("unit").agg(*gathered)
         # Ranges that touch are joined by dropping the bound that they share.
-        firsts = F.sort_array(F.array_except("firsts", "stops"))
-        stops = F.sort_array(F.array_except("stops", "firsts"))
+        firsts = F.sort_array(F.array_except("first", "stop"))
+        stops = F.sort_array(F.array_except("stop", "first"))
         word_stops = F.transform(stops, lambda window: window + min_words - 1)
-        cuts = materialize(cuts.withColumns({"firsts": firsts, "stops": word_stops}))
+        cuts = materialize(cuts.withColumns({"first": firsts, "stop": word_stops}))
     rows = attach(docs.select(row_key().alias("unit"), F.struct("*").alias("row")), cuts, ["unit"])
-    cut = F.arrow_udf(_cut_texts, from_arrow_type(CUT))("row.text", "lines", "firsts", "stops")
+    cut = F.arrow_udf(_cut_texts, from_arrow_type(CUT))("row.text", *names)
     rows = rows.select("row", cut.alias("cut")).withColumn("cut", computed_once(F.col("cut")))
     added = {
         "text": "coalesce(string(cut.text), row.text)",
@@ -88,23 +92,75 @@ def remove_repeated_passages(
 def _repeated_paragraphs(
     docs: DataFrame, min_words: int, shingle_words: int, scheme: MinHashBands, store: Store
 ) -> DataFrame:
-    """The ``unit`` and ``line`` of each paragraph whose component reaches an earlier document."""
-    lines = F.posexplode(F.split("text", "\n")).alias("line", "text")
-    paragraphs = docs.select(F.col("unit").alias("document"), "doc_id", lines)
-    paragraphs = paragraphs.where(F.octet_length("text") >= 2 * min_words - 1)
-    paragraphs = paragraphs.withColumn("unit", F.xxhash64("document", "line"))
+    """By ``unit``, the paragraphs whose component reaches an earlier document.
+
+    A long line is given as ``line``, and joined lines as a ``stretch``: their first line and,
+    counted from there, the first word to cut and the one after the last.
+    """
+    paragraphs = _paragraphs(docs, min_words)
     shingle = partial(shingle_sets, width=shingle_words, min_words=min_words)
     classes = similarity_classes(paragraphs, shingle, scheme, store)
-    return classes.where("component_id < doc_id").selectExpr("document AS unit", "line")
-
-
-def _cut_texts(texts: pa.Array, lines: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
+    linked = store(classes.where("class_key IS NOT NULL").distinct())
+    repeated = linked.where("component_id < doc_id")
+    joined = repeated.where("n_lines > 1")
+
+    members = attach(linked, store(joined.select("class_key").distinct()), ["class_key"], "inner")
+    texts = attach(paragraphs, store(members.select("unit", "class_key")), ["unit"], "inner")
+    shared = repeated_windows(store(texts), shingle_words, store, within="class_key")
+    bounds = F.min("first").alias("first"), (F.max("stop") + shingle_words - 1).alias("stop")
+    stretches = joined.join(shared.groupBy("unit").agg(*bounds), "unit")
+    stretches = stretches.selectExpr("document AS unit", "array(line, first, stop) AS stretch")
+    lines = repeated.where("n_lines = 1").selectExpr("document AS unit", "line")
+    return union_all([lines, stretches])
+
+
+def _paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The long lines, and the runs of short ones: each ``n_lines`` from ``line`` on."""
+    long_line = rf"^\s*+(?:\S++\s++){{{min_words - 1}}}+\S"
+    inner_blank_line = r"\S[^\S\n]*+\n[^\S\n]*+\n\s*+\S"
+
+    def may_be_long(text: Column) -> Column:
+        return F.octet_length(text) >= 2 * min_words - 1
+
+    def numbers(test: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform("lines", lambda line, at: F.when(test(line), at)))
+
+    def paragraph(line: Column, n_lines: Column) -> Column:
+        text = F.array_join(F.slice("lines", line + 1, n_lines), "\n")
+        return F.struct(line.alias("line"), n_lines.alias("n_lines"), text.alias("text"))
+
+    def runs_between(bounds: Column) -> Column:
+        lows = F.concat(F.array(F.lit(-1)), bounds)
+        highs = F.concat(bounds, F.array(F.size("lines")))
+        runs = F.zip_with(lows, highs, lambda low, high: paragraph(low + 1, high - low - 1))
+        return F.filter(runs, lambda run: run.n_lines > 1)
+
+    split = F.split("text", "\n").alias("lines")
+    docs = docs.select(F.col("unit").alias("document"), "doc_id", split).withColumns(
+        {
+            "long": numbers(lambda line: may_be_long(line) & line.rlike(long_line)),
+            "blank": numbers(lambda line: ~line.rlike(r"\S")),
+        }
+    )
+    found = F.concat(
+        F.transform("long", lambda line: paragraph(line, F.lit(1))),
+        runs_between(F.sort_array(F.concat("long", "blank"))),
+        F.filter(runs_between(F.col("long")), lambda run: run.text.rlike(inner_blank_line)),
+    )
+    paragraphs = docs.select("document", "doc_id", F.inline(found))
+    paragraphs = paragraphs.where(may_be_long(F.col("text")))
+    return paragraphs.withColumn("unit", F.xxhash64("document", "line", "n_lines"))
+
+
+def _cut_texts(
+    texts: pa.Array, firsts: pa.Array, stops: pa.Array, lines: pa.Array, stretches: pa.Array
+) -> pa.Array:
     """What is left of each text, or null in its place if nothing was cut."""
     results = [pa.array([], CUT)]
     for rows in slices_of(texts):
         words, base, cut = split_words(texts[rows]), 1, []
         raw = texts[rows].cast(pa.binary()).fill_null(b"").to_pylist()
-        orders = zip(*(column[rows].to_pylist() for column in (lines, firsts, stops)))
+        orders = zip(*(column[rows].to_pylist() for column in (firsts, stops, lines, stretches)))
         for text, (low, high), order in zip(raw, pairwise(words.offsets.tolist()), orders):
             left, spans = None, []
             if any(order):
@@ -118,12 +174,19 @@ def _cut_texts(texts: pa.Array, lines: pa.Array, firsts: pa.Array, stops: pa.Arr
 
 
 def _spans(
-    text: bytes, starts: np.ndarray, lines: list[int], firsts: list[int], stops: list[int]
+    text: bytes,
+    starts: np.ndarray,
+    firsts: list[int],
+    stops: list[int],
+    lines: list[int],
+    stretches: list[list[int]],
 ) -> list[list[int]]:
-    """The maximal ranges of words that lie in one of the lines or ranges."""
+    """The maximal ranges of words that lie in one of the ranges, lines or stretches."""
     breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
     line_firsts = [0, *np.searchsorted(starts, breaks).tolist(), len(starts)]
     merged, paragraphs = [], [(line_firsts[line], line_firsts[line + 1]) for line in lines]
+    for line, first, stop in stretches:
+        paragraphs.append((line_firsts[line] + first, line_firsts[line] + stop))
     for first, stop in sorted([*zip(firsts, stops), *paragraphs]):
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], stop)

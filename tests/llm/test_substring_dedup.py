@@ -1,4 +1,5 @@
 from functools import partial
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 
@@ -19,9 +20,23 @@ from tests.llm.support import (
 from tests.support import plan_of, read_records, rows
 
 
+def joined_lines(text: str) -> set[range]:
+    """The words of each run of short lines, both across blank lines and between them."""
+    sizes = [len(words_of(line)) for line in text.split("\n")]
+    lines = [range(*bounds) for bounds in pairwise(accumulate(sizes, initial=0))]
+    runs = [
+        list(run)
+        for least in (0, 1)
+        for is_short, run in groupby(lines, lambda line: least <= len(line) < 50)
+        if is_short
+    ]
+    return {range(run[0].start, run[-1].stop) for run in runs if sum(map(len, run)) >= 50}
+
+
 def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
     """By comparing all windows of 50 words, and all pairs of paragraphs."""
     removed, first_holder, paragraphs = {doc_id: set() for doc_id in texts}, {}, []
+    joined = {}
     for doc_id, text in sorted(texts.items()):
         words, at = words_of(text), 0
         for start in range(len(words) - 49):
@@ -31,9 +46,16 @@ def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
             if (size := len(words_of(line))) >= 50:
                 paragraphs.append((doc_id, range(at, at + size), shingles_of(line, 5)))
             at += size
+        for places in joined_lines(text):
+            joined[doc_id, places] = {at: tuple(words[at : at + 5]) for at in places[:-4]}
+            paragraphs.append((doc_id, places, set(joined[doc_id, places].values())))
     reach, _ = link_all([shingles for *_, shingles in paragraphs], partial(are_similar, percent=80))
     for (doc_id, places, _), reached in zip(paragraphs, reach):
-        if paragraphs[min(reached)][0] < doc_id:
+        if (doc_id, places) in joined:
+            held = set().union(*(paragraphs[n][2] for n in reached if paragraphs[n][0] < doc_id))
+            if shared := [at for at, shingle in joined[doc_id, places].items() if shingle in held]:
+                removed[doc_id].update(range(shared[0], shared[-1] + 5))
+        elif paragraphs[min(reached)][0] < doc_id:
             removed[doc_id].update(places)
     return removed
 
@@ -108,6 +130,30 @@ def test_windows_that_share_an_anchor_and_half_their_hash_are_no_repeats(frame):
     assert rows(result.select("doc_id", "removed_words")) == [(1, 0), (2, 0)]
 
 
+def test_near_copies_that_span_short_lines(frame):
+    def wrapped(seed: int, gap: str, middle: str) -> str:
+        words = prose(seed, 90).split()
+        words[45] = middle
+        return gap.join(" ".join(words[at : at + 30]) for at in (0, 30, 60))
+
+    line, blank, own = "\n", "\n\n", prose(9, 40)
+    docs = [(seed, wrapped(seed, line, "old")) for seed in range(1, 6)] + [
+        (11, wrapped(1, line, "new")),
+        (12, wrapped(2, "\r\n \r\n", "new")),
+        (13, wrapped(3, " ", "new")),
+        (14, blank.join([own, wrapped(4, line, "new"), own])),
+        (15, line.join(["Own title", wrapped(5, line, "new"), "Own end."])),
+    ]
+    result = remove_repeated_passages(frame(DOCS, docs)).where("removed_words > 0")
+    assert rows(result.select("doc_id", "text", "removed_words")) == [
+        (11, "", 90),
+        (12, "", 90),
+        (13, "", 90),
+        (14, f"{own}\n\n{own}", 90),
+        (15, "Own title\nOwn end.", 90),
+    ]
+
+
 def test_odd_rows(frame, odd_docs):
     copies = [(20, prose(9, 70)), (21, prose(6, 70)), (21, prose(6, 70)), (22, "again " * 60)]
     result = remove_repeated_passages(odd_docs.unionByName(frame(DOCS, copies), True))

@@ -32,7 +32,6 @@ WINDOW_WORDS = 256
 # likelihood ratio statistic says that this is no accident. All others share the zero vector.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 12.0
-MAX_SUBWORDS = 2**13
 PREFILTER_BITS = 20
 
 DIMENSIONS = 8
@@ -223,5 +222,4 @@ def _telling_subwords(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
         ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
         evidence += 2 * (observed * np.log(ratio)).sum(axis=0)
     rates = holding / classes
-    telling = np.flatnonzero((rates[1] >= MIN_LIFT * rates[0]) & (evidence >= MIN_EVIDENCE))
-    return np.sort(hashes[telling[np.argsort(-evidence[telling], kind="stable")[:MAX_SUBWORDS]]])
+    return hashes[(rates[1] >= MIN_LIFT * rates[0]) & (evidence >= MIN_EVIDENCE)]

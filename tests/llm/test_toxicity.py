@@ -1,11 +1,12 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from starlens.llm.queries import toxicity_scores
 from starlens.llm.tables import read_table
-from starlens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from starlens.llm.toxicity import drop_toxic, fit, score_toxicity, train_toxicity
 from starlens.llm.training import draw_examples, is_held_out
 from tests.llm.support import DOCS, prose
 from tests.support import rows
@@ -51,6 +52,15 @@ def test_insults_at_the_end_of_a_very_long_text_count(model):
     assert scores[0] < 0.3 and scores[1] > 0.9
 
 
+def test_a_rare_insult_counts_beside_a_large_toxic_vocabulary():
+    common, rare = [prose(n % 10, 80) for n in range(300)], [INSULTS[0]] * 15
+    clean = [prose(1000 + n, 80) for n in range(315)]
+    model = fit(pa.array(common + rare + clean), np.repeat([1, 0], 315))
+    scores = model.score(pa.array([f"you {INSULTS[0]}", "you are a fine fellow"]))
+    assert scores[0] > 0.9 and scores[1] < 0.3
+    assert len(model.subwords) > 10_000
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(frame, odd_docs, no_docs, model):
     rude = frame(DOCS, [(50, "snarfblatt grumblewort")])
     assert rows(drop_toxic(odd_docs.unionByName(rude, True), model)) == rows(odd_docs)

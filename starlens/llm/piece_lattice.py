@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from starlens.llm.arrays import as_binary, from_binary, offsets_of, run_offsets
 WORD_MARK = "▁"
 # Where an edge leads once its segment is spelt out.
 END = -1
+# Segments advance side by side for this many steps. Too few are longer for that to pay, so the
+# rest is worked off node by node, in chunks of this size.
+CHUNK = 2**14
 
 
 class Trie(NamedTuple):
@@ -107,6 +111,7 @@ def build_lattice(segments: pa.Array, vocabulary: Vocabulary, alpha: float) -> L
 
     A node is a byte position. Nodes are numbered by their distance from the end of the segment,
     so the backward sums of all segments advance together, one slice of the nodes at a time.
+    Far from the end of a long segment, each chunk hands its sums on to the chunk before it.
     """
     data, offsets = from_binary(segments, np.uint8)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
@@ -120,15 +125,36 @@ def build_lattice(segments: pa.Array, vocabulary: Vocabulary, alpha: float) -> L
     degrees = np.diff(firsts)
     target = node_at.take(np.repeat(position, degrees) + length)
     log_prob, log_total = (alpha * vocabulary.log_probs).take(piece), np.zeros(len(data) + 1)
-    for low, high in pairwise(run_offsets(left).tolist()):
+    near = int(np.searchsorted(left, CHUNK, side="right"))
+    for low, high in pairwise(run_offsets(left[:near]).tolist()):
         edges, heads = slice(firsts[low], firsts[high]), firsts[low:high] - firsts[low]
         weights = log_prob[edges] + log_total.take(target[edges])
         relative = np.exp(weights - np.repeat(weights[heads], degrees[low:high]))
         log_total[low:high] = weights[heads] + np.log(np.add.reduceat(relative, heads))
         log_prob[edges] = weights - np.repeat(log_total[low:high], degrees[low:high])
+    for low, high in pairwise([*range(near, len(data), CHUNK), len(data)]):
+        edges = slice(firsts[low], firsts[high])
+        base = target[edges].min()
+        log_total[base:high] = _extend_sums(
+            log_total[base:low], degrees[low:high], log_prob[edges], target[edges] - base
+        )
+        totals = np.repeat(log_total[low:high], degrees[low:high])
+        log_prob[edges] += log_total.take(target[edges]) - totals
     return Lattice(entries, firsts, piece, length, target, log_prob, _cumulate(log_prob, firsts))
 
 
+def _extend_sums(
+    known: np.ndarray, degrees: np.ndarray, log_weights: np.ndarray, targets: np.ndarray
+) -> list[float]:
+    """The ``known`` backward sums, then those of more nodes, whose edges lead to earlier ones."""
+    sums, edges = known.tolist(), zip(log_weights.tolist(), targets.tolist())
+    for degree in degrees.tolist():
+        weights = [weight + sums[target] for weight, target in islice(edges, degree)]
+        top = max(weights)
+        sums.append(top + math.log(sum([math.exp(weight - top) for weight in weights])))
+    return sums
+
+
 def _trie(pieces: dict[int, bytes]) -> Trie:
     children = defaultdict(set)
     for piece in pieces.values():
@@ -179,7 +205,12 @@ def _edges(
 
 def _cumulate(log_prob: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Whole numbers add up exactly, so a node's sums do not depend on the nodes before it."""
-    totals = np.cumsum((np.exp(log_prob) * 2**32).astype(np.int64))
-    totals -= np.repeat(np.append(0, totals[firsts[1:-1] - 1]), np.diff(firsts))
-    totals[firsts[1:] - 1] = 2**32
-    return np.minimum(totals, 2**32 - 1).astype(np.uint32)
+    cumulative = np.empty(len(log_prob), np.uint32)
+    for low in range(0, len(firsts) - 1, CHUNK):
+        heads = firsts[low : low + CHUNK + 1] - firsts[low]
+        edges = slice(firsts[low], firsts[low] + heads[-1])
+        totals = np.cumsum((np.exp(log_prob[edges]) * 2**32).astype(np.int64))
+        totals -= np.repeat(np.append(0, totals[heads[1:-1] - 1]), np.diff(heads))
+        totals[heads[1:] - 1] = 2**32
+        cumulative[edges] = np.minimum(totals, 2**32 - 1)
+    return cumulative

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from random import Random
@@ -21,15 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrays import GOLDEN, as_binary, as_lists, mix, offsets_of, owners_of, ranges
-from starlens.llm.piece_lattice import END, Lattice, Vocabulary, build_lattice
+from starlens.llm.arrays import GOLDEN, as_binary, as_lists, mix, offsets_of, owners_of
+from starlens.llm.piece_lattice import CHUNK, END, Lattice, Vocabulary, build_lattice
 from starlens.llm.texts import in_slices, spaced_bytes
 from starlens.llm.workers import Shared, use_small_batches
 
 SAMPLES = 3
 ALPHA = 0.5
-# The work on one segment goes byte by byte, so a longer one is given boundaries this far apart.
-MAX_SEGMENT_BYTES = 2**14
 SEGMENTATIONS = (
     "doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double, "
     "round_trip boolean"
@@ -58,8 +57,7 @@ def sample_segmentations(
 
     The samples depend on ``seed``, id and text alone, so retries and repeated rows give the same
     ones; a null id is one more id. Texts are not normalised. A null or empty text has one sample,
-    without ids. A run that no pair of bytes breaks up, such as one letter repeated, has a piece
-    boundary every 16 KiB. Other columns are ignored, and no rows give no rows.
+    without ids. Other columns are ignored, and no rows give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -134,11 +132,7 @@ def _segment_offsets(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabula
     opens = np.ones(len(data) + 1, bool)
     opens[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.intp) << 8 | data[1:])
     opens[offsets] = True
-    cuts = np.flatnonzero(opens)
-    extra = (np.diff(cuts) - 1) // MAX_SEGMENT_BYTES
-    if not extra.any():
-        return cuts
-    return np.union1d(cuts, np.repeat(cuts[:-1], extra) + MAX_SEGMENT_BYTES * ranges(1, extra))
+    return np.flatnonzero(opens)
 
 
 def _dive(
@@ -149,9 +143,9 @@ def _dive(
     The child with the highest perturbed key is a plain draw by probability, so these stretches of
     the search need no agenda. Returns the edge taken at each byte position, or -1.
     """
-    edge_at = np.full(size, -1)
-    while len(nodes):
-        luck = (mix(streams + positions.view(np.uint64) * GOLDEN) >> 32).astype(np.uint32)
+    edge_at, steps = np.full(size, -1), 0
+    while len(nodes) and steps < CHUNK:
+        luck, steps = _luck(streams, positions), steps + 1
         edges = lattice.firsts.take(nodes)
         beyond = np.flatnonzero(lattice.cumulative.take(edges) < luck)
         while len(beyond):
@@ -161,9 +155,29 @@ def _dive(
         nodes, positions = lattice.target.take(edges), positions + lattice.length.take(edges)
         going = np.flatnonzero(nodes != END)
         nodes, positions, streams = nodes.take(going), positions.take(going), streams.take(going)
+    for node, position, stream in zip(nodes.tolist(), positions.tolist(), streams):
+        _dive_alone(lattice, node, position, stream, edge_at)
     return edge_at
 
 
+def _dive_alone(
+    lattice: Lattice, node: int, position: int, stream: np.uint64, edge_at: np.ndarray
+) -> None:
+    """Finish the dive through one long segment, with the draws that it would get among others."""
+    columns = lattice.firsts, lattice.cumulative, lattice.target, lattice.length
+    firsts, cumulative, target, length = map(memoryview, columns)
+    while node != END:
+        start, luck = position, _luck(stream, np.arange(position, position + CHUNK)).tolist()
+        while node != END and position < start + CHUNK:
+            edge = bisect_left(cumulative, luck[position - start], firsts[node], firsts[node + 1])
+            edge_at[position] = edge
+            node, position = target[edge], position + length[edge]
+
+
+def _luck(streams: np.ndarray | np.uint64, positions: np.ndarray) -> np.ndarray:
+    return (mix(streams + positions.view(np.uint64) * GOLDEN) >> 32).astype(np.uint32)
+
+
 def _search(lattice: Lattice, dives: list[np.ndarray], random: Random) -> tuple[list[Path], float]:
     """A text's paths with the highest keys, one per dive, and the highest key of all the rest.
 

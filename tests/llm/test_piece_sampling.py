@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -88,6 +89,26 @@ def test_odd_texts_make_the_round_trip(odd_docs, vocabulary):
     assert rows(decoded.select("doc_id", "text", "round_trip")) == in_order(wanted)
 
 
+def test_pieces_may_lie_anywhere_in_a_long_unbroken_run(frame, vocabulary, processor):
+    texts, alpha, crossed = {1: "x" * 70_000, 2: "ab" * 20_000}, 0.5, []
+    weights, log_totals = alpha * vocabulary.log_probs, {}
+    for doc_id, text in texts.items():
+        marked, forward = f"▁{text}", [0.0]
+        for stop in range(1, len(marked) + 1):
+            starts = range(max(stop - 16, 0), stop)
+            ids = [(start, processor.piece_to_id(marked[start:stop])) for start in starts]
+            forward.append(np.logaddexp.reduce([forward[at] + weights[i] for at, i in ids if i]))
+        log_totals[doc_id] = forward[-1]
+    docs = frame(DOCS, list(texts.items())).coalesce(1)
+    for row in sample_segmentations(docs, vocabulary, 8, alpha).collect():
+        assert row.round_trip
+        wanted = weights[row.ids].sum() - log_totals[row.doc_id]
+        assert row.log_prob == pytest.approx(wanted, abs=1e-4)
+        ends = np.cumsum([len(piece) for piece in processor.id_to_piece(row.ids)])
+        crossed.append([2**14 not in ends, 2**15 not in ends])
+    assert len(crossed) == 16 and np.any(crossed, axis=0).all()
+
+
 def test_decoding_odd_ids(frame, vocabulary, processor):
     hello, half = processor.encode("Hello"), processor.piece_to_id("<0xC3>")
     lists = [(None,), ([],), ([1, *hello, None, -4, 10**6, 2],), ([*hello, half],)]

@@ -50,7 +50,7 @@ def repeated_windows(
 
     Returns ``unit`` with disjoint ranges, from ``first`` to before ``stop``, of the words at
     which such a window starts. No id may be null. If ``within`` names a column of 64-bit keys,
-    only rows with equal keys are compared.
+    only rows with equal keys are compared, and the key serves as the anchor of all their windows.
 
     A repeat within a slice of the input is settled on the spot, so a passage in every document
     is shuffled once per slice. The windows of a hot anchor are routed by their own hashes.
@@ -62,7 +62,7 @@ def repeated_windows(
         if within is None:
             return windows
         keys = batch[within].to_numpy()[windows.owners]
-        return windows._replace(hashes=windows.hashes ^ keys, anchors=windows.anchors ^ keys)
+        return windows._replace(hashes=windows.hashes ^ keys, anchors=keys)
 
     def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -23,7 +23,7 @@ from starlens.llm.signatures import Scheme
 from starlens.llm.stars import merge_stars
 from starlens.llm.texts import Shingler, in_slices
 from starlens.llm.verification import Verifier
-from starlens.operators.joins import attach
+from starlens.operators.joins import attach, attach_sparse
 from starlens.sources.folders import Store
 
 
@@ -48,7 +48,7 @@ def similarity_classes(
     families = find_families(units, distinct, shingle, scheme, store)
 
     members = store(distinct.drop("doc_id").join(families, "set_key"))
-    candidates = attach(units.select("unit", "text"), members, ["unit"], "inner")
+    candidates = attach_sparse(units.select("unit", "text"), members, ["unit"], "inner")
     candidates = store(candidates.distinct())
     links = Verifier(shingle, scheme.percent, store).links(candidates, count_links)
 

@@ -8,24 +8,26 @@ the middle of other paragraphs. A second search therefore finds such word-for-wo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starlens.functions.sql import computed_once
+from starlens.llm.arrays import offsets_of, owners_of, run_offsets
 from starlens.llm.passages import repeated_windows
 from starlens.llm.signatures import MinHashBands
 from starlens.llm.similar_texts import row_key, similarity_classes
-from starlens.llm.texts import shingle_sets, slices_of, split_words
+from starlens.llm.texts import in_slices, shingle_sets, slices_of, split_words
 from starlens.llm.workers import use_small_batches
 from starlens.operators.frames import union_all
-from starlens.operators.joins import attach
+from starlens.operators.joins import attach, attach_sparse
 from starlens.sources.folders import Store, materialize, scratch_space
 
 MIN_WORDS = 50
@@ -33,6 +35,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 RECALL = 0.999
 
+PARAGRAPHS = "document bigint, doc_id bigint, line int, n_lines int, text string"
 SPAN = pa.struct({"first_word": pa.int64(), "words": pa.int64()})
 CUT = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "removed": pa.list_(SPAN)})
 
@@ -74,7 +77,8 @@ def remove_repeated_passages(
         stops = F.sort_array(F.array_except("stop", "first"))
         word_stops = F.transform(stops, lambda window: window + min_words - 1)
         cuts = materialize(cuts.withColumns({"first": firsts, "stop": word_stops}))
-    rows = attach(docs.select(row_key().alias("unit"), F.struct("*").alias("row")), cuts, ["unit"])
+    rows = docs.select(row_key().alias("unit"), F.struct("*").alias("row"))
+    rows = attach_sparse(rows, cuts, ["unit"])
     cut = F.arrow_udf(_cut_texts, from_arrow_type(CUT))("row.text", *names)
     rows = rows.select("row", cut.alias("cut")).withColumn("cut", computed_once(F.col("cut")))
     added = {
@@ -97,7 +101,7 @@ def _repeated_paragraphs(
     A long line is given as ``line``, and joined lines as a ``stretch``: their first line and,
     counted from there, the first word to cut and the one after the last.
     """
-    paragraphs = _paragraphs(docs, min_words)
+    paragraphs = store(_paragraphs(docs, min_words))
     shingle = partial(shingle_sets, width=shingle_words, min_words=min_words)
     classes = similarity_classes(paragraphs, shingle, scheme, store)
     linked = store(classes.where("class_key IS NOT NULL").distinct())
@@ -105,7 +109,7 @@ def _repeated_paragraphs(
     joined = repeated.where("n_lines > 1")
 
     members = attach(linked, store(joined.select("class_key").distinct()), ["class_key"], "inner")
-    texts = attach(paragraphs, store(members.select("unit", "class_key")), ["unit"], "inner")
+    texts = attach_sparse(paragraphs, store(members.select("unit", "class_key")), ["unit"], "inner")
     shared = repeated_windows(store(texts), shingle_words, store, within="class_key")
     bounds = F.min("first").alias("first"), (F.max("stop") + shingle_words - 1).alias("stop")
     stretches = joined.join(shared.groupBy("unit").agg(*bounds), "unit")
@@ -116,40 +120,50 @@ def _repeated_paragraphs(
 
 def _paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
     """The long lines, and the runs of short ones: each ``n_lines`` from ``line`` on."""
-    long_line = rf"^\s*+(?:\S++\s++){{{min_words - 1}}}+\S"
-    inner_blank_line = r"\S[^\S\n]*+\n[^\S\n]*+\n\s*+\S"
 
-    def may_be_long(text: Column) -> Column:
-        return F.octet_length(text) >= 2 * min_words - 1
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield _split_paragraphs(batch, min_words)
 
-    def numbers(test: Callable[[Column], Column]) -> Column:
-        return F.array_compact(F.transform("lines", lambda line, at: F.when(test(line), at)))
-
-    def paragraph(line: Column, n_lines: Column) -> Column:
-        text = F.array_join(F.slice("lines", line + 1, n_lines), "\n")
-        return F.struct(line.alias("line"), n_lines.alias("n_lines"), text.alias("text"))
+    paragraphs = docs.mapInArrow(split, PARAGRAPHS)
+    return paragraphs.withColumn("unit", F.xxhash64("document", "line", "n_lines"))
 
-    def runs_between(bounds: Column) -> Column:
-        lows = F.concat(F.array(F.lit(-1)), bounds)
-        highs = F.concat(bounds, F.array(F.size("lines")))
-        runs = F.zip_with(lows, highs, lambda low, high: paragraph(low + 1, high - low - 1))
-        return F.filter(runs, lambda run: run.n_lines > 1)
 
-    split = F.split("text", "\n").alias("lines")
-    docs = docs.select(F.col("unit").alias("document"), "doc_id", split).withColumns(
+def _split_paragraphs(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """A line lies between two edges: line breaks, or the space that is put before each text."""
+    words = split_words(batch["text"])
+    text_edges = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+    edges = np.sort(np.append(text_edges, np.flatnonzero(words.data == ord("\n"))))
+    first_lines = np.searchsorted(edges, text_edges)
+    owners = owners_of(np.diff(first_lines))
+    lows, highs = _paragraph_lines(owners, np.searchsorted(words.starts, edges), min_words)
+    data, rows = words.data.tobytes(), owners[lows]
+    texts = [data[low + 1 : high] for low, high in zip(edges[lows].tolist(), edges[highs].tolist())]
+    return pa.record_batch(
         {
-            "long": numbers(lambda line: may_be_long(line) & line.rlike(long_line)),
-            "blank": numbers(lambda line: ~line.rlike(r"\S")),
+            "document": batch["unit"].take(rows),
+            "doc_id": batch["doc_id"].take(rows),
+            "line": (lows - first_lines[rows]).astype(np.int32),
+            "n_lines": (highs - lows).astype(np.int32),
+            "text": pa.array(texts, pa.binary()).view(pa.string()),
         }
     )
-    found = F.concat(
-        F.transform("long", lambda line: paragraph(line, F.lit(1))),
-        runs_between(F.sort_array(F.concat("long", "blank"))),
-        F.filter(runs_between(F.col("long")), lambda run: run.text.rlike(inner_blank_line)),
-    )
-    paragraphs = docs.select("document", "doc_id", F.inline(found))
-    paragraphs = paragraphs.where(may_be_long(F.col("text")))
-    return paragraphs.withColumn("unit", F.xxhash64("document", "line", "n_lines"))
+
+
+def _paragraph_lines(owners: np.ndarray, first_words: np.ndarray, min_words: int) -> np.ndarray:
+    """Each paragraph's first line, and the one after its last; ``owners`` has each line's text."""
+    sizes = np.diff(first_words)
+    is_long, is_blank = sizes >= min_words, sizes == 0
+    between, across = run_offsets(owners, is_long, is_blank), run_offsets(owners, is_long)
+    worded = between[:-1][~is_blank[between[:-1]]]
+    has_inner_blank = np.diff(np.searchsorted(worded, across)) > 1
+
+    def short_runs(offsets: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
+        kept = wanted & ~is_long[offsets[:-1]] & (np.diff(first_words[offsets]) >= min_words)
+        return np.stack([offsets[:-1][kept], offsets[1:][kept]])
+
+    long = np.flatnonzero(is_long)
+    return np.hstack([[long, long + 1], short_runs(between), short_runs(across, has_inner_blank)])
 
 
 def _cut_texts(

@@ -33,6 +33,8 @@ from starlens.sources.folders import Store
 BLOCK_ELEMENTS = 2**19
 BLOCK_SETS = 2**10
 MATRIX_CELLS = 2**22
+# An element that no larger share of a tile's sets holds is cheaper to count pair by pair.
+RARE_SHARE = 1 / 32
 TILES_PER_BATCH = 256
 TILE = ("family", "low_block", "high_block")
 LINKS = ("family", "set_key", "root", "links")
@@ -161,17 +163,36 @@ def _links_in_tile(tile: tuple, rows: Iterable[tuple], percent: int) -> np.ndarr
 
 
 def _overlaps(values: np.ndarray, sizes: np.ndarray, low: slice, high: slice) -> np.ndarray:
-    """Multiply the 0/1 matrix of the sets by itself, over the elements that two or more hold."""
+    """How many elements each ``low`` set has in common with each later ``high`` one.
+
+    The 0/1 matrix of the sets is multiplied by itself, over the elements that many of them hold.
+    The edits of loose near copies, each shared by a few, would make it many times as wide.
+    """
     order = np.argsort(values)
-    runs = run_offsets(values[order])
+    owners, runs = owners_of(sizes)[order], run_offsets(values[order])
     holders = np.diff(runs)
-    shared = holders > 1
-    rows = owners_of(sizes)[order[ranges(runs[:-1][shared], holders[shared])]]
-    columns, width = owners_of(holders[shared]), np.count_nonzero(shared)
+    frequent = holders > max(1, RARE_SHARE * len(sizes))
+    rows = owners[ranges(runs[:-1][frequent], holders[frequent])]
+    columns, width = owners_of(holders[frequent]), np.count_nonzero(frequent)
     common, step = np.zeros((len(sizes[low]), len(sizes[high]))), MATRIX_CELLS // len(sizes)
     for first in range(0, width, step):
         cells = slice(*np.searchsorted(columns, [first, first + step]))
         present = np.zeros((len(sizes), min(step, width - first)), np.float32)
         present[rows[cells], columns[cells] - first] = 1
         common += present[low] @ present[high].T
+    rare = (holders > 1) & ~frequent
+    for one, other in _pairs_in_runs(owners, runs[:-1][rare], holders[rare]):
+        in_tile = (one < low.stop) & (other >= high.start)
+        np.add.at(common.ravel(), (one * common.shape[1] + other - high.start)[in_tile], 1.0)
     return common
+
+
+def _pairs_in_runs(
+    owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lower and the higher of any two owners in one run, those equally far apart at a time."""
+    for distance in range(1, sizes.max(initial=0)):
+        starts, sizes = starts[sizes > distance], sizes[sizes > distance]
+        at = ranges(starts, sizes - distance)
+        one, other = owners[at], owners[at + distance]
+        yield np.minimum(one, other), np.maximum(one, other)

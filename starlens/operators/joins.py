@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlens.functions.rows import tuple_hash
-from starlens.functions.sql import literal_list, name_list, quoted
-from starlens.operators.frames import is_shuffled, is_small, measured, text_columns
+from starlens.functions.sql import exprs, literal_list, name_list, quoted
+from starlens.operators.frames import is_shuffled, is_small, measured, text_columns, union_all
 from starlens.session import in_parallel, shuffle_partitions
 from starlens.sources.folders import materialize
 
@@ -27,6 +27,11 @@ MAX_LITERAL_KEYS = 1000
 # Rows per piece where a row has at most one partner, and where pairs multiply.
 LOOKUP_PIECE_ROWS = 5000
 MERGE_PIECE_ROWS = 500
+# A Bloom filter's block has 64-bit words, and with this many keys lets about 1% of others pass.
+FILTER_WORDS = 8
+FILTER_BLOCK_KEYS = 48
+# A filter has at most 32 MiB of words. Given more keys, it leaves more rows to the exact join.
+MAX_FILTER_BLOCKS = 2**19
 
 # The hashes of the hot keys, each with its number of pieces.
 HotKeys = Mapping[int, int] | DataFrame
@@ -65,6 +70,26 @@ def attach(
     return _merge_join(rows, side, [*on, "_piece"], how, nulls_match).drop("_piece")
 
 
+def attach_sparse(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """As ``attach``, where most ``rows`` have no partner. Those are spared the shuffle.
+
+    A Bloom filter of the side's keys picks the rows that may have one, and only these go on to
+    the exact join. Both inputs are read more than once, so they must give the same rows each time.
+    """
+    if is_small(side):
+        return attach(rows, side, on, how, nulls_match)
+    rows, side = _with_common_key_types(rows, side, on)
+    possible, partnerless = _screen(rows, side, on)
+    joined = attach(possible, side, on, how, nulls_match)
+    return joined if how in ("inner", "left_semi") else union_all([joined, partnerless])
+
+
 def anti_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
@@ -129,6 +154,25 @@ def _with_common_key_types(
     return left.withColumns(casts), right.withColumns(casts)
 
 
+def _screen(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows whose key may be in ``side``, and those whose key is certainly not.
+
+    A key's hash chooses a block of the filter, and one bit in each of that block's words.
+    """
+    blocks = min(side.count() // FILTER_BLOCK_KEYS + 1, MAX_FILTER_BLOCKS)
+    block = F.expr(f"((xxhash64(_bits) >>> 32) * {blocks}) >> 32")
+    bits = {f"_word_{n}": f"(1L << int((_bits >> {6 * n}) & 63))" for n in range(FILTER_WORDS)}
+    rows, side = (
+        df.withColumn("_bits", tuple_hash(keys)).withColumn("_block", block) for df in (rows, side)
+    )
+    words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in bits.items()))
+    known = materialize(side.repartition("_block").groupBy("_block").agg(*words))
+    all_set = " AND ".join(f"(nvl({word}, 0L) & {bit}) <> 0" for word, bit in bits.items())
+    screened = rows.join(F.broadcast(known), "_block", "left")
+    tests = (all_set, f"NOT ({all_set})")
+    return [screened.where(test).drop("_bits", "_block", *bits) for test in tests]
+
+
 def _with_pieces(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add the number of ``_pieces`` that a row's key is split into."""
     key = tuple_hash(keys)

@@ -1,11 +1,13 @@
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 
-from starlens.llm import passages, verification
+from starlens.llm import passages, substring_dedup, verification
 from starlens.llm.queries import deduplicated_passages
 from starlens.llm.substring_dedup import remove_repeated_passages
+from starlens.operators import frames
 from tests.llm.support import (
     DOCS,
     are_similar,
@@ -154,6 +156,31 @@ def test_near_copies_that_span_short_lines(frame):
     ]
 
 
+def test_a_large_corpus_is_split_into_paragraphs_only_once(spark, frame, monkeypatch):
+    split, seen = substring_dedup._split_paragraphs, spark.sparkContext.accumulator(0)
+
+    def counted(batch, min_words):
+        seen.add(len(batch))
+        return split(batch, min_words)
+
+    monkeypatch.setattr(substring_dedup, "_split_paragraphs", counted)
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    gaps = (" ", "\n", "\n\n", "\r\n \r\n", " ")
+    texts = {n: f"\n{prose(1, 45)}{gap}word{n} {prose(2, 45)}\n" for n, gap in enumerate(gaps)}
+    texts |= {7: "", 8: prose(3, 60)}
+    assert_as_by_brute_force(remove_repeated_passages(frame(DOCS, list(texts.items()))), texts)
+    assert seen.value == len(texts)
+
+
+def test_rare_and_frequent_shingles_add_up_to_the_exact_overlaps():
+    holds = np.random.default_rng(0).random((300, 500)) < np.geomspace(0.002, 0.9, 500)
+    wanted = holds.astype(int) @ holds.T.astype(int)
+    later = np.triu(np.ones_like(wanted, bool), 1)
+    for low, high in ((slice(0, 300), slice(0, None)), (slice(0, 120), slice(120, None))):
+        found = verification._overlaps(np.nonzero(holds)[1], holds.sum(axis=1), low, high)
+        assert (found == wanted[low, high])[later[low, high]].all()
+
+
 def test_odd_rows(frame, odd_docs):
     copies = [(20, prose(9, 70)), (21, prose(6, 70)), (21, prose(6, 70)), (22, "again " * 60)]
     result = remove_repeated_passages(odd_docs.unionByName(frame(DOCS, copies), True))

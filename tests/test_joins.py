@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import frames, joins
-from starlens.operators.joins import anti_join, attach, hot_keys, merge_on_keys
-from tests.support import plan_of, rows
+from starlens.operators.joins import anti_join, attach, attach_sparse, hot_keys, merge_on_keys
+from tests.support import plan_of, rows, stages_run
 
 
 @pytest.fixture
@@ -39,6 +39,26 @@ def test_attach_gives_what_a_plain_join_gives(frame, either_size, how, nulls_mat
     assert rows(attached.select("n", "t", *added)) == rows(plain.select("l.n", "l.t", *added))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_an_overfull_filter_changes_no_row_of_a_sparse_join(frame, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", 1)
+    left = frame("k int, own int", [(k, 0) for k in [None, None, *[4] * 9, *range(600)]])
+    side = frame("k bigint, v int", [(k, 1) for k in [None, *range(0, 600, 4)]])
+    nulls_match = how in ("left", "left_semi")
+    plain = left.join(side, left.k.eqNullSafe(side.k) if nulls_match else left.k == side.k, how)
+    added = ["v"] if "v" in plain.columns else []
+    attached = attach_sparse(left, side, ["k"], how, nulls_match)
+    assert sorted(attached.columns) == ["k", "own", *added]
+    assert rows(attached.select("k", "own", *added)) == rows(plain.select(left.k, "own", *added))
+
+
+def test_a_sparse_join_leaves_the_rows_without_a_partner_in_place(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    with stages_run(spark) as stages:
+        assert attach_sparse(spark.range(50_000), spark.range(1000), ["id"]).count() == 50_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5000
+
+
 def test_only_a_small_side_is_broadcast(spark):
     left = spark.range(100)
     assert "BroadcastHashJoin" in plan_of(attach(left, spark.range(1000), ["id"]))

@@ -24,7 +24,7 @@ from starlens.operators.segments import k_means
 from starlens.plans.profile import complete_students
 from starlens.rules import INCOME_CODES, SCORE_EDGES
 from starlens.schema import ATTRIBUTES, LABELS, NUMERIC_ATTRIBUTES
-from starlens.sources.folders import materialize
+from starlens.sources.folders import materialize, materialize_for_training, task_per_file
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_staging
 
@@ -148,10 +148,11 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         increases = local_rows(spark, unknown, "factor string, error_increase double")
     else:
         scored = encoder.tame(spread(students.where("label IS NOT NULL"), "student_id"))
-        scored = materialize(encode_by_mean(scored, LABELS, IS_TRAIN, "student_id"))
+        scored = materialize_for_training(encode_by_mean(scored, LABELS, IS_TRAIN, "student_id"))
         features = array_to_vector(F.array(*FACTORS)).alias("features")
         train, test = scored.where(IS_TRAIN).select("label", features), scored.where(IS_TEST)
-        forest = RandomForestRegressor(**FOREST).fit(train)
+        with task_per_file(spark):
+            forest = RandomForestRegressor(**FOREST).fit(train)
         increases = permutation_importance(test, FACTORS, forest, "student_id")
     gain = "greatest(error_increase, 0)"
     return increases.selectExpr(

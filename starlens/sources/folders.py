@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -21,7 +21,10 @@ from starlens.session import in_parallel, with_setting
 
 SUCCESS_MARKER = "_SUCCESS"
 ROUTE = "route"
+FILE_ROWS = "spark.sql.files.maxRecordsPerFile"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# MLlib holds a task's rows in memory, at a few hundred bytes each however small their file is.
+TRAINING_TASK_ROWS = 2**18
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -71,6 +74,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_for_training(df: DataFrame) -> DataFrame:
+    """As ``materialize``, in files of few enough rows to fit a model under ``task_per_file``."""
+    with with_setting(df.sparkSession, FILE_ROWS, str(TRAINING_TASK_ROWS)):
+        return materialize(df)
+
+
+def task_per_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, no task reads more than one file.
+
+    Spark otherwise fills a task by bytes, which in well compressed files are millions of rows.
+    """
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return with_setting(spark, "spark.sql.files.openCostInBytes", task_bytes)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise several frames side by side."""
     return in_parallel(frames[0].sparkSession, *(partial(materialize, df) for df in frames))

@@ -6,12 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from starlens.operators.evaluation import area_under_curve
 from starlens.operators.features import FeatureEncoder, encode_by_mean
 from starlens.operators.linear import predict_classes
 from starlens.operators.segments import k_means
 from starlens.plans import models
+from starlens.sources import folders
 from starlens.sources.store import TableStore
 from tests.support import read_records, rows, write_tables
 
@@ -190,3 +193,31 @@ def test_importance_sees_a_curved_effect_and_an_interaction(spark, tmp_path):
     assert ranking[0].factor == "sleep_hours"
     assert {row.factor for row in ranking[1:3]} == {"gender", "internet_access"}
     assert sum(row.importance for row in ranking[:3]) == pytest.approx(1, abs=0.02)
+
+
+@pytest.fixture
+def assert_trains_in_small_tasks(spark, sample_data, monkeypatch):
+    """Check that a job fits its model to all training rows, with at most 200 in any task."""
+    fit, sizes = Estimator.fit, []
+
+    def watched_fit(estimator, train):
+        sizes.extend(size for _, size in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, train)
+
+    def check(job, is_labelled):
+        job(spark, sample_data)
+        students = read_records(sample_data, "student_staging")
+        assert sum(sizes) == sum(is_labelled(s) for s in students if s["student_id"] % 5)
+        assert max(sizes) <= 200 < sum(sizes)
+
+    monkeypatch.setattr(Estimator, "fit", watched_fit)
+    monkeypatch.setattr(folders, "TRAINING_TASK_ROWS", 200)
+    return check
+
+
+def is_scored(student) -> bool:
+    return student["exam_score"] is not None and 0 <= student["exam_score"] <= 101
+
+
+def test_the_forest_trains_in_small_tasks(assert_trains_in_small_tasks):
+    assert_trains_in_small_tasks(models.factor_importance, is_scored)

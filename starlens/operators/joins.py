@@ -94,7 +94,8 @@ def anti_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
     """The rows of ``left`` whose key is not in ``right``."""
-    return attach(left, measured(right.select(*on).distinct()), on, "left_anti", nulls_match)
+    keys = measured(right.select(*on).distinct())
+    return attach_sparse(left, keys, on, "left_anti", nulls_match)
 
 
 def merge_on_keys(

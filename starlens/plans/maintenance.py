@@ -15,7 +15,7 @@ from starlens.functions.rows import count_true, is_complete
 from starlens.operators.cleaning import dedupe_keep_first, drop_incomplete, insert_select
 from starlens.operators.dimensions import lookup_key, new_members, surviving_keys
 from starlens.operators.frames import gather_if_small, local_rows, measured, spread
-from starlens.operators.joins import attach
+from starlens.operators.joins import attach, attach_sparse
 from starlens.operators.matching import both_sides, side_counts
 from starlens.operators.quality import table_row_counts
 from starlens.plans.staging import clean_staging
@@ -50,14 +50,14 @@ def merge_facts(
 
     A new fact replaces all stored facts of its student. One that lacks a required value goes to
     ``held_back_facts`` instead, and replaces nothing. The students on both sides are found from
-    the ids alone, so the rows themselves take part in one join only.
+    the ids alone, and hardly any rows but theirs are shuffled.
     """
     candidates, complete = build_facts(students, dimensions), is_complete(REQUIRED_FACT_COLUMNS)
     new, _ = store.write_split(candidates, complete, "new_facts", "held_back_facts")
     facts = both_sides(stored, new)
     sides = side_counts(facts, ["student_id"]).where("left_rows > 0 AND right_rows > 0")
     replaced = measured(sides.selectExpr("student_id", "true AS replaced"))
-    merged = attach(facts, replaced, ["student_id"]).where("NOT is_left OR replaced IS NULL")
+    merged = attach_sparse(facts, replaced, ["student_id"]).where("NOT is_left OR replaced IS NULL")
     origin = "if(is_left, 'kept', if(replaced, 'updated', 'inserted')) AS origin"
     return merged.selectExpr(*FACT_COLUMNS, origin)
 

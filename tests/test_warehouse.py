@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starlens.operators import frames
 from starlens.operators.dimensions import build_dimension, lookup_key, new_members
 from starlens.plans import maintenance, refresh, warehouse
 from starlens.plans.imports import course_files_read
@@ -12,7 +13,8 @@ from starlens.plans.staging import staging_apply_changes
 from starlens.plans.validation import fact_orphan_keys, warehouse_validate
 from starlens.schema import COURSES, DIMENSIONS, FACT_COLUMNS, MEMBER_TYPES, TABLES
 from starlens.sources.store import TableStore
-from tests.support import assert_same_rows, expected, read_records, rows
+from starlens.sources.tables import scan_dimensions, scan_staging, scan_table
+from tests.support import assert_same_rows, expected, read_records, rows, stages_run
 
 STAR_TABLES = ["clean_staging", "fact_exam", *(dimension.name for dimension in DIMENSIONS)]
 MEMBER_COLUMNS = ["dimension", *MEMBER_TYPES]
@@ -217,3 +219,14 @@ def test_a_callers_codes_are_assigned_looked_up_and_allowed(spark, sample_data):
     assert invalid.where("broken_rules RLIKE 'income|distance'").isEmpty()
     purged = dict(rows(store.read("code_impact").select("codes", "purged")))
     assert purged["given"] < purged["default"]
+
+
+def test_a_large_merge_leaves_the_other_facts_in_place(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    stored, students = scan_table(spark, sample_data, "fact_exam"), scan_staging(spark, sample_data)
+    dimensions, store = scan_dimensions(spark, sample_data), TableStore(spark, str(tmp_path))
+    merged = maintenance.merge_facts(stored, students, dimensions, store)
+    with stages_run(spark) as stages:
+        found = merged.toArrow()
+    assert_same_rows(found, expected("fact_upsert", sample_data))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < found.num_rows / 2

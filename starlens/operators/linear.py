@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.sources.folders import task_per_file
+
 # A penalty on the summed loss. It vanishes against many rows, but keeps the solution unique and
 # finite when columns are redundant or separate the classes.
 RIDGE = 1.0
@@ -32,5 +34,6 @@ def predict_classes(train: DataFrame, rows: DataFrame, classes: int) -> DataFram
     if not (size := train.count()):
         return rows.withColumn("chances", F.lit([1 / classes] * classes))
     declared = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    scored = LogisticRegression(regParam=RIDGE / size, **SOLVER).fit(declared).transform(rows)
+    with task_per_file(train.sparkSession):
+        scored = LogisticRegression(regParam=RIDGE / size, **SOLVER).fit(declared).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))

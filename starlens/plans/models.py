@@ -24,7 +24,7 @@ from starlens.operators.segments import k_means
 from starlens.plans.profile import complete_students
 from starlens.rules import INCOME_CODES, SCORE_EDGES
 from starlens.schema import ATTRIBUTES, LABELS, NUMERIC_ATTRIBUTES
-from starlens.sources.folders import materialize, materialize_for_training, task_per_file
+from starlens.sources.folders import materialize_for_training, task_per_file
 from starlens.sources.store import TableStore
 from starlens.sources.tables import scan_staging
 
@@ -184,7 +184,8 @@ def _encoded(
 ) -> tuple[DataFrame, DataFrame]:
     """All students and the training ones, encoded once for all the passes of a linear model."""
     students, encoder = _examples(staging, label, factors, unlabelled)
-    encoded = materialize(encoder.encode(spread(students, "student_id")).drop(*factors))
+    encoded = encoder.encode(spread(students, "student_id"))
+    encoded = materialize_for_training(encoded.drop(*factors))
     return encoded, encoded.where(IS_TRAIN)
 
 

@@ -221,3 +221,10 @@ def is_scored(student) -> bool:
 
 def test_the_forest_trains_in_small_tasks(assert_trains_in_small_tasks):
     assert_trains_in_small_tasks(models.factor_importance, is_scored)
+
+
+def test_the_income_model_trains_in_small_tasks(assert_trains_in_small_tasks):
+    def has_income(student) -> bool:
+        return (student["family_income"] or "").strip(" ").lower() in models.INCOMES
+
+    assert_trains_in_small_tasks(models.learned_income_fill, has_income)

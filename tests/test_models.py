@@ -228,3 +228,7 @@ def test_the_income_model_trains_in_small_tasks(assert_trains_in_small_tasks):
         return (student["family_income"] or "").strip(" ").lower() in models.INCOMES
 
     assert_trains_in_small_tasks(models.learned_income_fill, has_income)
+
+
+def test_the_risk_model_trains_in_small_tasks(assert_trains_in_small_tasks):
+    assert_trains_in_small_tasks(models.low_score_risk, is_scored)

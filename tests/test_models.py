@@ -232,3 +232,7 @@ def test_the_income_model_trains_in_small_tasks(assert_trains_in_small_tasks):
 
 def test_the_risk_model_trains_in_small_tasks(assert_trains_in_small_tasks):
     assert_trains_in_small_tasks(models.low_score_risk, is_scored)
+
+
+def test_the_score_model_trains_in_small_tasks(assert_trains_in_small_tasks):
+    assert_trains_in_small_tasks(models.score_prediction, is_scored)

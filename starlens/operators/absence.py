@@ -3,6 +3,10 @@
 Spark plans this as a nested loop over a broadcast side. Here a row is described by its pattern,
 the set of columns that it has values in. Two rows can be the same exactly if they agree where
 their patterns overlap, so each row is hashed once for each pattern that the other side has.
+
+Of two patterns, the rows of the rarer one offer their hashes, and those of the commoner one ask
+for them. A large group has many rare patterns, so most hashes are asked for in vain; a filter
+drops these before they are shuffled.
 """
 
 from __future__ import annotations
@@ -13,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.sql import quoted
-from starlens.operators.joins import attach
-from starlens.operators.matching import BLOCK, both_sides, exact_blocks, side_counts
+from starlens.operators.frames import measured
+from starlens.operators.joins import attach, attach_sparse
+from starlens.operators.matching import BLOCK, both_sides, exact_blocks
 from starlens.sources.folders import materialize
 
 # A group has at most two to the power of this many patterns.
 MAX_COLUMNS = 16
+# A row's pattern, with its side in the lowest bit.
+SIDED_PATTERN = "own * 2 + int(is_left)"
 
 
 def not_in_subquery(df: DataFrame, columns: Sequence[str], subquery: DataFrame) -> DataFrame:
@@ -48,22 +55,38 @@ def with_absence(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     kinds = rows.select(*BLOCK, *by, *columns, "is_left", F.expr(f"{pattern} AS own")).distinct()
     kinds = materialize(kinds)
 
-    opposite = kinds.groupBy(*by, F.expr("NOT is_left AS is_left"))
-    opposite = materialize(opposite.agg(F.collect_set("own").alias("patterns")))
-    met = attach(kinds, opposite, [*by, "is_left"], "inner", nulls_match=True)
-    overlap = [f"if((own & other & {2**bit}) > 0, {name}, NULL)" for bit, name in enumerate(names)]
     group = [f"{name} IS NULL, {name}" for name in map(quoted, by)]
+    kinds = kinds.withColumn("_group", F.expr(f"xxhash64({', '.join(['0', *group])})"))
+    met = attach(kinds, materialize(_patterns_by_rarity(kinds)), ["_group"])
+    met = met.withColumn("_place", F.expr(f"int(array_position(patterns, {SIDED_PATTERN}))"))
+    overlap = [f"if((own & other & {2**bit}) > 0, {name}, NULL)" for bit, name in enumerate(names)]
     meeting = ", ".join(["if(is_left, own, other), own ^ other", *overlap, *group])
-    probes = met.selectExpr("*", "explode(patterns) AS other").selectExpr(
-        *BLOCK,
-        "is_left",
-        f"(own & other) = {2 ** len(columns) - 1} AS certain",
-        *(f"xxhash64({half}, {meeting}) AS meeting_{half}" for half in range(2)),
-    )
+
+    def probes(patterns: str) -> DataFrame:
+        paired = met.selectExpr(*BLOCK, *map(quoted, by), *names, "is_left", "own", patterns)
+        paired = paired.where("(_sided & 1) <> int(is_left)")
+        return paired.withColumn("other", F.expr("_sided >> 1")).selectExpr(
+            *BLOCK,
+            "is_left",
+            f"(own & other) = {2 ** len(columns) - 1} AS certain",
+            *(f"xxhash64({half}, {meeting}) AS meeting_{half}" for half in range(2)),
+        )
+
     key = ["meeting_0", "meeting_1"]
-    meetings = materialize(side_counts(probes, key).where("left_rows > 0 AND right_rows > 0"))
-    found = attach(probes, meetings.select(*key), key, "left_semi").groupBy(*BLOCK, "is_left")
+    offers = materialize(probes("explode(slice(patterns, _place, size(patterns))) AS _sided"))
+    asks = probes("explode(slice(patterns, 1, _place)) AS _sided")
+    asks = attach_sparse(asks, measured(offers.select(*key).distinct()), key, "left_semi")
+    asks = materialize(asks.select(*offers.columns))
+    taken = attach(offers, measured(asks.select(*key).distinct()), key, "left_semi")
+    found = asks.unionByName(taken).groupBy(*BLOCK, "is_left")
     found = materialize(found.agg(F.bool_or("certain").alias("_certain")))
     absent = F.expr("CASE WHEN _certain IS NULL THEN true WHEN _certain THEN false END")
     judged = attach(rows, found, [*BLOCK, "is_left"]).withColumn("absent", absent)
     return judged.drop(*BLOCK, "_certain")
+
+
+def _patterns_by_rarity(kinds: DataFrame) -> DataFrame:
+    """The sided ``patterns`` of each ``_group``, from the rarest to the commonest."""
+    counts = kinds.groupBy("_group", F.expr(f"{SIDED_PATTERN} AS sided")).count()
+    ordered = F.sort_array(F.collect_list(F.struct("count", "sided")))
+    return counts.groupBy("_group").agg(ordered["sided"].alias("patterns"))

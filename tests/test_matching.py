@@ -4,13 +4,14 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from starlens.operators.absence import not_in_subquery
+from starlens.operators import frames
+from starlens.operators.absence import not_in_subquery, with_absence
 from starlens.operators.components import connected_components
 from starlens.operators.linkage import link_records
 from starlens.plans import courses
 from starlens.schema import COURSES
 from starlens.sources.store import TableStore
-from tests.support import read_records, rows, write_tables
+from tests.support import read_records, rows, stages_run, write_tables
 
 
 def groups_of(nodes, edges):
@@ -134,6 +135,21 @@ def test_not_in_treats_nulls_as_sql_does(spark, frame, others):
         assert rows(not_in_subquery(left, columns, right.select(*inner))) == rows(wanted)
 
 
+def test_rare_patterns_do_not_multiply_the_shuffle_of_the_common_rows(spark, frame, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    columns = list("abcdefgh")
+    whole = [(*[n] * 8, True) for n in range(2000)]
+    gaps = enumerate(combinations(range(8), 3))
+    holed = [(*(None if at in missing else n for at in range(8)), False) for n, missing in gaps]
+    schema = ", ".join([*(f"{name} int" for name in columns), "is_left boolean"])
+    sides = frame(schema, [*whole, *holed, (*[1999] * 8, False)])
+    with stages_run(spark) as stages:
+        found = Counter(rows(with_absence(sides, columns).select("is_left", "absent")))
+    open_rows = {(True, None): 56, (False, None): 56}
+    assert found == {(True, True): 1943, (True, False): 1, (False, False): 1, **open_rows}
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(whole)
+
+
 def test_the_course_job_writes_the_pairs_that_it_counts(spark, odd_data, tmp_path):
     store = TableStore(spark, str(tmp_path))
     runs = Counter(

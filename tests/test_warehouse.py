@@ -9,7 +9,7 @@ from starlens.operators.dimensions import build_dimension, lookup_key, new_membe
 from starlens.plans import maintenance, refresh, warehouse
 from starlens.plans.imports import course_files_read
 from starlens.plans.reports import warehouse_reports
-from starlens.plans.staging import staging_apply_changes
+from starlens.plans.staging import apply_changes, staging_apply_changes
 from starlens.plans.validation import fact_orphan_keys, warehouse_validate
 from starlens.schema import COURSES, DIMENSIONS, FACT_COLUMNS, MEMBER_TYPES, TABLES
 from starlens.sources.store import TableStore
@@ -230,3 +230,12 @@ def test_a_large_merge_leaves_the_other_facts_in_place(spark, sample_data, tmp_p
         found = merged.toArrow()
     assert_same_rows(found, expected("fact_upsert", sample_data))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < found.num_rows / 2
+
+
+def test_a_large_log_leaves_the_unchanged_students_in_place(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    changes = scan_table(spark, sample_data, "student_changes")
+    with stages_run(spark) as stages:
+        found = apply_changes(scan_staging(spark, sample_data), changes).toArrow()
+    assert_same_rows(found, expected("staging_apply_changes", sample_data))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < found.num_rows / 4

@@ -1,31 +1,35 @@
-"""SQL's NOT IN over several columns, where null means unknown, as equi-joins.
+"""SQL's NOT IN over several columns, where null means unknown, without comparing all pairs.
 
-Spark plans this as a nested loop over a broadcast side. Here a row is described by its pattern,
-the set of columns that it has values in. Two rows can be the same exactly if they agree where
-their patterns overlap, so each row is hashed once for each pattern that the other side has.
+Spark plans this as a nested loop over a broadcast side. Here the rows are shuffled into cells of
+bounded size, such that any two that can be the same share a cell, and a task searches its cells
+one column at a time. How many patterns of nulls a group has makes no difference to the shuffle.
 
-Of two patterns, the rows of the rarer one offer their hashes, and those of the commoner one ask
-for them. A large group has many rare patterns, so most hashes are asked for in vain; a filter
-drops these before they are shuffled.
+A small group is one cell. A large one is rid of its repeats, and then split again and again by
+the column that divides it best. Only the rows with a null in that column go to every part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starlens.functions.sql import quoted
-from starlens.operators.frames import measured
-from starlens.operators.joins import attach, attach_sparse
+from starlens.functions.sql import array_of, quoted
+from starlens.operators.frames import union_all
+from starlens.operators.joins import SAMPLE_FRACTION, attach
 from starlens.operators.matching import BLOCK, both_sides, exact_blocks
 from starlens.sources.folders import materialize
 
-# A group has at most two to the power of this many patterns.
+# The search of a cell has at most two to the power of this many branches.
 MAX_COLUMNS = 16
-# A row's pattern, with its side in the lowest bit.
-SIDED_PATTERN = "own * 2 + int(is_left)"
+# A task holds about this many rows, and a larger cell is split into so many parts.
+CELL_ROWS = 2**16
+CELL_PARTS = 4
 
 
 def not_in_subquery(df: DataFrame, columns: Sequence[str], subquery: DataFrame) -> DataFrame:
@@ -37,56 +41,122 @@ def not_in_subquery(df: DataFrame, columns: Sequence[str], subquery: DataFrame)
     keys = [f"_key_{n}" for n in range(len(columns))]
     rows = df.select(*(F.col(name).alias(key) for name, key in zip(columns, keys)), F.struct("*"))
     others = subquery.select("*", F.lit(None))
-    judged = with_absence(both_sides(*(side.toDF(*keys, "_row") for side in (rows, others))), keys)
-    return judged.where("is_left AND absent").select("_row.*")
+    sides = both_sides(*(side.toDF(*keys, "_row") for side in (rows, others)))
+    absent = with_absence(sides.drop("_row"), keys).where("is_left AND absent")
+    absent = materialize(absent.select(*keys).distinct())
+    kept = attach(sides.where("is_left"), absent, keys, "left_semi", nulls_match=True)
+    return kept.select("_row.*")
 
 
 def with_absence(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add to ``both_sides`` whether a row is ``absent`` from the other side's rows of its group.
 
     That is true if it differs from each of them in a column where both have a value, false if one
-    equals it in all columns and none is null, and otherwise null.
+    equals it in all columns and none is null, and otherwise null. A task holds its rows in
+    memory, so leave out bulky columns.
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"at most {MAX_COLUMNS} columns can be compared")
-    names = list(map(quoted, columns))
-    pattern = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(names))
-    rows = exact_blocks(sides, [*columns, *by])
-    kinds = rows.select(*BLOCK, *by, *columns, "is_left", F.expr(f"{pattern} AS own")).distinct()
-    kinds = materialize(kinds)
+    rows = sides.withColumn("_cell", F.expr(_group_hash(by, 0)))
+    large = _overfull(rows)
+    if large.isEmpty():
+        return _judged_in_cells(rows, columns, by)
+    few, many = (attach(rows, large, ["_cell"], how) for how in ("left_anti", "left_semi"))
+    kinds = materialize(many.select("_cell", *by, *columns, "is_left").distinct())
+    met = _judged_in_cells(_in_small_cells(kinds, columns), columns, by).where("absent IS NOT TRUE")
+    met = exact_blocks(met, [*columns, *by]).groupBy(*BLOCK)
+    met = materialize(met.agg(F.expr("bool_or(absent IS FALSE) AS _certain")))
+    absent = F.expr("CASE WHEN _certain IS NULL THEN true WHEN _certain THEN false END")
+    many = attach(exact_blocks(many, [*columns, *by]), met, BLOCK).withColumn("absent", absent)
+    return union_all([_judged_in_cells(few, columns, by), many.drop(*BLOCK, "_cell", "_certain")])
+
 
+def _group_hash(by: Sequence[str], seed: int) -> str:
     group = [f"{name} IS NULL, {name}" for name in map(quoted, by)]
-    kinds = kinds.withColumn("_group", F.expr(f"xxhash64({', '.join(['0', *group])})"))
-    met = attach(kinds, materialize(_patterns_by_rarity(kinds)), ["_group"])
-    met = met.withColumn("_place", F.expr(f"int(array_position(patterns, {SIDED_PATTERN}))"))
-    overlap = [f"if((own & other & {2**bit}) > 0, {name}, NULL)" for bit, name in enumerate(names)]
-    meeting = ", ".join(["if(is_left, own, other), own ^ other", *overlap, *group])
-
-    def probes(patterns: str) -> DataFrame:
-        paired = met.selectExpr(*BLOCK, *map(quoted, by), *names, "is_left", "own", patterns)
-        paired = paired.where("(_sided & 1) <> int(is_left)")
-        return paired.withColumn("other", F.expr("_sided >> 1")).selectExpr(
-            *BLOCK,
-            "is_left",
-            f"(own & other) = {2 ** len(columns) - 1} AS certain",
-            *(f"xxhash64({half}, {meeting}) AS meeting_{half}" for half in range(2)),
-        )
-
-    key = ["meeting_0", "meeting_1"]
-    offers = materialize(probes("explode(slice(patterns, _place, size(patterns))) AS _sided"))
-    asks = probes("explode(slice(patterns, 1, _place)) AS _sided")
-    asks = attach_sparse(asks, measured(offers.select(*key).distinct()), key, "left_semi")
-    asks = materialize(asks.select(*offers.columns))
-    taken = attach(offers, measured(asks.select(*key).distinct()), key, "left_semi")
-    found = asks.unionByName(taken).groupBy(*BLOCK, "is_left")
-    found = materialize(found.agg(F.bool_or("certain").alias("_certain")))
-    absent = F.expr("CASE WHEN _certain IS NULL THEN true WHEN _certain THEN false END")
-    judged = attach(rows, found, [*BLOCK, "is_left"]).withColumn("absent", absent)
-    return judged.drop(*BLOCK, "_certain")
+    return f"xxhash64({', '.join([str(seed), *group])})"
+
+
+def _overfull(rows: DataFrame) -> DataFrame:
+    """Each ``_cell`` that is too large for a task. The sample only steers the division of work."""
+    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy("_cell").count()
+    return materialize(counts.where(f"count > {CELL_ROWS * SAMPLE_FRACTION}").select("_cell"))
 
 
-def _patterns_by_rarity(kinds: DataFrame) -> DataFrame:
-    """The sided ``patterns`` of each ``_group``, from the rarest to the commonest."""
-    counts = kinds.groupBy("_group", F.expr(f"{SIDED_PATTERN} AS sided")).count()
-    ordered = F.sort_array(F.collect_list(F.struct("count", "sided")))
-    return counts.groupBy("_group").agg(ordered["sided"].alias("patterns"))
+def _in_small_cells(kinds: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split the cells of distinct rows until none is overfull."""
+    finished = []
+    while True:
+        kinds = materialize(_split(kinds, columns, seed=len(finished)))
+        overfull = _overfull(kinds)
+        if overfull.isEmpty():
+            return union_all([*finished, kinds])
+        finished.append(attach(kinds, overfull, ["_cell"], "left_anti"))
+        kinds = attach(kinds, overfull, ["_cell"], "left_semi")
+
+
+def _split(kinds: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """Split every cell in the way that makes its largest part smallest.
+
+    Beside the columns, there are two ways that always make progress: the rows of one side are
+    dealt out, and those of the other go to every part.
+    """
+    names = list(map(quoted, columns))
+    whole = ", ".join(f"{name} IS NULL, {name}" for name in names)
+    ways = [(f"{name} IS NOT NULL", name) for name in names]
+    ways += [("is_left", whole), ("NOT is_left", whole)]
+    parts = array_of(
+        f"if({dealt}, int(pmod(xxhash64({seed}, {key}), {CELL_PARTS})), NULL)"
+        for dealt, key in ways
+    )
+    counts = kinds.selectExpr("_cell", f"posexplode({parts}) AS (way, part)")
+    counts = counts.groupBy("_cell", "way", "part").count()
+    largest = F.expr("max(nvl2(part, count, 0)) + sum(nvl2(part, 0, count)) AS largest")
+    best = counts.groupBy("_cell", "way").agg(largest).groupBy("_cell")
+    best = materialize(best.agg(F.expr("min(struct(largest, way)).way AS _way")))
+    placed = attach(kinds, best, ["_cell"]).withColumn("_part", F.expr(f"{parts}[_way]"))
+    copies = F.expr(f"explode(nvl2(_part, array(_part), sequence(0, {CELL_PARTS - 1})))")
+    placed = placed.withColumn("_part", copies).withColumn("_cell", F.xxhash64("_cell", "_part"))
+    return placed.drop("_way", "_part")
+
+
+def _judged_in_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Replace each row's ``_cell`` with whether it is ``absent`` from that cell's other side.
+
+    Two rows can be the same if, in each column, they are equal or just one of them is null. So
+    each column refines buckets of rows in those two ways. A bucket is followed for as long as it
+    holds both sides, and a row that has met no partner yet.
+    """
+    hashes = [f"nvl2({name}, xxhash64({name}), NULL)" for name in map(quoted, columns)]
+    hashes = {f"_value_{n}": F.expr(sql) for n, sql in enumerate([_group_hash(by, 1), *hashes])}
+    names = list(hashes)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        size, is_left = len(table), table["is_left"].to_numpy()
+        encoded = (table[name].combine_chunks().dictionary_encode() for name in names)
+        codes = np.stack([column.indices.fill_null(-1).to_numpy() + 1 for column in encoded])
+        lonely, has_equal = np.ones(size, bool), np.zeros(size, bool)
+        pending = [(0, True, np.arange(size), table["_cell"].to_numpy())]
+        while pending:
+            depth, equal, rows, buckets = pending.pop()
+            buckets = pd.factorize(buckets)[0]
+            needs = (is_left[rows], ~is_left[rows], lonely[rows])
+            followed = np.all([np.bincount(buckets, need) for need in needs], axis=0)[buckets]
+            rows, buckets = rows[followed], buckets[followed]
+            if depth == len(codes):
+                lonely[rows] = False
+                has_equal[rows] |= equal
+            elif len(rows):
+                values = codes[depth, rows]
+                one_null = (values == 0) ^ is_left[rows]
+                pending.append((depth + 1, False, rows, buckets * 2 + one_null))
+                # This comes off first, so that no other partner hides an equal one.
+                pending.append((depth + 1, equal, rows, buckets * (size + 1) + values))
+        absent = pa.array(lonely, mask=~(lonely | has_equal & codes.all(axis=0)))
+        judged = table.drop_columns(["_cell", *names]).append_column("absent", absent)
+        yield from judged.to_batches()
+
+    cells = df.repartition(df.count() // CELL_ROWS + 1, "_cell").withColumns(hashes)
+    return cells.mapInArrow(judge, StructType([*df.drop("_cell").schema]).add("absent", "boolean"))

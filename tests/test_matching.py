@@ -4,7 +4,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from starlens.operators import frames
+from starlens.operators import absence, frames
 from starlens.operators.absence import not_in_subquery, with_absence
 from starlens.operators.components import connected_components
 from starlens.operators.linkage import link_records
@@ -150,6 +150,43 @@ def test_rare_patterns_do_not_multiply_the_shuffle_of_the_common_rows(spark, fra
     assert max(stage.shuffleWriteRecords() for stage in stages) < 2 * len(whole)
 
 
+def test_nearly_blank_rows_that_fit_everyone_do_not_multiply_the_shuffle(spark, frame, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    columns = list("abcdef")
+    whole = [(n, 0, 0, 0, 0, 0, True) for n in range(2000)]
+    vague = [(None, *values, False) for values in product([None, 0], repeat=5)]
+    schema = ", ".join([*(f"{name} int" for name in columns), "is_left boolean"])
+    with stages_run(spark) as stages:
+        found = rows(with_absence(frame(schema, whole + vague), columns).select("absent"))
+    assert found == [(None,)] * len(whole + vague)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(whole)
+
+
+@pytest.mark.parametrize("null_share, cell_rows", [(0.05, 150), (0.6, 400)])
+def test_a_split_group_loses_no_possible_partner(frame, monkeypatch, null_share, cell_rows):
+    monkeypatch.setattr(absence, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(absence, "SAMPLE_FRACTION", 1.0)
+    draw, columns = random.Random(0), list("abcdef")
+
+    def answers():
+        return [None if draw.random() < null_share else draw.randrange(4) for _ in columns]
+
+    groups = [None] * 900 + [1] * 500 + [2] * 60 + [3]
+    forms = [(group, draw.random() < 0.5, *answers()) for group in groups]
+    forms += [(None, is_left, *[0] * 6) for is_left in (True, False)] * 500
+
+    def absent(group, is_left, *own):
+        others = {form[2:] for form in forms if form[:2] == (group, not is_left)}
+        if own in others and None not in own:
+            return False
+        fits = (all(None in (a, b) or a == b for a, b in zip(own, other)) for other in others)
+        return None if any(fits) else True
+
+    schema = ", ".join(["school int", "is_left boolean", *(f"{name} int" for name in columns)])
+    found = rows(with_absence(frame(schema, forms), columns, ["school"]))
+    assert Counter(found) == {(*form, absent(*form)): n for form, n in Counter(forms).items()}
+
+
 def test_the_course_job_writes_the_pairs_that_it_counts(spark, odd_data, tmp_path):
     store = TableStore(spark, str(tmp_path))
     runs = Counter(

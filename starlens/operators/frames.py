@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -19,6 +20,7 @@ SMALL_TABLE_BYTES = 4 * 2**20
 # Spark gives a scan task at least this much, however costly the work on each row is.
 SCAN_TASK_BYTES = 4 * 2**20
 SPREAD_TASK_BYTES = 256 * 2**10
+MAX_SPREAD_TASK_BYTES = 4 * 2**20
 # A Parquet file can be split only between its row groups, which commonly have this size.
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -99,10 +101,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Share an input among the idle cores if its files are too small to be split for them.
 
     This is for costly work per row, such as parsing or writing. A large input is left as it is.
+    Shuffled rows take many times their stored size, so a task gets a bounded share of the files.
     """
     size = stored_bytes(df)
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
     if size // ROW_GROUP_BYTES >= tasks:
         return df
     splits = min(size // SCAN_TASK_BYTES + 1, size // ROW_GROUP_BYTES + len(df.inputFiles()))
-    return df.repartition(tasks, key) if tasks > 2 * splits else df
+    if tasks <= 2 * splits:
+        return df
+    waves = math.ceil(size / (tasks * MAX_SPREAD_TASK_BYTES))
+    return df.repartition(tasks * waves, key)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.evaluation import area_under_curve
 from starlens.operators.features import FeatureEncoder, encode_by_mean
+from starlens.operators.frames import spread
 from starlens.operators.linear import predict_classes
 from starlens.operators.segments import k_means
 from starlens.plans import models
@@ -236,3 +237,17 @@ def test_the_risk_model_trains_in_small_tasks(assert_trains_in_small_tasks):
 
 def test_the_score_model_trains_in_small_tasks(assert_trains_in_small_tasks):
     assert_trains_in_small_tasks(models.score_prediction, is_scored)
+
+
+def test_a_larger_file_of_students_is_encoded_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+
+    def most_rows_in_a_task(megabytes: int) -> int:
+        path, count = str(tmp_path / f"{megabytes}.parquet"), megabytes * 2**14
+        numbers = np.random.default_rng(0).random((count, 7))
+        students = pd.DataFrame(numbers, columns=list("abcdefg")).assign(student_id=range(count))
+        students.to_parquet(path, use_dictionary=False, compression=None)
+        shared = spread(spark.read.parquet(path), "student_id")
+        return shared.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert most_rows_in_a_task(45) < 1.2 * most_rows_in_a_task(15)

@@ -93,9 +93,20 @@ def attach_sparse(
 def anti_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """The rows of ``left`` whose key is not in ``right``."""
+    """The rows of ``left`` whose key is not in ``right``.
+
+    Rows are not shuffled only to be dropped. Of those that pass a Bloom filter, just the keys go
+    through the exact join, and the few that passed by mistake then fetch their rows. ``left`` is
+    read more than once, so it must give the same rows each time.
+    """
     keys = measured(right.select(*on).distinct())
-    return attach_sparse(left, keys, on, "left_anti", nulls_match)
+    if is_small(keys):
+        return attach(left, keys, on, "left_anti", nulls_match)
+    left, keys = _with_common_key_types(left, keys, on)
+    possible, partnerless = _screen(left, keys, on)
+    mistaken = _merge_join(possible.select(*on).distinct(), keys, on, "left_anti", nulls_match)
+    fetched = attach_sparse(possible, materialize(mistaken), on, "left_semi", nulls_match=True)
+    return union_all([fetched, partnerless])
 
 
 def merge_on_keys(

@@ -141,3 +141,13 @@ def test_a_merge_splits_any_number_of_hot_keys(spark, as_if_large):
     merged = merge_on_keys(side, side, ["k"])
     right_pairs = merged.where("id_x % 1200 = id_y % 1200").distinct()
     assert merged.count() == right_pairs.count() == 1200 * 81
+
+
+def test_a_large_anti_join_shuffles_only_the_keys_of_the_rows_that_it_drops(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+    bulky = F.expr("transform(sequence(1, 125), n -> xxhash64(id, n)) AS kilobyte")
+    left, right = spark.range(20_000).select("id", bulky), spark.range(0, 20_000, 2)
+    with stages_run(spark) as stages:
+        kept = anti_join(left, right, ["id"]).toArrow()
+    assert sorted(kept["id"].to_pylist()) == list(range(1, 20_000, 2))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < kept.nbytes / 5
